@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.numbers import mean_despite_extremes
 from millrace.functions.text import literal
 from millrace.functions.times import DAY_MS, HOUR_MS, epoch_ms, floor_to
 from millrace.operators.frames import aggregate, extend
@@ -62,8 +63,9 @@ def hourly_histogram(documents: DataFrame) -> DataFrame:
     hours = aggregate(
         documents.where("t IS NOT NULL"),
         [f"{floor_to('unix_millis(t)', HOUR_MS)} AS hour_ms"],
-        figures="""struct(count(*) AS document_count, count(DISTINCT id) AS id_count, count(v) AS value_count,
-                          double(min(v)) AS min_v, double(max(v)) AS max_v, avg(v) AS mean_v)""",
+        figures=f"""struct(
+            count(*) AS document_count, count(DISTINCT id) AS id_count, count(v) AS value_count,
+            double(min(v)) AS min_v, double(max(v)) AS max_v, {mean_despite_extremes("v")} AS mean_v)""",
     )
     days = aggregate(
         hours,

@@ -26,6 +26,12 @@ def finite_or_null(number: str) -> str:
     return f"CASE WHEN {is_finite(number)} THEN {number} END"
 
 
+def mean_despite_extremes(number: str) -> str:
+    """A mean that sums huge values apart, so that opposite ones cancel without swallowing the ordinary."""
+    huge, ordinary = (f"sum(if(abs({number}) {side} 1e9, {number}, 0))" for side in (">=", "<"))
+    return f"try_divide({huge} + {ordinary}, count({number}))"
+
+
 def shortest_decimal(number: str, sql_type: str) -> str:
     """A double's shortest decimal form, rounded half away from zero; null if it does not fit.
 

@@ -111,6 +111,7 @@ class ReadingWindowsJob(Job):
         readings = accepted(check_records(events, READING)).where(
             f"device_id IS NOT NULL AND tag_name IS NOT NULL AND {is_plausible('time_ms')}"
         )
+        exact_total = "sum(CASE WHEN success THEN CAST(reading AS DECIMAL(19, 0)) END)"
         return aggregate(
             readings,
             ["device_id", "tag_name", f"{utc_hour('time_ms')} AS window_start"],
@@ -118,7 +119,7 @@ class ReadingWindowsJob(Job):
             failed_count="count_if(NOT success)",
             min_reading="min(CASE WHEN success THEN reading END)",
             max_reading="max(CASE WHEN success THEN reading END)",
-            mean_reading="avg(CASE WHEN success THEN reading END)",
+            mean_reading=f"try_divide(double({exact_total}), count_if(success))",
         )
 
     def write(self, batch: DataFrame, load_id: str) -> None:
