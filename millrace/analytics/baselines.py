@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from millrace.functions.numbers import is_finite
 from millrace.operators.frames import aggregate, extend, union_all
 from millrace.operators.groups import MAX_GROUP_ROWS, split_by_size
-from millrace.operators.joins import join_lookup
-from millrace.operators.metrics import SERIES, numeric_samples
+from millrace.operators.joins import join_lookup, measured
+from millrace.operators.metrics import SERIES, distinct_samples, numeric_rows
 from millrace.session import checkpointed
 
 _BASELINE = (
@@ -32,11 +33,15 @@ def sigma_clipped(flat: DataFrame, deviations: float = 3, max_group_rows: int =
 
     `round_count` is the number of passes that removed something.
     """
+    if deviations < 1:
+        raise ValueError("Clipping at less than one deviation could remove every value")
     limit = deviations * _MARGIN
-    ordinary, large = split_by_size(numeric_samples(flat).drop("time_ms"), SERIES, max_group_rows)
-    gathered = aggregate(ordinary, SERIES, values="collect_list(metric_value)")
+    ordinary, large = split_by_size(numeric_rows(flat), SERIES, max_group_rows)
+    gathered = aggregate(distinct_samples(ordinary, SERIES), SERIES, values="collect_list(metric_value)")
     baselines = gathered.mapInArrow(partial(_clip_batches, limit=limit), _BASELINE)
-    return baselines if large is None else union_all([baselines, *_clip_distributed(large, limit)])
+    if large is None:
+        return baselines
+    return union_all([baselines, *_clip_distributed(distinct_samples(large, SERIES), limit)])
 
 
 def _clip_batches(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
@@ -71,33 +76,38 @@ def _clip_batches(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[p
 
 
 def _clip_distributed(samples: DataFrame, limit: float) -> Iterator[DataFrame]:
-    """Yield, pass by pass, the series from which that pass removes nothing."""
-
-    def is_outlier(value: str) -> str:
-        return f"(stddev > 0 AND abs({value} - mean) > {limit}d * stddev)"
+    """Yield, pass by pass, the series from which that pass removes nothing.
 
+    What is kept of a series is always the values between two bounds, so only those bounds change.
+    """
+    samples = checkpointed(samples.drop("time_ms"))
+    bounded = extend(samples, floor="double('-Infinity')", ceiling="double('Infinity')")
     for passes in count():
-        samples = checkpointed(samples)
         moments = aggregate(
-            samples,
-            [*SERIES, "group_size"],
-            kept_count="count(*)",
-            mean="avg(metric_value)",
-            stddev="coalesce(stddev_samp(metric_value), 0)",
-            low="min(metric_value)",
-            high="max(metric_value)",
+            extend(bounded, kept="CASE WHEN metric_value BETWEEN floor AND ceiling THEN metric_value END"),
+            SERIES,
+            kept_count="count(kept)",
+            removed_count="count_if(kept IS NULL)",
+            mean="avg(kept)",
+            stddev="coalesce(stddev_samp(kept), 0)",
+            lowest="min(kept)",
+            highest="max(kept)",
+        )
+        moments = extend(
+            measured(moments),
+            floor=f"greatest(lowest, mean - {limit}d * stddev)",
+            ceiling=f"least(highest, mean + {limit}d * stddev)",
         )
-        moments = checkpointed(extend(moments, clips=f"{is_outlier('low')} OR {is_outlier('high')}"))
-        yield moments.where("NOT clips").selectExpr(
+        clips = f"(stddev > 0 AND {is_finite('stddev')} AND (lowest < floor OR highest > ceiling))"
+        yield moments.where(f"NOT {clips}").selectExpr(
             *SERIES,
             "kept_count",
-            "group_size - kept_count AS removed_count",
+            "removed_count",
             f"{passes} AS round_count",
             "mean AS baseline_mean",
             "stddev AS baseline_stddev",
         )
-        unsettled = moments.where("clips").select(*SERIES, "mean", "stddev")
+        unsettled = moments.where(clips).select(*SERIES, "floor", "ceiling")
         if unsettled.isEmpty():
             return
-        compared = join_lookup(samples, unsettled, SERIES)
-        samples = compared.where(f"NOT {is_outlier('metric_value')}").drop("mean", "stddev")
+        bounded = join_lookup(samples, unsettled, SERIES)

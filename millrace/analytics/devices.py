@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.times import HOUR_MS, is_plausible, utc_date
 from millrace.operators.components import connected_components
-from millrace.operators.frames import aggregate, extend
+from millrace.operators.frames import aggregate
 from millrace.operators.joins import join_lookup
-from millrace.operators.ordered import BY_TIME, previous, runs, scan
+from millrace.operators.ordered import BY_TIME, runs, with_previous
 from millrace.session import checkpointed
 
 _SIGNAL = ("device_id", "tag_name")
@@ -18,16 +18,15 @@ def daily_counter_increase(readings: DataFrame) -> DataFrame:
     A reading below the one before is a reset, after which the counter rose from zero. Sums are taken in
     decimals, so they are exact; `total_increase` is null if it exceeds 64 bits.
     """
-    counters = _successful(readings.where("endswith(tag_name, '_total')"))
-    steps = scan(counters, _SIGNAL, BY_TIME, from_ms=previous("time_ms"), from_reading=previous("reading"))
-    increase = "sum(CAST(reading AS DECIMAL(27, 0)) - if(reading < from_reading, 0, from_reading))"
+    steps = with_previous(_successful(readings.where("endswith(tag_name, '_total')")), _SIGNAL, BY_TIME)
+    increase = "sum(CAST(reading AS DECIMAL(27, 0)) - if(reading < previous_reading, 0, previous_reading))"
     return aggregate(
-        steps.where("from_ms IS NOT NULL"),
+        steps.where("previous_time_ms IS NOT NULL"),
         [*_SIGNAL, f"{utc_date('time_ms')} AS reading_day"],
         step_count="count(*)",
-        reset_count="count_if(reading < from_reading)",
+        reset_count="count_if(reading < previous_reading)",
         total_increase=f"try_cast({increase} AS BIGINT)",
-        rate_per_hour=f"double({increase}) / (sum(time_ms - from_ms) / {HOUR_MS})",
+        rate_per_hour=f"double({increase}) / (sum(time_ms - previous_time_ms) / {HOUR_MS})",
     )
 
 

@@ -9,7 +9,7 @@ from millrace.functions.times import DAY_MS, HOUR_MS, duration_ms, epoch_ms, flo
 from millrace.operators.frames import aggregate, extend
 from millrace.operators.groups import last_per_key
 from millrace.operators.metrics import COMPONENT, OUTPUT_WATTS, SERIES, numeric_rows, numeric_samples, series_rows
-from millrace.operators.ordered import BY_TIME, following, previous, scan
+from millrace.operators.ordered import BY_TIME, with_previous
 from millrace.operators.ranks import percentiles
 
 # An estimated quantile's rank is off by at most one part in this many.
@@ -73,18 +73,18 @@ def resample(
     Each sample supplies the grid times since the sample before it, so no grid is built for empty stretches.
     """
     step_ms = duration_ms(step)
-    pairs = scan(
-        numeric_samples(flat), SERIES, BY_TIME, from_ms=previous("time_ms"), from_value=previous("metric_value")
+    after_ms = f"if(time_ms - previous_time_ms <= {duration_ms(max_gap)}, previous_time_ms, time_ms - 1)"
+    spans = extend(
+        with_previous(numeric_samples(flat), SERIES, BY_TIME), first_ms=f"{floor_to(after_ms, step_ms)} + {step_ms}"
     )
-    after_ms = f"if(time_ms - from_ms <= {duration_ms(max_gap)}, from_ms, time_ms - 1)"
-    spans = extend(pairs, first_ms=f"{floor_to(after_ms, step_ms)} + {step_ms}").where("first_ms <= time_ms")
-    grid = extend(spans, grid_ms=f"explode(sequence(first_ms, time_ms, {step_ms}))")
-    on_line = "from_value + (metric_value - from_value) * ((grid_ms - from_ms) / (time_ms - from_ms))"
+    grid = extend(spans.where("first_ms <= time_ms"), grid_ms=f"explode(sequence(first_ms, time_ms, {step_ms}))")
+    share = "((grid_ms - previous_time_ms) / (time_ms - previous_time_ms))"
+    on_line = f"previous_metric_value + (metric_value - previous_metric_value) * {share}"
     return grid.selectExpr(
         *SERIES,
         "timestamp_millis(grid_ms) AS grid_ts",
         "grid_ms = time_ms AS observed",
-        "if(grid_ms = time_ms, metric_value, from_value) AS carried_value",
+        "if(grid_ms = time_ms, metric_value, previous_metric_value) AS carried_value",
         f"if(grid_ms = time_ms, metric_value, {on_line}) AS interpolated_value",
     )
 
@@ -93,17 +93,23 @@ def daily_rack_energy(flat: DataFrame, max_gap: timedelta = timedelta(hours=2))
     """Energy per rack and UTC day. A supply's output holds until its next sample, if that is within `max_gap`."""
     samples = aggregate(
         numeric_rows(flat, [OUTPUT_WATTS]),
-        [*COMPONENT, "time_ms"],
+        ["time_ms", *COMPONENT],
         watts="max(metric_value)",
         rack_label="coalesce(max(rack_label), '')",
     )
-    intervals = scan(samples, COMPONENT, BY_TIME, until_ms=following("time_ms"))
+    intervals = with_previous(samples, COMPONENT, BY_TIME).selectExpr(
+        "remote_addr",
+        "previous_rack_label AS rack_label",
+        "previous_watts AS watts",
+        "previous_time_ms AS from_ms",
+        "time_ms AS until_ms",
+    )
     days = extend(
-        intervals.where(f"until_ms - time_ms <= {duration_ms(max_gap)}"),
-        day_ms=f"explode(sequence({floor_to('time_ms', DAY_MS)}, until_ms - 1, {DAY_MS}))",
+        intervals.where(f"until_ms - from_ms <= {duration_ms(max_gap)}"),
+        day_ms=f"explode(sequence({floor_to('from_ms', DAY_MS)}, until_ms - 1, {DAY_MS}))",
     )
     return aggregate(
-        extend(days, covered_ms=f"least(until_ms, day_ms + {DAY_MS}) - greatest(time_ms, day_ms)"),
+        extend(days, covered_ms=f"least(until_ms, day_ms + {DAY_MS}) - greatest(from_ms, day_ms)"),
         ["rack_label", f"{utc_date('day_ms')} AS energy_day"],
         energy_kwh=f"sum(watts * covered_ms) / {HOUR_MS} / 1000",
         supply_hours=f"sum(covered_ms) / {HOUR_MS}",

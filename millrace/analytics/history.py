@@ -16,7 +16,7 @@ def health_history(flat: DataFrame) -> DataFrame:
     """One row per stretch in which a component kept the same health; the last has no `end_ts`."""
     samples = aggregate(
         series_rows(flat, ["Health"]).where("non_numeric_value IS NOT NULL"),
-        [*COMPONENT, "time_ms"],
+        ["time_ms", *COMPONENT],
         health="min(non_numeric_value)",
     )
     return runs(samples, COMPONENT, BY_TIME, "health").selectExpr(
@@ -33,7 +33,7 @@ def inventory_versions(flat: DataFrame) -> DataFrame:
     """One numbered row per state of each slot. A metric that goes unreported keeps its earlier value."""
     reports = aggregate(
         series_rows(flat, list(_INVENTORY.values())).where("non_numeric_value IS NOT NULL"),
-        [*COMPONENT, "time_ms"],
+        ["time_ms", *COMPONENT],
         **{
             column: f"max(non_numeric_value) FILTER (WHERE metric_id = {literal(metric)})"
             for column, metric in _INVENTORY.items()

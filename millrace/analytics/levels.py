@@ -9,6 +9,7 @@ fit or are final; the others are finished inside one task.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.frames import aggregate, extend, union_all
 from millrace.operators.groups import MAX_GROUP_ROWS, split_by_size
-from millrace.operators.joins import join_lookup
-from millrace.operators.metrics import COMPONENT
+from millrace.operators.joins import join_lookup, measured
+from millrace.operators.metrics import COMPONENT, distinct_samples, numeric_rows
 from millrace.operators.ordered import BY_TIME, scan, series_sum, sum_before
 from millrace.session import checkpointed
 
@@ -40,22 +41,23 @@ class ShiftRule:
 
 
 def steady_stretches(
-    samples: DataFrame, rule: ShiftRule = ShiftRule(), max_group_rows: int = MAX_GROUP_ROWS
+    flat: DataFrame, metric: str, rule: ShiftRule = ShiftRule(), max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """One row per final stretch of each component's samples. Of equally good splits the earliest is made."""
-    pending, finished = extend(samples, stretch_id="0L"), []
-    while True:
-        ordinary, large = split_by_size(pending, _STRETCH, max_group_rows)
-        gathered = aggregate(ordinary, _STRETCH, samples="sort_array(collect_list(struct(time_ms, metric_value)))")
-        finished.append(gathered.mapInArrow(lambda batches: _segment_batches(batches, rule), _FINAL_STRETCH))
-        if large is None:
-            break
-        verdicts = checkpointed(_best_splits(large, rule))
+    """One row per final stretch of each series of `metric`. Of equally good splits the earliest is made."""
+    rows = extend(numeric_rows(flat, [metric]), stretch_id="0L")
+    ordinary, large = split_by_size(rows, COMPONENT, max_group_rows)
+    finished = [_segment_in_tasks(distinct_samples(ordinary, _STRETCH), rule)]
+    if large is not None:
+        large = checkpointed(distinct_samples(large, _STRETCH))
+    while large is not None:
+        verdicts = measured(_best_splits(large, rule))
         finished.append(verdicts.where("split_ms IS NULL").select(*COMPONENT, *_FIGURES))
         splits = verdicts.where("split_ms IS NOT NULL").select(*_STRETCH, "split_ms")
-        pending = join_lookup(large, splits, _STRETCH).selectExpr(
+        sides = join_lookup(large, splits, _STRETCH).selectExpr(
             *COMPONENT, "time_ms", "metric_value", "if(time_ms < split_ms, stretch_id, split_ms) AS stretch_id"
         )
+        ordinary, large = split_by_size(checkpointed(sides), _STRETCH, max_group_rows)
+        finished.append(_segment_in_tasks(ordinary, rule))
     return union_all(finished).selectExpr(
         *COMPONENT,
         "timestamp_millis(start_ms) AS start_ts",
@@ -73,15 +75,15 @@ def _best_splits(samples: DataFrame, rule: ShiftRule) -> DataFrame:
         BY_TIME,
         k=sum_before("1"),
         left_sum=sum_before("metric_value"),
+        n=series_sum("1"),
         total=series_sum("metric_value"),
     )
-    excess = "abs(left_sum - k * (total / group_size))"
-    shift = f"""CASE WHEN least(k, group_size - k) >= {rule.min_samples}
-                     THEN {excess} * group_size / k / (group_size - k) END"""
+    excess = "abs(left_sum - k * (total / n))"
+    shift = f"CASE WHEN least(k, n - k) >= {rule.min_samples} THEN {excess} * n / k / (n - k) END"
     candidates = checkpointed(
         sums.selectExpr(*_STRETCH, "time_ms", "metric_value", f"{shift} AS shift", f"{excess} * {shift} AS saving")
     )
-    best = aggregate(candidates, _STRETCH, best_saving="max(saving)")
+    best = measured(aggregate(candidates, _STRETCH, best_saving="max(saving)"))
     chosen_ms = f"CASE WHEN saving >= best_saving * {_TIE}d THEN time_ms END"
     return aggregate(
         join_lookup(candidates, best, _STRETCH),
@@ -94,6 +96,11 @@ def _best_splits(samples: DataFrame, rule: ShiftRule) -> DataFrame:
     )
 
 
+def _segment_in_tasks(samples: DataFrame, rule: ShiftRule) -> DataFrame:
+    gathered = aggregate(samples, _STRETCH, samples="sort_array(collect_list(struct(time_ms, metric_value)))")
+    return gathered.mapInArrow(partial(_segment_batches, rule=rule), _FINAL_STRETCH)
+
+
 def _segment_batches(batches: Iterator[pa.RecordBatch], rule: ShiftRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         times, values = (column.to_numpy() for column in batch["samples"].flatten().flatten())

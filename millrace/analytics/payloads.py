@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.text import is_one_of
 from millrace.functions.variants import json_type, kind_of, members
 from millrace.operators.frames import aggregate, compute_once, extend
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, measured
 from millrace.operators.points import TIME_KEYS, field_rows, well_formed
 from millrace.schemas import POSITION, WRITE_ORDER
 from millrace.session import checkpointed
@@ -54,6 +54,6 @@ def type_conflicts(points: DataFrame) -> DataFrame:
         "first.found_type AS established_type",
         "first.ingest_ts AS established_ts",
     )
-    return join_lookup(writes, wrong_types, ["field_key", "found_type"]).select(
+    return join_lookup(writes, measured(wrong_types), ["field_key", "found_type"]).select(
         *POSITION, "field_key", "series", "found_type", "established_type", "established_ts"
     )

@@ -47,15 +47,15 @@ def newest_hits(documents: DataFrame, search: Search, page_size: int = 100) -> D
         raise ValueError(f"The page size must lie between 1 and {MAX_PAGE_SIZE}")
     matches = documents.where(search.condition())
     page = matches.orderBy(["t", *POSITION], ascending=[False, True, True]).limit(page_size)
-    ranked = page.selectExpr(
-        "row_number() OVER (ORDER BY t DESC, segment_id, event_offset) AS hit_rank",
+    return page.withColumn("total_hits", matches.selectExpr("count(*)").scalar()).selectExpr(
+        "row_number() OVER (PARTITION BY total_hits ORDER BY t DESC, segment_id, event_offset) AS hit_rank",
         *POSITION,
         "id",
         "t",
         "v",
         "source",
+        "total_hits",
     )
-    return ranked.withColumn("total_hits", matches.selectExpr("count(*)").scalar())
 
 
 def hourly_histogram(documents: DataFrame) -> DataFrame:

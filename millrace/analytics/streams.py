@@ -9,7 +9,7 @@ from millrace.functions.text import is_one_of, literal
 from millrace.functions.times import utc_date
 from millrace.operators.frames import aggregate, extend, union_all
 from millrace.operators.joins import join_lookup
-from millrace.operators.ordered import Ordering, previous, scan
+from millrace.operators.ordered import Ordering, with_previous
 from millrace.schemas import POSITION
 from millrace.session import checkpointed
 
@@ -95,13 +95,13 @@ def backlog(streams: Mapping[str, DataFrame], saved_cuts: DataFrame) -> DataFram
 def sequence_gaps(reports: DataFrame) -> DataFrame:
     """The ranges of sequence numbers that are missing between a host's parsed reports."""
     numbered = reports.where("remote_addr IS NOT NULL AND report_sequence >= 0")
-    numbers = numbered.select("remote_addr", "report_sequence").distinct()
-    pairs = scan(numbers, ["remote_addr"], Ordering("report_sequence"), before=previous("report_sequence"))
-    return pairs.where("report_sequence - before > 1").selectExpr(
+    numbers = numbered.selectExpr("remote_addr", "report_sequence AS number").distinct()
+    pairs = with_previous(numbers, ["remote_addr"], Ordering("number"))
+    return pairs.where("number - previous_number > 1").selectExpr(
         "remote_addr",
-        "before + 1 AS first_missing",
-        "report_sequence - 1 AS last_missing",
-        "report_sequence - before - 1 AS missing_count",
+        "previous_number + 1 AS first_missing",
+        "number - 1 AS last_missing",
+        "number - previous_number - 1 AS missing_count",
     )
 
 

@@ -1,0 +1,96 @@
+"""The commands that keep result tables current, look after stored ones, and run queries."""
+
+import inspect
+from argparse import Namespace
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import SparkSession
+
+from millrace.cli import options
+from millrace.plans import all_plans
+from millrace.schemas import DEVICE_READING, EVENT, FLAT_METRIC
+from millrace.sources.streams import Feed
+from millrace.storage.folders import ParquetFolder
+from millrace.storage.metric_table import MetricTable
+from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
+from millrace.streaming.alerts import FailureAlertsJob, OverheatAlertsJob
+from millrace.streaming.context import DocumentContextJob
+from millrace.streaming.presence import DeviceSessionsJob, SilentHostsJob
+from millrace.streaming.upserts import LatestDocumentsJob, PointStoreJob, ReadingWindowsJob
+
+# Each kind of live table: its job, and the columns of the inputs that the job takes.
+_LIVE_TABLES = {
+    "reading-windows": (ReadingWindowsJob, [EVENT]),
+    "latest-documents": (LatestDocumentsJob, [EVENT]),
+    "document-context": (DocumentContextJob, [EVENT, EVENT]),
+    "failure-alerts": (FailureAlertsJob, [DEVICE_READING]),
+    "device-sessions": (DeviceSessionsJob, [DEVICE_READING]),
+    "overheat-alerts": (OverheatAlertsJob, [FLAT_METRIC]),
+    "silent-hosts": (SilentHostsJob, [FLAT_METRIC]),
+}
+
+
+def add_commands(commands) -> None:
+    """Register this module's commands."""
+    parser = options.add_command(commands, "live", _live)
+    parser.add_argument("kind", choices=_LIVE_TABLES)
+    parser.add_argument("inputs", nargs="+", metavar="FOLDER", help="for document-context: documents, then readings")
+    parser.add_argument("--table", required=True)
+    options.add_run_options(parser)
+
+    parser = options.add_command(commands, "point-store", _point_store)
+    options.add_job_options(parser)
+    parser.add_argument("--table", required=True)
+    parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
+
+    parser = options.add_command(commands, "expire", _expire)
+    parser.add_argument("--table", required=True)
+    parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
+    parser.add_argument("--now", type=datetime.fromisoformat, help="an ISO time, in UTC unless it has a zone")
+
+    parser = options.add_command(commands, "compact", _compact)
+    parser.add_argument("--table", required=True)
+
+    parser = options.add_command(commands, "query", _query)
+    parser.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the dataset")
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default a sample is shown")
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a result table current as its input folders grow."""
+    job_type, input_columns = _LIVE_TABLES[args.kind]
+    if len(args.inputs) != len(input_columns):
+        raise ValueError(f"{args.kind} takes {len(input_columns)} input folder(s), not {len(args.inputs)}")
+    feeds = [Feed(ParquetFolder(spark, path, columns)) for path, columns in zip(args.inputs, input_columns)]
+    job_type(spark, args.table).run(*feeds, options=options.run_options_of(args))
+
+
+def _point_store(spark: SparkSession, args: Namespace) -> None:
+    """Merge a stream's points into a Spark table that holds only the last days."""
+    job = PointStoreJob(PointStore(spark, args.table), args.stream, timedelta(days=args.days))
+    job.run(options.feed_of(spark, args), options=options.run_options_of(args))
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove old points from a point store."""
+    store = PointStore(spark, args.table)
+    store.table.verify()
+    store.apply_retention(args.now or datetime.now(timezone.utc), timedelta(days=args.days))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a metric table's fragmented days without duplicate rows."""
+    for day in MetricTable(spark, args.table).compact():
+        print(f"{day.day}: {day.rows_before} -> {day.rows_after} rows, {day.files_before} -> {day.files_after} files")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a dataset."""
+    plan = all_plans()[args.plan]
+    result = plan(spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        print(inspect.getdoc(plan))
+        result.show()

@@ -16,11 +16,8 @@ def escaped(text: str) -> str:
 
 def series_key(measurement: str, tag_entries: str) -> str:
     """The measurement, a Python string, followed by an array of (key, value) tags in code-point order."""
-    if not measurement or "\n" in measurement or "\r" in measurement:
-        raise ValueError(f"A measurement must be one non-empty line, not {measurement!r}")
-    name = measurement.replace(",", r"\,").replace(" ", r"\ ")
     pair = f"concat({escaped('tag.key')}, '=', {escaped('tag.value')})"
-    return f"concat_ws(',', {literal(name)}, transform(sort_array({tag_entries}), tag -> {pair}))"
+    return f"concat_ws(',', {_measurement(measurement)}, transform(sort_array({tag_entries}), tag -> {pair}))"
 
 
 def field_keys(num_fields: str, bool_fields: str) -> str:
@@ -37,3 +34,9 @@ def line(series: str, num_fields: str, bool_fields: str, time_ms: str) -> str:
     pair = f"concat({escaped('field.key')}, '=', field.value)"
     pairs = f"transform(sort_array(concat({as_text})), field -> {pair})"
     return f"concat_ws(' ', {series}, concat_ws(',', {pairs}), string({time_ms}))"
+
+
+def _measurement(name: str) -> str:
+    if not name or "\n" in name or "\r" in name:
+        raise ValueError(f"A measurement must be one non-empty line, not {name!r}")
+    return literal(name.replace(",", r"\,").replace(" ", r"\ "))

@@ -33,12 +33,15 @@ def mean_despite_extremes(number: str) -> str:
 
 
 def shortest_decimal(number: str, sql_type: str) -> str:
-    """A double's shortest decimal form, rounded half away from zero; null if it does not fit.
+    """A double's shortest decimal form, rounded half away from zero; null from 30 integer digits on.
 
-    Before Java 19 the JVM prints some large doubles with spare digits (2e23 as 1.9999999999999998e23),
-    so those take the fewest digits that still read back as the same double.
+    Before Java 19 the JVM prints some doubles above 2^53 with spare digits (2e23 as 1.9999999999999998e23).
+    Those are integers, so their exact value is rounded to the coarsest power of ten that still reads back.
     """
-    forms = [f"format_string('%.{decimals}e', {number})" for decimals in (14, 15, 16)]
-    exact = " ".join(f"WHEN try_cast({form} AS DOUBLE) = {number} THEN {form}" for form in forms)
-    return f"""CASE WHEN abs({number}) < 1e15 THEN try_cast({number} AS {sql_type})
-                    WHEN {is_finite(number)} THEN try_cast(CASE {exact} END AS {sql_type}) END"""
+    low = f"({number} % {2**40})"
+    exact = f"(CAST(bigint(({number} - {low}) / {2**40}) AS DECIMAL(20, 0)) * {2**40} + bigint({low}))"
+    units = ", ".join(f"{10**zeros}L" for zeros in range(14, -1, -1))
+    rounded = f"transform(array({units}), unit -> {exact} + unit div 2 - pmod({exact} + unit div 2, unit))"
+    shortest = f"filter({rounded}, form -> double(form) = {number})[0]"
+    return f"""CASE WHEN abs({number}) < {2**53}d THEN try_cast({number} AS {sql_type})
+                    WHEN abs({number}) < 1e29 THEN try_cast({shortest} AS {sql_type}) END"""

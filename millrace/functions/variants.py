@@ -4,16 +4,19 @@ A plain cast from VARIANT converts between types (`true` to 1, `"7"` to 7). Thes
 value's `kind` first, so that each decoder states the conversions it allows.
 """
 
-from millrace.functions.text import literal
+from millrace.functions.text import identifier, literal
 
 # Group 2 is the next number outside any string; group 1 is everything since the previous one.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
-def member(value: str, *keys: str) -> str:
-    """The value under a path of case-sensitive keys; null if there is none."""
-    path = "$" + "".join(f'["{key}"]' for key in keys)
-    return f"try_variant_get({value}, {literal(path)})"
+def pick(value: str, /, **keys: str) -> str:
+    """A struct of the values under an object's case-sensitive keys, given as `field="key"`.
+
+    It is null if `value` is no object. `variant_get` would cost an exception for each key that is missing.
+    """
+    as_sent, as_named = (", ".join(f"{identifier(name)}: VARIANT" for name in names) for names in (keys.values(), keys))
+    return f"CAST(try_cast({value} AS STRUCT<{as_sent}>) AS STRUCT<{as_named}>)"
 
 
 def kind_of(value: str) -> str:
@@ -23,7 +26,7 @@ def kind_of(value: str) -> str:
 
 def is_number(kind: str) -> str:
     """Whether a kind is BIGINT, DECIMAL or DOUBLE, the three that a JSON number can have."""
-    return f"({kind} = 'BIGINT' OR startswith({kind}, 'D'))"
+    return f"(substr({kind}, 1, 7) IN ('BIGINT', 'DECIMAL', 'DOUBLE'))"
 
 
 def is_absent(kind: str) -> str:
@@ -64,7 +67,9 @@ def integer_or_null(value: str) -> str:
 def number_as_written(json_text: str, key: str) -> str:
     """The spelling of the number under a top-level key, such as `1.50` or `2e3`.
 
-    Parsing normalises numbers, so this quotes them all and parses again. Keep it behind a condition.
+    Parsing normalises numbers, so this quotes them all and parses again; keep it behind a condition. The
+    lambda keeps this rare path out of generated code, where a wide record's method would outgrow the JIT.
     """
-    quoted = f"""regexp_replace({json_text}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-    return f"CAST({member(f'try_parse_json({quoted})', key)} AS STRING)"
+    quoted = f"""regexp_replace(event, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
+    spelling = f"CAST({pick(f'try_parse_json({quoted})', spelling=key)}.spelling AS STRING)"
+    return f"transform(array({json_text}), event -> {spelling})[0]"

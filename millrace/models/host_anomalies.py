@@ -17,8 +17,8 @@ METRICS = (INTAKE_CELSIUS, CORE_CELSIUS, FAN_RPM, OUTPUT_WATTS)
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.
 ANOMALY_THRESHOLD = 18.467
 
-# A correlation matrix with a smaller eigenvalue is singular but for floating-point error.
-_MIN_EIGENVALUE = 1e-12
+# A relative deviation, or an eigenvalue of the correlation matrix, below this is only floating-point error.
+_NEGLIGIBLE = 1e-12
 
 
 def host_hours(flat: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class HostModel:
             return None
         covariance = np.array(self.covariance)
         deviations = np.sqrt(np.diag(covariance))
-        if not (np.isfinite(covariance).all() and deviations.all()):
+        if not (np.isfinite(covariance).all() and (deviations > _NEGLIGIBLE * np.abs(self.mean)).all()):
             return None
         variances, axes = np.linalg.eigh(covariance / np.outer(deviations, deviations))
-        return None if variances.min() < _MIN_EIGENVALUE else (axes / np.sqrt(variances)).T / deviations
+        return None if variances.min() < _NEGLIGIBLE else (axes / np.sqrt(variances)).T / deviations

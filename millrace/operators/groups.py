@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.text import identifier
 from millrace.operators.frames import aggregate
-from millrace.operators.joins import join_lookup
-from millrace.session import checkpointed
+from millrace.operators.joins import join_lookup, measured
 
 # The most rows of one group that are ever held together: a few megabytes of numbers.
 MAX_GROUP_ROWS = 200_000
@@ -23,12 +22,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit in one task from those that need a distributed method.
 
-    Returns the rows of groups with at most `max_rows` rows, and the other rows with their `group_size`,
-    or None if there are no others.
+    Returns the rows of groups with at most `max_rows` rows, and the other rows, or None if there are none.
+    Counting costs one extra pass over `rows`, with next to nothing shuffled.
     """
-    rows = checkpointed(rows)
     sizes = aggregate(rows, keys, group_size="count(*)")
-    oversized = checkpointed(sizes.where(f"group_size > {max_rows}"))
+    oversized = measured(sizes.where(f"group_size > {max_rows}").select(*keys))
     if oversized.isEmpty():
         return rows, None
-    return join_lookup(rows, oversized, keys, "left_anti"), join_lookup(rows, oversized, keys)
+    return join_lookup(rows, oversized, keys, "left_anti"), join_lookup(rows, oversized, keys, "left_semi")

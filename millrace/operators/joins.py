@@ -3,10 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_to
 from millrace.operators.frames import aggregate, union_all
 from millrace.operators.ordered import TIME_BLOCK_MS, Ordering, previous, scan
+from millrace.session import checkpointed
+
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table that is likely to be small, and mark it for broadcast if it proves to be.
+
+    Adaptive execution would find that out too, but only after it has shuffled the other side of the join.
+    """
+    lookup = checkpointed(lookup)
+    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

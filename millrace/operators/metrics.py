@@ -64,11 +64,16 @@ def numeric_rows(flat: DataFrame, metrics: Sequence[str] = (), required: Sequenc
     return series_rows(flat, metrics, required).where(is_finite("metric_value"))
 
 
+def distinct_samples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One `metric_value` per key and `time_ms`; of repeated rows the largest counts."""
+    return aggregate(rows, [*keys, "time_ms"], metric_value="max(metric_value)")
+
+
 def numeric_samples(flat: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """One `metric_value` per series and `time_ms`; of repeated rows the largest counts."""
-    return aggregate(numeric_rows(flat, metrics), [*SERIES, "time_ms"], metric_value="max(metric_value)")
+    """The distinct samples of every numeric series, of the given metrics or of all."""
+    return distinct_samples(numeric_rows(flat, metrics), SERIES)
 
 
 def component_samples(flat: DataFrame, metric: str) -> DataFrame:
     """The `numeric_samples` of one metric, without the constant `metric_id`."""
-    return aggregate(numeric_rows(flat, [metric]), [*COMPONENT, "time_ms"], metric_value="max(metric_value)")
+    return distinct_samples(numeric_rows(flat, [metric]), COMPONENT)

@@ -118,6 +118,26 @@ def scan(rows: DataFrame, keys: Sequence[str], ordering: Ordering, /, **outputs:
     return extend(joined, **combined).drop("_block", *inputs, *local, *carried)
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> DataFrame:
+    """Add `previous_<column>` for every column but the keys: its value in the row before, or null.
+
+    Only a block's first row has its predecessor elsewhere, so unlike `scan` this needs no join.
+    """
+    order, block = ordering.column, [*keys, "_block"]
+    in_block, in_series = _window(block, order), _window(keys, "_block")
+    columns = [column for column in rows.columns if column not in keys]
+    blocked = _with_blocks(rows, keys, ordering)
+    inner = extend(blocked, **{f"previous_{name}": f"lag({name}) OVER ({in_block})" for name in columns})
+    ends = aggregate(
+        blocked,
+        block,
+        **{name: f"min_by({name}, {order})" for name in columns},
+        **{f"_last_{name}": f"max_by({name}, {order})" for name in columns},
+    )
+    firsts = extend(ends, **{f"previous_{name}": f"lag(_last_{name}) OVER ({in_series})" for name in columns})
+    return inner.where(f"previous_{order} IS NOT NULL").union(firsts.select(inner.columns)).drop("_block")
+
+
 def runs(rows: DataFrame, keys: Sequence[str], ordering: Ordering, value: str) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null `value`.
 
@@ -180,6 +200,7 @@ def _window(keys: Sequence[str], order: str) -> str:
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> DataFrame:
     if ordering.block is not None:
-        return extend(rows, _block=ordering.block)
+        # A nullable block would get a null filter on one side of the join, and the sides could share no shuffle.
+        return extend(rows, _block=f"coalesce({ordering.block}, 0)")
     # Sampled boundaries differ from one evaluation to the next; the checkpoint fixes them.
     return checkpointed(extend(rows.repartitionByRange(*keys, ordering.column), _block="spark_partition_id()"))

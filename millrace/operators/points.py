@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import line_protocol
 from millrace.functions.text import has_line_break, is_one_of, literal
-from millrace.functions.variants import is_number, kind_of, member, members
+from millrace.functions.variants import is_number, kind_of, members, pick
 from millrace.operators.decoding import VERDICT, accepted, parse_first_value
 from millrace.operators.frames import aggregate, compute_once, extend
 from millrace.schemas import POSITION, WRITE_ORDER
@@ -21,6 +21,9 @@ TIME_KEYS = ("timestamp", "t", "Timestamp")
 # What a point store identifies one stored value by.
 FIELD_KEY = ("series", "time_ms", "field_key")
 
+# The same columns in the order that sorts fastest, as all series begin with the same bytes.
+FIELD_SORT_KEY = ("time_ms", "series", "field_key")
+
 _POINT_COLUMNS = (*POSITION, "ingest_ts", "measurement", "time_ms", "tags", "num_fields", "bool_fields")
 
 _REJECTION = f"""
@@ -30,7 +33,7 @@ _REJECTION = f"""
          WHEN array_max(map_values(num_fields)) = double('Infinity')
            OR array_min(map_values(num_fields)) = double('-Infinity') THEN 'infinite_number'
          WHEN array_contains(keys, '') OR map_contains_key(tags, '')
-           OR {has_line_break("concat_ws('', series, keys)")} THEN 'bad_text'
+           OR {has_line_break("concat_ws('', map_keys(tags), map_values(tags), keys)")} THEN 'bad_text'
     END"""
 
 
@@ -57,13 +60,13 @@ def check_points(events: DataFrame, measurement: str) -> DataFrame:
     """
     parsed = extend(parse_first_value(events), parsed="root IS NOT NULL")
     points = _with_entries(_with_time(parsed), measurement)
-    points = extend(points, tags="map_filter(tags, (key, value) -> value != '')")
     points = extend(
         points,
-        series=line_protocol.series_key(measurement, "map_entries(tags)"),
+        tags="if(array_contains(map_values(tags), ''), map_filter(tags, (key, value) -> value != ''), tags)",
         keys="concat(map_keys(num_fields), map_keys(bool_fields))",
     )
-    return compute_once(points, reason=_REJECTION).selectExpr(*_POINT_COLUMNS, "series", *VERDICT)
+    series = line_protocol.series_key(measurement, "map_entries(tags)")
+    return compute_once(points, reason=_REJECTION).selectExpr(*_POINT_COLUMNS, f"{series} AS series", *VERDICT)
 
 
 def deliverable_points(events: DataFrame, measurement: str) -> DataFrame:
@@ -125,7 +128,7 @@ def merge_writes(fields: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     task. `carry` names columns to keep that follow from the series, such as one of its tags.
     """
     latest = f"max(struct({', '.join(WRITE_ORDER)}, num_value, bool_value))"
-    merged = aggregate(fields, [*FIELD_KEY, *carry], latest=latest, write_count="count(*)")
+    merged = aggregate(fields, [*FIELD_SORT_KEY, *carry], latest=latest, write_count="count(*)")
     return merged.select(*FIELD_KEY, *carry, "latest.*", "write_count")
 
 
@@ -141,39 +144,29 @@ def _with_time(parsed: DataFrame) -> DataFrame:
     Falling back on the ingestion time rather than the wall clock makes replays agree. VARIANT sorts keys,
     so the rare event with several time keys is read again for their order.
     """
-    numeric = [
-        f"CASE WHEN {is_number(f'time_kind_{number}')} THEN {literal(key)} END"
-        for number, key in enumerate(TIME_KEYS)
-    ]
+    slots = {f"time_{number}": key for number, key in enumerate(TIME_KEYS)}
+    numeric = [f"CASE WHEN {is_number(f'{slot}_kind')} THEN {literal(key)} END" for slot, key in slots.items()]
     first, last = (f"coalesce({', '.join(keys)})" for keys in (numeric, reversed(numeric)))
     in_event_order = f"array_intersect(json_object_keys(text), array({', '.join(numeric)}))"
-    choices = " ".join(f"WHEN {literal(key)} THEN {member('root', key)}" for key in TIME_KEYS)
+    choices = " ".join(f"WHEN {literal(key)} THEN times.{slot}" for slot, key in slots.items())
 
-    kinds = {f"time_kind_{number}": kind_of(member("root", key)) for number, key in enumerate(TIME_KEYS)}
-    keyed = extend(
-        extend(parsed, **kinds),
-        time_key=f"CASE WHEN {first} != {last} THEN element_at({in_event_order}, -1) ELSE {first} END",
-    )
-    sent = compute_once(keyed, sent_ms=f"try_cast(CASE time_key {choices} END AS BIGINT)")
-    return extend(sent, time_ms="coalesce(sent_ms, unix_millis(ingest_ts))", timed="sent_ms IS NOT NULL")
+    rows = extend(parsed, times=pick("root", **slots))
+    rows = extend(rows, **{f"{slot}_kind": kind_of(f"times.{slot}") for slot in slots})
+    rows = extend(rows, time_key=f"if({first} != {last}, element_at({in_event_order}, -1), {first})")
+    rows = compute_once(rows, sent_ms=f"try_cast(CASE time_key {choices} END AS BIGINT)")
+    return extend(rows, time_ms="coalesce(sent_ms, unix_millis(ingest_ts))", timed="sent_ms IS NOT NULL")
 
 
 def _with_entries(parsed: DataFrame, measurement: str) -> DataFrame:
     """Sort an event's top-level values into the tag map and the two field maps."""
 
     def typed_map(condition: str, sql_type: str) -> str:
-        chosen = f"map_from_entries(filter(entries, (entry, i) -> {condition}))"
-        return f"CAST({chosen} AS MAP<STRING, {sql_type}>)"
-
-    listed = extend(parsed, entries=f"coalesce(map_entries({members('root')}), array())")
-    listed = extend(
-        listed,
-        kinds=f"transform(entries, entry -> {kind_of('entry.value')})",
-        measurement=literal(measurement),
-    )
+        return f"CAST(map_filter(entries, (key, value) -> {condition}) AS MAP<STRING, {sql_type}>)"
+
+    kind = kind_of("value")
     return compute_once(
-        listed,
-        tags=typed_map("kinds[i] = 'STRING'", "STRING"),
-        num_fields=typed_map(f"{is_number('kinds[i]')} AND NOT {is_one_of('entry.key', TIME_KEYS)}", "DOUBLE"),
-        bool_fields=typed_map("kinds[i] = 'BOOLEAN'", "BOOLEAN"),
+        extend(parsed, entries=f"coalesce({members('root')}, map())", measurement=literal(measurement)),
+        tags=typed_map(f"{kind} = 'STRING'", "STRING"),
+        num_fields=typed_map(f"{is_number(kind)} AND NOT {is_one_of('key', TIME_KEYS)}", "DOUBLE"),
+        bool_fields=typed_map(f"{kind} = 'BOOLEAN'", "BOOLEAN"),
     )

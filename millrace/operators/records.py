@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from millrace.functions.numbers import DECIMAL_LITERAL, SIGNED_DIGITS, number_in
 from millrace.functions.text import identifier, is_utf8, literal, matches
-from millrace.functions.variants import is_absent, is_number, kind_of, member, number_as_written
+from millrace.functions.variants import is_absent, is_number, kind_of, number_as_written, pick
 from millrace.operators.decoding import opens_object, parse_first_value
 from millrace.operators.frames import compute_once, extend
 from millrace.schemas import POSITION
@@ -46,15 +46,16 @@ class Conversion:
 
 def convert_keys(parsed: DataFrame, conversions: Sequence[Conversion], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, one column per conversion, and `unfit`: whether any present value was refused."""
-    values = [JsonValue(c.key, f"_value_{n}", f"_kind_{n}") for n, c in enumerate(conversions)]
-    rows = extend(parsed, **{value.variant: member("root", value.key) for value in values})
-    rows = extend(rows, **{value.kind: kind_of(value.variant) for value in values})
-    rows = extend(rows, **{value.variant: c.convert(value) for c, value in zip(conversions, values)})
-    working = [name for value in values for name in (value.variant, value.kind)]
-    refusals = [f"({value.variant} IS NULL AND NOT {is_absent(value.kind)})" for value in values]
+    slots = {f"slot_{number}": conversion for number, conversion in enumerate(conversions)}
+    values = {slot: JsonValue(slots[slot].key, f"root.{slot}", f"{slot}_kind") for slot in slots}
+    rows = extend(parsed, root=pick("root", **{slot: value.key for slot, value in values.items()}))
+    rows = extend(rows, **{value.kind: kind_of(value.variant) for value in values.values()})
+    rows = extend(rows, **{slot: slots[slot].convert(value) for slot, value in values.items()})
+    working = [*slots, *(value.kind for value in values.values())]
+    refusals = [f"({slot} IS NULL AND NOT {is_absent(value.kind)})" for slot, value in values.items()]
     return compute_once(
         rows.selectExpr(*keep, *working),
-        **{c.column: f"coalesce({value.variant}, {c.default})" for c, value in zip(conversions, values)},
+        **{conversion.column: f"coalesce({slot}, {conversion.default})" for slot, conversion in slots.items()},
         unfit=" OR ".join(refusals) or "false",
     ).drop(*working)
 

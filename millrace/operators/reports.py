@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.line_protocol import series_key
 from millrace.functions.numbers import DECIMAL_LITERAL, finite_or_null, number_in
-from millrace.functions.text import is_utf8, literal
+from millrace.functions.text import identifier, is_utf8, literal
 from millrace.functions.times import iso_instant_ms
-from millrace.functions.variants import elements, integer_or_null, is_number, kind_of, member, string_or_null
+from millrace.functions.variants import integer_or_null, is_number, kind_of, string_or_null
 from millrace.operators.decoding import parse_sole_value
 from millrace.operators.frames import aggregate, compute_once, extend
 from millrace.schemas import POSITION
 
 DEFAULT_VENDOR = "Vendor"
 
-# The keys that are read. They are declared VARIANT so that a value of the wrong type costs only its own
+# The declared shape of a report. Its values are VARIANT, so that one of the wrong type costs only its own
 # column instead of the whole report.
-REPORT_SCHEMA = (
-    "STRUCT<Id: VARIANT, Name: VARIANT, remote_addr: VARIANT, ReportSequence: VARIANT, MetricValues: VARIANT>"
-)
-SAMPLE_SCHEMA = "STRUCT<MetricId: VARIANT, MetricValue: VARIANT, Timestamp: VARIANT, Oem: VARIANT>"
+HEADER_SCHEMA = "STRUCT<Id: VARIANT, Name: VARIANT, remote_addr: VARIANT, ReportSequence: VARIANT>"
+SAMPLES_SCHEMA = """STRUCT<MetricValues: ARRAY<STRUCT<
+    MetricId: VARIANT, MetricValue: VARIANT, Timestamp: VARIANT,
+    Oem: STRUCT<{vendor}: STRUCT<ContextID: VARIANT, ContextId: VARIANT, Label: VARIANT, DisplayName: VARIANT>>>>>"""
+
+# The vendor block under names that Spark, which ignores case, can tell apart.
+_VENDOR_BLOCK = "STRUCT<id: VARIANT, other_id: VARIANT, label: VARIANT, other_label: VARIANT>"
 
 SAMPLE_COLUMNS = (
     "report_id",
@@ -40,7 +43,7 @@ SAMPLE_COLUMNS = (
 
 
 def parse_reports(events: DataFrame) -> DataFrame:
-    """Every event with its report's header and `samples`.
+    """Every event with its parsed `root` and its report's header.
 
     It is `readable` if the payload is exactly one JSON object in valid UTF-8.
     """
@@ -48,34 +51,26 @@ def parse_reports(events: DataFrame) -> DataFrame:
 
 
 def with_header(parsed: DataFrame) -> DataFrame:
-    """Read the parsed column `root` as a report: `readable`, the header columns and `samples`."""
+    """Read the parsed column `root` as a report: add `readable` and the header's columns."""
     return compute_once(
-        extend(parsed, root=f"try_cast(root AS {REPORT_SCHEMA})"),
-        readable="root IS NOT NULL",
-        report_id=string_or_null("root.Id"),
-        report_name=string_or_null("root.Name"),
-        remote_addr=string_or_null("root.remote_addr"),
-        report_sequence=integer_or_null("root.ReportSequence"),
-        samples="root.MetricValues",
-    ).drop("root")
+        extend(parsed, header=f"try_cast(root AS {HEADER_SCHEMA})"),
+        readable="header IS NOT NULL",
+        report_id=string_or_null("header.Id"),
+        report_name=string_or_null("header.Name"),
+        remote_addr=string_or_null("header.remote_addr"),
+        report_sequence=integer_or_null("header.ReportSequence"),
+    ).drop("header")
 
 
 def explode_samples(reports: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """One row per element of each report's array, and one for a report without any.
 
-    `is_sample` tells the elements that are objects from all other rows.
+    `is_sample` tells the elements that are objects from all other rows; `sample` is the element as it was sent.
     """
-
-    def vendor_text(*spellings: str) -> str:
-        return f"coalesce({', '.join(string_or_null(member('block', key)) for key in spellings)})"
-
-    rows = reports.selectExpr(
-        "* EXCEPT (samples)", f"posexplode_outer({elements('samples')}) AS (sample_index, element)"
-    )
-    rows = compute_once(rows, sample=f"try_cast(element AS {SAMPLE_SCHEMA})")
+    samples = f"try_cast(root AS {SAMPLES_SCHEMA.format(vendor=identifier(vendor))}).MetricValues"
     rows = extend(
-        rows,
-        block=member("sample.Oem", vendor),
+        reports.selectExpr("* EXCEPT (root)", f"posexplode_outer({samples}) AS (sample_index, sample)"),
+        block=f"CAST(sample.Oem.{identifier(vendor)} AS {_VENDOR_BLOCK})",
         value_kind=kind_of("sample.MetricValue"),
         value_text=string_or_null("sample.MetricValue"),
         time_text=string_or_null("sample.Timestamp"),
@@ -86,15 +81,15 @@ def explode_samples(reports: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFra
         metric_id=string_or_null("sample.MetricId"),
         number=f"""CASE WHEN {is_number("value_kind")} THEN try_cast(sample.MetricValue AS DOUBLE)
                         ELSE {number_in("value_text", DECIMAL_LITERAL, "DOUBLE")} END""",
-        context_id=vendor_text("ContextID", "ContextId"),
+        context_id=f"coalesce({string_or_null('block.id')}, {string_or_null('block.other_id')})",
     )
     return extend(
         rows,
         is_sample="sample IS NOT NULL",
         metric_value=finite_or_null("number"),
         non_numeric_value=f"CASE WHEN {finite_or_null('number')} IS NULL THEN value_text END",
-        context_label=vendor_text("Label", "DisplayName"),
-    ).drop("sample", "block", "value_kind", "value_text", "time_text", "number")
+        context_label=f"coalesce({string_or_null('block.label')}, {string_or_null('block.other_label')})",
+    ).drop("block", "value_kind", "value_text", "time_text", "number")
 
 
 def flatten_reports(events: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
@@ -108,15 +103,15 @@ def check_samples(events: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
 
     A sample without a time keeps its own JSON as `payload`, not a copy of the whole report.
     """
-    rows = explode_samples(parse_reports(events), vendor).where("is_sample OR NOT readable")
+    reports = extend(parse_reports(events), payload="CASE WHEN NOT readable THEN payload END")
+    rows = explode_samples(reports, vendor).where("is_sample OR NOT readable")
     return rows.selectExpr(
         *POSITION,
         "ingest_ts",
         "sample_index",
         *SAMPLE_COLUMNS,
         "CASE WHEN NOT readable THEN 'unreadable' WHEN time_ms IS NULL THEN 'no_time' END AS reason",
-        """CASE WHEN NOT readable THEN payload
-                WHEN time_ms IS NULL THEN binary(to_json(element)) END AS payload""",
+        "coalesce(payload, CASE WHEN time_ms IS NULL THEN binary(to_json(sample)) END) AS payload",
     )
 
 

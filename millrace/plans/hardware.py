@@ -102,7 +102,7 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intake temperature in stretches of steady level, which date cooling failures and blocked vents."""
-    stretches = levels.steady_stretches(component_samples(_flat(spark, data_dir), INTAKE_CELSIUS))
+    stretches = levels.steady_stretches(_flat(spark, data_dir), INTAKE_CELSIUS)
     return stretches.withColumnRenamed("mean_value", "mean_celsius")
 
 

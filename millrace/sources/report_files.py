@@ -48,7 +48,7 @@ def load_report_files(
     vendor: str = DEFAULT_VENDOR,
 ) -> DataFrame:
     """Write the folder's flattened samples, set aside what is unreadable, and list the loaded reports."""
-    rows = checkpointed(explode_samples(read_report_files(spark, folder), vendor).drop("element"))
+    rows = checkpointed(explode_samples(read_report_files(spark, folder), vendor).drop("sample"))
     for destination, condition in ((samples, "is_sample"), (unreadable, "NOT readable")):
         destination.create()
         destination.append(rows.where(condition), load_id)

@@ -27,10 +27,14 @@ class CompactedDay:
 
 
 class MetricTable(Table):
-    """Metric rows, each in the partition of its own time, however late it arrives."""
+    """Metric rows, each in the partition of its own time, however late it arrives.
+
+    Appending never shuffles; `compact` tidies up the small files that this leaves.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
-        super().__init__(spark, name, METRIC_ROW, Partitioning("day", "DATE", utc_date("unix_millis(time)")))
+        by_day = Partitioning("day", "DATE", utc_date("unix_millis(time)"), gather=False)
+        super().__init__(spark, name, METRIC_ROW, by_day)
 
     def read_with_day(self) -> DataFrame:
         """All rows, with their `day`."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import duration_ms, epoch_ms
 from millrace.operators.groups import last_per_key
-from millrace.operators.points import FIELD_KEY, field_rows
+from millrace.operators.points import FIELD_SORT_KEY, field_rows
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
 from millrace.storage.tables import KeyedTable, by_day, day_partition
 
@@ -23,7 +23,7 @@ class PointStore:
     """One row per series, time and field, holding the latest write, in partitions by the point's own day."""
 
     def __init__(self, spark: SparkSession, name: str, max_loads: int = 8):
-        latest_write = partial(last_per_key, keys=FIELD_KEY, order=WRITE_ORDER)
+        latest_write = partial(last_per_key, keys=FIELD_SORT_KEY, order=WRITE_ORDER)
         self.table = KeyedTable(spark, name, _COLUMNS, by_day("time_ms"), latest_write, max_loads)
 
     def create(self) -> None:

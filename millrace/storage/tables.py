@@ -27,7 +27,8 @@ _LAST_REWRITE = "millrace.last_rewrite"
 class Partitioning:
     """A table's partition column, and the SQL that derives it from a row.
 
-    With `gather`, each load is shuffled into files of a good size. Without, tasks write the rows they have.
+    With `gather`, appended loads are shuffled into files of a good size, as rewritten ones always are.
+    Without, each task writes the rows that it has.
     """
 
     column: str
@@ -134,16 +135,7 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows` as one load, replacing what an earlier attempt at that load left."""
-        self.verify()
-        self.drop_parts(self.parts(load_id))
-        column = self.partitioning.column
-        placed = rows.selectExpr(
-            *self._column_names, f"{self.partitioning.expression} AS {column}", f"{literal(load_id)} AS load_id"
-        )
-        # Adaptive execution splits a large partition over many tasks and gives a small one a single file.
-        if self.partitioning.gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            placed = placed.hint("rebalance", column)
-        placed.write.insertInto(self.name, overwrite=True)
+        self._insert(rows, load_id, self.partitioning.gather)
 
     def rewrite(
         self, parts: Collection[Part], transform: Callable[[DataFrame], DataFrame], load_id: str | None = None
@@ -155,7 +147,7 @@ class Table:
         load_id = load_id or f"rewrite-{uuid.uuid4().hex}"
         old_parts = [part for part in parts if part.load_id != load_id]
         if self.get_property(_LAST_REWRITE) != load_id:
-            self.append(transform(self.read(old_parts)), load_id)
+            self._insert(transform(self.read(old_parts)), load_id, gather=True)
             self.set_property(_LAST_REWRITE, load_id)
         self.drop_parts(old_parts)
 
@@ -168,6 +160,18 @@ class Table:
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
+    def _insert(self, rows: DataFrame, load_id: str, gather: bool) -> None:
+        self.verify()
+        self.drop_parts(self.parts(load_id))
+        column = self.partitioning.column
+        placed = rows.selectExpr(
+            *self._column_names, f"{self.partitioning.expression} AS {column}", f"{literal(load_id)} AS load_id"
+        )
+        # Adaptive execution splits a large partition over many tasks and gives a small one a single file.
+        if gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            placed = placed.hint("rebalance", column)
+        placed.write.insertInto(self.name, overwrite=True)
+
 
 class KeyedTable(Table):
     """A table with one row per key, maintained by upserts.

@@ -5,15 +5,15 @@ can influence are computed anew.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import LAST_CALENDAR_MS, MINUTE_MS, floor_to, is_plausible
 from millrace.operators.frames import aggregate, extend
-from millrace.operators.joins import join_lookup
-from millrace.operators.metrics import COMPONENT, CORE_CELSIUS, numeric_rows
+from millrace.operators.joins import join_lookup, measured
+from millrace.operators.metrics import COMPONENT, CORE_CELSIUS, distinct_samples, numeric_rows
 from millrace.operators.ordered import BY_TIME, max_before, scan
-from millrace.session import checkpointed
 from millrace.storage.folders import Destination
 from millrace.storage.tables import KeyedTable, Table, by_day, with_adjacent_days
 from millrace.streaming.job import Job
@@ -37,6 +37,8 @@ class FailureAlertsJob(Job):
     Typed readings of the same device, tag and time are one attempt, which succeeded if any of them did.
     """
 
+    parses_payloads = False
+
     def __init__(self, spark: SparkSession, name: str, min_attempts: int = 6):
         self.min_attempts = min_attempts
         self.alerts = Table(spark, name, _FAILURE_ALERT, by_day("unix_millis(window_start)"))
@@ -48,9 +50,15 @@ class FailureAlertsJob(Job):
     def destinations(self) -> Sequence[Destination]:
         return [self.alerts, self.attempts]
 
+    def transform(self, *inputs: DataFrame) -> DataFrame:
+        (readings,) = inputs
+        reads = readings.where(f"device_id IS NOT NULL AND tag_name IS NOT NULL AND {is_plausible('time_ms')}")
+        return reads.selectExpr(
+            "device_id", f"{floor_to('time_ms', _SLIDE_MS)} AS slot_ms", "tag_name", "time_ms", "success"
+        )
+
     def write(self, batch: DataFrame, load_id: str) -> None:
-        reads = batch.where(f"device_id IS NOT NULL AND tag_name IS NOT NULL AND {is_plausible('time_ms')}")
-        self.attempts.append(_distinct_attempts(extend(reads, slot_ms=floor_to("time_ms", _SLIDE_MS))), load_id)
+        self.attempts.append(_distinct_attempts(batch), load_id)
         new_parts = self.attempts.parts(load_id)
         days = with_adjacent_days(part.partition for part in new_parts)
 
@@ -88,6 +96,8 @@ class OverheatAlertsJob(Job):
     that closed before its earliest sample.
     """
 
+    parses_payloads = False
+
     def __init__(self, spark: SparkSession, name: str, open_celsius: float = 80, close_celsius: float = 72):
         if close_celsius >= open_celsius:
             raise ValueError("An alert must close below the temperature at which it opens")
@@ -95,16 +105,19 @@ class OverheatAlertsJob(Job):
         self.close_celsius = close_celsius
         by_closing_day = by_day(f"coalesce(unix_millis(closed_ts), {LAST_CALENDAR_MS})")
         self.alerts = Table(spark, name, _OVERHEAT_ALERT, by_closing_day)
-        self.samples = KeyedTable(
-            spark, f"{name}_samples", _HEAT_SAMPLE, by_day("time_ms"), _distinct_samples, max_loads=8
-        )
+        merge = partial(distinct_samples, keys=COMPONENT)
+        self.samples = KeyedTable(spark, f"{name}_samples", _HEAT_SAMPLE, by_day("time_ms"), merge, max_loads=8)
 
     @property
     def destinations(self) -> Sequence[Destination]:
         return [self.alerts, self.samples]
 
+    def transform(self, *inputs: DataFrame) -> DataFrame:
+        (flat,) = inputs
+        return numeric_rows(flat, [CORE_CELSIUS]).select(*COMPONENT, "time_ms", "metric_value")
+
     def write(self, batch: DataFrame, load_id: str) -> None:
-        self.samples.append(_distinct_samples(numeric_rows(batch, [CORE_CELSIUS])), load_id)
+        self.samples.append(distinct_samples(batch, COMPONENT), load_id)
         new_parts = self.samples.parts(load_id)
         if not new_parts:
             return
@@ -127,7 +140,7 @@ class OverheatAlertsJob(Job):
             "closed_ts IS NULL OR unix_millis(closed_ts) >= resume_ms"
         )
         starts = touched.union(reopened.selectExpr(*COMPONENT, "unix_millis(opened_ts)"))
-        resume = checkpointed(aggregate(starts, COMPONENT, resume_ms="min(resume_ms)"))
+        resume = measured(aggregate(starts, COMPONENT, resume_ms="min(resume_ms)"))
         (earliest_ms,) = resume.selectExpr("min(resume_ms)").first()
 
         samples = self.samples.read(self.samples.parts_since(earliest_ms))
@@ -163,10 +176,6 @@ def _distinct_attempts(reads: DataFrame) -> DataFrame:
     return aggregate(reads, ["device_id", "slot_ms", "tag_name", "time_ms"], success="bool_or(success)")
 
 
-def _distinct_samples(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, [*COMPONENT, "time_ms"], metric_value="max(metric_value)")
-
-
 def _over_slots(rows: DataFrame, first_ms: int, last_ms: int) -> DataFrame:
     """Repeat each row for the slots from `first_ms` to `last_ms` away from its own."""
     slots = f"sequence(slot_ms + {first_ms}, slot_ms + {last_ms}, {_SLIDE_MS})"

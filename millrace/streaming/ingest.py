@@ -140,6 +140,8 @@ class CopyJob(Job):
 
     target: Destination
 
+    parses_payloads = False
+
     @property
     def destinations(self) -> Sequence[Destination]:
         return [self.target]
@@ -167,6 +169,12 @@ class DropResendsJob(CopyJob):
         )
         return marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
 
+    def write(self, batch: DataFrame, load_id: str) -> None:
+        # The state advances only if the batch is computed, which a target that has the load already would skip.
+        with persisted(batch):
+            batch.count()
+            super().write(batch, load_id)
+
 
 @dataclass
 class FanOutJob(Job):

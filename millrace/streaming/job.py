@@ -32,7 +32,7 @@ class RunOptions:
     checkpoint: a shared folder for the job's progress. A run with the same folder continues the same job.
     interval: how often new input is written and progress recorded.
     catch_up: process what is there and stop, as a job with an end position always does.
-    rebalance: shuffle the input first, which pays when it comes in fewer files than there are cores.
+    rebalance: shuffle events before parsing them, which pays when there are fewer files than cores.
     max_batch_bytes: the input that one micro-batch may take, and so the most that a failure repeats.
     name: what Spark calls the query.
     """
@@ -54,6 +54,9 @@ class Job(ABC):
 
     output_mode = "append"
 
+    # Whether a row costs enough to be worth a shuffle for the sake of parallelism.
+    parses_payloads = True
+
     @property
     @abstractmethod
     def destinations(self) -> Sequence[Destination]:
@@ -64,7 +67,10 @@ class Job(ABC):
         """Store one micro-batch."""
 
     def transform(self, *inputs: DataFrame) -> DataFrame:
-        """The streaming plan ahead of `write`: the place to unite several inputs, or to keep state."""
+        """The streaming plan ahead of `write`: the place to unite inputs or to keep state.
+
+        Only filters and projections that are made here reach the scan.
+        """
         (only,) = inputs
         return only
 
@@ -81,13 +87,13 @@ class Job(ABC):
             destination.create()
 
         inputs = [cuts.select(feed.folder.read_stream(options.max_batch_bytes)) for feed, cuts in zip(feeds, ranges)]
-        if options.rebalance:
+        if options.rebalance and self.parses_payloads:
             inputs = [rows.repartition(spark.sparkContext.defaultParallelism) for rows in inputs]
         writer = (
             self.transform(*inputs)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{options.checkpoint}/progress")
-            .foreachBatch(lambda batch, number: self._write_adaptively(batch, f"{job_id}-{number:09d}"))
+            .foreachBatch(lambda batch, number: self.write(batch, f"{job_id}-{number:09d}"))
         )
         if options.catch_up or all(cuts.end is not None for cuts in ranges):
             writer = writer.trigger(availableNow=True)
@@ -120,9 +126,6 @@ class Job(ABC):
         files.save_json(spark, path, {"job_id": job_id, "ranges": [cuts.to_json() for cuts in ranges]})
         return job_id, ranges
 
-    def _write_adaptively(self, batch: DataFrame, load_id: str) -> None:
-        self.write(batch, load_id)
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

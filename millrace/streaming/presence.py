@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import duration_ms, epoch_ms, is_plausible
 from millrace.operators.frames import extend
+from millrace.operators.metrics import series_rows
 from millrace.operators.ordered import merge_spans
 from millrace.session import checkpointed
 from millrace.storage.folders import Destination
@@ -45,6 +46,8 @@ class SpanTable(Table):
 class DeviceSessionsJob(Job):
     """Each device's stretches of typed readings without a pause longer than `max_pause`."""
 
+    parses_payloads = False
+
     def __init__(self, spark: SparkSession, name: str, max_pause: timedelta = timedelta(hours=1)):
         self.sessions = SpanTable(spark, name, "device_id", max_pause, counts=["row_count", "failed_count"])
 
@@ -52,9 +55,14 @@ class DeviceSessionsJob(Job):
     def destinations(self) -> Sequence[Destination]:
         return [self.sessions]
 
+    def transform(self, *inputs: DataFrame) -> DataFrame:
+        (readings,) = inputs
+        return readings.where(f"device_id IS NOT NULL AND {is_plausible('time_ms')}").selectExpr(
+            "device_id", "time_ms", "1 AS row_count", "int(NOT success) AS failed_count"
+        )
+
     def write(self, batch: DataFrame, load_id: str) -> None:
-        readings = batch.where(f"device_id IS NOT NULL AND {is_plausible('time_ms')}")
-        self.sessions.absorb(extend(readings, row_count="1", failed_count="int(NOT success)"), load_id)
+        self.sessions.absorb(batch, load_id)
 
     def read(self) -> DataFrame:
         """The current sessions."""
@@ -74,6 +82,8 @@ class SilentHostsJob(Job):
     the wall clock; for a replay of history, `until` stops it and has later samples ignored.
     """
 
+    parses_payloads = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,11 +100,13 @@ class SilentHostsJob(Job):
     def destinations(self) -> Sequence[Destination]:
         return [self.activity, self.silences]
 
+    def transform(self, *inputs: DataFrame) -> DataFrame:
+        (flat,) = inputs
+        signs = series_rows(flat, required=["remote_addr"]).where(f"time_ms <= {self.until_ms}")
+        return signs.select("remote_addr", "time_ms")
+
     def write(self, batch: DataFrame, load_id: str) -> None:
-        signs = batch.where(
-            f"remote_addr IS NOT NULL AND {is_plausible('time_ms')} AND time_ms <= {self.until_ms}"
-        )
-        self.activity.absorb(signs, load_id)
+        self.activity.absorb(batch, load_id)
         self.refresh()
 
     def refresh(self) -> None:

@@ -68,8 +68,8 @@ def stream(data_dir, name):
 
 def below(data_dir, stream_name, cut_name):
     """A test for whether an event lies before a saved cut."""
-    rows = table(data_dir, "stream_cuts")
-    cut = {r["segment_id"]: r["cut_offset"] for r in rows if (r["stream_name"], r["cut_name"]) == (stream_name, cut_name)}
+    rows = [row for row in table(data_dir, "stream_cuts") if row["stream_name"] == stream_name]
+    cut = {row["segment_id"]: row["cut_offset"] for row in rows if row["cut_name"] == cut_name}
     return lambda event: event.segment_id in cut and event.event_offset < cut[event.segment_id]
 
 

@@ -5,7 +5,7 @@ import re
 from collections import namedtuple
 from functools import cache
 
-from tests.plain.parsing import CALENDAR, INT64, PLAUSIBLE, Number, first_value, stream, table, within
+from tests.plain.parsing import CALENDAR, INT64, PLAUSIBLE, Number, first_value, stream, table
 from tests.support import HOUR, grouped
 
 Reading = namedtuple(
@@ -100,7 +100,8 @@ def upsert_readings(data_dir):
 
 
 def stream_reading_windows(data_dir):
-    keyed = [r for _, r in good_readings(data_dir) if None not in (r.device_id, r.tag_name, within(r.time_ms, PLAUSIBLE))]
+    timed = [r for _, r in good_readings(data_dir) if r.time_ms in PLAUSIBLE]
+    keyed = [r for r in timed if None not in (r.device_id, r.tag_name)]
     for key, group in grouped(keyed, lambda r: (r.device_id, r.tag_name, r.time_ms // HOUR * HOUR * 1000)).items():
         values = [r.reading for r in group if r.success]
         figures = (min(values), max(values), sum(values) / len(values)) if values else (None,) * 3

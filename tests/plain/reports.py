@@ -7,7 +7,19 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cache
 from statistics import fmean
 
-from tests.plain.parsing import PLAUSIBLE, Number, below, day_of, iso_ms, of_type, series_of, sole_object, stream, table, within
+from tests.plain.parsing import (
+    PLAUSIBLE,
+    Number,
+    below,
+    day_of,
+    iso_ms,
+    of_type,
+    series_of,
+    sole_object,
+    stream,
+    table,
+    within,
+)
 from tests.support import grouped
 
 Sample = namedtuple("Sample", "index report_id report_name host time_ms metric_id number text context_id label")

@@ -2,9 +2,13 @@
 
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from millrace.schemas import EVENT, FLAT_METRIC
@@ -73,6 +77,19 @@ def flat_samples(spark, samples) -> DataFrame:
     return spark.createDataFrame(rows, FLAT_METRIC)
 
 
+@contextmanager
+def crash_after(owner, method: str):
+    """Expect a streaming job to fail, because the named method does its work and then raises an error."""
+    work = getattr(owner, method)
+
+    def work_and_crash(*arguments):
+        work(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with patch.object(owner, method, work_and_crash), pytest.raises(StreamingQueryException, match="made-up crash"):
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """Compute a result, and return the physical plan that adaptive execution ended with."""
     result.collect()

@@ -59,7 +59,8 @@ def read_line(line: str) -> tuple:
 
 
 def expected_line(point) -> tuple:
-    values = [(escape(key), flag if number is None else number + 0.0) for key, (number, flag) in sorted(point.fields.items())]
+    fields = sorted(point.fields.items())
+    values = [(escape(key), flag if number is None else number + 0.0) for key, (number, flag) in fields]
     return point.series, point.time_ms, repr(values)
 
 
