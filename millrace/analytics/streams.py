@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import is_one_of, literal
 from millrace.functions.times import utc_date
 from millrace.operators.frames import aggregate, extend, union_all
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, measured
 from millrace.operators.ordered import Ordering, with_previous
 from millrace.schemas import POSITION
 from millrace.session import checkpointed
@@ -69,7 +69,7 @@ def backlog(streams: Mapping[str, DataFrame], saved_cuts: DataFrame) -> DataFram
     once however many cuts there are. Only those totals meet the cuts.
     """
     cuts = saved_cuts.where(is_one_of("stream_name", streams))
-    marks = aggregate(cuts, _SEGMENT, marks="collect_set(cut_offset)")
+    marks = measured(aggregate(cuts, _SEGMENT, marks="collect_set(cut_offset)"))
     stretches = aggregate(
         join_lookup(_event_sizes(streams), marks, _SEGMENT, "left"),
         [*_SEGMENT, "array_max(filter(marks, mark -> mark <= event_offset)) AS from_offset"],

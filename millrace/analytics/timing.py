@@ -21,9 +21,6 @@ _AS_UNIT = {
     "ns": "time_ms div 1000000",
 }
 
-# Offsets are unique within a segment, so a block holds at most four million events.
-_BY_OFFSET = Ordering("event_offset", "shiftright(event_offset, 22)")
-
 
 def repair_times(points: DataFrame) -> DataFrame:
     """Each point's likely true time: from its number in whichever unit fits, an ISO tag, or its ingestion."""
@@ -84,7 +81,7 @@ def out_of_order(times: DataFrame, tolerance: timedelta = timedelta(seconds=1))
     compared = scan(
         checkpointed(believable.select(*POSITION, "time_ms")),
         ["segment_id"],
-        _BY_OFFSET,
+        Ordering("event_offset"),
         newest_before_ms=max_before("time_ms"),
     )
     return extend(compared, behind_ms="newest_before_ms - time_ms").where(f"behind_ms > {duration_ms(tolerance)}")

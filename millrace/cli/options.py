@@ -40,6 +40,7 @@ def add_run_options(parser: ArgumentParser) -> None:
     group.add_argument("--catch-up", action="store_true", help="process what is there, then stop")
     group.add_argument("--rebalance", action="store_true", help="spread few large input files over all cores")
     group.add_argument("--max-batch-bytes", type=int, default=RunOptions.max_batch_bytes, metavar="BYTES")
+    group.add_argument("--shuffle-partitions", type=int, metavar="N", help="default: the session's")
     group.add_argument("--job-name", metavar="NAME", help="what Spark calls the streaming query")
 
 
@@ -79,6 +80,7 @@ def run_options_of(args: Namespace) -> RunOptions:
         catch_up=args.catch_up,
         rebalance=args.rebalance,
         max_batch_bytes=args.max_batch_bytes,
+        shuffle_partitions=args.shuffle_partitions,
         name=args.job_name,
     )
 

@@ -4,10 +4,8 @@ A plain cast from VARIANT converts between types (`true` to 1, `"7"` to 7). Thes
 value's `kind` first, so that each decoder states the conversions it allows.
 """
 
-from millrace.functions.text import identifier, literal
-
-# Group 2 is the next number outside any string; group 1 is everything since the previous one.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+from millrace.functions.json_text import with_quoted_numbers
+from millrace.functions.text import identifier
 
 
 def pick(value: str, /, **keys: str) -> str:
@@ -70,6 +68,6 @@ def number_as_written(json_text: str, key: str) -> str:
     Parsing normalises numbers, so this quotes them all and parses again; keep it behind a condition. The
     lambda keeps this rare path out of generated code, where a wide record's method would outgrow the JIT.
     """
-    quoted = f"""regexp_replace(event, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-    spelling = f"CAST({pick(f'try_parse_json({quoted})', spelling=key)}.spelling AS STRING)"
+    reparsed = f"try_parse_json({with_quoted_numbers('event')})"
+    spelling = f"CAST({pick(reparsed, spelling=key)}.spelling AS STRING)"
     return f"transform(array({json_text}), event -> {spelling})[0]"

@@ -6,6 +6,7 @@ and needs no schema. Where a key repeats, its last value counts.
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.json_text import defused
 from millrace.functions.text import is_utf8, utf8_text
 from millrace.operators.frames import compute_once, extend
 from millrace.schemas import POSITION
@@ -30,7 +31,7 @@ def parse_first_value(events: DataFrame) -> DataFrame:
 
     Whatever follows that value is ignored.
     """
-    return compute_once(_with_text(events), root="try_parse_json(text)")
+    return compute_once(_with_text(events), root=f"try_parse_json({defused('text')})")
 
 
 def parse_sole_value(events: DataFrame, *, condition: str = "true") -> DataFrame:
@@ -40,19 +41,12 @@ def parse_sole_value(events: DataFrame, *, condition: str = "true") -> DataFrame
     whose second element is the text's own hash, which the parser reaches only if nothing stands between.
     Events that fail `condition`, which may use `text`, are not parsed.
     """
-    sealed = compute_once(
-        extend(_with_text(events), seal="xxhash64(text)"),
-        pair=f"CASE WHEN {condition} THEN try_parse_json(concat('[', text, ',', string(seal), ']')) END",
-    )
+    pair = f"try_parse_json(concat('[', {defused('text')}, ',', string(seal), ']'))"
+    sealed = compute_once(extend(_with_text(events), seal="xxhash64(text)"), pair=f"if({condition}, {pair}, NULL)")
     root = "CASE WHEN try_variant_get(pair, '$[1]', 'BIGINT') = seal THEN variant_get(pair, '$[0]') END"
     return compute_once(sealed, root=root).drop("seal", "pair")
 
 
-def opens_object(text: str) -> str:
-    """SQL for whether JSON text starts an object, rather than an array or a scalar."""
-    return rf"(startswith({text}, '{{') OR startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{'))"
-
-
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of a decoder's output that have no `reason` to be rejected."""
     return checked.where("reason IS NULL").drop("reason", "payload")

@@ -8,10 +8,11 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.json_text import opens_object
 from millrace.functions.numbers import DIGITS, JSON_NUMBER, SIGNED_DIGITS, finite_or_null, number_in
 from millrace.functions.text import literal, on_one_line
 from millrace.functions.times import is_on_calendar, iso_date_ms
-from millrace.operators.decoding import VERDICT, accepted, opens_object, parse_sole_value
+from millrace.operators.decoding import VERDICT, accepted, parse_sole_value
 from millrace.operators.frames import extend
 from millrace.operators.records import Conversion, JsonValue, as_boolean, as_number, as_text, convert_keys
 from millrace.schemas import POSITION

@@ -41,15 +41,10 @@ def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     )
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a scan has so few partitions that at least half of the cluster would have nothing to do."""
-    return rows.rdd.getNumPartitions() * 2 <= rows.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work. Large input is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if leaves_cores_idle(rows) else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 @contextmanager

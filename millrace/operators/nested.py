@@ -2,37 +2,31 @@
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.json_text import nesting_depth, opening_brackets
 from millrace.functions.variants import elements, is_number, kind_of, members
-from millrace.operators.frames import compute_once, union_all
 from millrace.operators.points import well_formed
 from millrace.schemas import POSITION
-from millrace.session import checkpointed
-
-# Levels opened between two checkpoints. Deeper events take further passes.
-_LEVELS_PER_PASS = 6
-
-_IS_CONTAINER = "(startswith(kind, 'OBJECT') OR startswith(kind, 'ARRAY'))"
-
-# Nesting needs a bracket or a second brace, which most events can be seen to lack without parsing them.
-_MAY_NEST = """contains(string(payload), '[')
-               OR octet_length(replace(string(payload), '{', '')) < octet_length(payload) - 1"""
 
 
 def nested_values(events: DataFrame) -> DataFrame:
-    """One row per string, number or boolean below the top level, at any depth, with its JSON Pointer."""
-    top = well_formed(events.where(_MAY_NEST)).selectExpr(
-        *POSITION, "'' AS json_path", f"explode({members('root')})"
-    )
-    pending, finished = _step_into(top).where(_IS_CONTAINER), []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            pending = _open_containers(pending)
-        values = checkpointed(pending)
-        finished.append(values.where(f"NOT {_IS_CONTAINER}"))
-        pending = values.where(_IS_CONTAINER)
-        if pending.isEmpty():
-            break
-    return union_all(finished).selectExpr(
+    """One row per string, number or boolean below the top level, at any depth, with its JSON Pointer.
+
+    Within its own row, an event's containers are replaced by their content once for each level it has.
+    Events with a single bracket cannot nest and are not parsed.
+    """
+    is_object, is_array = "startswith(item.kind, 'OBJECT')", "startswith(item.kind, 'ARRAY')"
+    numbered = f"transform({elements('item.value')}, (value, place) -> struct(string(place) AS key, value))"
+    content = f"""CASE WHEN {is_object} THEN {_items("item.json_path", f"map_entries({members('item.value')})")}
+                       WHEN {is_array} THEN {_items("item.json_path", numbered)}
+                       ELSE array(item) END"""
+    top_level = _items("''", f"map_entries({members('root')})")
+    leaves = f"""reduce(sequence(1, {nesting_depth("text")}),
+                        filter({top_level}, item -> {is_object} OR {is_array}),
+                        (items, level) -> flatten(transform(items, item -> {content})))"""
+
+    nesting = well_formed(events.where(f"{opening_brackets('string(payload)')} > 1"))
+    values = nesting.selectExpr(*POSITION, f"inline({leaves})").where("kind != 'VOID'")
+    return values.selectExpr(
         *POSITION,
         "json_path",
         "CASE WHEN kind = 'STRING' THEN CAST(value AS STRING) END AS text_value",
@@ -41,18 +35,8 @@ def nested_values(events: DataFrame) -> DataFrame:
     )
 
 
-def _open_containers(values: DataFrame) -> DataFrame:
-    """Replace each array or object by its content; a scalar passes through under a null key."""
-    content = f"""
-        CASE WHEN startswith(kind, 'OBJECT') THEN map_entries({members("value")})
-             WHEN startswith(kind, 'ARRAY')
-             THEN transform({elements("value")}, (item, i) -> struct(string(i) AS key, item AS value))
-             ELSE array(struct(string(NULL) AS key, value)) END"""
-    return _step_into(values.selectExpr(*POSITION, "json_path", f"inline({content})"))
-
-
-def _step_into(entries: DataFrame) -> DataFrame:
-    """Append each entry's key to its path, note its kind and drop the nulls."""
-    path = "concat_ws('/', json_path, replace(replace(key, '~', '~0'), '/', '~1')) AS json_path"
-    values = compute_once(entries.selectExpr(*POSITION, path, "value"), kind=kind_of("value"))
-    return values.where("kind != 'VOID'")
+def _items(parent_path: str, entries: str) -> str:
+    """A container's (key, value) entries, each with its path and its kind."""
+    path = f"concat({parent_path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
+    item = f"struct({path} AS json_path, entry.value AS value, {kind_of('entry.value')} AS kind)"
+    return f"transform({entries}, entry -> {item})"

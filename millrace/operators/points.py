@@ -164,7 +164,7 @@ def _with_entries(parsed: DataFrame, measurement: str) -> DataFrame:
         return f"CAST(map_filter(entries, (key, value) -> {condition}) AS MAP<STRING, {sql_type}>)"
 
     kind = kind_of("value")
-    return compute_once(
+    return extend(
         extend(parsed, entries=f"coalesce({members('root')}, map())", measurement=literal(measurement)),
         tags=typed_map(f"{kind} = 'STRING'", "STRING"),
         num_fields=typed_map(f"{is_number(kind)} AND NOT {is_one_of('key', TIME_KEYS)}", "DOUBLE"),

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
+from millrace.functions.json_text import opens_object
 from millrace.functions.numbers import DECIMAL_LITERAL, SIGNED_DIGITS, number_in
 from millrace.functions.text import identifier, is_utf8, literal, matches
 from millrace.functions.variants import is_absent, is_number, kind_of, number_as_written, pick
-from millrace.operators.decoding import opens_object, parse_first_value
+from millrace.operators.decoding import parse_first_value
 from millrace.operators.frames import compute_once, extend
 from millrace.schemas import POSITION
 

@@ -44,7 +44,7 @@ def point_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tag of each point: the top-level strings of its event."""
-    return _all_points(spark, data_dir).selectExpr(*POSITION, "explode(tags) AS (tag_key, tag_value)")
+    return _all_points(spark, data_dir).selectExpr(*POSITION, "inline(map_entries(tags)) AS (tag_key, tag_value)")
 
 
 def point_fields(spark: SparkSession, data_dir: str) -> DataFrame:

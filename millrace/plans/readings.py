@@ -1,5 +1,7 @@
 """Plans for device readings: the raw stream and the typed archive."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics.devices import daily_counter_increase, machine_identities, stuck_runs
@@ -44,14 +46,12 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the readings job into a SQL database, and read the table back over JDBC.
 
-    A local session that names no database uses the in-memory one that comes with Spark. Only the session's
-    own process can see that one, so a cluster has to name another.
+    A local session that names no database gets an embedded one in its workspace. Only the session's own
+    process can see that one, so a cluster has to name another.
     """
     work = Workspace(spark, "sink_jdbc")
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url is None and not runs_in_one_process(spark):
-        raise ValueError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
-    return _ingest(work, data_dir, _database_table(work, url or "jdbc:derby:memory:millrace;create=true"))
+    url = spark.conf.get(DATABASE_SETTING, None) or _embedded_database_url(work)
+    return _ingest(work, data_dir, _database_table(work, url))
 
 
 def upsert_readings(spark: SparkSession, data_dir: str, launch_cut: str = "launch") -> DataFrame:
@@ -87,6 +87,14 @@ def resolve_device_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return machine_identities(Dataset(spark, data_dir).table(DEVICE_READINGS))
 
 
+def _embedded_database_url(work: Workspace) -> str:
+    folder = urlparse(work.folder)
+    if not runs_in_one_process(work.spark) or folder.scheme not in ("", "file"):
+        raise ValueError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
+    work.spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}/database.log")
+    return f"jdbc:derby:{folder.path}/database;create=true"
+
+
 def _database_table(work: Workspace, url: str) -> JdbcTable:
     return JdbcTable(work.spark, Database(url), work.name, READING_ROW)
 

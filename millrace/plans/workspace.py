@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import literal
-from millrace.operators.frames import leaves_cores_idle
 from millrace.schemas import REJECTED_EVENT
 from millrace.session import shared_folder
 from millrace.sources.streams import Feed
@@ -58,6 +57,16 @@ class Workspace:
         files.save_json(self.spark, self.path(f"{name}.json"), figures)
 
     def catch_up(self, job: Job, *feeds: Feed, checkpoint: str = "checkpoint") -> None:
-        """Run a job over what its feeds hold now, resuming it if it has run here before."""
-        rebalance = all(leaves_cores_idle(feed.folder.read()) for feed in feeds)
-        job.run(*feeds, options=RunOptions(self.path(checkpoint), catch_up=True, rebalance=rebalance))
+        """Run a job over what its feeds hold now, resuming it if it has run here before.
+
+        The input's size is known, so the job gets enough tasks for all cores but no more than it can fill.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = sum(feed.folder.read().rdd.getNumPartitions() for feed in feeds)
+        options = RunOptions(
+            self.path(checkpoint),
+            catch_up=True,
+            rebalance=splits * 2 <= cores,
+            shuffle_partitions=min(max(cores, 4 * splits), int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
+        )
+        job.run(*feeds, options=options)

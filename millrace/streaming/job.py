@@ -34,6 +34,7 @@ class RunOptions:
     catch_up: process what is there and stop, as a job with an end position always does.
     rebalance: shuffle events before parsing them, which pays when there are fewer files than cores.
     max_batch_bytes: the input that one micro-batch may take, and so the most that a failure repeats.
+    shuffle_partitions: replaces the session's number. A job with state keeps that of its first launch.
     name: what Spark calls the query.
     """
 
@@ -42,6 +43,7 @@ class RunOptions:
     catch_up: bool = False
     rebalance: bool = False
     max_batch_bytes: int = 256 * 1024**3
+    shuffle_partitions: int | None = None
     name: str | None = None
 
 
@@ -99,7 +101,7 @@ class Job(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{duration_ms(options.interval)} milliseconds")
-        with _defaults(spark, _STATE_SETTINGS):
+        with _query_settings(spark, options):
             return writer.start(queryName=options.name)
 
     def run(self, *feeds: Feed, options: RunOptions) -> None:
@@ -128,13 +130,19 @@ class Job(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset; a query started meanwhile keeps its own copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _query_settings(spark: SparkSession, options: RunOptions) -> Iterator[None]:
+    """Change the session's settings just while a query starts, which takes its own copy of them."""
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if options.shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.shuffle_partitions)
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -79,7 +79,7 @@ class SilentHostsJob(Job):
     """The times in which a host sent no flat sample for longer than `max_silence`.
 
     Every batch measures all hosts against the clock, so a silence is reported while it lasts. The clock is
-    the wall clock; for a replay of history, `until` stops it and has later samples ignored.
+    the wall clock; for a replay of history, `until` fixes it and has later samples ignored.
     """
 
     parses_payloads = False
@@ -89,9 +89,9 @@ class SilentHostsJob(Job):
         spark: SparkSession,
         name: str,
         max_silence: timedelta = timedelta(hours=2),
-        until: datetime = datetime.max,
+        until: datetime | None = None,
     ):
-        self.until_ms = epoch_ms(until)
+        self.until = until
         self.activity = SpanTable(spark, f"{name}_activity", "remote_addr", max_silence)
         by_state = Partitioning("state", "STRING", "if(back_ts IS NULL, 'silent', 'back')")
         self.silences = Table(spark, name, _SILENCE, by_state)
@@ -102,8 +102,8 @@ class SilentHostsJob(Job):
 
     def transform(self, *inputs: DataFrame) -> DataFrame:
         (flat,) = inputs
-        signs = series_rows(flat, required=["remote_addr"]).where(f"time_ms <= {self.until_ms}")
-        return signs.select("remote_addr", "time_ms")
+        signs = series_rows(flat, required=["remote_addr"]).select("remote_addr", "time_ms")
+        return signs.where(f"time_ms <= {epoch_ms(self.until)}") if self.until else signs
 
     def write(self, batch: DataFrame, load_id: str) -> None:
         self.activity.absorb(batch, load_id)
@@ -111,7 +111,7 @@ class SilentHostsJob(Job):
 
     def refresh(self) -> None:
         """Bring the stored silences up to the clock. A host has at most one span per `max_silence`."""
-        clock_ms = min(self.until_ms, epoch_ms(datetime.now(timezone.utc)))
+        clock_ms = epoch_ms(self.until or datetime.now(timezone.utc))
         gaps = extend(
             self.activity.read().where(f"start_ms <= {clock_ms}"),
             back_ms="lead(start_ms) OVER (PARTITION BY remote_addr ORDER BY start_ms)",

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from millrace.functions.json_text import MAX_DEPTH
 from millrace.operators.decoding import decode_text
 from millrace.operators.documents import IndexMapping, check_documents, index_documents
 from millrace.operators.metrics import split_by_time, to_metric_rows
+from millrace.operators.nested import nested_values
 from millrace.operators.points import check_points, deliverable_points, field_rows, merge_writes, to_points, with_lines
 from millrace.operators.readings import READING, check_reading_rows, reading_rows, reconcile
 from millrace.operators.records import decode_records, encode_records
@@ -19,7 +21,7 @@ from millrace.operators.reports import check_samples, flat_records, flatten_repo
 from millrace.schemas import DEVICE_READING, FLAT_METRIC
 from tests import awkward_data
 from tests.plain.reports import as_decimal
-from tests.support import START_MS, assert_same_rows, events, flat_samples, tuples
+from tests.support import START_MS, assert_same_rows, column, events, flat_samples, tuples
 
 
 def in_order(result, *columns):
@@ -74,6 +76,20 @@ def test_later_writes_replace_only_the_fields_they_mention(spark):
     )
 
 
+def test_events_that_would_crash_an_executor_are_defused(spark):
+    def nested(depth):
+        return '{"v":1,"a":' * depth + '"[{"' + "}" * depth
+
+    surrogates = r'{"v":1,"a":{"?":"\\ud800\ud83c\udf21","\ud800":"x","\udc00":"y"}}'
+    hostile = events(spark, [nested(MAX_DEPTH), nested(MAX_DEPTH + 1), nested(990), surrogates])
+    assert in_order(check_points(hostile, "m"), "reason") == [(None,), ("malformed",), ("malformed",), (None,)]
+    assert column(index_documents(hostile, IndexMapping.load()), "event_offset") == [0, 3]
+    assert_same_rows(
+        nested_values(hostile).select("json_path", "text_value").dropna(),
+        [("/a" * MAX_DEPTH, "[{"), ("/a/?", "\\ud800🌡"), ("/a/\ufffd", "y")],
+    )
+
+
 def test_only_invalid_utf8_counts_as_repaired(spark):
     decoded = decode_text(events(spark, [b"a\xffb", "a\ufffdb", None]))
     assert in_order(decoded, "event_text", "repaired") == [("a\ufffdb", True), ("a\ufffdb", False), (None, None)]

@@ -20,7 +20,9 @@ def test_an_unlisted_segment_is_read_whole_from_a_start_and_not_at_all_up_to_an_
     assert column(CutRange(cut, cut).select(rows), "payload") == []
 
 
-@pytest.mark.parametrize("cuts", [CutRange(), CutRange(StreamCut({})), CutRange(StreamCut({3: -1}), StreamCut({0: 2**62}))])
+@pytest.mark.parametrize(
+    "cuts", [CutRange(), CutRange(StreamCut({})), CutRange(StreamCut({3: -1}), StreamCut({0: 2**62}))]
+)
 def test_a_range_survives_being_saved(cuts):
     assert CutRange.from_json(json.loads(json.dumps(cuts.to_json()))) == cuts
 
