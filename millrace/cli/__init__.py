@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from millrace.cli import ingest, tables
+from millrace.cli import ingest, live, query, upkeep
 from millrace.session import build_session
 
 
@@ -17,8 +17,8 @@ def build_parser() -> argparse.ArgumentParser:
         help="keep the catalog in memory, which is enough for commands that use no table of an earlier run",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    ingest.add_commands(commands)
-    tables.add_commands(commands)
+    for module in (ingest, live, upkeep, query):
+        module.add_commands(commands)
     return parser
 
 

@@ -17,6 +17,8 @@ from millrace.storage.metric_table import MetricTable
 from millrace.streaming.ingest import CopyJob, DocumentsJob, DropResendsJob, PointsJob, ReadingsJob, ReportsJob
 from millrace.streaming.job import Job
 
+_QUARANTINE_HELP = "for events that cannot be sent; what a remote store refuses goes to FOLDER-refused"
+
 
 def add_commands(commands) -> None:
     """Register this module's commands."""
@@ -25,14 +27,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--target", required=True, help="the sink's folder, or the store's URL")
     parser.add_argument("--database", help="the store's database, for the http sink")
     parser.add_argument("--batch-size", type=int, default=points.DEFAULT_BATCH_SIZE, help="default: %(default)s")
-    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help="for events that make no point")
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help=_QUARANTINE_HELP)
     parser.add_argument("--tap", metavar="FOLDER", help="keep the text of every event here")
 
     parser = _add_job(commands, "readings", _readings)
-    parser.add_argument("--database", required=True, metavar="JDBC_URL")
+    options.add_database_options(parser)
     parser.add_argument("--table", required=True, help="created if it is absent")
     parser.add_argument("--batch-size", type=int, default=jdbc.DEFAULT_BATCH_SIZE, help="default: %(default)s")
-    parser.add_argument("--connections", type=int, default=jdbc.Database.connections, help="default: %(default)s")
     parser.add_argument("--quarantine", metavar="FOLDER", help="keep bad events here instead of failing")
     parser.add_argument("--exact", action="store_true", help="keep fractions and milliseconds")
 
@@ -46,12 +47,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--delete-index", action="store_true", help="empty the index at the first launch")
     parser.add_argument("--create-index", action=BooleanOptionalAction, default=True, help="default: on")
     parser.add_argument("--position-ids", action="store_true", help="give ids, so that resending is harmless")
-    parser.add_argument(
-        "--quarantine",
-        required=True,
-        metavar="FOLDER",
-        help="for events that are no documents; those that a cluster refuses go to FOLDER-refused",
-    )
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help=_QUARANTINE_HELP)
 
     parser = _add_job(commands, "reports", _reports)
     parser.add_argument("--table", required=True, help="the Spark table, created if it is absent")
@@ -63,8 +59,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--to", required=True, metavar="SCOPE/NAME", help="the stream to append to")
     parser.add_argument("--drop-resends", action="store_true", help="pass on each distinct payload only once")
 
-    options.add_stream_options(options.add_command(commands, "tail", _tail))
-
 
 def _add_job(commands, name: str, run):
     parser = options.add_command(commands, name, run)
@@ -76,6 +70,10 @@ def _run(job: Job, spark: SparkSession, args: Namespace) -> None:
     job.run(options.feed_of(spark, args), options=options.run_options_of(args))
 
 
+def _refusals(spark: SparkSession, args: Namespace, columns: str) -> ParquetFolder:
+    return ParquetFolder(spark, f"{args.quarantine.rstrip('/')}-refused", columns)
+
+
 def _points(spark: SparkSession, args: Namespace) -> None:
     """Turn schemaless JSON events into time-series points."""
     sink = points.point_sink(
@@ -85,6 +83,7 @@ def _points(spark: SparkSession, args: Namespace) -> None:
         batch_size=args.batch_size,
         database=args.database,
         credentials=options.credentials(),
+        refusals=_refusals(spark, args, points.REFUSED_REQUEST),
     )
     quarantine = ParquetFolder(spark, args.quarantine, schemas.REJECTED_EVENT)
     tap = ParquetFolder(spark, args.tap, schemas.AUDITED_EVENT) if args.tap else None
@@ -93,10 +92,7 @@ def _points(spark: SparkSession, args: Namespace) -> None:
 
 def _readings(spark: SparkSession, args: Namespace) -> None:
     """Append device readings to a table in a SQL database."""
-    login = options.credentials()
-    properties = {"user": login.username, "password": login.password} if login else {}
-    database = jdbc.Database(args.database, properties, args.connections)
-    table = jdbc.JdbcTable(spark, database, args.table, schemas.READING_ROW, args.batch_size)
+    table = jdbc.JdbcTable(spark, options.database_of(args), args.table, schemas.READING_ROW, args.batch_size)
     quarantine = ParquetFolder(spark, args.quarantine, schemas.REJECTED_EVENT) if args.quarantine else None
     _run(ReadingsJob(table, quarantine, args.exact), spark, args)
 
@@ -109,8 +105,7 @@ def _documents(spark: SparkSession, args: Namespace) -> None:
         index = TableIndex(spark, args.table, mapping)
     else:
         endpoint = BulkEndpoint(HttpClient(args.url, options.credentials()))
-        refusals = ParquetFolder(spark, f"{quarantine.path}-refused", REFUSED_DOCUMENT)
-        index = RemoteIndex(endpoint, mapping, refusals, args.position_ids)
+        index = RemoteIndex(endpoint, mapping, _refusals(spark, args, REFUSED_DOCUMENT), args.position_ids)
     _run(DocumentsJob(index, quarantine, args.delete_index, args.create_index), spark, args)
 
 
@@ -125,8 +120,3 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy events byte for byte into another stream."""
     target = EventStream.named(spark, args.streams, args.to)
     _run(DropResendsJob(target) if args.drop_resends else CopyJob(target), spark, args)
-
-
-def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Print a stream's tail as a cut that the jobs accept."""
-    print(options.stream_of(spark, args).tail())

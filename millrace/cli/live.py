@@ -1,20 +1,19 @@
-"""The commands that keep result tables current, look after stored ones, and run queries."""
+"""The commands that keep a result table current."""
 
-import inspect
 from argparse import Namespace
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from millrace.cli import options
-from millrace.plans import all_plans
-from millrace.schemas import DEVICE_READING, EVENT, FLAT_METRIC
+from millrace.schemas import DEVICE_READING, EVENT, FLAT_METRIC, REJECTED_EVENT
 from millrace.sources.streams import Feed
 from millrace.storage.folders import ParquetFolder
-from millrace.storage.metric_table import MetricTable
 from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
+from millrace.storage.reading_store import ReadingStore
 from millrace.streaming.alerts import FailureAlertsJob, OverheatAlertsJob
 from millrace.streaming.context import DocumentContextJob
+from millrace.streaming.ingest import CopyJob
 from millrace.streaming.presence import DeviceSessionsJob, SilentHostsJob
 from millrace.streaming.upserts import LatestDocumentsJob, PointStoreJob, ReadingWindowsJob
 
@@ -43,18 +42,10 @@ def add_commands(commands) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
 
-    parser = options.add_command(commands, "expire", _expire)
-    parser.add_argument("--table", required=True)
-    parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
-    parser.add_argument("--now", type=datetime.fromisoformat, help="an ISO time, in UTC unless it has a zone")
-
-    parser = options.add_command(commands, "compact", _compact)
+    parser = options.add_command(commands, "reading-store", _reading_store)
+    options.add_job_options(parser)
     parser.add_argument("--table", required=True)
-
-    parser = options.add_command(commands, "query", _query)
-    parser.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="the dataset")
-    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default a sample is shown")
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help="for bad events and those without a key")
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -72,25 +63,7 @@ def _point_store(spark: SparkSession, args: Namespace) -> None:
     job.run(options.feed_of(spark, args), options=options.run_options_of(args))
 
 
-def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Remove old points from a point store."""
-    store = PointStore(spark, args.table)
-    store.table.verify()
-    store.apply_retention(args.now or datetime.now(timezone.utc), timedelta(days=args.days))
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a metric table's fragmented days without duplicate rows."""
-    for day in MetricTable(spark, args.table).compact():
-        print(f"{day.day}: {day.rows_before} -> {day.rows_after} rows, {day.files_before} -> {day.files_after} files")
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a dataset."""
-    plan = all_plans()[args.plan]
-    result = plan(spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        print(inspect.getdoc(plan))
-        result.show()
+def _reading_store(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a stream's readings into a Spark table with one row per device, tag and time."""
+    store = ReadingStore(spark, args.table, ParquetFolder(spark, args.quarantine, REJECTED_EVENT))
+    CopyJob(store).run(options.feed_of(spark, args), options=options.run_options_of(args))

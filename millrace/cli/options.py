@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from millrace.schemas import SAVED_CUT
 from millrace.sinks.http import Credentials
+from millrace.sinks.jdbc import Database
 from millrace.sources.cuts import StreamCut
 from millrace.sources.streams import EventStream, StreamFeed
 from millrace.storage.folders import ParquetFolder
@@ -32,6 +33,12 @@ def add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--stream", required=True, metavar="SCOPE/NAME", help="the stream's name")
 
 
+def add_database_options(parser: ArgumentParser) -> None:
+    """Which SQL database to use."""
+    parser.add_argument("--database", required=True, metavar="JDBC_URL")
+    parser.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
+
+
 def add_run_options(parser: ArgumentParser) -> None:
     """How a job runs."""
     group = parser.add_argument_group("running")
@@ -72,6 +79,13 @@ def feed_of(spark: SparkSession, args: Namespace) -> StreamFeed:
     return StreamFeed(stream_of(spark, args), start, end, args.start_at_tail, args.end_at_tail)
 
 
+def database_of(args: Namespace) -> Database:
+    """The database that `add_database_options` describes."""
+    login = credentials()
+    properties = {"user": login.username, "password": login.password} if login else {}
+    return Database(args.database, properties, args.connections)
+
+
 def run_options_of(args: Namespace) -> RunOptions:
     """What `add_run_options` describes."""
     return RunOptions(

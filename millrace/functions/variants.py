@@ -9,7 +9,7 @@ from millrace.functions.text import identifier
 
 
 def pick(value: str, /, **keys: str) -> str:
-    """A struct of the values under an object's case-sensitive keys, given as `field="key"`.
+    """A struct of the values under an object's case-sensitive keys, each given once as `field="key"`.
 
     It is null if `value` is no object. `variant_get` would cost an exception for each key that is missing.
     """

@@ -47,18 +47,19 @@ class Conversion:
 
 def convert_keys(parsed: DataFrame, conversions: Sequence[Conversion], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, one column per conversion, and `unfit`: whether any present value was refused."""
-    slots = {f"slot_{number}": conversion for number, conversion in enumerate(conversions)}
-    values = {slot: JsonValue(slots[slot].key, f"root.{slot}", f"{slot}_kind") for slot in slots}
-    rows = extend(parsed, root=pick("root", **{slot: value.key for slot, value in values.items()}))
-    rows = extend(rows, **{value.kind: kind_of(value.variant) for value in values.values()})
-    rows = extend(rows, **{slot: slots[slot].convert(value) for slot, value in values.items()})
-    working = [*slots, *(value.kind for value in values.values())]
-    refusals = [f"({slot} IS NULL AND NOT {is_absent(value.kind)})" for slot, value in values.items()]
+    fields = {f"key_{number}": key for number, key in enumerate(sorted({each.key for each in conversions}))}
+    values = {key: JsonValue(key, f"root.{field}", f"{field}_kind") for field, key in fields.items()}
+    results = {f"result_{number}": conversion for number, conversion in enumerate(conversions)}
+    kinds = {value.kind: kind_of(value.variant) for value in values.values()}
+
+    rows = extend(extend(parsed, root=pick("root", **fields)), **kinds)
+    rows = extend(rows, **{result: each.convert(values[each.key]) for result, each in results.items()})
+    refusals = [f"({result} IS NULL AND NOT {is_absent(values[each.key].kind)})" for result, each in results.items()]
     return compute_once(
-        rows.selectExpr(*keep, *working),
-        **{conversion.column: f"coalesce({slot}, {conversion.default})" for slot, conversion in slots.items()},
+        rows.selectExpr(*keep, *kinds, *results),
+        **{each.column: f"coalesce({result}, {each.default})" for result, each in results.items()},
         unfit=" OR ".join(refusals) or "false",
-    ).drop(*working)
+    ).drop(*kinds, *results)
 
 
 def as_text(value: JsonValue) -> str:

@@ -58,7 +58,7 @@ def upsert_readings(spark: SparkSession, data_dir: str, launch_cut: str = "launc
     """Load the readings since a saved cut, then backfill the whole stream over them: one row per reading."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "upsert_readings")
     events = data.events(READING_STREAM)
-    store = ReadingStore(spark, work.table_name("readings"), work.quarantine())
+    store = ReadingStore(spark, work.table_name("readings"), work.quarantine(), max_loads=1)
     store.create()
     store.append(CutRange(start=data.cut(READING_STREAM, launch_cut)).select(events), "recent")
     store.append(events, "backfill")

@@ -2,7 +2,8 @@
 
 import gzip
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.points import with_lines
 from millrace.schemas import DELIVERED_POINT, POSITION
-from millrace.sinks.http import Client, Credentials, HttpClient, Request, rows_of
+from millrace.sinks.http import Client, Credentials, HttpClient, Request, RequestRefused, rows_of
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import Destination, LoadFolder, ParquetFolder
 
@@ -18,6 +19,10 @@ DEFAULT_BATCH_SIZE = 5000
 
 POINT_SINKS = ("lines", "http", "parquet")
 
+REFUSED_REQUEST = "lines STRING, reason STRING"
+
+_BAD_CONTENT_STATUSES = (400, 422)
+
 
 class LineFiles(LoadFolder):
     """Gzipped text files of at most `batch_size` lines each, ready for bulk import."""
@@ -41,37 +46,49 @@ class RemotePointStore:
 
     Delivery is at least once: a request that fails is sent again, and when retries run out the load fails,
     so the job records no progress. The store merges equal points, which makes the repeats harmless.
+
+    A store also objects to single points, such as a field of the wrong type, while it keeps the others. Such
+    a request would block the job for ever, so it is set aside in `refusals`, if that is given.
     """
 
     client: Client
     database: str
     batch_size: int = DEFAULT_BATCH_SIZE
     retry: RetryPolicy = RetryPolicy()
+    refusals: Destination | None = None
 
     def create(self) -> None:
-        """Do nothing: the store's administrator creates the database, with its retention."""
+        """Create the place for refusals. The store's administrator creates the database, with its retention."""
+        if self.refusals:
+            self.refusals.create()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Send deliverable points, each task its own."""
-        lines = with_lines(rows).select(*POSITION, "line_text")
-        lines.mapInArrow(self._send_all, "point_count BIGINT").write.format("noop").mode("append").save()
-
-    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send deliverable points, each task its own. Writing the refusals is what sends them."""
+        send_all = partial(replace(self, refusals=None)._send_all, strict=self.refusals is None)
+        refused = with_lines(rows).select(*POSITION, "line_text").mapInArrow(send_all, REFUSED_REQUEST)
+        if self.refusals:
+            self.refusals.append(refused, load_id)
+        else:
+            refused.write.format("noop").mode("append").save()
+
+    def _send_all(self, batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
         rows = rows_of(batches)
         while points := list(islice(rows, self.batch_size)):
-            self._send(points)
-            yield pa.record_batch({"point_count": [len(points)]})
-
-    def _send(self, points: list[tuple[int, int, str]]) -> None:
-        request = Request(
-            "POST",
-            "/write",
-            params={"db": self.database, "precision": "ms"},
-            headers={"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip"},
-            body=gzip.compress("".join(f"{line}\n" for _, _, line in points).encode(), compresslevel=3),
-            positions=tuple((segment, offset) for segment, offset, _ in points),
-        )
-        self.retry.run(lambda: self.client.send(request), passing=(OSError,))
+            lines = "".join(f"{line}\n" for _, _, line in points)
+            request = Request(
+                "POST",
+                "/write",
+                params={"db": self.database, "precision": "ms"},
+                headers={"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip"},
+                body=gzip.compress(lines.encode(), compresslevel=3),
+                positions=tuple((segment, offset) for segment, offset, _ in points),
+            )
+            try:
+                self.retry.run(partial(self.client.send, request), passing=(OSError,))
+            except RequestRefused as refusal:
+                if strict or refusal.status not in _BAD_CONTENT_STATUSES:
+                    raise
+                yield pa.record_batch({"lines": [lines], "reason": [refusal.detail]})
 
 
 def point_sink(
@@ -82,6 +99,7 @@ def point_sink(
     batch_size: int = DEFAULT_BATCH_SIZE,
     database: str | None = None,
     credentials: Credentials | None = None,
+    refusals: Destination | None = None,
 ) -> Destination:
     """The sink of one of the `POINT_SINKS` kinds; `target` is its folder or its URL."""
     if batch_size < 1:
@@ -94,4 +112,4 @@ def point_sink(
         raise ValueError(f"Unsupported point sink {kind!r}; use one of {', '.join(POINT_SINKS)}")
     if database is None:
         raise ValueError("The http sink needs a database name")
-    return RemotePointStore(HttpClient(target, credentials), database, batch_size)
+    return RemotePointStore(HttpClient(target, credentials), database, batch_size, refusals=refusals)

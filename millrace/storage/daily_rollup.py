@@ -24,9 +24,7 @@ class DailyRollup:
 
     def __init__(self, spark: SparkSession, name: str):
         self.days = Table(spark, name, _DAY_COLUMNS, Partitioning("day", "DATE", "sample_day"))
-        self.samples = KeyedTable(
-            spark, f"{name}_samples", _SAMPLE_COLUMNS, by_day("time_ms"), _distinct_samples, max_loads=8
-        )
+        self.samples = KeyedTable(spark, f"{name}_samples", _SAMPLE_COLUMNS, by_day("time_ms"), _distinct_samples)
 
     def create(self) -> None:
         """Create both tables if they are absent."""

@@ -1,15 +1,13 @@
 """A point store on a Spark table: writes merge field by field, and old points expire."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import duration_ms, epoch_ms
-from millrace.operators.groups import last_per_key
 from millrace.operators.points import FIELD_SORT_KEY, field_rows
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
-from millrace.storage.tables import KeyedTable, by_day, day_partition
+from millrace.storage.tables import MAX_LOADS, LatestTable, by_day, day_partition
 
 DEFAULT_RETENTION = timedelta(days=2)
 
@@ -22,9 +20,8 @@ _COLUMNS = (
 class PointStore:
     """One row per series, time and field, holding the latest write, in partitions by the point's own day."""
 
-    def __init__(self, spark: SparkSession, name: str, max_loads: int = 8):
-        latest_write = partial(last_per_key, keys=FIELD_SORT_KEY, order=WRITE_ORDER)
-        self.table = KeyedTable(spark, name, _COLUMNS, by_day("time_ms"), latest_write, max_loads)
+    def __init__(self, spark: SparkSession, name: str, max_loads: int = MAX_LOADS):
+        self.table = LatestTable(spark, name, _COLUMNS, by_day("time_ms"), FIELD_SORT_KEY, WRITE_ORDER, max_loads)
 
     def create(self) -> None:
         """Create the table if it is absent."""

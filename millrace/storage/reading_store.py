@@ -1,17 +1,16 @@
 """Readings loaded by upsert, so that resends, corrections and overlapping backfills leave one row each."""
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.decoding import accepted, rejected
 from millrace.operators.frames import persisted
-from millrace.operators.groups import last_per_key
 from millrace.operators.readings import check_keyed_readings
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
 from millrace.storage.folders import Destination
-from millrace.storage.tables import KeyedTable, by_day
+from millrace.storage.tables import MAX_LOADS, LatestTable, by_day
 
+_KEY = ("time_ms", "device_id", "tag_name")
 _COLUMNS = (
     "device_id STRING, tag_name STRING, time_ms BIGINT, device_name STRING, exact_value DOUBLE, "
     f"success BOOLEAN, ingest_ts TIMESTAMP, {POSITION_COLUMNS}"
@@ -24,9 +23,8 @@ class ReadingStore:
     Each row remembers its event, so the order of loads does not matter and any load can be run again.
     """
 
-    def __init__(self, spark: SparkSession, name: str, quarantine: Destination):
-        latest_write = partial(last_per_key, keys=["device_id", "tag_name", "time_ms"], order=WRITE_ORDER)
-        self.table = KeyedTable(spark, name, _COLUMNS, by_day("time_ms"), latest_write)
+    def __init__(self, spark: SparkSession, name: str, quarantine: Destination, max_loads: int = MAX_LOADS):
+        self.table = LatestTable(spark, name, _COLUMNS, by_day("time_ms"), _KEY, WRITE_ORDER, max_loads)
         self.quarantine = quarantine
 
     def create(self) -> None:

@@ -7,9 +7,10 @@ an interruption loses nothing. Any number of jobs may append, but only one at a
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import identifier, is_one_of, literal
 from millrace.functions.times import FIRST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS, date_at, utc_date
+from millrace.operators.groups import last_per_key
+
+MAX_LOADS = 8
 
 _MANAGED = "millrace.managed"
 _LAST_REWRITE = "millrace.last_rewrite"
@@ -158,6 +162,7 @@ class Table:
             for partition, load_id in parts
         )
         if specs:
+            self.verify()
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
     def _insert(self, rows: DataFrame, load_id: str, gather: bool) -> None:
@@ -179,9 +184,8 @@ class KeyedTable(Table):
     `merge` reduces rows to one per key. It must give the same result whatever the order of rows and however
     often one repeats, and all rows of a key must fall into the same partition.
 
-    A partition is rewritten once it has more than `max_loads` loads. With 1, the stored rows are always
-    merged, so plain SQL can query them. A higher number suits large tables with frequent small loads:
-    most upserts then only append, and `read` merges what is pending.
+    An upsert only appends, until a partition has more than `max_loads` loads and is rewritten. Its cost thus
+    follows the size of the load rather than that of the table, and `read` merges what is pending.
     """
 
     def __init__(
@@ -191,7 +195,7 @@ class KeyedTable(Table):
         columns: str,
         partitioning: Partitioning,
         merge: Callable[[DataFrame], DataFrame],
-        max_loads: int = 1,
+        max_loads: int = MAX_LOADS,
     ):
         super().__init__(spark, name, columns, partitioning)
         self.merge = merge
@@ -224,6 +228,41 @@ class KeyedTable(Table):
         return (rows.unionByName(self.merge(stored(pending))) if pending else rows).selectExpr(*self._column_names)
 
 
+class LatestTable(KeyedTable):
+    """A keyed table in which, of all rows with the same `keys`, the one that sorts last by `order` counts.
+
+    Rows are stored in `<name>_writes`. `name` itself is a view of the current rows, for plain SQL to query.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        columns: str,
+        partitioning: Partitioning,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_loads: int = MAX_LOADS,
+    ):
+        merge = partial(last_per_key, keys=keys, order=order)
+        super().__init__(spark, f"{name}_writes", columns, partitioning, merge, max_loads)
+        self.view_name = name
+        self._last_first = (
+            f"PARTITION BY {', '.join([partitioning.column, *keys])} "
+            f"ORDER BY {', '.join(f'{column} DESC' for column in order)}"
+        )
+
+    def create(self) -> None:
+        super().create()
+        columns = ", ".join([*self._column_names, self.partitioning.column])
+        self.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {self.view_name} AS
+                SELECT {columns}
+                FROM (SELECT *, row_number() OVER ({self._last_first}) AS place FROM {self.name})
+                WHERE place = 1"""
+        )
+
+
 def _with_more_loads(parts: Collection[Part], limit: int) -> set[Part]:
     loads = Counter(part.partition for part in parts)
     return {part for part in parts if loads[part.partition] > limit}

@@ -42,9 +42,7 @@ class FailureAlertsJob(Job):
     def __init__(self, spark: SparkSession, name: str, min_attempts: int = 6):
         self.min_attempts = min_attempts
         self.alerts = Table(spark, name, _FAILURE_ALERT, by_day("unix_millis(window_start)"))
-        self.attempts = KeyedTable(
-            spark, f"{name}_attempts", _ATTEMPT, by_day("time_ms"), _distinct_attempts, max_loads=8
-        )
+        self.attempts = KeyedTable(spark, f"{name}_attempts", _ATTEMPT, by_day("time_ms"), _distinct_attempts)
 
     @property
     def destinations(self) -> Sequence[Destination]:
@@ -106,7 +104,7 @@ class OverheatAlertsJob(Job):
         by_closing_day = by_day(f"coalesce(unix_millis(closed_ts), {LAST_CALENDAR_MS})")
         self.alerts = Table(spark, name, _OVERHEAT_ALERT, by_closing_day)
         merge = partial(distinct_samples, keys=COMPONENT)
-        self.samples = KeyedTable(spark, f"{name}_samples", _HEAT_SAMPLE, by_day("time_ms"), merge, max_loads=8)
+        self.samples = KeyedTable(spark, f"{name}_samples", _HEAT_SAMPLE, by_day("time_ms"), merge)
 
     @property
     def destinations(self) -> Sequence[Destination]:

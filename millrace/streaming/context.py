@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +9,13 @@ from millrace.functions.times import FIRST_CALENDAR_MS, LAST_CALENDAR_MS, durati
 from millrace.operators.decoding import accepted
 from millrace.operators.documents import IndexMapping, index_documents
 from millrace.operators.frames import aggregate, extend, union_all
-from millrace.operators.groups import last_per_key
 from millrace.operators.joins import join_lookup
 from millrace.operators.readings import READING
 from millrace.operators.records import check_records
 from millrace.schemas import POSITION, POSITION_COLUMNS
 from millrace.session import checkpointed
 from millrace.storage.folders import Destination
-from millrace.storage.tables import KeyedTable, by_day, with_adjacent_days
+from millrace.storage.tables import KeyedTable, LatestTable, by_day, with_adjacent_days
 from millrace.streaming.job import Job
 
 _READING = f"{POSITION_COLUMNS}, id STRING, slot_ms BIGINT, time_ms BIGINT, success BOOLEAN"
@@ -42,11 +40,8 @@ class DocumentContextJob(Job):
         self.lookback_ms = duration_ms(lookback)
         self.mapping = IndexMapping.load()
         # A document only ever gains readings, so its fullest summary is its latest.
-        fullest = partial(last_per_key, keys=_DOCUMENT_KEY, order=["reading_count"])
-        self.results = KeyedTable(spark, name, _CONTEXT, by_day("slot_ms"), fullest, max_loads=8)
-        self.readings = KeyedTable(
-            spark, f"{name}_readings", _READING, by_day("slot_ms"), lambda rows: rows.distinct(), max_loads=8
-        )
+        self.results = LatestTable(spark, name, _CONTEXT, by_day("slot_ms"), _DOCUMENT_KEY, ["reading_count"])
+        self.readings = KeyedTable(spark, f"{name}_readings", _READING, by_day("slot_ms"), lambda rows: rows.distinct())
 
     @property
     def destinations(self) -> Sequence[Destination]:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +9,13 @@ from millrace.functions.times import HOUR_MS, duration_ms, is_plausible, utc_hou
 from millrace.operators.decoding import accepted
 from millrace.operators.documents import IndexMapping, index_documents
 from millrace.operators.frames import aggregate
-from millrace.operators.groups import last_per_key
 from millrace.operators.points import deliverable_points
 from millrace.operators.readings import READING
 from millrace.operators.records import check_records
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
 from millrace.storage.folders import Destination
 from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
-from millrace.storage.tables import KeyedTable, by_day, by_hash
+from millrace.storage.tables import LatestTable, by_day, by_hash
 from millrace.streaming.job import Job
 
 _CUTOFF = "millrace.cutoff_ms"
@@ -70,11 +68,10 @@ class PointStoreJob(Job):
 
 
 class LatestDocumentsJob(Job):
-    """The document with the greatest `t` for each `id`. A batch rewrites only the buckets of its ids."""
+    """The document with the greatest `t` for each `id`. Of equal times, the one written last counts."""
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = 8):
-        newest = partial(last_per_key, keys=["id"], order=["t", *WRITE_ORDER])
-        self.table = KeyedTable(spark, name, _LATEST_DOCUMENT, by_hash("id", buckets), newest)
+        self.table = LatestTable(spark, name, _LATEST_DOCUMENT, by_hash("id", buckets), ["id"], ["t", *WRITE_ORDER])
         self.mapping = IndexMapping.load()
 
     @property
@@ -99,8 +96,9 @@ class ReadingWindowsJob(Job):
 
     def __init__(self, spark: SparkSession, name: str):
         # A window only ever gains events, so its fullest version is its latest.
-        fullest = partial(last_per_key, keys=_WINDOW_KEY, order=["event_count"])
-        self.table = KeyedTable(spark, name, _READING_WINDOW, by_day("unix_millis(window_start)"), fullest)
+        self.table = LatestTable(
+            spark, name, _READING_WINDOW, by_day("unix_millis(window_start)"), _WINDOW_KEY, ["event_count"]
+        )
 
     @property
     def destinations(self) -> Sequence[Destination]:

@@ -20,6 +20,9 @@ DAY = 24 * HOUR
 START = datetime(2025, 3, 27, tzinfo=timezone.utc)
 START_MS = int(START.timestamp()) * 1000
 
+# The database that comes with Spark. It lives inside the session's process and opens no port.
+DATABASE_URL = "jdbc:derby:memory:tests;create=true"
+
 
 def records(result) -> list[dict]:
     """The rows of a DataFrame or an Arrow table, with timestamps as epoch microseconds."""

@@ -10,7 +10,7 @@ from millrace.cli import build_parser
 from millrace.sinks.jdbc import Database, JdbcTable
 from millrace.sinks.points import LineFiles
 from millrace.sources.streams import EventStream
-from tests.support import START_MS, column, events
+from tests.support import DATABASE_URL, START_MS, column, events, tuples
 
 EVENT = {
     "t": START_MS,
@@ -48,9 +48,9 @@ def test_an_unsupported_sink_or_a_missing_stream_name_is_refused(run, line):
 
 
 def test_readings_into_a_database(spark, run, table_name):
-    url = "jdbc:derby:memory:tests;create=true"
-    run(f"readings {{job}} --database '{url}' --table {table_name} --exact")
-    assert column(JdbcTable(spark, Database(url), table_name, schemas.READING_ROW).read(), "value") == [21.9] * 3
+    run(f"readings {{job}} --database '{DATABASE_URL}' --table {table_name} --exact")
+    stored = JdbcTable(spark, Database(DATABASE_URL), table_name, schemas.READING_ROW).read()
+    assert column(stored, "value") == [21.9] * 3
 
 
 def test_documents_need_a_mapping(spark, run, table_name):
@@ -89,6 +89,29 @@ def test_a_live_table(spark, run, table_name):
     assert column(spark.table(table_name), "event_offset") == [2]
 
 
-def test_a_query_writes_its_result(spark, run, sample_dir, tmp_path):
-    run(f"query stream_bounds --data {sample_dir} --output {{here}}/result")
-    assert len(set(column(spark.read.parquet(f"{tmp_path}/result"), "stream_name"))) == 4
+def test_a_reading_store_quarantines_events_without_a_key(spark, run, table_name, tmp_path):
+    run(f"reading-store {{job}} --table {table_name} --quarantine {{here}}/bad")
+    assert (spark.table(table_name).count(), spark.read.parquet(f"{tmp_path}/bad").count()) == (0, 3)
+
+
+def test_reconciling_finds_what_a_late_start_left_out(spark, run, table_name, tmp_path):
+    table = f"--database '{DATABASE_URL}' --table {table_name}"
+    run(f"readings {{job}} --start-cut 0:1 {table}")
+    run(f"reconcile {{stream}} {table} --output {{here}}/differences")
+    differences = spark.read.parquet(f"{tmp_path}/differences")
+    assert tuples(differences.select("expected_count", "stored_count", "verdict")) == [(3, 2, "missing")]
+
+
+def test_report_files(spark, run, tmp_path, capsys):
+    (tmp_path / "report.json").write_text(json.dumps([EVENT, EVENT], indent=2))
+    run("report-files {here}/report.json --load-id one --samples {here}/samples --quarantine {here}/bad")
+    assert capsys.readouterr().out == "2 reports\n"
+    assert column(spark.read.parquet(f"{tmp_path}/samples"), "metric_value") == [1, 1]
+
+
+def test_a_query_takes_arguments_and_writes_its_result(spark, run, sample_dir, tmp_path):
+    with pytest.raises(ValueError, match="it takes: now"):
+        run(f"query latest_metrics --data {sample_dir} --set then=2025-03-27")
+    run(f"query latest_metrics --data {sample_dir} --set now=2025-03-27 --output {{here}}/result")
+    times = spark.read.parquet(f"{tmp_path}/result").selectExpr("unix_millis(sample_ts) + age_ms AS now_ms")
+    assert set(column(times, "now_ms")) == {START_MS}

@@ -17,10 +17,10 @@ from millrace.operators.points import deliverable_points
 from millrace.sinks.documents import REFUSED_DOCUMENT, BulkEndpoint, BulkFiles, RemoteIndex, TableIndex
 from millrace.sinks.http import Credentials, HttpClient, Request, RequestRefused
 from millrace.sinks.jdbc import Database, JdbcTable, StagingMismatch
-from millrace.sinks.points import RemotePointStore, point_sink
+from millrace.sinks.points import REFUSED_REQUEST, RemotePointStore, point_sink
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import ParquetFolder
-from tests.support import column, events, tuples
+from tests.support import DATABASE_URL, column, events, tuples
 
 QUICK_RETRIES = RetryPolicy(retries=2, pause_seconds=0)
 
@@ -89,6 +89,14 @@ def test_a_load_fails_when_retries_run_out_or_cannot_help(points, tmp_path, erro
     assert len(client.requests()) == attempts
 
 
+def test_a_request_refused_for_its_content_can_be_set_aside(spark, points, tmp_path):
+    client = ScriptedClient(tmp_path, (b"", RequestRefused(400, "partial write")))
+    refusals = ParquetFolder(spark, f"{tmp_path}/refused", REFUSED_REQUEST)
+    RemotePointStore(client, "plant", batch_size=2, refusals=refusals).append(points, "load")
+    assert len(client.requests()) == 3
+    assert tuples(refusals.read()) == [("m v=1.0 2\nm v=1.0 3\n", "partial write")]
+
+
 def test_the_http_client_sends_the_login_in_a_header_only(monkeypatch):
     calls = []
     monkeypatch.setattr(urllib.request, "urlopen", lambda call, timeout: calls.append(call) or io.BytesIO(b"fine"))
@@ -160,8 +168,7 @@ def test_an_absent_or_existing_remote_index_is_no_error_but_any_other_is(spark,
 
 @pytest.fixture
 def database_table(spark, table_name):
-    """A table in the in-memory database that comes with Spark and lives inside the session's process."""
-    table = JdbcTable(spark, Database("jdbc:derby:memory:tests;create=true"), table_name, "id BIGINT", 2, QUICK_RETRIES)
+    table = JdbcTable(spark, Database(DATABASE_URL), table_name, "id BIGINT", batch_size=2, retry=QUICK_RETRIES)
     table.create()
     return table
 
