@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from millrace.functions.text import literal
-from millrace.functions.times import HOUR_MS, duration_ms, floor_to, utc_date, utc_hour
+from millrace.functions.times import MINUTE_MS, duration_ms, floor_to, utc_date, utc_hour
 from millrace.operators.frames import aggregate, extend
 from millrace.operators.joins import join_lookup
 from millrace.operators.metrics import COMPONENT, CORE_CELSIUS, FAN_RPM, INTAKE_CELSIUS, numeric_rows
@@ -51,20 +51,21 @@ def warmer_than_rack(flat: DataFrame, min_excess: float = 5, min_hosts: int = 3)
 def fans_with_heat(flat: DataFrame, max_age: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Each fan sample with its host's latest processor temperature, if that is at most `max_age` old.
 
-    Both metrics share one timeline per host and hour, so no join is needed. A temperature is repeated in
-    each hour in which it is still fresh.
+    Both metrics share one timeline per host, so no join is needed. It is cut into short blocks, which
+    spread a busy host over many tasks; a temperature is repeated in the next block if it is still fresh there.
     """
     max_age_ms = duration_ms(max_age)
+    block_ms = max(3 * max_age_ms, MINUTE_MS)
     samples = aggregate(
         numeric_rows(flat, [FAN_RPM, CORE_CELSIUS]),
         ["remote_addr", f"CASE WHEN metric_id = {literal(FAN_RPM)} THEN context_id END AS fan", "time_ms"],
         value="max(metric_value)",
     )
     fresh_until = f"time_ms + if(fan IS NULL, {max_age_ms}, 0)"
-    hours = extend(samples, hour_ms=f"explode(sequence({floor_to('time_ms', HOUR_MS)}, {fresh_until}, {HOUR_MS}))")
-    so_far = "PARTITION BY remote_addr, hour_ms ORDER BY time_ms, fan NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    blocks = f"explode(sequence({floor_to('time_ms', block_ms)}, {fresh_until}, {block_ms}))"
+    so_far = "PARTITION BY block_ms, remote_addr ORDER BY time_ms, fan NULLS FIRST ROWS UNBOUNDED PRECEDING"
     paired = extend(
-        hours,
+        extend(samples, block_ms=blocks),
         heat_ms=f"last(CASE WHEN fan IS NULL THEN time_ms END, true) OVER ({so_far})",
         heat=f"last(CASE WHEN fan IS NULL THEN value END, true) OVER ({so_far})",
     )

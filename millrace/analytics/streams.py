@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import is_one_of, literal
-from millrace.functions.times import utc_date
+from millrace.functions.times import utc_date, utc_hour
 from millrace.operators.frames import aggregate, extend, union_all
 from millrace.operators.joins import join_lookup, measured
 from millrace.operators.ordered import Ordering, with_previous
@@ -30,6 +30,24 @@ def segment_bounds(streams: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def hourly_segment_load(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """What each segment received per hour, and how many times the mean of its stream's active segments that is.
+
+    A segment whose `load_factor` stays high is the one to split, or the one with a flooding producer.
+    """
+    hours = aggregate(
+        _event_sizes(streams),
+        [*_SEGMENT, f"{utc_hour('unix_millis(ingest_ts)')} AS hour_start"],
+        event_count="count(*)",
+        payload_bytes="sum(byte_count)",
+    )
+    return extend(
+        hours,
+        kib_per_second="payload_bytes / 1024 / 3600",
+        load_factor="try_divide(payload_bytes, avg(payload_bytes) OVER (PARTITION BY stream_name, hour_start))",
+    )
+
+
 def midnight_cuts(events: DataFrame) -> DataFrame:
     """For each day with events and each segment, the least offset ingested since that day began.
 

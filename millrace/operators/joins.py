@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_to
-from millrace.operators.frames import aggregate, union_all
+from millrace.operators.frames import aggregate, extend, union_all
 from millrace.operators.ordered import TIME_BLOCK_MS, Ordering, previous, scan
 from millrace.session import checkpointed
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A row that meets a broadcast history is compared with every change of its key, so histories must be short.
+MAX_BROADCAST_CHANGES_PER_KEY = 64
+
+_ROW_BYTES = "octet_length(to_json(struct(*)))"
+
 
 def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a lookup table that is likely to be small, and mark it for broadcast if it proves to be.
@@ -19,7 +24,7 @@ def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     Adaptive execution would find that out too, but only after it has shuffled the other side of the join.
     """
     lookup = checkpointed(lookup)
-    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    (size,) = lookup.selectExpr(f"coalesce(sum({_ROW_BYTES}), 0)").first()
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
@@ -38,13 +43,32 @@ def join_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: s
     """Add to each row the `value` of its key's latest change at or before the timestamp `time`.
 
     Of simultaneous changes the greatest value counts, null lowest. Null keys and times match nothing.
-    The distinct times of both sides form one timeline per key, along which values are carried forward,
-    so no row is ever paired with all the changes of its key.
+    Changes that measure few are broadcast, which leaves `rows` unshuffled.
     """
+    changes = changes.selectExpr(*keys, time, f"struct({value}) AS change").dropna(subset=[*keys, time])
+    histories = aggregate(changes, keys, length="count(*)", size=f"sum({_ROW_BYTES})")
+    (too_many,) = histories.selectExpr(
+        f"max(length) > {MAX_BROADCAST_CHANGES_PER_KEY} OR sum(size) > {MAX_BROADCAST_BYTES}"
+    ).first()
+    attach = _attach_along_timeline if too_many else _attach_by_broadcast
+    return extend(attach(rows, changes, keys, time), **{value: f"change.{value}"}).drop("change")
+
+
+def _attach_by_broadcast(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    periods = aggregate(changes, [*keys, time], change="max(change)").selectExpr(
+        *(f"{key} AS _{key}" for key in keys),
+        f"{time} AS _from",
+        f"lead({time}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {time}) AS _until",
+        "change",
+    )
+    conditions = [*(f"{key} = _{key}" for key in keys), f"{time} >= _from", f"(_until IS NULL OR {time} < _until)"]
+    return rows.join(F.broadcast(periods), F.expr(" AND ".join(conditions)), "left").select(*rows.columns, "change")
+
+
+def _attach_along_timeline(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Carry changes forward along the distinct times of both sides, so that no row meets a whole history."""
     moment = [*keys, time]
-    both = union_all([rows.select(*moment), changes.selectExpr(*moment, f"struct({value}) AS change")])
-    timeline = aggregate(both.dropna(subset=moment), moment, change="max(change)")
+    timeline = aggregate(union_all([rows.select(*moment).dropna(), changes]), moment, change="max(change)")
     by_time = Ordering(time, floor_to(f"unix_millis({time})", TIME_BLOCK_MS))
     filled = scan(timeline, keys, by_time, earlier=previous("change"))
-    values = filled.selectExpr(*moment, f"coalesce(change, earlier).{value} AS {value}")
-    return join_lookup(rows, values, moment, "left")
+    return join_lookup(rows, filled.selectExpr(*moment, "coalesce(change, earlier) AS change"), moment, "left")

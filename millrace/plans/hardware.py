@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import baselines, cooling, fleet, history, levels, rolling, thinning
+from millrace.operators.frames import spread
 from millrace.operators.metrics import COMPONENT, INTAKE_CELSIUS, component_samples, split_by_time, to_metric_rows
 from millrace.plans.dataset import FLAT_METRICS, Dataset
 from millrace.plans.workspace import WHOLE_LOAD, Workspace
@@ -13,7 +14,7 @@ from millrace.storage.metric_table import MetricTable
 
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples as rows of the seven-column metric table; those without a usable time are quarantined."""
-    return _timed_rows(Workspace(spark, "metric_rows"), data_dir)
+    return to_metric_rows(_quarantine_untimed(Workspace(spark, "metric_rows"), data_dir))
 
 
 def time_partitioned_table(
@@ -26,7 +27,8 @@ def time_partitioned_table(
     work = Workspace(spark, "time_partitioned_table")
     table = MetricTable(spark, work.table_name("metrics"))
     table.create()
-    table.append(_timed_rows(work, data_dir), WHOLE_LOAD)
+    timed = spread(_quarantine_untimed(work, data_dir), ["remote_addr", "time_ms"])
+    table.append(to_metric_rows(timed), WHOLE_LOAD)
     return table.read_range(start, end)
 
 
@@ -117,7 +119,7 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table(FLAT_METRICS)
 
 
-def _timed_rows(work: Workspace, data_dir: str) -> DataFrame:
+def _quarantine_untimed(work: Workspace, data_dir: str) -> DataFrame:
     timed, untimed = split_by_time(_flat(work.spark, data_dir))
     work.save("quarantine", untimed)
-    return to_metric_rows(timed)
+    return timed

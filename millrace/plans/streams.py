@@ -1,9 +1,23 @@
-"""Plans that treat payloads as opaque bytes: scans, copies and positions."""
+"""Plans about the streams as such: scans, copies, positions, load and rejects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.analytics.streams import as_saved_cuts, backlog, midnight_cuts, segment_bounds
-from millrace.plans.dataset import POINT_STREAM, READING_STREAM, REPORT_STREAM, STREAM_CUTS, STREAMS, Dataset
+from millrace.analytics.rejects import daily_reject_rates
+from millrace.analytics.streams import as_saved_cuts, backlog, hourly_segment_load, midnight_cuts, segment_bounds
+from millrace.operators.documents import check_documents
+from millrace.operators.points import check_points
+from millrace.operators.readings import check_reading_rows
+from millrace.operators.reports import check_samples
+from millrace.plans.dataset import (
+    DOCUMENT_STREAM,
+    POINT_MEASUREMENT,
+    POINT_STREAM,
+    READING_STREAM,
+    REPORT_STREAM,
+    STREAM_CUTS,
+    STREAMS,
+    Dataset,
+)
 from millrace.plans.workspace import Workspace
 from millrace.schemas import POSITION
 from millrace.sources.streams import EventStream, Feed
@@ -50,6 +64,12 @@ def stream_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_bounds({name: data.table(name) for name in STREAMS})
 
 
+def segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly data rate of every segment beside that of its neighbours, to decide where a stream must scale."""
+    data = Dataset(spark, data_dir)
+    return hourly_segment_load({name: data.table(name) for name in STREAMS})
+
+
 def cuts_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a cut of the point stream for each midnight, so that backfills can be asked for by date."""
     cuts = midnight_cuts(Dataset(spark, data_dir).table(POINT_STREAM))
@@ -63,6 +83,19 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog({name: data.table(name) for name in STREAMS}, data.table(STREAM_CUTS))
 
 
+def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of all four ingestion jobs: what share of each day's events (or samples) they would reject."""
+    data = Dataset(spark, data_dir)
+    return daily_reject_rates(
+        {
+            POINT_STREAM: check_points(data.events(POINT_STREAM), POINT_MEASUREMENT),
+            READING_STREAM: check_reading_rows(data.events(READING_STREAM)),
+            DOCUMENT_STREAM: check_documents(data.events(DOCUMENT_STREAM)),
+            REPORT_STREAM: check_samples(data.events(REPORT_STREAM)),
+        }
+    )
+
+
 def _copy(work: Workspace, feed: Feed, job_type: type[CopyJob] = CopyJob) -> DataFrame:
     target = EventStream(work.spark, work.path("stream"))
     work.catch_up(job_type(target), feed)

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder that holds intermediate results."""
 
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -12,7 +12,7 @@ from millrace.functions.text import identifier, literal
 from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, with_bulk_lines
 from millrace.operators.frames import extend
 from millrace.schemas import POSITION_COLUMNS
-from millrace.sinks.http import Client, Request, RequestRefused, may_pass, rows_of
+from millrace.sinks.http import Client, Request, RequestRefused, exchange, may_pass, rows_of
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import Destination, LoadFolder
 from millrace.storage.tables import Partitioning, Table
@@ -90,7 +90,7 @@ class BulkEndpoint:
 
     def call(self, request: Request) -> bytes:
         """Send one request, with retries."""
-        return self.retry.run(lambda: self.client.send(request), passing=(OSError,))
+        return self.retry.run(lambda: exchange(self.client, request), passing=(OSError,))
 
     def index_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send a task's documents, and yield those that the cluster refuses for good."""
@@ -114,7 +114,7 @@ class BulkEndpoint:
         pending, refused = list(bulk), []
 
         def attempt() -> None:
-            items = json.loads(self.client.send(_bulk_request(pending)))["items"]
+            items = json.loads(exchange(self.client, _bulk_request(pending)))["items"]
             outcomes = [(document, item["index"]) for document, item in zip(pending, items, strict=True)]
             pending.clear()
             for document, outcome in outcomes:

@@ -7,7 +7,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 
@@ -27,6 +27,13 @@ class Request:
     positions: tuple[tuple[int, int], ...] = field(default=(), repr=False)
 
 
+class Response(NamedTuple):
+    """A store's answer."""
+
+    status: int
+    body: bytes = b""
+
+
 class RequestRefused(Exception):
     """The store understood a request and declined it, so sending it again would not help."""
 
@@ -37,10 +44,10 @@ class RequestRefused(Exception):
 
 
 class Client(Protocol):
-    """Sends requests to one store. It is pickled to the executors."""
+    """Carries requests to one store. It is pickled to the executors."""
 
-    def send(self, request: Request) -> bytes:
-        """Return the response's body; raise `RequestRefused`, or `OSError` if a retry may succeed."""
+    def send(self, request: Request) -> Response:
+        """Return the store's answer, whatever its status, or raise `OSError` if none came."""
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ class HttpClient:
     credentials: Credentials | None = None
     timeout_seconds: float = 60
 
-    def send(self, request: Request) -> bytes:
+    def send(self, request: Request) -> Response:
         """Make one attempt at the request."""
         query = f"?{urllib.parse.urlencode(request.params)}" if request.params else ""
         url = self.url.rstrip("/") + urllib.parse.quote(request.path) + query
@@ -69,15 +76,23 @@ class HttpClient:
             call.add_unredirected_header("Authorization", f"Basic {base64.b64encode(login).decode()}")
         try:
             with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-                return response.read()
+                return Response(response.status, response.read())
         except urllib.error.HTTPError as error:
-            if may_pass(error.code):
-                raise
-            raise RequestRefused(error.code, error.read().decode(errors="replace")) from None
+            return Response(error.code, error.read())
         except http.client.HTTPException as error:
             raise ConnectionError("The response was cut off or garbled") from error
 
 
+def exchange(client: Client, request: Request) -> bytes:
+    """The body of a successful answer. Raises `OSError` if a retry may help, and `RequestRefused` if not."""
+    status, body = client.send(request)
+    if may_pass(status):
+        raise ConnectionError(f"The store answered with status {status}")
+    if status >= 300:
+        raise RequestRefused(status, body.decode(errors="replace"))
+    return body
+
+
 def may_pass(status: int) -> bool:
     """Whether an HTTP status reports a failure that is worth a retry."""
     return status >= 500 or status in _BUSY_STATUSES

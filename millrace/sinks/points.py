@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.points import with_lines
 from millrace.schemas import DELIVERED_POINT, POSITION
-from millrace.sinks.http import Client, Credentials, HttpClient, Request, RequestRefused, rows_of
+from millrace.sinks.http import Client, Credentials, HttpClient, Request, RequestRefused, exchange, rows_of
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import Destination, LoadFolder, ParquetFolder
 
@@ -84,7 +84,7 @@ class RemotePointStore:
                 positions=tuple((segment, offset) for segment, offset, _ in points),
             )
             try:
-                self.retry.run(partial(self.client.send, request), passing=(OSError,))
+                self.retry.run(partial(exchange, self.client, request), passing=(OSError,))
             except RequestRefused as refusal:
                 if strict or refusal.status not in _BAD_CONTENT_STATUSES:
                     raise

@@ -102,17 +102,22 @@ def test_percentiles_are_exact_for_values_in_a_narrow_range(spark):
     assert_same_rows(result, expected, tolerance=1e-14)
 
 
-def test_as_of_join_takes_the_latest_change_and_keeps_every_row(spark):
+@pytest.mark.parametrize("later_changes", [0, 200])
+def test_as_of_join_takes_the_latest_change_and_keeps_every_row(spark, settings, later_changes):
     def day(number):
         return START + timedelta(days=number)
 
     changes = [("a", day(1), "x"), ("a", day(1), "y"), ("a", day(1), None), ("a", day(40), None), (None, day(0), "z")]
+    changes += [("a", day(100 + number), "later") for number in range(later_changes)]
     expected = [("a", day(0), None), ("a", day(1), "y"), ("a", day(39), "y"), ("a", day(39), "y")]
     expected += [("a", day(41), None), ("b", day(2), None), (None, day(2), None), ("a", None, None)]
     changes, expected = (
         spark.createDataFrame(rows, "key STRING, at TIMESTAMP, label STRING") for rows in (changes, expected)
     )
-    assert_same_rows(join_as_of(expected.drop("label"), changes, ["key"], "at", "label"), expected)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = join_as_of(expected.drop("label"), changes, ["key"], "at", "label")
+    assert_same_rows(joined, expected)
+    assert ("Broadcast" in final_plan(joined)) is (later_changes == 0)
 
 
 def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_key(spark, settings):

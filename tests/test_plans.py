@@ -95,6 +95,23 @@ def test_stream_drop_resends(spark, data_dir):
         assert row[:2] == (hashlib.sha256(payloads[row[2:]]).hexdigest(), len(payloads[row[2:]]))
 
 
+def test_reject_rates(spark, data_dir):
+    samples = reports.all_samples(data_dir)
+    kept = {
+        "point_stream": {point.event for point in points.delivered(data_dir)},
+        "reading_stream": {event for event, _ in readings.table_rows(data_dir)},
+        "document_stream": {document.event for document in documents.indexed(data_dir)},
+    }
+    unreadable = set(stream(data_dir, "report_stream")) - {event for event, _ in reports.readable_reports(data_dir)}
+    verdicts = [(name, event, event not in kept[name]) for name in kept for event in stream(data_dir, name)]
+    verdicts += [("report_stream", event, sample.time_ms is None) for event, sample in samples]
+    verdicts += [("report_stream", event, True) for event in unreadable]
+    days = grouped(verdicts, lambda verdict: (verdict[0], day_of(verdict[1].ingest_ts // 1000)))
+    expected = [(*key, sum(v[2] for v in group), fmean(v[2] for v in group)) for key, group in days.items()]
+    result = PLANS["reject_rates"](spark, data_dir).groupBy("stream_name", "ingest_day").sum()
+    assert_same_rows(result, [row for row in expected if row[2]])
+
+
 def test_bundled_dashboards(spark, data_dir):
     panels = grouped(tuples(PLANS["bundled_dashboards"](spark, data_dir)), lambda row: row[1])
     values = [

@@ -4,24 +4,29 @@ import gzip
 import io
 import json
 import pickle
+import sys
 import urllib.error
 import urllib.request
+import urllib.response
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, index_documents, with_bulk_lines
 from millrace.operators.points import deliverable_points
 from millrace.sinks.documents import REFUSED_DOCUMENT, BulkEndpoint, BulkFiles, RemoteIndex, TableIndex
-from millrace.sinks.http import Credentials, HttpClient, Request, RequestRefused
+from millrace.sinks.http import Credentials, HttpClient, Request, RequestRefused, Response, exchange
 from millrace.sinks.jdbc import Database, JdbcTable, StagingMismatch
 from millrace.sinks.points import REFUSED_REQUEST, RemotePointStore, point_sink
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import ParquetFolder
 from tests.support import DATABASE_URL, column, events, tuples
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QUICK_RETRIES = RetryPolicy(retries=2, pause_seconds=0)
 
 # This login is made up for the tests.
@@ -30,12 +35,12 @@ LOGIN = Credentials("nobody", "not-a-secret")
 
 @dataclass
 class ScriptedClient:
-    """Keeps every request in a folder, and answers the first ones as the script says: with a body or an error."""
+    """Keeps every request in a folder, and meets the first ones with the responses and errors of its script."""
 
     folder: Path
     script: tuple = ()
 
-    def send(self, request: Request) -> bytes:
+    def send(self, request: Request) -> Response:
         number = len(list(self.folder.glob("*.request")))
         (self.folder / f"{number:03}.request").write_bytes(pickle.dumps(vars(request)))
         answer = self.script[number] if number < len(self.script) else bulk_answer(*[201] * len(request.positions))
@@ -47,9 +52,9 @@ class ScriptedClient:
         return [Request(**pickle.loads(file.read_bytes())) for file in sorted(self.folder.glob("*.request"))]
 
 
-def bulk_answer(*statuses: int) -> bytes:
+def bulk_answer(*statuses: int) -> Response:
     outcomes = [{"status": status, **({"error": "no"} if status >= 400 else {})} for status in statuses]
-    return json.dumps({"items": [{"index": outcome} for outcome in outcomes]}).encode()
+    return Response(200, json.dumps({"items": [{"index": outcome} for outcome in outcomes]}).encode())
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +78,7 @@ def test_an_unsupported_point_sink_is_refused(spark):
 
 
 def test_a_failed_write_request_is_sent_again(points, tmp_path):
-    client = ScriptedClient(tmp_path, (ConnectionError(), TimeoutError()))
+    client = ScriptedClient(tmp_path, (Response(503), TimeoutError()))
     RemotePointStore(client, "plant", batch_size=3, retry=QUICK_RETRIES).append(points, "load")
     first, second, third, last = client.requests()
     assert first == second == third and first.positions == ((0, 0), (0, 1), (0, 2))
@@ -81,7 +86,7 @@ def test_a_failed_write_request_is_sent_again(points, tmp_path):
     assert last.headers["Content-Encoding"] == "gzip" and gzip.decompress(last.body) == b"m v=1.0 3\nm v=1.0 4\n"
 
 
-@pytest.mark.parametrize(("error", "attempts"), [(ConnectionError("unwell"), 3), (RequestRefused(401, "unwell"), 1)])
+@pytest.mark.parametrize(("error", "attempts"), [(ConnectionError("unwell"), 3), (Response(401, b"unwell"), 1)])
 def test_a_load_fails_when_retries_run_out_or_cannot_help(points, tmp_path, error, attempts):
     client = ScriptedClient(tmp_path, (error,) * 9)
     with pytest.raises(PySparkException, match="unwell"):
@@ -90,7 +95,7 @@ def test_a_load_fails_when_retries_run_out_or_cannot_help(points, tmp_path, erro
 
 
 def test_a_request_refused_for_its_content_can_be_set_aside(spark, points, tmp_path):
-    client = ScriptedClient(tmp_path, (b"", RequestRefused(400, "partial write")))
+    client = ScriptedClient(tmp_path, (Response(204), Response(400, b"partial write")))
     refusals = ParquetFolder(spark, f"{tmp_path}/refused", REFUSED_REQUEST)
     RemotePointStore(client, "plant", batch_size=2, refusals=refusals).append(points, "load")
     assert len(client.requests()) == 3
@@ -98,23 +103,23 @@ def test_a_request_refused_for_its_content_can_be_set_aside(spark, points, tmp_p
 
 
 def test_the_http_client_sends_the_login_in_a_header_only(monkeypatch):
-    calls = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda call, timeout: calls.append(call) or io.BytesIO(b"fine"))
+    calls, answer = [], urllib.response.addinfourl(io.BytesIO(b"fine"), {}, "", 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda call, timeout: calls.append(call) or answer)
     client = HttpClient("http://store.invalid/", LOGIN)
-    assert client.send(Request("POST", "/write", {"db": "a b"}, body=b"x")) == b"fine"
+    assert client.send(Request("POST", "/write", {"db": "a b"}, body=b"x")) == Response(200, b"fine")
     assert calls[0].full_url == "http://store.invalid/write?db=a+b"
     assert calls[0].get_header("Authorization").startswith("Basic ")
     assert LOGIN.password not in repr([client, Database(LOGIN.password, {"password": LOGIN.password})])
 
 
 @pytest.mark.parametrize(("status", "error_type"), [(400, RequestRefused), (429, OSError), (503, OSError)])
-def test_the_http_client_tells_refusals_from_passing_failures(monkeypatch, status, error_type):
+def test_refusals_are_told_from_passing_failures(monkeypatch, status, error_type):
     def fail(call, timeout):
         raise urllib.error.HTTPError(call.full_url, status, "", {}, io.BytesIO())
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     with pytest.raises(error_type):
-        HttpClient("http://store.invalid").send(Request("GET", "/"))
+        exchange(HttpClient("http://store.invalid"), Request("GET", "/"))
 
 
 def test_each_bulk_request_is_one_file_within_the_limits(spark, tmp_path):
@@ -154,8 +159,8 @@ def test_a_remote_index_resends_only_what_was_turned_away(spark, tmp_path):
 
 
 def test_an_absent_or_existing_remote_index_is_no_error_but_any_other_is(spark, tmp_path):
-    answers = [(404, "index_not_found_exception"), (400, "resource_already_exists_exception"), (403, "forbidden")]
-    client = ScriptedClient(tmp_path, tuple(RequestRefused(*answer) for answer in answers))
+    answers = [(404, b"index_not_found_exception"), (400, b"resource_already_exists_exception"), (403, b"forbidden")]
+    client = ScriptedClient(tmp_path, tuple(Response(*answer) for answer in answers))
     index = remote_index(spark, client)
     index.delete()
     index.create()
