@@ -44,6 +44,8 @@ def rolling_outliers(
         f"baseline_n >= {min_samples} AND baseline_low < baseline_high"
     )
     stddev = "sqrt(baseline_variance * try_divide(baseline_n, baseline_n - 1))"
+    # The first comparison spares nearly all samples the costly rounding.
+    is_outlier = f"abs(z_score) > {max_z_score} AND round(abs(z_score), 6) > {max_z_score}"
     return scored.selectExpr(
         *SERIES,
         "timestamp_millis(time_ms) AS sample_ts",
@@ -52,7 +54,7 @@ def rolling_outliers(
         "baseline_mean",
         f"{stddev} AS baseline_stddev",
         f"try_divide(metric_value - baseline_mean, {stddev}) AS z_score",
-    ).where(f"abs(z_score) > {max_z_score} - 1e-6 AND round(abs(z_score), 6) > {max_z_score}")
+    ).where(is_outlier)
 
 
 def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> DataFrame:

@@ -41,7 +41,7 @@ def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work. Large input is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows

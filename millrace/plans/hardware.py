@@ -27,8 +27,7 @@ def time_partitioned_table(
     work = Workspace(spark, "time_partitioned_table")
     table = MetricTable(spark, work.table_name("metrics"))
     table.create()
-    timed = spread(_quarantine_untimed(work, data_dir), ["remote_addr", "time_ms"])
-    table.append(to_metric_rows(timed), WHOLE_LOAD)
+    table.append(to_metric_rows(spread(_quarantine_untimed(work, data_dir))), WHOLE_LOAD)
     return table.read_range(start, end)
 
 

@@ -64,6 +64,7 @@ class RemotePointStore:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Send deliverable points, each task its own. Writing the refusals is what sends them."""
+        # The copy that goes to the executors must not hold a destination, which holds the session.
         send_all = partial(replace(self, refusals=None)._send_all, strict=self.refusals is None)
         refused = with_lines(rows).select(*POSITION, "line_text").mapInArrow(send_all, REFUSED_REQUEST)
         if self.refusals:

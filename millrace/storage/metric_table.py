@@ -67,7 +67,6 @@ class MetricTable(Table):
         return [CompactedDay(day, *before[day], *after[day]) for day in sorted(before)]
 
     def _rows_and_files(self, parts: Collection[Part]) -> dict[str, tuple[int, int]]:
-        located = self.scan(parts).selectExpr("string(day) AS day", "_metadata.file_path")
-        files = aggregate(located, ["day", "file_path"], row_count="count(*)")
-        days = aggregate(files, ["day"], row_count="sum(row_count)", file_count="count(*)")
-        return {day: (row_count, file_count) for day, row_count, file_count in days.collect()}
+        rows = self.scan(parts).selectExpr("day", "_metadata.row_index = 0 AS opens_file")
+        days = aggregate(rows, ["day"], row_count="count(*)", file_count="count_if(opens_file)")
+        return {str(day): (row_count, file_count) for day, row_count, file_count in days.collect()}

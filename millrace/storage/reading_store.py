@@ -36,7 +36,7 @@ class ReadingStore:
         """Merge raw reading events into the table, quarantining those that are bad or have no key."""
         with persisted(check_keyed_readings(rows)) as checked:
             self.table.upsert(accepted(checked), load_id)
-            self.quarantine.append(rejected(checked), load_id)
+            self.quarantine.append(rejected(checked).hint("rebalance"), load_id)
 
     def read(self) -> DataFrame:
         """The current readings."""

@@ -215,7 +215,8 @@ class KeyedTable(Table):
     def read(self, parts: Collection[Part] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """One row per key of the given parts or of all.
 
-        `matching` keeps only the keys that agree with one of its rows, before any merging is done.
+        `matching` keeps only the keys that agree with one of its rows, before any merging is done. The
+        result is tied to the parts that exist now, so use it before the next upsert.
         """
 
         def stored(chosen: Collection[Part]) -> DataFrame:

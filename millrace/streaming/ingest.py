@@ -130,7 +130,7 @@ class ReportsJob(Job):
         host_racks = self.host_racks.read() if self.host_racks else None
         samples = check_samples(batch, self.vendor).drop("report_name", "context_label", "non_numeric_value")
         with persisted(samples) as checked:
-            self.quarantine.append(checked.where("reason IS NOT NULL"), load_id)
+            self.quarantine.append(checked.where("reason IS NOT NULL").hint("rebalance"), load_id)
             self.table.append(to_metric_rows(with_racks(accepted(checked), host_racks)), load_id)
 
 
@@ -203,9 +203,9 @@ class FanOutJob(Job):
 def _deliver(
     checked: DataFrame, sinks: Sequence[Destination], quarantine: Destination | None, load_id: str
 ) -> None:
-    """Decode a batch once, however many destinations it has."""
+    """Decode a batch once, however many destinations it has. Its few rejects are gathered into few files."""
     with persisted(checked):
         for sink in sinks:
             sink.append(accepted(checked), load_id)
         if quarantine:
-            quarantine.append(rejected(checked), load_id)
+            quarantine.append(rejected(checked).hint("rebalance"), load_id)
