@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import identifier
 
+# Parsing an event costs some twenty times as much as shuffling it. With fewer tasks than this, idle cores cost more.
+MIN_TASKS_PER_CORE = 2
+
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as SQL."""
@@ -41,10 +44,10 @@ def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large input is never shuffled."""
+def spread(rows: DataFrame, keys: Sequence[str] = (), min_tasks_per_core: float = MIN_TASKS_PER_CORE) -> DataFrame:
+    """Give every core an equal share of a small scan before costly per-row work. Large input is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < min_tasks_per_core * cores else rows
 
 
 @contextmanager

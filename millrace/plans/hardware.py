@@ -27,7 +27,8 @@ def time_partitioned_table(
     work = Workspace(spark, "time_partitioned_table")
     table = MetricTable(spark, work.table_name("metrics"))
     table.create()
-    table.append(to_metric_rows(spread(_quarantine_untimed(work, data_dir))), WHOLE_LOAD)
+    timed = spread(_quarantine_untimed(work, data_dir), min_tasks_per_core=0.5)
+    table.append(to_metric_rows(timed), WHOLE_LOAD)
     return table.read_range(start, end)
 
 

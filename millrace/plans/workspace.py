@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import literal
+from millrace.operators.frames import MIN_TASKS_PER_CORE
 from millrace.schemas import REJECTED_EVENT
 from millrace.session import shared_folder
 from millrace.sources.streams import Feed
@@ -66,7 +67,7 @@ class Workspace:
         options = RunOptions(
             self.path(checkpoint),
             catch_up=True,
-            rebalance=splits * 2 <= cores,
+            rebalance=splits < MIN_TASKS_PER_CORE * cores,
             shuffle_partitions=min(max(cores, 4 * splits), int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
         )
         job.run(*feeds, options=options)
