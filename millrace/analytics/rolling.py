@@ -45,7 +45,7 @@ def rolling_outliers(
     )
     stddev = "sqrt(baseline_variance * try_divide(baseline_n, baseline_n - 1))"
     # The first comparison spares nearly all samples the costly rounding.
-    is_outlier = f"abs(z_score) > {max_z_score} AND round(abs(z_score), 6) > {max_z_score}"
+    is_outlier = f"abs(z_score) > {max_z_score} AND round(abs(z_score), 6) > {max_z_score} AND NOT isnan(z_score)"
     return scored.selectExpr(
         *SERIES,
         "timestamp_millis(time_ms) AS sample_ts",
@@ -98,21 +98,19 @@ def _whole_blocks(samples: DataFrame, blocks: int, block_ms: int) -> DataFrame:
 
 def _pool(rows: DataFrame, parts: Sequence[str], into: str) -> DataFrame:
     """Add the moments of the union of disjoint `parts`, any of which may be empty."""
-
-    def each(template: str, separator: str) -> str:
-        return separator.join(template.format(part) for part in parts)
-
-    def weighted_mean(template: str) -> str:
-        return f"try_divide({each(f'coalesce({{0}}_n * ({template}), 0)', ' + ')}, {n})"
-
-    n = each("coalesce({0}_n, 0)", " + ")
-    centred = compute_once(rows, **{f"{into}_n": n, f"{into}_mean": weighted_mean("{0}_mean")})
-    offset = f"({{0}}_mean - {into}_mean)"
+    n, mean = f"{into}_n", f"{into}_mean"
+    total_count = " + ".join(f"coalesce({part}_n, 0)" for part in parts)
+    total = " + ".join(f"coalesce({part}_n * {part}_mean, 0)" for part in parts)
+    squares = " + ".join(
+        f"coalesce({part}_n * ({part}_variance + ({part}_mean - {mean}) * ({part}_mean - {mean})), 0)" for part in parts
+    )
+    lows, highs = (", ".join(f"{part}_{end}" for part in parts) for end in ("low", "high"))
+    centred = compute_once(rows, **{n: total_count, mean: f"try_divide({total}, {total_count})"})
     return compute_once(
         centred,
         **{
-            f"{into}_variance": weighted_mean(f"{{0}}_variance + {offset} * {offset}"),
-            f"{into}_low": f"least({each('{0}_low', ', ')}, NULL)",
-            f"{into}_high": f"greatest({each('{0}_high', ', ')}, NULL)",
+            f"{into}_variance": f"try_divide({squares}, {n})",
+            f"{into}_low": f"least({lows}, NULL)",
+            f"{into}_high": f"greatest({highs}, NULL)",
         },
     )

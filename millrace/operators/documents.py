@@ -62,7 +62,10 @@ class IndexMapping:
 
     @classmethod
     def load(cls, index_name: str = "stream", type_name: str = "event", folder: str | None = None):
-        """Read the template `<index>.<type>.json` from `folder`, or from the bundled mappings."""
+        """Read the template `<index>.<type>.json` from `folder`, or from the bundled mappings.
+
+        The bundled one makes `id` searchable as a keyword, `t` as a date and `v` as a float.
+        """
         templates = Path(folder) if folder else resources.files(__package__) / "mappings"
         template = templates / f"{index_name}.{type_name}.json"
         if not template.is_file():

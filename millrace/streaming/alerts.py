@@ -60,6 +60,7 @@ class FailureAlertsJob(Job):
         new_parts = self.attempts.parts(load_id)
         days = with_adjacent_days(part.partition for part in new_parts)
 
+        # A new attempt changes the windows that contain it, and counting those takes the slots to either side.
         reach = _WINDOW_MS - _SLIDE_MS
         slots = self.attempts.read(new_parts).select("device_id", "slot_ms").distinct()
         nearby = _over_slots(slots, -reach, reach)

@@ -52,6 +52,7 @@ class DocumentContextJob(Job):
         return extend(documents, is_document="true").union(extend(readings, is_document="false"))
 
     def write(self, batch: DataFrame, load_id: str) -> None:
+        """Store the new readings, then summarise the new documents and the old ones that those readings reach."""
         self.readings.append(self._decode_readings(batch.where("NOT is_document")), load_id)
         new_parts = self.readings.parts(load_id)
         outdated = self.results.read(
