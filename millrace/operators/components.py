@@ -29,6 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("node", "peer AS root").distinct()
 
 
+def merge_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each node's root, the roots once every `left` node is connected with its `right` one; the least wins."""
+    roots = roots.copy()
+    while (roots[left] != roots[right]).any():
+        first, second = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(node, peer), struct(peer AS node, node AS peer)))")
 
@@ -60,11 +71,6 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         ends = pa.concat_arrays(batch.columns)
         nodes = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        roots = np.arange(len(nodes))
-        while (roots[left] != roots[right]).any():
-            first, second = roots[left], roots[right]
-            np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+        roots = merge_trees(np.arange(len(nodes)), left, right)
         leaves = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(leaves), nodes.take(roots[leaves])], schema=batch.schema)
