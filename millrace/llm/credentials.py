@@ -32,6 +32,8 @@ BASE_KINDS = tuple(_BASE_RULES)
 
 _TOKEN_CHARS = "A-Za-z0-9+/_-"
 _FIRST_CHAR_LOG_PROBABILITY = -math.log(66)
+# Each byte counts as followed by this many ordinary ones, lest a few secrets make their own characters look ordinary.
+_SMOOTHING_BYTES = 1000
 _REPORT = f"""{ROW_KEY_COLUMNS},
     spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, is_base: BOOLEAN, log_odds: DOUBLE>>"""
 
@@ -82,9 +84,10 @@ def learn_formats(docs: DataFrame, labelled: DataFrame | None = None, scan: Secr
         values = [row.value for row in rows]
         automata[kind] = (infer_automaton(values, scan.significance), min(map(len, values)))
 
-    counts = np.full((256, 256), 0.1)
-    for pair, count in map_texts(texts, _byte_pairs, "pair INT, n BIGINT", TRANSFER_BYTES).groupBy("pair").sum("n").collect():
-        counts[divmod(pair, 256)] += count
+    counts, pairs = np.zeros((256, 256)), map_texts(texts, _byte_pairs, "pair INT, n BIGINT", TRANSFER_BYTES)
+    for pair, count in pairs.groupBy("pair").sum("n").collect():
+        counts[divmod(pair, 256)] = count
+    counts += _SMOOTHING_BYTES * (counts.sum(axis=0) + 1) / (counts.sum() + 256)
     return Formats(automata, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
