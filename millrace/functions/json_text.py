@@ -1,18 +1,19 @@
 """What can be told about JSON text before it is parsed."""
 
-from millrace.functions.text import literal
+from millrace.functions.text import let, literal
 
-# Spark walks parsed JSON recursively, and from about 800 levels on that overflows an executor's stack.
-MAX_DEPTH = 500
+WHITE_SPACE = r"[ \t\r\n]*+"
 
 # Possessive repeats keep these patterns linear in time and flat on the stack, however long the text is.
-_STRING = r'"(?:[^"\\]++|\\.)*+"?'
-_ALL_BUT_BRACKETS = rf'{_STRING}|[^"\[\]{{}}]++'
+STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_ALL_BUT_BRACKETS = rf'{STRING}|[^"\[\]{{}}]++'
 
 # Group 1 is everything since the previous match. Then follows a number that stands outside any string.
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{STRING})*+)([0-9-][0-9.eE+-]*+)'
 
-# Likewise for the escape of half a surrogate pair that lacks its other half.
+# Likewise for a comma, for a negative zero with a fraction, and for an escaped surrogate that lacks its other half.
+_NEXT_COMMA = rf'\G((?:[^",]++|{STRING})*+),'
+_NEXT_NEGATIVE_ZERO = rf'\G((?:[^"-]++|{STRING}|-(?!0\.0++(?![0-9eE])))*+-0\.0++)'
 _NEXT_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u[dD][89a-fA-F]\p{XDigit}{2}"
 )
@@ -28,14 +29,35 @@ def opening_brackets(text: str) -> str:
     return f"(octet_length({text}) - octet_length(replace(replace({text}, '[', ''), '{{', '')))"
 
 
+def segments(text: str) -> str:
+    """The text cut before each bracket: structs of `place`, whether it `opens`, the `part`, and the `level` after it.
+
+    A level follows from a bracket's rank among those that open, or among those that close, so nothing is recursive.
+    """
+    pattern = literal(rf"[\[\]{{}}](?:{_ALL_BUT_BRACKETS})*+")
+    numbered = f"""transform(regexp_extract_all({text}, {pattern}, 0),
+        (part, place) -> named_struct('place', place, 'opens', left(part, 1) IN ('[', '{{'), 'part', part))"""
+    fields = "'place', cut.place, 'opens', cut.opens, 'part', cut.part, 'level'"
+    opening = f"transform(filter(numbered, cut -> cut.opens), (cut, k) -> named_struct({fields}, 2 * k + 1 - cut.place))"
+    closing = f"transform(filter(numbered, cut -> !cut.opens), (cut, k) -> named_struct({fields}, cut.place - 2 * k - 1))"
+    return let(f"sort_array(concat({opening}, {closing}))", numbered=numbered)
+
+
 def nesting_depth(text: str) -> str:
     """The most arrays and objects that are open at once."""
-    level = "so_far.level + if(bracket IN ('[', '{'), 1, -1)"
-    return f"""reduce(
-        split(regexp_replace({text}, {literal(_ALL_BUT_BRACKETS)}, ''), ''),
-        struct(0 AS level, 0 AS deepest),
-        (so_far, bracket) -> struct({level} AS level, greatest(so_far.deepest, {level}) AS deepest),
-        so_far -> so_far.deepest)"""
+    return f"coalesce(array_max({segments(text)}.level), 0)"
+
+
+def array_items(text: str) -> str:
+    """The texts between the top-level commas of an array, unparsed and unchecked; null if the text is no array."""
+    # A control character, which valid JSON never holds, marks the commas.
+    marked = rf"regexp_replace(cut.part, {literal(_NEXT_COMMA)}, '$1\u0001')"
+    joined = f"array_join(transform({segments(text)}, cut -> if(cut.level = 1, {marked}, cut.part)), '')"
+    is_array = literal(rf"(?s)\A{WHITE_SPACE}\[([^\x01]*)\]{WHITE_SPACE}\z")
+    is_empty = literal(rf"\A{WHITE_SPACE}\[{WHITE_SPACE}\]{WHITE_SPACE}\z")
+    inside = literal(r"(?s)\[(.*)\]")
+    return rf"""CASE WHEN {text} RLIKE {is_empty} THEN array()
+                     WHEN {text} RLIKE {is_array} THEN split(regexp_extract({joined}, {inside}), '\u0001') END"""
 
 
 def with_quoted_numbers(text: str) -> str:
@@ -44,14 +66,12 @@ def with_quoted_numbers(text: str) -> str:
 
 
 def defused(text: str) -> str:
-    """The text without the two things by which a single valid event could fail every attempt at its batch.
+    """The text without the two things that Spark's parser gets wrong.
 
-    It is null if nested deeper than `MAX_DEPTH`. Lone surrogates become U+FFFD, since Spark would turn them
-    into question marks only after parsing, and then trip over keys that have become equal.
+    Lone surrogates become U+FFFD, since Spark would turn them into question marks only after parsing, and then
+    fail on keys that have become equal. `-0.0` gets an exponent, since as a decimal it would lose its sign.
     """
     replacement = literal(r"$1\\ufffd")
-    return rf"""CASE WHEN octet_length({text}) > {2 * MAX_DEPTH} AND {opening_brackets(text)} > {MAX_DEPTH}
-                          AND {nesting_depth(text)} > {MAX_DEPTH} THEN NULL
-                     WHEN contains({text}, '\\u')
-                     THEN regexp_replace({text}, {literal(_NEXT_LONE_SURROGATE)}, {replacement})
-                     ELSE {text} END"""
+    paired = f"regexp_replace({text}, {literal(_NEXT_LONE_SURROGATE)}, {replacement})"
+    signed = f"regexp_replace({paired}, {literal(_NEXT_NEGATIVE_ZERO)}, '$1e0')"
+    return rf"if(contains({text}, '\\u') OR contains({text}, '-0.0'), {signed}, {text})"

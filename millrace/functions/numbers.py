@@ -3,7 +3,7 @@
 Spark's casts also accept `007F`, `NaN` and padded text, so every cast from text is guarded by a pattern.
 """
 
-from millrace.functions.text import matches
+from millrace.functions.text import let, matches
 
 DIGITS = r"[0-9]+"
 SIGNED_DIGITS = r"[+-]?[0-9]+"
@@ -16,6 +16,17 @@ def number_in(text: str, pattern: str, sql_type: str) -> str:
     return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {sql_type}) END"
 
 
+def truncated(spelling: str, sql_type: str) -> str:
+    """The text of a JSON number cut toward zero, exactly at any length or exponent; null beyond the integer type."""
+    digits = "regexp_replace(written, '^-|[.]|[eE].*', '')"
+    significant = f"trim(LEADING '0' FROM {digits})"
+    exponent = "coalesce(try_cast(regexp_extract(written, '[eE](.*)') AS DOUBLE), 0)"
+    whole_digits = f"(length({significant}) - length(regexp_extract(written, '[.]([0-9]*)')) + {exponent})"
+    whole = f"concat(regexp_extract(written, '^-?', 0), rpad({significant}, int({whole_digits}), '0'))"
+    text = f"CASE WHEN {significant} = '' OR {whole_digits} <= 0 THEN '0' WHEN {whole_digits} <= 19 THEN {whole} END"
+    return f"try_cast({let(text, written=spelling)} AS {sql_type})"
+
+
 def is_finite(number: str) -> str:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return f"(abs({number}) < double('Infinity'))"

@@ -14,6 +14,16 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(body: str, /, **values: str) -> str:
+    """`body`, with each of `values` computed once under its name; later ones may use earlier ones.
+
+    The lambdas also keep a rare path out of generated code, where a wide record's method would outgrow the JIT.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def is_one_of(text: str, values) -> str:
     """Whether `text` equals one of the Python strings in `values`."""
     listed = ", ".join(map(literal, values))

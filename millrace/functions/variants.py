@@ -5,7 +5,8 @@ value's `kind` first, so that each decoder states the conversions it allows.
 """
 
 from millrace.functions.json_text import with_quoted_numbers
-from millrace.functions.text import identifier
+from millrace.functions.large_json import parse_long_values
+from millrace.functions.text import identifier, let
 
 
 def pick(value: str, /, **keys: str) -> str:
@@ -62,12 +63,10 @@ def integer_or_null(value: str) -> str:
     return f"CASE WHEN {kind_of(value)} = 'BIGINT' THEN try_cast({value} AS BIGINT) END"
 
 
-def number_as_written(json_text: str, key: str) -> str:
-    """The spelling of the number under a top-level key, such as `1.50` or `2e3`.
+def numbers_as_written(json_text: str) -> str:
+    """The parsed text with each number as a string of its spelling, such as `1.50` or `2e3`.
 
-    Parsing normalises numbers, so this quotes them all and parses again; keep it behind a condition. The
-    lambda keeps this rare path out of generated code, where a wide record's method would outgrow the JIT.
+    Parsing normalises numbers, so this quotes them all and parses again; keep it behind a condition.
     """
     reparsed = f"try_parse_json({with_quoted_numbers('event')})"
-    spelling = f"CAST({pick(reparsed, spelling=key)}.spelling AS STRING)"
-    return f"transform(array({json_text}), event -> {spelling})[0]"
+    return let(f"coalesce({reparsed}, get({parse_long_values(with_quoted_numbers('event'))}, 0))", event=json_text)

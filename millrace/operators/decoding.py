@@ -1,19 +1,24 @@
 """From payload bytes to text and parsed JSON.
 
 Parsing uses Spark's VARIANT type because, unlike `from_json`, it is strict, keeps each value's own type
-and needs no schema. Where a key repeats, its last value counts.
+and needs no schema. Where a key repeats, its last value counts. An event beyond the limits of that parser
+takes a second, slower way, so that no valid JSON is taken for malformed.
 """
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.json_text import defused
-from millrace.functions.text import is_utf8, utf8_text
+from millrace.functions.json_text import defused, opens_object
+from millrace.functions.large_json import MAX_PARSED_BYTES, SAFE_BYTES, may_be_deep, parse_large
+from millrace.functions.text import is_utf8, let, utf8_text
 from millrace.operators.frames import compute_once, extend
 from millrace.schemas import POSITION
 
 # The last two columns of every `check_*` decoder. Only a rejected event still needs its payload.
 VERDICT = ("reason", "CASE WHEN reason IS NOT NULL THEN payload END AS payload")
 
+# A text with the top-level keys and scalars of a parsed event, which is safe to parse again.
+OUTLINE = "coalesce(large.outline, text)"
+
 
 def decode_text(events: DataFrame) -> DataFrame:
     """Every event as text, noting whether invalid UTF-8 had to be replaced."""
@@ -29,9 +34,10 @@ def decode_text(events: DataFrame) -> DataFrame:
 def parse_first_value(events: DataFrame) -> DataFrame:
     """Add the payload's `text` and its first JSON value, `root`, which is null if malformed.
 
-    Whatever follows that value is ignored.
+    Whatever follows that value is ignored. `large` is the result of `parse_large` where that was needed.
     """
-    return compute_once(_with_text(events), root=f"try_parse_json({defused('text')})")
+    parsed = extend(_with_text(events), root=f"if({may_be_deep('text')}, NULL, try_parse_json({defused('text')}))")
+    return _with_large(parsed, f"octet_length(text) > {SAFE_BYTES} OR NOT {opens_object('text')}", sole=False)
 
 
 def parse_sole_value(events: DataFrame, *, condition: str = "true") -> DataFrame:
@@ -42,9 +48,18 @@ def parse_sole_value(events: DataFrame, *, condition: str = "true") -> DataFrame
     Events that fail `condition`, which may use `text`, are not parsed.
     """
     pair = f"try_parse_json(concat('[', {defused('text')}, ',', string(seal), ']'))"
-    sealed = compute_once(extend(_with_text(events), seal="xxhash64(text)"), pair=f"if({condition}, {pair}, NULL)")
+    sealed = compute_once(
+        extend(_with_text(events), seal="xxhash64(text)"),
+        pair=f"if({condition} AND NOT {may_be_deep('text')}, {pair}, NULL)",
+    )
     root = "CASE WHEN try_variant_get(pair, '$[1]', 'BIGINT') = seal THEN variant_get(pair, '$[0]') END"
-    return compute_once(sealed, root=root).drop("seal", "pair")
+    parsed = extend(sealed, root=root).drop("seal", "pair")
+    return _with_large(parsed, f"octet_length(text) > {SAFE_BYTES} AND {condition}", sole=True)
+
+
+def unless_too_large(reason: str) -> str:
+    """SQL for why an event has no `root`: `reason`, or 'too_large' if it may be valid but not fit a VARIANT."""
+    return f"if(octet_length(payload) > {MAX_PARSED_BYTES}, 'too_large', '{reason}')"
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -60,3 +75,10 @@ def rejected(checked: DataFrame) -> DataFrame:
 def _with_text(events: DataFrame) -> DataFrame:
     events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return extend(events, text=utf8_text("payload"))
+
+
+def _with_large(parsed: DataFrame, may_be_valid: str, sole: bool) -> DataFrame:
+    large = let(parse_large("whole", sole=sole), whole=defused("text"))
+    tried = extend(parsed, slowly=f"if(root IS NULL AND ({may_be_valid}), {large}, NULL)")
+    renamed = tried.withColumnRenamed("root", "quickly")
+    return compute_once(renamed, root="coalesce(quickly, slowly.root)", large="slowly").drop("quickly", "slowly")

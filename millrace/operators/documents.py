@@ -12,7 +12,7 @@ from millrace.functions.json_text import opens_object
 from millrace.functions.numbers import DIGITS, JSON_NUMBER, SIGNED_DIGITS, finite_or_null, number_in
 from millrace.functions.text import literal, on_one_line
 from millrace.functions.times import is_on_calendar, iso_date_ms
-from millrace.operators.decoding import VERDICT, accepted, parse_sole_value
+from millrace.operators.decoding import VERDICT, accepted, parse_sole_value, unless_too_large
 from millrace.operators.frames import extend
 from millrace.operators.records import Conversion, JsonValue, as_boolean, as_number, as_text, convert_keys
 from millrace.schemas import POSITION
@@ -100,7 +100,8 @@ def check_documents(events: DataFrame, mapping: IndexMapping | None = None) -> D
     """
     parsed = extend(
         parse_sole_value(events, condition=opens_object("text")),
-        reason="CASE WHEN payload IS NULL THEN 'null_payload' WHEN root IS NULL THEN 'not_one_object' END",
+        reason=f"""CASE WHEN payload IS NULL THEN 'null_payload'
+                        WHEN root IS NULL THEN {unless_too_large("not_one_object")} END""",
     )
     columns = [*POSITION, "ingest_ts", "text AS source", *VERDICT]
     if mapping is None:
@@ -120,11 +121,11 @@ def with_bulk_lines(
     """Add each document's `action_line` and `body_line`, and their `byte_count` with both newlines.
 
     Documents normally have no id, so a resent request stores them again. `position_ids` names each after
-    its event's position, which makes resending harmless.
+    its event's position, where it has one, which makes resending harmless.
     """
     target = f"'_index', {literal(index_name)}, '_type', {literal(type_name)}"
     if position_ids:
-        target += ", '_id', concat_ws('-', string(segment_id), string(event_offset))"
+        target += ", '_id', concat(string(segment_id), '-', string(event_offset))"
     lines = extend(
         documents,
         action_line=f"to_json(named_struct('index', named_struct({target})))",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from millrace.functions.json_text import nesting_depth, opening_brackets
+from millrace.functions.large_json import STRATUM_LEVELS
 from millrace.functions.variants import elements, is_number, kind_of, members
 from millrace.operators.points import well_formed
 from millrace.schemas import POSITION
@@ -11,18 +12,22 @@ from millrace.schemas import POSITION
 def nested_values(events: DataFrame) -> DataFrame:
     """One row per string, number or boolean below the top level, at any depth, with its JSON Pointer.
 
-    Within its own row, an event's containers are replaced by their content once for each level it has.
-    Events with a single bracket cannot nest and are not parsed.
+    Within its own row, an event's containers are replaced by their content once for each level it has, and
+    stubs by their subtrees once for each stratum. Events with a single bracket cannot nest and are not parsed.
     """
     is_object, is_array = "startswith(item.kind, 'OBJECT')", "startswith(item.kind, 'ARRAY')"
     numbered = f"transform({elements('item.value')}, (value, place) -> struct(string(place) AS key, value))"
-    content = f"""CASE WHEN {is_object} THEN {_items("item.json_path", f"map_entries({members('item.value')})")}
+    subtree = "variant_get(large.subtrees, concat('$.', variant_get(item.value, '$[0]', 'STRING')))"
+    content = f"""CASE WHEN {is_array} AND step % {STRATUM_LEVELS + 1} = {STRATUM_LEVELS}
+                       THEN array({_item("item.json_path", subtree)})
+                       WHEN {is_object} THEN {_items("item.json_path", f"map_entries({members('item.value')})")}
                        WHEN {is_array} THEN {_items("item.json_path", numbered)}
                        ELSE array(item) END"""
     top_level = _items("''", f"map_entries({members('root')})")
-    leaves = f"""reduce(sequence(1, {nesting_depth("text")}),
+    steps = f"{nesting_depth('text')} * {STRATUM_LEVELS + 1}L div {STRATUM_LEVELS}"
+    leaves = f"""reduce(sequence(1, {steps}),
                         filter({top_level}, item -> {is_object} OR {is_array}),
-                        (items, level) -> flatten(transform(items, item -> {content})))"""
+                        (items, step) -> flatten(transform(items, item -> {content})))"""
 
     nesting = well_formed(events.where(f"{opening_brackets('string(payload)')} > 1"))
     values = nesting.selectExpr(*POSITION, f"inline({leaves})").where("kind != 'VOID'")
@@ -37,6 +42,10 @@ def nested_values(events: DataFrame) -> DataFrame:
 
 def _items(parent_path: str, entries: str) -> str:
     """A container's (key, value) entries, each with its path and its kind."""
-    path = f"concat({parent_path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
-    item = f"struct({path} AS json_path, entry.value AS value, {kind_of('entry.value')} AS kind)"
-    return f"transform({entries}, entry -> {item})"
+    key = "coalesce(try_element_at(large.long_keys, entry.key), entry.key)"
+    path = f"concat({parent_path}, '/', replace(replace({key}, '~', '~0'), '/', '~1'))"
+    return f"transform({entries}, entry -> {_item(path, 'entry.value')})"
+
+
+def _item(path: str, value: str) -> str:
+    return f"struct({path} AS json_path, {value} AS value, {kind_of(value)} AS kind)"

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.functions import line_protocol
+from millrace.functions.json_text import with_quoted_numbers
+from millrace.functions.numbers import truncated
 from millrace.functions.text import has_line_break, is_one_of, literal
-from millrace.functions.variants import is_number, kind_of, members, pick
-from millrace.operators.decoding import VERDICT, accepted, parse_first_value
+from millrace.functions.variants import is_number, kind_of, members, numbers_as_written, pick
+from millrace.operators.decoding import OUTLINE, VERDICT, accepted, parse_first_value, unless_too_large
 from millrace.operators.frames import aggregate, compute_once, extend
 from millrace.schemas import POSITION, WRITE_ORDER
 
@@ -28,7 +30,7 @@ _POINT_COLUMNS = (*POSITION, "ingest_ts", "measurement", "time_ms", "tags", "num
 
 _REJECTION = f"""
     CASE WHEN payload IS NULL THEN 'null_payload'
-         WHEN NOT parsed THEN 'malformed'
+         WHEN NOT parsed THEN {unless_too_large("malformed")}
          WHEN size(keys) = 0 THEN 'no_fields'
          WHEN array_max(map_values(num_fields)) = double('Infinity')
            OR array_min(map_values(num_fields)) = double('-Infinity') THEN 'infinite_number'
@@ -142,18 +144,25 @@ def _with_time(parsed: DataFrame) -> DataFrame:
     """Take the time from the numeric time key that stands last in the event, else from `ingest_ts`.
 
     Falling back on the ingestion time rather than the wall clock makes replays agree. VARIANT sorts keys,
-    so the rare event with several time keys is read again for their order.
+    so the rare event with several time keys is read again for their order, as is one whose time was
+    rounded to a double for its spelling.
     """
     slots = {f"time_{number}": key for number, key in enumerate(TIME_KEYS)}
     numeric = [f"CASE WHEN {is_number(f'{slot}_kind')} THEN {literal(key)} END" for slot, key in slots.items()]
     first, last = (f"coalesce({', '.join(keys)})" for keys in (numeric, reversed(numeric)))
-    in_event_order = f"array_intersect(json_object_keys(text), array({', '.join(numeric)}))"
-    choices = " ".join(f"WHEN {literal(key)} THEN times.{slot}" for slot, key in slots.items())
+    keys = f"coalesce(json_object_keys({OUTLINE}), json_object_keys({with_quoted_numbers(OUTLINE)}))"
+    in_event_order = f"array_intersect({keys}, array({', '.join(numeric)}))"
+    spelling = f"variant_get({numbers_as_written(OUTLINE)}, concat('$.', time_key), 'STRING')"
+    exact = truncated(spelling, "BIGINT")
+    unrounded = " ".join(
+        f"WHEN time_key = {literal(key)} AND {slot}_kind != 'DOUBLE' THEN try_cast(times.{slot} AS BIGINT)"
+        for slot, key in slots.items()
+    )
 
     rows = extend(parsed, times=pick("root", **slots))
     rows = extend(rows, **{f"{slot}_kind": kind_of(f"times.{slot}") for slot in slots})
     rows = extend(rows, time_key=f"if({first} != {last}, element_at({in_event_order}, -1), {first})")
-    rows = compute_once(rows, sent_ms=f"try_cast(CASE time_key {choices} END AS BIGINT)")
+    rows = compute_once(rows, sent_ms=f"CASE {unrounded} WHEN time_key IS NOT NULL THEN {exact} END")
     return extend(rows, time_ms="coalesce(sent_ms, unix_millis(ingest_ts))", timed="sent_ms IS NOT NULL")
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 from millrace.functions.json_text import opens_object
-from millrace.functions.numbers import DECIMAL_LITERAL, SIGNED_DIGITS, number_in
+from millrace.functions.numbers import DECIMAL_LITERAL, SIGNED_DIGITS, number_in, truncated
 from millrace.functions.text import identifier, is_utf8, literal, matches
-from millrace.functions.variants import is_absent, is_number, kind_of, number_as_written, pick
-from millrace.operators.decoding import parse_first_value
+from millrace.functions.variants import is_absent, is_number, kind_of, numbers_as_written, pick
+from millrace.operators.decoding import OUTLINE, parse_first_value, unless_too_large
 from millrace.operators.frames import compute_once, extend
 from millrace.schemas import POSITION
 
@@ -32,7 +32,7 @@ class JsonValue:
     def spelling(self) -> str:
         """A number as its producer wrote it. Only a non-zero integer has just one possible spelling."""
         return f"""CASE WHEN {self.kind} = 'BIGINT' AND {self.string} != '0' THEN {self.string}
-                        ELSE {number_as_written("text", self.key)} END"""
+                        ELSE CAST({pick(numbers_as_written(OUTLINE), spelling=self.key)}.spelling AS STRING) END"""
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,16 @@ def as_text(value: JsonValue) -> str:
 
 
 def as_number(pattern: str, sql_type: str) -> Callable[[JsonValue], str]:
-    """Numbers, cut toward zero for an integer type, and strings that match `pattern`."""
+    """Numbers, cut toward zero for an integer type, and strings that match `pattern`.
+
+    A number that was parsed as a double has been rounded already, so any other type is made from its spelling.
+    """
 
     def convert(value: JsonValue) -> str:
-        return f"""CASE WHEN {is_number(value.kind)} THEN try_cast({value.variant} AS {sql_type})
+        parsed = f"try_cast({value.variant} AS {sql_type})"
+        unrounded = {"DOUBLE": parsed, "FLOAT": f"try_cast({value.spelling} AS FLOAT)"}
+        return f"""CASE WHEN {value.kind} = 'DOUBLE' THEN {unrounded.get(sql_type, truncated(value.spelling, sql_type))}
+                        WHEN {is_number(value.kind)} THEN {parsed}
                         WHEN {value.kind} = 'STRING' THEN {number_in(value.string, pattern, sql_type)} END"""
 
     return convert
@@ -109,7 +115,7 @@ def check_records(events: DataFrame, schema: StructType) -> DataFrame:
     """
     unreadable = f"""CASE WHEN payload IS NULL THEN 'null_payload'
                           WHEN NOT {is_utf8("payload")} THEN 'bad_encoding'
-                          WHEN root IS NULL THEN 'malformed'
+                          WHEN root IS NULL THEN {unless_too_large("malformed")}
                           WHEN NOT {opens_object("text")} THEN 'not_an_object' END"""
     parsed = compute_once(parse_first_value(events), reason=unreadable)
     conversions = [_conversion(field) for field in schema]

@@ -13,7 +13,7 @@ from millrace.functions.numbers import DECIMAL_LITERAL, finite_or_null, number_i
 from millrace.functions.text import identifier, is_utf8, literal
 from millrace.functions.times import iso_instant_ms
 from millrace.functions.variants import integer_or_null, is_number, kind_of, string_or_null
-from millrace.operators.decoding import parse_sole_value
+from millrace.operators.decoding import parse_sole_value, unless_too_large
 from millrace.operators.frames import aggregate, compute_once, extend
 from millrace.schemas import POSITION
 
@@ -47,11 +47,7 @@ def parse_reports(events: DataFrame) -> DataFrame:
 
     It is `readable` if the payload is exactly one JSON object in valid UTF-8.
     """
-    return with_header(parse_sole_value(events, condition=is_utf8("payload")).drop("text"))
-
-
-def with_header(parsed: DataFrame) -> DataFrame:
-    """Read the parsed column `root` as a report: add `readable` and the header's columns."""
+    parsed = parse_sole_value(events, condition=is_utf8("payload")).drop("text", "large")
     return compute_once(
         extend(parsed, header=f"try_cast(root AS {HEADER_SCHEMA})"),
         readable="header IS NOT NULL",
@@ -110,7 +106,8 @@ def check_samples(events: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
         "ingest_ts",
         "sample_index",
         *SAMPLE_COLUMNS,
-        "CASE WHEN NOT readable THEN 'unreadable' WHEN time_ms IS NULL THEN 'no_time' END AS reason",
+        f"""CASE WHEN NOT readable THEN {unless_too_large("unreadable")}
+                 WHEN time_ms IS NULL THEN 'no_time' END AS reason""",
         "coalesce(payload, CASE WHEN time_ms IS NULL THEN binary(to_json(sample)) END) AS payload",
     )
 

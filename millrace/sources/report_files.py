@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.json_text import array_items
 from millrace.functions.text import is_utf8
-from millrace.functions.variants import elements
-from millrace.operators.decoding import parse_sole_value
 from millrace.operators.frames import extend
-from millrace.operators.reports import DEFAULT_VENDOR, explode_samples, summarise_reports, with_header
+from millrace.operators.reports import DEFAULT_VENDOR, explode_samples, parse_reports, summarise_reports
 from millrace.session import checkpointed
 from millrace.storage.folders import Destination
 
@@ -18,25 +17,24 @@ FILE_SAMPLE = (
     "context_label STRING"
 )
 
-# `payload` is the whole file if that is not JSON, or else the value that stands where a report should.
+# `payload` is the whole file if that is no array, or else the text that stands where a report should.
 UNREADABLE_FILE = f"{_ORIGIN_COLUMNS}, payload BINARY"
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report, read with the declared report schema, and one per unreadable file.
 
-    Files go through the same strict parser as streamed reports. Spark's multi-line JSON reader would
-    silently ignore whatever follows a file's first value.
+    An array is cut at its commas before anything is parsed, so no report can cost a file its others. Each then
+    goes through the same strict parser as a streamed report. Spark's multi-line JSON reader would silently
+    ignore whatever follows a file's first value.
     """
     contents = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    parsed = parse_sole_value(contents.selectExpr("path", "content AS payload"), condition=is_utf8("payload"))
-    values = parsed.selectExpr("path", "root", "CASE WHEN root IS NULL THEN payload END AS payload").selectExpr(
-        "path", "payload", f"posexplode(coalesce({elements('root')}, array(root))) AS (report_index, value)"
+    items = rf"transform({array_items('text')}, item -> binary(btrim(item, ' \t\r\n')))"
+    payloads = f"coalesce(if({is_utf8('content')}, {items}, NULL), array(content))"
+    reports = extend(contents, text="string(content)").selectExpr(
+        "path", f"posexplode({payloads}) AS (report_index, payload)"
     )
-    reports = with_header(extend(values, root="value"))
-    return extend(
-        reports, payload="CASE WHEN NOT readable THEN coalesce(payload, binary(to_json(value))) END"
-    ).drop("value")
+    return extend(parse_reports(reports), payload="CASE WHEN NOT readable THEN payload END")
 
 
 def load_report_files(

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_text import MAX_DEPTH
 from millrace.operators.decoding import decode_text
 from millrace.operators.documents import IndexMapping, check_documents, index_documents
 from millrace.operators.metrics import split_by_time, to_metric_rows
@@ -25,7 +24,7 @@ from tests.support import START_MS, assert_same_rows, column, events, flat_sampl
 
 
 def in_order(result, *columns):
-    return [tuple(row) for row in result.orderBy("event_offset").select(*columns).collect()]
+    return [row[1:] for row in sorted(result.select("event_offset", *columns).collect(), key=lambda row: row[0])]
 
 
 def test_top_level_values_become_time_tags_and_fields(spark):
@@ -76,20 +75,78 @@ def test_later_writes_replace_only_the_fields_they_mention(spark):
     )
 
 
-def test_events_that_would_crash_an_executor_are_defused(spark):
-    def nested(depth):
-        return '{"v":1,"a":' * depth + '"[{"' + "}" * depth
+def nested(depth: int, innermost: str = '"[{"') -> str:
+    return '{"v":1,"a":' * depth + innermost + "}" * depth
 
-    surrogates = r'{"v":1,"a":{"?":"\\ud800\ud83c\udf21","\ud800":"x","\udc00":"y"}}'
-    hostile = events(spark, [nested(MAX_DEPTH), nested(MAX_DEPTH + 1), nested(990), surrogates])
-    assert in_order(check_points(hostile, "m"), "reason") == [(None,), ("malformed",), ("malformed",), (None,)]
-    assert column(index_documents(hostile, IndexMapping.load()), "event_offset") == [0, 3]
+
+def test_lone_surrogates_cannot_fail_a_job(spark):
+    hostile = events(spark, [r'{"v":1,"a":{"?":"\\ud800\ud83c\udf21","\ud800":"x","\udc00":"y"}}'])
+    assert in_order(check_points(hostile, "m"), "reason") == [(None,)]
     assert_same_rows(
-        nested_values(hostile).select("json_path", "text_value").dropna(),
-        [("/a" * MAX_DEPTH, "[{"), ("/a/?", "\\ud800🌡"), ("/a/\ufffd", "y")],
+        nested_values(hostile).select("json_path", "text_value"), [("/a/?", "\\ud800🌡"), ("/a/\ufffd", "y")]
     )
 
 
+def test_valid_json_is_accepted_at_any_depth_and_length_and_invalid_json_is_not(spark):
+    valid = [*map(nested, (249, 250, 499, 500, 2000)), "[" * 50_000 + "]" * 50_000, "1" * 1101]
+    valid += [json.dumps({"k" * 50_001: 1})]
+    invalid = [nested(2000, fault) for fault in ("01", "NaN", "'a'", "[1,]", "[}", "1 2", "[")]
+    invalid += ["0" + "1" * 1101, '{"\\x%s":1}' % ("k" * 50_001), "[" * 249 + "[[]][]" + "]" * 249 + " " * 600]
+    known = '"t":7,"id":1.50,"value":2e0,"timestamp":5e0,"MetricValues":[{"MetricId":"m"}]'
+    sent = events(spark, [f'{{"other":{value},{known}}}' for value in valid + invalid])
+
+    points = check_points(sent, "m").selectExpr("event_offset", "coalesce(reason, string(time_ms)) AS outcome")
+    expected = [*["5"] * 6, "infinite_number", "5", "5", *["malformed"] * len(invalid)]
+    assert in_order(points, "outcome") == [(outcome,) for outcome in expected]
+    assert in_order(decode_records(sent, READING), "reading") == [(2,)] * len(valid) + [(None,)] * len(invalid)
+    assert in_order(index_documents(sent, IndexMapping.load()), "id") == [("1.50",)] * len(valid)
+    assert column(flatten_reports(sent), "event_offset") == list(range(len(valid)))
+
+
+def test_a_document_may_hold_a_string_of_twenty_one_million_characters(spark):
+    sent = events(spark, [json.dumps({"body": "s" * 21_000_000, "id": "a"})])
+    assert column(index_documents(sent, IndexMapping.load()), "id") == ["a"]
+
+
+def test_trailing_text_never_matters_to_a_point_but_always_to_a_document(spark):
+    sent = events(spark, ['{"v":1} ' + "[" * 1100, nested(600) + "]", nested(600) + " x", "42,foo", "01", "1.", "tru"])
+    reasons = [None, None, None, "no_fields", "malformed", "malformed", "malformed"]
+    assert in_order(check_points(sent, "m"), "reason") == [(reason,) for reason in reasons]
+    assert set(column(check_documents(sent), "reason")) == {"not_one_object"}
+
+
+def test_long_keys_and_deep_values_arrive_whole(spark):
+    key = "k" * 50_001
+    sent = events(spark, [f'{{"{key}":"old","\\u006b{key[1:]}":"new","a":[{{"{key}":true}}]}}', nested(1001)])
+    assert in_order(to_points(sent, "m"), "tags") == [({key: "new"},), ({},)]
+    expected = [f"/a/0/{key}", "/a" * 1001, *("/a" * depth + "/v" for depth in range(1, 1001))]
+    assert column(nested_values(sent), "json_path") == sorted(expected)
+
+
+def test_numbers_are_converted_from_their_spelling(spark):
+    cases = {
+        "9007199254740993e0": 2**53 + 1,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "-92233720368547758089e-1": -(2**63),
+        "0." + "9" * 60: 0,
+        "0.0000123E+7": 123,
+        "1" + "0" * 1100 + "e-1099": 10,
+        "0e99999999999999999999": 0,
+        "1e99999999999999999999": None,
+    }
+    sent = events(spark, [f'{{"value":{number},"t":{number}}}' for number in cases])
+    assert in_order(decode_records(sent, READING), "reading") == [(value,) for value in cases.values()]
+    assert in_order(to_points(sent, "m"), "time_ms") == [(START_MS if ms is None else ms,) for ms in cases.values()]
+    halfway = events(spark, ['{"v":1.00000005960464477539062500001e0}'])
+    assert column(index_documents(halfway, IndexMapping.load()), "v") == [1 + 2**-23]
+
+
+def test_a_negative_zero_keeps_its_sign(spark):
+    sent = events(spark, ['{"t":1,"s":"-0.0","a":-0.0,"b":-0.05,"c":-0.00e1,"d":0.0}'])
+    assert column(with_lines(deliverable_points(sent, "m")), "line_text") == ["m,s=-0.0 a=-0.0,b=-0.05,c=-0.0,d=0.0 1"]
+
+
 def test_only_invalid_utf8_counts_as_repaired(spark):
     decoded = decode_text(events(spark, [b"a\xffb", "a\ufffdb", None]))
     assert in_order(decoded, "event_text", "repaired") == [("a\ufffdb", True), ("a\ufffdb", False), (None, None)]

@@ -54,13 +54,13 @@ def read_line(line: str) -> tuple:
     """A line's series, time and fields, the last as one text with Python's spelling of each value."""
     series, fields, time_ms = re.findall(r"(?:\\.|[^\\ ])+", line)
     pairs = re.findall(r"((?:\\.|[^\\,=])+)=([^,]+)", fields)
-    values = [(key, text == "true" if text in ("true", "false") else float(text) + 0.0) for key, text in pairs]
+    values = [(key, text == "true" if text in ("true", "false") else float(text)) for key, text in pairs]
     return series, int(time_ms), repr(values)
 
 
 def expected_line(point) -> tuple:
     fields = sorted(point.fields.items())
-    values = [(escape(key), flag if number is None else number + 0.0) for key, (number, flag) in fields]
+    values = [(escape(key), flag if number is None else number) for key, (number, flag) in fields]
     return point.series, point.time_ms, repr(values)
 
 

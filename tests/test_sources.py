@@ -5,7 +5,7 @@ import json
 import pytest
 
 from millrace.sources.cuts import CutRange, StreamCut
-from millrace.sources.report_files import FILE_SAMPLE, UNREADABLE_FILE, load_report_files
+from millrace.sources.report_files import FILE_SAMPLE, UNREADABLE_FILE, load_report_files, read_report_files
 from millrace.sources.streams import EventStream
 from millrace.storage.folders import ParquetFolder
 from tests.support import assert_same_rows, column, events, final_plan, tuples
@@ -67,3 +67,11 @@ def test_unreadable_report_files_are_set_aside(spark, tmp_path):
     assert samples.read().count() == 4
     set_aside = {path.rpartition("/")[2]: payload.decode() for path, _, payload in tuples(unreadable.read())}
     assert set_aside == {"array": "5", "cut": contents["cut"], "two": contents["two"]}
+
+
+def test_no_report_costs_a_file_its_others(spark, tmp_path):
+    # The damaged report is made up for the test.
+    reports = [*['{"Id":"a,]\\"b"}'] * 50, '{"Id":"deep","x":' + "[" * 2000 + "]" * 2000 + "}", '{"Id":01}']
+    (tmp_path / "reports.json").write_text(f"[{' , '.join(reports)}]\n")
+    found = read_report_files(spark, str(tmp_path)).select("report_id", "payload")
+    assert_same_rows(found, [('a,]"b', None)] * 50 + [("deep", None), (None, b'{"Id":01}')])
