@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from millrace.functions.times import utc_date
-from millrace.operators.frames import aggregate
+from millrace.operators.frames import aggregate, extend
 from millrace.session import checkpointed
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
@@ -15,11 +15,13 @@ _SKETCH_BITS = 14
 def tag_statistics(points: DataFrame) -> DataFrame:
     """Per tag key: its values, its series, and the series that would be left if it were not a tag.
 
-    Points collapse to their series first. The tag sets left without a key are compared by SHA-256 digest,
-    so a series with many tags is not shuffled once for each of them.
+    Points collapse to their series first. A tag set's 192-bit digest is the XOR of its tags' hashes, so that of
+    the set without one tag follows from one more XOR, and the work is linear in the number of tags.
     """
     series = aggregate(points, ["sort_array(map_entries(tags)) AS tag_set"], point_count="count(*)")
-    tags = series.selectExpr("point_count", "tag_set", "explode(tag_set) AS tag")
+    hashes = {f"digest_{seed}": f"xxhash64({seed}, tag.key, tag.value)" for seed in range(3)}
+    digests = {name: f"reduce(tag_set, 0L, (so_far, tag) -> so_far ^ {sql})" for name, sql in hashes.items()}
+    tags = extend(series, **digests).selectExpr("point_count", *digests, "explode(tag_set) AS tag")
     values = aggregate(
         tags, ["tag.key AS tag_key", "tag.value AS value"], points="sum(point_count)", series="count(*)"
     )
@@ -34,7 +36,7 @@ def tag_statistics(points: DataFrame) -> DataFrame:
     remainders = aggregate(
         tags,
         ["tag.key AS tag_key"],
-        series_without_key="count(DISTINCT unhex(sha2(to_json(array_remove(tag_set, tag)), 256)))",
+        series_without_key=f"count(DISTINCT {', '.join(f'{name} ^ {sql}' for name, sql in hashes.items())})",
         point_count="sum(point_count)",
     )
     # Both sides read the same columns of `series`, which lets Spark compute it once.

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterator
 from functools import partial
-from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,9 @@ from millrace.operators.metrics import COMPONENT
 
 _SAMPLE = [*COMPONENT, "time_ms", "metric_value"]
 
+# How many samples one step looks at: over all series-days together, and at least for each.
+_SAMPLES_PER_STEP, _LEAST_LOOKAHEAD = 512, 4
+
 
 def thin(samples: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """A subset of each component's samples, such that no dropped one is over `tolerance` off the line.
@@ -33,20 +36,35 @@ def thin(samples: DataFrame, tolerance: float = 1.0) -> DataFrame:
 def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Keep a sample when the line from the last kept one (the anchor) cannot go on to the next sample.
 
-    `flattest` and `steepest` bound the slopes that pass close enough to every sample since the anchor.
+    All series-days of a batch advance in step, each over a stretch of samples at a time. Running extremes give
+    the `flattest` and `steepest` slopes that pass close enough to every sample since the anchor.
     """
-    anchor_ms, anchor_value, flattest, steepest = 0, 0.0, -inf, inf
-    for batch in batches:
-        columns = batch.select(["time_ms", "metric_value", "opens_day", "next_ms", "next_value"]).columns
-        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-        kept = []
-        for index, (time_ms, value, opens_day, next_ms, next_value) in enumerate(rows):
-            if not opens_day and next_ms > time_ms:
-                rise, run = value - anchor_value, time_ms - anchor_ms
-                flattest = max(flattest, (rise - tolerance) / run)
-                steepest = min(steepest, (rise + tolerance) / run)
-                if flattest <= (next_value - anchor_value) / (next_ms - anchor_ms) <= steepest:
-                    continue
-            kept.append(index)
-            anchor_ms, anchor_value, flattest, steepest = time_ms, value, -inf, inf
-        yield batch.select(_SAMPLE).take(pa.array(kept, pa.int64()))
+    unfinished = np.zeros(4)
+    for batch in filter(len, batches):
+        names = ("time_ms", "metric_value", "opens_day", "next_ms", "next_value")
+        time_ms, value, opens_day, next_ms, next_value = (np.asarray(batch[name]) for name in names)
+
+        def anchored_at(rows: np.ndarray) -> np.ndarray:
+            return np.stack([time_ms[rows], value[rows], np.full(len(rows), -np.inf), np.full(len(rows), np.inf)])
+
+        # The first line continues from the batch before, and has no samples if this batch opens a day.
+        kept, firsts = opens_day.copy(), np.flatnonzero(opens_day)
+        lines = np.column_stack([unfinished, anchored_at(firsts)])
+        at, ends = np.append(0, firsts + 1), np.append(firsts, len(batch))
+        while len(days := np.flatnonzero(at < ends)):
+            lookahead = np.arange(max(_SAMPLES_PER_STEP // len(days), _LEAST_LOOKAHEAD))
+            rows = np.minimum(at[days, None] + lookahead, ends[days, None] - 1)
+            anchor_ms, anchor_value, flattest, steepest = lines[:, days, None]
+            with np.errstate(over="ignore"):
+                rise, run = value[rows] - anchor_value, time_ms[rows] - anchor_ms
+                flattest = np.maximum(flattest, np.maximum.accumulate((rise - tolerance) / run, axis=1))
+                steepest = np.minimum(steepest, np.minimum.accumulate((rise + tolerance) / run, axis=1))
+                onward = (next_value[rows] - anchor_value) / (next_ms[rows] - anchor_ms)
+            stops = (next_ms[rows] == time_ms[rows]) | (onward < flattest) | (onward > steepest)
+            lines[2:, days], at[days] = (flattest[:, -1], steepest[:, -1]), rows[:, -1] + 1
+
+            stopped = stops.any(axis=1)
+            anchors = rows[stopped, stops[stopped].argmax(axis=1)]
+            kept[anchors], lines[:, days[stopped]], at[days[stopped]] = True, anchored_at(anchors), anchors + 1
+        unfinished = lines[:, -1]
+        yield batch.select(_SAMPLE).filter(kept)
