@@ -10,6 +10,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.line_protocol import tag_value
 from millrace.functions.text import literal
 from millrace.functions.times import MINUTE_MS, floor_to, is_plausible, utc_hour
 from millrace.operators.frames import aggregate, extend
@@ -48,9 +49,10 @@ def bundled_panels() -> list[Panel]:
 
 def downsample(points: DataFrame, tag: str = "site") -> DataFrame:
     """Hourly statistics of each numeric field per value of `tag`, in a column of that name."""
-    values = _stored_values(points, {"tag_value": tag}).where("num_value IS NOT NULL")
+    tagged = extend(points, tag_value=f"coalesce(try_element_at(tags, {literal(tag)}), '')")
+    values = merge_writes(field_rows(tagged.where(is_plausible("time_ms"))), carry=["tag_value"])
     return aggregate(
-        values,
+        values.where("num_value IS NOT NULL"),
         ["tag_value", "field_key", f"{utc_hour('time_ms')} AS hour_start"],
         point_count="count(*)",
         series_count="count(DISTINCT series)",
@@ -60,8 +62,8 @@ def downsample(points: DataFrame, tag: str = "site") -> DataFrame:
     ).withColumnRenamed("tag_value", tag)
 
 
-def panel_data(points: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """The plotted values of all `panels`, from one pass over the points.
+def panel_data(stored: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """The plotted values of all `panels`, from one pass over the values of a point store.
 
     `tag_value` and `field_key` name a line of the panel, and are empty where it is not split by them.
     """
@@ -77,7 +79,8 @@ def panel_data(points: DataFrame, panels: Sequence[Panel]) -> DataFrame:
             {"field_key" if panel.per_field else literal("")} AS field_key,
             timestamp_millis({floor_to("time_ms", panel.interval_minutes * MINUTE_MS)}) AS interval_start)"""
 
-    cells = _stored_values(points, tags).selectExpr(
+    tagged = extend(stored, **{column: tag_value("series", tag) for column, tag in tags.items()})
+    cells = tagged.where(is_plausible("time_ms")).selectExpr(
         "num_value", "bool_value", f"inline(array({', '.join(map(cell, panels))}))"
     )
     choices = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in _STATISTICS.items())
@@ -86,9 +89,3 @@ def panel_data(points: DataFrame, panels: Sequence[Panel]) -> DataFrame:
         ["dashboard", "panel", "statistic", "tag_value", "field_key", "interval_start"],
         value=f"CASE statistic {choices} END",
     ).where("value IS NOT NULL")
-
-
-def _stored_values(points: DataFrame, tags: dict[str, str]) -> DataFrame:
-    """The merged fields with a plausible time, and one column per tag, empty where a point lacks it."""
-    columns = {column: f"coalesce(try_element_at(tags, {literal(tag)}), '')" for column, tag in tags.items()}
-    return merge_writes(field_rows(extend(points.where(is_plausible("time_ms")), **columns)), carry=list(tags))

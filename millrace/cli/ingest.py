@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from millrace import schemas
 from millrace.cli import options
-from millrace.operators.documents import IndexMapping
 from millrace.operators.reports import DEFAULT_VENDOR
 from millrace.sinks import jdbc, points
 from millrace.sinks.documents import REFUSED_DOCUMENT, BulkEndpoint, RemoteIndex, TableIndex
@@ -36,14 +35,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--batch-size", type=int, default=jdbc.DEFAULT_BATCH_SIZE, help="default: %(default)s")
     parser.add_argument("--quarantine", metavar="FOLDER", help="keep bad events here instead of failing")
     parser.add_argument("--exact", action="store_true", help="keep fractions and milliseconds")
+    parser.add_argument("--at-least-once", action="store_true", help="append without staging; a retry may double rows")
 
     parser = _add_job(commands, "documents", _documents)
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--table", help="keep the index in this Spark table")
     target.add_argument("--url", help="send the documents to this search cluster")
-    parser.add_argument("--index", default="stream", help="default: %(default)s")
-    parser.add_argument("--type", default="event", help="default: %(default)s")
-    parser.add_argument("--mappings", metavar="FOLDER", help="where INDEX.TYPE.json lies, if it is not bundled")
+    options.add_mapping_options(parser)
     parser.add_argument("--delete-index", action="store_true", help="empty the index at the first launch")
     parser.add_argument("--create-index", action=BooleanOptionalAction, default=True, help="default: on")
     parser.add_argument("--position-ids", action="store_true", help="give ids, so that resending is harmless")
@@ -92,14 +90,15 @@ def _points(spark: SparkSession, args: Namespace) -> None:
 
 def _readings(spark: SparkSession, args: Namespace) -> None:
     """Append device readings to a table in a SQL database."""
-    table = jdbc.JdbcTable(spark, options.database_of(args), args.table, schemas.READING_ROW, args.batch_size)
+    database, exactly_once = options.database_of(args), not args.at_least_once
+    table = jdbc.JdbcTable(spark, database, args.table, schemas.READING_ROW, args.batch_size, exactly_once=exactly_once)
     quarantine = ParquetFolder(spark, args.quarantine, schemas.REJECTED_EVENT) if args.quarantine else None
     _run(ReadingsJob(table, quarantine, args.exact), spark, args)
 
 
 def _documents(spark: SparkSession, args: Namespace) -> None:
     """Load JSON documents, unchanged, into a search index."""
-    mapping = IndexMapping.load(args.index, args.type, args.mappings)
+    mapping = options.mapping_of(args)
     quarantine = ParquetFolder(spark, args.quarantine, schemas.REJECTED_EVENT)
     if args.table:
         index = TableIndex(spark, args.table, mapping)

@@ -41,6 +41,7 @@ def add_commands(commands) -> None:
     options.add_job_options(parser)
     parser.add_argument("--table", required=True)
     parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help="for events that make no point")
 
     parser = options.add_command(commands, "reading-store", _reading_store)
     options.add_job_options(parser)
@@ -59,7 +60,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _point_store(spark: SparkSession, args: Namespace) -> None:
     """Merge a stream's points into a Spark table that holds only the last days."""
-    job = PointStoreJob(PointStore(spark, args.table), args.stream, timedelta(days=args.days))
+    quarantine = ParquetFolder(spark, args.quarantine, REJECTED_EVENT)
+    job = PointStoreJob(PointStore(spark, args.table), args.stream, quarantine, timedelta(days=args.days))
     job.run(options.feed_of(spark, args), options=options.run_options_of(args))
 
 

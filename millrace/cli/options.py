@@ -7,11 +7,12 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+from millrace.operators.documents import IndexMapping
 from millrace.schemas import SAVED_CUT
 from millrace.sinks.http import Credentials
 from millrace.sinks.jdbc import Database
 from millrace.sources.cuts import StreamCut
-from millrace.sources.streams import EventStream, StreamFeed
+from millrace.sources.streams import EventStream, JobInput, SourceFeed, StreamFeed
 from millrace.storage.folders import ParquetFolder
 from millrace.streaming.job import RunOptions
 
@@ -27,18 +28,31 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
-def add_stream_options(parser: ArgumentParser) -> None:
+def add_stream_options(parser: ArgumentParser, any_source: bool = False) -> None:
     """Which stream to use."""
-    parser.add_argument("--streams", required=True, metavar="FOLDER", help="the folder that holds all streams")
     parser.add_argument("--stream", required=True, metavar="SCOPE/NAME", help="the stream's name")
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--streams", metavar="FOLDER", help="the folder that holds all streams")
+    if any_source:
+        place.add_argument("--source", metavar="FORMAT", help="read the `value` column of this Spark source instead")
+        _add_pairs(parser, "--source-option", "an option of that source, such as path=/data/lines")
 
 
 def add_database_options(parser: ArgumentParser) -> None:
     """Which SQL database to use."""
     parser.add_argument("--database", required=True, metavar="JDBC_URL")
+    parser.add_argument("--driver", metavar="CLASS", help="the JDBC driver class, if the URL does not select it")
+    _add_pairs(parser, "--property", "a connection property")
     parser.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
 
 
+def add_mapping_options(parser: ArgumentParser) -> None:
+    """Which search index to use."""
+    parser.add_argument("--index", default="stream", help="default: %(default)s")
+    parser.add_argument("--type", default="event", help="default: %(default)s")
+    parser.add_argument("--mappings", metavar="FOLDER", help="where INDEX.TYPE.json lies, if it is not bundled")
+
+
 def add_run_options(parser: ArgumentParser) -> None:
     """How a job runs."""
     group = parser.add_argument_group("running")
@@ -53,7 +67,7 @@ def add_run_options(parser: ArgumentParser) -> None:
 
 def add_job_options(parser: ArgumentParser) -> None:
     """Everything about a job on one stream, except for its destinations."""
-    add_stream_options(parser)
+    add_stream_options(parser, any_source=True)
     group = parser.add_argument_group("range, fixed at the first launch")
     group.add_argument(
         "--start-at-tail",
@@ -63,7 +77,7 @@ def add_job_options(parser: ArgumentParser) -> None:
     )
     group.add_argument("--end-at-tail", action="store_true", help="stop at the tail seen at launch")
     group.add_argument("--start-cut", metavar="CUT", help="the first offsets to read, as in 0:1200,1:900")
-    group.add_argument("--end-cut", metavar="CUT", help="the first offsets not to read")
+    group.add_argument("--end-cut", metavar="CUT", help="the first offsets not to read; the job waits for them")
     group.add_argument("--cuts", metavar="FOLDER", help="a table of saved cuts; cuts are then given by name")
     add_run_options(parser)
 
@@ -73,8 +87,12 @@ def stream_of(spark: SparkSession, args: Namespace) -> EventStream:
     return EventStream.named(spark, args.streams, args.stream)
 
 
-def feed_of(spark: SparkSession, args: Namespace) -> StreamFeed:
+def feed_of(spark: SparkSession, args: Namespace) -> JobInput:
     """The input that `add_job_options` describes."""
+    if args.source:
+        if args.start_cut or args.end_cut or args.end_at_tail:
+            raise ValueError("Cuts apply only to stream folders; choose the range with --source-option")
+        return SourceFeed(spark.readStream.format(args.source).options(**dict(args.source_option)).load())
     start, end = (None if text is None else _cut(spark, args, text) for text in (args.start_cut, args.end_cut))
     return StreamFeed(stream_of(spark, args), start, end, args.start_at_tail, args.end_at_tail)
 
@@ -83,7 +101,14 @@ def database_of(args: Namespace) -> Database:
     """The database that `add_database_options` describes."""
     login = credentials()
     properties = {"user": login.username, "password": login.password} if login else {}
-    return Database(args.database, properties, args.connections)
+    if args.driver:
+        properties["driver"] = args.driver
+    return Database(args.database, dict(args.property) | properties, args.connections)
+
+
+def mapping_of(args: Namespace) -> IndexMapping:
+    """The mapping that `add_mapping_options` describes."""
+    return IndexMapping.load(args.index, args.type, args.mappings)
 
 
 def run_options_of(args: Namespace) -> RunOptions:
@@ -105,6 +130,14 @@ def credentials() -> Credentials | None:
     return None if username is None else Credentials(username, os.environ.get(PASSWORD_VARIABLE, ""))
 
 
+def _add_pairs(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=f"{meaning}; repeatable")
+
+
 def _cut(spark: SparkSession, args: Namespace, text: str) -> StreamCut:
     if args.cuts is None:
         return StreamCut.parse(text)

@@ -1,6 +1,6 @@
 """The commands that run once: looking after stored tables, checking them and loading files."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -9,8 +9,10 @@ from millrace.cli import options
 from millrace.operators.readings import reading_rows, reconcile
 from millrace.operators.reports import DEFAULT_VENDOR
 from millrace.schemas import READING_ROW
+from millrace.sinks.documents import TableIndex
 from millrace.sinks.jdbc import JdbcTable
 from millrace.sources.report_files import FILE_SAMPLE, UNREADABLE_FILE, load_report_files
+from millrace.storage.backups import PointBackups
 from millrace.storage.folders import ParquetFolder
 from millrace.storage.metric_table import MetricTable
 from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
@@ -19,15 +21,25 @@ from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
 def add_commands(commands) -> None:
     """Register this module's commands."""
     options.add_stream_options(options.add_command(commands, "tail", _tail))
+    options.add_stream_options(options.add_command(commands, "close", _close))
 
-    parser = options.add_command(commands, "expire", _expire)
-    parser.add_argument("--table", required=True)
-    parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="default: %(default)s")
-    parser.add_argument("--now", type=datetime.fromisoformat, help="an ISO time, in UTC unless it has a zone")
+    _add_age_options(options.add_command(commands, "expire", _expire))
+
+    parser = options.add_command(commands, "backup", _backup)
+    _add_age_options(parser)
+    parser.add_argument("--backups", required=True, metavar="TABLE", help="created if it is absent")
+
+    parser = options.add_command(commands, "restore", _restore)
+    parser.add_argument("--backups", required=True, metavar="TABLE")
+    parser.add_argument("--table", required=True, help="created if it is absent")
 
     parser = options.add_command(commands, "compact", _compact)
     parser.add_argument("--table", required=True)
 
+    parser = options.add_command(commands, "compact-index", _compact_index)
+    parser.add_argument("--table", required=True)
+    options.add_mapping_options(parser)
+
     parser = options.add_command(commands, "reconcile", _reconcile)
     options.add_stream_options(parser)
     options.add_database_options(parser)
@@ -42,11 +54,34 @@ def add_commands(commands) -> None:
     parser.add_argument("--vendor", default=DEFAULT_VENDOR, help="the key of the block inside Oem")
 
 
+def _add_age_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="the point store")
+    parser.add_argument("--days", type=float, default=DEFAULT_RETENTION.days, help="to keep (default: %(default)s)")
+    parser.add_argument("--now", type=datetime.fromisoformat, help="an ISO time, in UTC unless it has a zone")
+
+
 def _tail(spark: SparkSession, args: Namespace) -> None:
     """Print a stream's tail as a cut that the jobs accept."""
     print(options.stream_of(spark, args).tail())
 
 
+def _close(spark: SparkSession, args: Namespace) -> None:
+    """Declare a stream complete, so that jobs stop waiting for their end cut."""
+    options.stream_of(spark, args).close()
+
+
+def _backup(spark: SparkSession, args: Namespace) -> None:
+    """Back up a point store, and remove old backups."""
+    backups, now = PointBackups(spark, args.backups), args.now or datetime.now(timezone.utc)
+    backups.take(PointStore(spark, args.table), now)
+    backups.prune(now, timedelta(days=args.days))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Merge all backups of a point store into a table without retention."""
+    PointBackups(spark, args.backups).restore(args.table)
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Remove old points from a point store."""
     PointStore(spark, args.table).apply_retention(args.now or datetime.now(timezone.utc), timedelta(days=args.days))
@@ -58,6 +93,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(f"{day.day}: {day.rows_before} -> {day.rows_after} rows, {day.files_before} -> {day.files_after} files")
 
 
+def _compact_index(spark: SparkSession, args: Namespace) -> None:
+    """Fold the loads of a document index together, keeping every document."""
+    TableIndex(spark, args.table, options.mapping_of(args)).compact()
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare a readings table with its whole stream, and write the rows that are missing or surplus."""
     stored = JdbcTable(spark, options.database_of(args), args.table, READING_ROW).read()

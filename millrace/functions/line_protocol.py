@@ -1,5 +1,7 @@
 """The line protocol of time-series stores: `measurement,tag=value field=1.5,flag=true 1700000000000`."""
 
+import re
+
 from millrace.functions.text import literal
 
 # Characters that take a backslash in keys and tag values. The backslash itself must come first.
@@ -20,6 +22,14 @@ def series_key(measurement: str, tag_entries: str) -> str:
     return f"concat_ws(',', {_measurement(measurement)}, transform(sort_array({tag_entries}), tag -> {pair}))"
 
 
+def tag_value(series: str, key: str) -> str:
+    """The unescaped value of the tag `key`, a Python string, in a series; empty if it has none."""
+    written_key = "".join(f"\\{character}" if character in _SPECIAL else character for character in key)
+    pattern = rf"(?s)\A(?:\\.|(?!,{re.escape(written_key)}=).)*+,{re.escape(written_key)}=((?:\\.|[^\\,])*+)"
+    escape = literal(r"(?s)\\(.)")
+    return f"regexp_replace(regexp_extract({series}, {literal(pattern)}), {escape}, '$1')"
+
+
 def field_keys(num_fields: str, bool_fields: str) -> str:
     """The escaped keys of both field maps, in the order of the line and joined by commas."""
     keys = f"sort_array(concat(map_keys({num_fields}), map_keys({bool_fields})))"

@@ -92,6 +92,14 @@ class BulkLimits:
     documents: int = 20_000
     bytes: int = 50 * 1024 * 1024
 
+    def capacity(self, byte_count: str) -> str:
+        """SQL for how many documents of a size share a bulk: all that are allowed, a sixteenth of that, and so on."""
+        choices, capacity = [], self.documents
+        while capacity >= 1:
+            choices.append(f"WHEN {byte_count} <= {self.bytes // capacity} THEN {capacity}")
+            capacity //= 16
+        return f"CASE {' '.join(choices)} ELSE 1 END"
+
 
 def check_documents(events: DataFrame, mapping: IndexMapping | None = None) -> DataFrame:
     """One row per event: its unchanged text (`source`), or a `reason` if that is not exactly one object.
@@ -137,18 +145,10 @@ def with_bulk_lines(
 def assign_bulks(lines: DataFrame, limits: BulkLimits) -> DataFrame:
     """Add `bulk`, which groups each task's rows within `limits`, and the job-wide name `request_id`.
 
-    This needs no shuffle and no running total. A row goes into the largest capacity (all the documents
-    allowed, a sixteenth of that, and so on down to one) at which that many rows of its size still fit.
-    Rows of one capacity are then grouped by row number. Names depend on row order, so use the result in
-    one action or checkpoint it.
+    This needs no shuffle and no running total: rows of one `capacity` are grouped by row number. Names depend
+    on row order, so use the result in one action or checkpoint it.
     """
-    choices, capacity = [], limits.documents
-    while capacity >= 1:
-        choices.append(f"WHEN byte_count <= {limits.bytes // capacity} THEN {capacity}")
-        capacity //= 16
-    numbered = extend(
-        lines, capacity=f"CASE {' '.join(choices)} ELSE 1 END", row_id="monotonically_increasing_id()"
-    )
+    numbered = extend(lines, capacity=limits.capacity("byte_count"), row_id="monotonically_increasing_id()")
     # Spark keeps the partition in the upper 31 bits of that id, and the row number in the lower 33.
     task, row_number = f"row_id div {2**33}", f"row_id % {2**33}"
     bulks = extend(numbered, bulk=f"concat_ws('-', string(capacity), string({row_number} div capacity))")

@@ -28,9 +28,10 @@ FIELD_SORT_KEY = ("time_ms", "series", "field_key")
 
 _POINT_COLUMNS = (*POSITION, "ingest_ts", "measurement", "time_ms", "tags", "num_fields", "bool_fields")
 
+_UNREADABLE = f"WHEN payload IS NULL THEN 'null_payload' WHEN NOT parsed THEN {unless_too_large('malformed')}"
+
 _REJECTION = f"""
-    CASE WHEN payload IS NULL THEN 'null_payload'
-         WHEN NOT parsed THEN {unless_too_large("malformed")}
+    CASE {_UNREADABLE}
          WHEN size(keys) = 0 THEN 'no_fields'
          WHEN array_max(map_values(num_fields)) = double('Infinity')
            OR array_min(map_values(num_fields)) = double('-Infinity') THEN 'infinite_number'
@@ -55,15 +56,19 @@ def to_points(events: DataFrame, measurement: str) -> DataFrame:
     return points.select(*_POINT_COLUMNS, "timed")
 
 
+def check_events(events: DataFrame, measurement: str) -> DataFrame:
+    """One row per event: its point as in `to_points`, or its payload and the `reason` why it makes none."""
+    points = extend(_tried_points(events, measurement), reason=f"CASE {_UNREADABLE} END")
+    return points.selectExpr(*_POINT_COLUMNS, *VERDICT)
+
+
 def check_points(events: DataFrame, measurement: str) -> DataFrame:
     """One row per event: its point and `series`, or its payload and the `reason` a store cannot take it.
 
     Tags with empty values are omitted, as the line protocol cannot express them.
     """
-    parsed = extend(parse_first_value(events), parsed="root IS NOT NULL")
-    points = _with_entries(_with_time(parsed), measurement)
     points = extend(
-        points,
+        _tried_points(events, measurement),
         tags="if(array_contains(map_values(tags), ''), map_filter(tags, (key, value) -> value != ''), tags)",
         keys="concat(map_keys(num_fields), map_keys(bool_fields))",
     )
@@ -140,6 +145,10 @@ def merged_points(merged_fields: DataFrame) -> DataFrame:
     return aggregate(merged_fields, ["series", "time_ms"], fields=fields)
 
 
+def _tried_points(events: DataFrame, measurement: str) -> DataFrame:
+    return _with_entries(_with_time(extend(parse_first_value(events), parsed="root IS NOT NULL")), measurement)
+
+
 def _with_time(parsed: DataFrame) -> DataFrame:
     """Take the time from the numeric time key that stands last in the event, else from `ingest_ts`.
 

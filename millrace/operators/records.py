@@ -108,10 +108,10 @@ def record_field(column: str, data_type: DataType, key: str) -> StructField:
     return StructField(column, data_type, metadata={"json_key": key})
 
 
-def check_records(events: DataFrame, schema: StructType) -> DataFrame:
+def check_records(events: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Every event with the columns of `schema`, and a `reason` if it is no valid record.
 
-    Keys are case-sensitive, and unknown ones are ignored.
+    Keys are case-sensitive, and unknown ones are ignored. `keep` names further columns to pass on.
     """
     unreadable = f"""CASE WHEN payload IS NULL THEN 'null_payload'
                           WHEN NOT {is_utf8("payload")} THEN 'bad_encoding'
@@ -119,7 +119,7 @@ def check_records(events: DataFrame, schema: StructType) -> DataFrame:
                           WHEN NOT {opens_object("text")} THEN 'not_an_object' END"""
     parsed = compute_once(parse_first_value(events), reason=unreadable)
     conversions = [_conversion(field) for field in schema]
-    records = convert_keys(parsed, conversions, keep=[*POSITION, "ingest_ts", "payload", "reason"])
+    records = convert_keys(parsed, conversions, keep=[*POSITION, "ingest_ts", "payload", "reason", *keep])
     return extend(records, reason="coalesce(reason, CASE WHEN unfit THEN 'bad_value' END)").drop("unfit")
 
 

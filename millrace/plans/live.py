@@ -24,7 +24,7 @@ from millrace.streaming.upserts import LatestDocumentsJob, PointStoreJob, Readin
 def stream_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live point table that merges writes field by field and holds the last two days."""
     work = Workspace(spark, "stream_point_store")
-    job = PointStoreJob(PointStore(spark, work.table_name("points")), POINT_MEASUREMENT)
+    job = PointStoreJob(PointStore(spark, work.table_name("points")), POINT_MEASUREMENT, work.quarantine())
     work.catch_up(job, Dataset(spark, data_dir).feed(POINT_STREAM))
     return job.read().drop("ingest_ts")
 

@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics.charts import bundled_panels, downsample, panel_data
+from millrace.functions.times import epoch_ms
 from millrace.operators import decoding
 from millrace.operators.points import (
     FIELD_KEY,
+    deliverable_points,
     field_rows,
     merge_writes,
     merged_points,
@@ -20,12 +22,18 @@ from millrace.operators.points import (
 )
 from millrace.plans.dataset import POINT_MEASUREMENT, POINT_STREAM, Dataset
 from millrace.plans.workspace import WHOLE_LOAD, Workspace
-from millrace.schemas import AUDITED_EVENT, DELIVERED_POINT, POSITION
+from millrace.schemas import AUDITED_EVENT, POSITION, POSITION_COLUMNS
 from millrace.sinks.points import LineFiles
 from millrace.sources.streams import Feed
+from millrace.storage.backups import PointBackups
 from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
 from millrace.streaming.ingest import PointsJob
 
+_DELIVERED = (
+    f"{POSITION_COLUMNS}, series STRING, time_ms BIGINT, "
+    "num_fields MAP<STRING, DOUBLE>, bool_fields MAP<STRING, BOOLEAN>"
+)
+
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as text, with U+FFFD in place of invalid UTF-8."""
@@ -113,21 +121,50 @@ def apply_retention(
     duration: timedelta = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Fill a point store, expire what is more than `duration` older than `now`, and return what is left."""
-    store = PointStore(spark, Workspace(spark, "apply_retention").table_name("points"))
-    store.create()
-    store.append(Dataset(spark, data_dir).points(), WHOLE_LOAD)
+    store = _filled_store(Workspace(spark, "apply_retention"), data_dir)
     store.apply_retention(now, duration)
     return store.read().select(*FIELD_KEY, "num_value", "bool_value")
 
 
+def backup_restore_points(
+    spark: SparkSession,
+    data_dir: str,
+    first_night: datetime = datetime(2025, 3, 31),
+    nights: int = 4,
+    keep: timedelta = timedelta(days=2),
+) -> DataFrame:
+    """Back up the two-day store every night as the stream fills it, prune old backups, and restore the rest."""
+    work = Workspace(spark, "backup_restore_points")
+    store, backups = PointStore(spark, work.table_name("points")), PointBackups(spark, work.table_name("backups"))
+    store.create()
+    events, loaded = Dataset(spark, data_dir).events(POINT_STREAM), "false"
+    for night in range(nights):
+        now = first_night + timedelta(days=night)
+        arrived = f"ingest_ts < timestamp_millis({epoch_ms(now)})"
+        store.append(deliverable_points(events.where(f"{arrived} AND NOT {loaded}"), POINT_MEASUREMENT), f"day{night}")
+        store.apply_retention(now)
+        backups.take(store, now)
+        backups.prune(now, keep)
+        loaded = arrived
+    restored = backups.restore(work.table_name("restored"))
+    return restored.read().select(*FIELD_KEY, "num_value", "bool_value", "backup_name")
+
+
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write hourly statistics per site and field, which keep history beyond the points' retention."""
     return Workspace(spark, "downsample_points").save("hourly", downsample(Dataset(spark, data_dir).points()))
 
 
 def bundled_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plotted values of every panel of the bundled dashboards."""
-    return panel_data(Dataset(spark, data_dir).points(), bundled_panels())
+    """Fill a point store, and serve from it the plotted values of every panel of the bundled dashboards."""
+    return panel_data(_filled_store(Workspace(spark, "bundled_dashboards"), data_dir).read(), bundled_panels())
+
+
+def _filled_store(work: Workspace, data_dir: str) -> PointStore:
+    store = PointStore(work.spark, work.table_name("points"))
+    store.create()
+    store.append(Dataset(work.spark, data_dir).points(), WHOLE_LOAD)
+    return store
 
 
 def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +173,7 @@ def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver(work: Workspace, feed: Feed) -> DataFrame:
     """Lines do not name their events, so the job also keeps the delivered points in a table."""
-    delivered = work.parquet("delivered", DELIVERED_POINT)
+    delivered = work.parquet("delivered", _DELIVERED)
     sinks = [LineFiles(work.spark, work.path("lines")), delivered]
     work.catch_up(PointsJob(POINT_MEASUREMENT, sinks, work.quarantine()), feed)
     return delivered.read()

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics.devices import daily_counter_increase, machine_identities, stuck_runs
 from millrace.operators import records
-from millrace.operators.readings import READING, reading_rows
+from millrace.operators.frames import union_all
+from millrace.operators.readings import READING, ROW_COLUMNS, check_reading_rows, reading_rows
 from millrace.plans.dataset import DEVICE_READINGS, READING_STREAM, Dataset
 from millrace.plans.workspace import Workspace
-from millrace.schemas import READING_ROW
+from millrace.schemas import POSITION, POSITIONED_READING_ROW, READING_ROW
 from millrace.session import runs_in_one_process
 from millrace.sinks.jdbc import Database, JdbcTable
 from millrace.sources.cuts import CutRange
 from millrace.storage.folders import ParquetFolder
+from millrace.storage.quarantine import QuarantineTable, repair_common_faults
 from millrace.storage.reading_store import ReadingStore
 from millrace.streaming.ingest import ReadingsJob
 
@@ -65,6 +67,18 @@ def upsert_readings(spark: SparkSession, data_dir: str, launch_cut: str = "launc
     return store.read().drop("segment_id", "event_offset")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all readings, replay the rejected ones with common faults repaired, and tell what became of each event."""
+    work = Workspace(spark, "replay_quarantine")
+    table = work.parquet("readings", POSITIONED_READING_ROW)
+    quarantine = QuarantineTable(spark, work.table_name("quarantine"))
+    work.catch_up(ReadingsJob(table, quarantine), Dataset(spark, data_dir).feed(READING_STREAM))
+    quarantine.replay(repair_common_faults, check_reading_rows, table)
+    outcome = "if(_metadata.file_path RLIKE '/load_id=job-[^/]*/[^/]*$', 'stored', 'recovered') AS outcome"
+    stored = table.read().selectExpr(*POSITION, outcome, *ROW_COLUMNS)
+    return union_all([stored, quarantine.read().selectExpr(*POSITION, "'quarantined' AS outcome")])
+
+
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed archive as JSON events that the readings job can consume, and read them back."""
     path = Workspace(spark, "export_json").path("events")

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import identifier, literal
+from millrace.functions.times import utc_date
 from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, with_bulk_lines
-from millrace.operators.frames import extend
+from millrace.operators.frames import aggregate, extend
 from millrace.schemas import POSITION_COLUMNS
+from millrace.session import overriding
 from millrace.sinks.http import Client, Request, RequestRefused, exchange, may_pass, rows_of
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import Destination, LoadFolder
@@ -29,6 +31,31 @@ class DocumentIndex(Destination, Protocol):
         """Delete the index with its documents; an absent index is no error."""
 
 
+class _BulkTable(Table):
+    """A table of documents in which each file is one bulk.
+
+    A partition, or shelf, holds what was written on one day with one bulk capacity, so that a limit on the rows
+    of its files also limits their bytes.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, columns: str, limits: BulkLimits):
+        self.limits = limits
+        self._capacity = limits.capacity("octet_length(source)")
+        shelf = f"concat(string({utc_date('unix_millis(now())')}), '_', string({self._capacity}))"
+        super().__init__(spark, name, columns, Partitioning("shelf", "STRING", shelf, gather=False))
+
+    def _insert(self, placed: DataFrame, load_id: str, gather: bool) -> None:
+        """Only large documents that would overfill a bulk if they all met need a write of their own."""
+        sized = extend(placed, capacity=self._capacity)
+        totals = aggregate(sized, ["capacity"], size="sum(octet_length(source))")
+        overfull = totals.where(f"capacity < {self.limits.documents} AND size > {self.limits.bytes}")
+        writes = {row.capacity: sized.capacity == row.capacity for row in overfull.collect()}
+        writes[self.limits.documents] = ~sized.capacity.isin(list(writes))
+        for capacity, chosen in writes.items():
+            with overriding(placed.sparkSession, {"spark.sql.files.maxRecordsPerFile": capacity}):
+                super()._insert(sized.where(chosen), load_id, gather)
+
+
 class TableIndex:
     """An index kept as a Spark table: the unchanged `source` beside the mapping's searchable columns.
 
@@ -37,10 +64,9 @@ class TableIndex:
 
     def __init__(self, spark: SparkSession, name: str, mapping: IndexMapping, limits: BulkLimits = BulkLimits()):
         self.mapping = mapping
-        self.limits = limits
         mapped = [f"{identifier(key)} {sql_type}" for key, sql_type in mapping.column_types.items()]
         columns = [POSITION_COLUMNS, "index_name STRING, type_name STRING", *mapped, "unfit BOOLEAN, source STRING"]
-        self.table = Table(spark, name, ", ".join(columns), Partitioning("bulk", "STRING", "bulk", gather=False))
+        self.table = _BulkTable(spark, name, ", ".join(columns), limits)
 
     def create(self) -> None:
         """Create the index with its mapping; an existing index is no error."""
@@ -52,9 +78,12 @@ class TableIndex:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store documents that have the mapping's columns."""
-        index_name, type_name = self.mapping.index_name, self.mapping.type_name
-        bulks = assign_bulks(with_bulk_lines(rows, index_name, type_name), self.limits)
-        self.table.append(extend(bulks, index_name=literal(index_name), type_name=literal(type_name)), load_id)
+        names = {"index_name": literal(self.mapping.index_name), "type_name": literal(self.mapping.type_name)}
+        self.table.append(extend(rows, **names), load_id)
+
+    def compact(self) -> None:
+        """Fold each job's loads, but for its latest, into one for every shelf. Every document stays, repeated ones too."""
+        self.table.fold()
 
     def read(self) -> DataFrame:
         """The stored documents."""

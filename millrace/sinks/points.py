@@ -65,14 +65,15 @@ class RemotePointStore:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Send deliverable points, each task its own. Writing the refusals is what sends them."""
         # The copy that goes to the executors must not hold a destination, which holds the session.
-        send_all = partial(replace(self, refusals=None)._send_all, strict=self.refusals is None)
+        send_all = partial(replace(self, refusals=None).send_all, strict=self.refusals is None)
         refused = with_lines(rows).select(*POSITION, "line_text").mapInArrow(send_all, REFUSED_REQUEST)
         if self.refusals:
             self.refusals.append(refused, load_id)
         else:
             refused.write.format("noop").mode("append").save()
 
-    def _send_all(self, batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+    def send_all(self, batches: Iterator[pa.RecordBatch], strict: bool = True) -> Iterator[pa.RecordBatch]:
+        """Send one task's positions and lines. Unless `strict`, yield the requests refused for their content."""
         rows = rows_of(batches)
         while points := list(islice(rows, self.batch_size)):
             lines = "".join(f"{line}\n" for _, _, line in points)

@@ -10,6 +10,7 @@ from millrace.functions.text import literal
 MAX_SEGMENTS = 100_000
 
 # Up to here a cut is spelt out segment by segment, in the form that Parquet can skip row groups by.
+# Beyond it, Parquet gets one bound for all segments.
 _MAX_LISTED_SEGMENTS = 64
 
 
@@ -36,10 +37,16 @@ class StreamCut:
 
     @classmethod
     def saved(cls, saved_cuts: DataFrame, stream_name: str, cut_name: str) -> "StreamCut":
-        """Look a cut up in a table of saved cuts. A cut taken of an empty stream has no rows there."""
-        return cls.from_rows(
-            saved_cuts.where(f"stream_name = {literal(stream_name)} AND cut_name = {literal(cut_name)}")
-        )
+        """Look a cut up in a table of saved cuts, and fail on a name that cannot be meant.
+
+        A cut taken of an empty stream has no rows there. It is taken for one if other streams have a cut of that
+        name, or if this stream has none at all.
+        """
+        of_stream, of_name = f"stream_name = {literal(stream_name)}", f"cut_name = {literal(cut_name)}"
+        cut = cls.from_rows(saved_cuts.where(f"{of_stream} AND {of_name}"))
+        if not cut.offsets and saved_cuts.where(of_name).isEmpty() and not saved_cuts.where(of_stream).isEmpty():
+            raise LookupError(f"Stream {stream_name!r} has no saved cut {cut_name!r}")
+        return cut
 
     def __str__(self) -> str:
         return ",".join(f"{segment}:{offset}" for segment, offset in sorted(self.offsets.items()))
@@ -49,10 +56,19 @@ class StreamCut:
         pairs = sorted(self.offsets.items())
         if len(pairs) > _MAX_LISTED_SEGMENTS:
             lookup = ", ".join(f"{segment}L, {offset}L" for segment, offset in pairs)
-            return f"coalesce(event_offset < try_element_at(map({lookup}), segment_id), false)"
+            exact = f"coalesce(event_offset < try_element_at(map({lookup}), segment_id), false)"
+            return f"(event_offset < {max(self.offsets.values())}L AND {exact})"
         below = [f"(segment_id = {segment}L AND event_offset < {offset}L)" for segment, offset in pairs]
         return f"({' OR '.join(below) or 'false'})"
 
+    def is_beyond(self) -> str:
+        """SQL for whether an event lies at or after this cut."""
+        if len(self.offsets) <= _MAX_LISTED_SEGMENTS:
+            return f"NOT {self.is_below()}"
+        listed = ", ".join(f"{segment}L" for segment in self.offsets)
+        bound = f"event_offset >= {min(self.offsets.values())}L OR segment_id NOT IN ({listed})"
+        return f"(({bound}) AND NOT {self.is_below()})"
+
 
 @dataclass(frozen=True)
 class CutRange:
@@ -64,7 +80,7 @@ class CutRange:
     def select(self, events: DataFrame) -> DataFrame:
         """The events in this range, of a batch or of a stream."""
         if self.start is not None:
-            events = events.where(f"NOT {self.start.is_below()}")
+            events = events.where(self.start.is_beyond())
         return events if self.end is None else events.where(self.end.is_below())
 
     def to_json(self) -> dict[str, str]:

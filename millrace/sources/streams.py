@@ -1,18 +1,27 @@
-"""Event streams: append-only logs of payloads, kept as Parquet files that producers add to a folder."""
+"""Event streams: append-only logs of payloads, kept as Parquet files that producers add to a folder.
+
+A feed is what a job reads: such a stream, any other growing folder, or any streaming DataFrame.
+"""
 
 import logging
 import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.text import identifier
 from millrace.operators.frames import aggregate
 from millrace.schemas import EVENT
 from millrace.sources.cuts import CutRange, StreamCut
+from millrace.storage import files
 from millrace.storage.folders import ParquetFolder
 
 _log = logging.getLogger(__name__)
 
+# Spark skips names that begin with an underscore.
+_CLOSED = "_closed"
+
 _STREAM_NAME = re.compile(r"(?:[^\W_][\w.-]*/)?[^\W_][\w.-]*")
 
 
@@ -33,18 +42,65 @@ class EventStream(ParquetFolder):
         """The cut just past every event that is there now. It reads only the two position columns."""
         return StreamCut.from_rows(aggregate(self.read(), ["segment_id"], cut_offset="max(event_offset) + 1"))
 
+    def short_of(self, cut: StreamCut) -> StreamCut:
+        """The part of `cut` whose segments do not yet hold an event at or after the last offset below it."""
+        if not cut.offsets:
+            return cut
+        last_below = StreamCut({segment: offset - 1 for segment, offset in cut.offsets.items()})
+        events = self.read()
+        far_enough = events.where(events.segment_id.isin(list(cut.offsets))).where(last_below.is_beyond())
+        reached = {segment for (segment,) in far_enough.select("segment_id").distinct().collect()}
+        return StreamCut({segment: offset for segment, offset in cut.offsets.items() if segment not in reached})
 
-@dataclass(frozen=True)
-class Feed:
-    """A job's input: every row of a growing folder, from the first on."""
+    def close(self) -> None:
+        """Declare that no more events will come, so that jobs stop waiting for an end cut."""
+        files.make_folder(self.spark, f"{self.path}/{_CLOSED}")
+
+    def is_closed(self) -> bool:
+        """Whether `close` has been called, by any process."""
+        return files.exists(self.spark, f"{self.path}/{_CLOSED}")
 
-    folder: ParquetFolder
+
+class JobInput(ABC):
+    """Anything that a job can read."""
+
+    @abstractmethod
+    def open(self, max_batch_bytes: int) -> DataFrame:
+        """All of the input, as a streaming DataFrame."""
 
     def resolve_range(self) -> CutRange:
         """The part of the input that a job launched now would read."""
         return CutRange()
 
 
+@dataclass(frozen=True)
+class SourceFeed(JobInput):
+    """A job's input: any streaming DataFrame whose column `payload` holds events as text or bytes.
+
+    The caller's source decides where to start and how large a batch is. Columns named `segment_id`, `event_offset`
+    and `ingest_ts` are used if they are there; otherwise positions are null and the time is that of the batch.
+    """
+
+    rows: DataFrame
+    payload: str = "value"
+
+    def open(self, max_batch_bytes: int) -> DataFrame:
+        defaults = {"segment_id": "bigint(NULL)", "event_offset": "bigint(NULL)", "ingest_ts": "current_timestamp()"}
+        envelope = (f"coalesce({name}, {sql})" if name in self.rows.columns else sql for name, sql in defaults.items())
+        return self.rows.selectExpr(*envelope, f"binary({identifier(self.payload)})").toDF(*defaults, "payload")
+
+
+@dataclass(frozen=True)
+class Feed(JobInput):
+    """A job's input: every row of a growing folder, from the first on. A missing folder is created empty."""
+
+    folder: ParquetFolder
+
+    def open(self, max_batch_bytes: int) -> DataFrame:
+        self.folder.create()
+        return self.folder.read_stream(max_batch_bytes)
+
+
 @dataclass(frozen=True)
 class StreamFeed(Feed):
     """A job's input: a chosen range of an event stream.

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.times import utc_date
 from millrace.operators.frames import aggregate, extend
 from millrace.operators.metrics import SERIES, numeric_rows
-from millrace.storage.tables import KeyedTable, Partitioning, Table, by_day
+from millrace.storage.keyed_tables import KeyedTable
+from millrace.storage.tables import Partitioning, Table, by_day
 
 _SERIES_COLUMNS = "remote_addr STRING, context_id STRING, metric_id STRING"
 _SAMPLE_COLUMNS = f"{_SERIES_COLUMNS}, time_ms BIGINT, metric_value DOUBLE, last_load INT"

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under `path`; 0 if there is nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder, unless something is at `path` already."""
     file_system, location = _resolve(spark, path)

@@ -7,10 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.times import date_at, epoch_ms, utc_date
-from millrace.operators.frames import aggregate
+from millrace.functions.times import epoch_ms, utc_date
+from millrace.operators.frames import aggregate, extend
 from millrace.schemas import METRIC_ROW
-from millrace.storage.tables import Part, Partitioning, Table
+from millrace.storage.tables import Part, Table, by_day, day_partition
 
 _COMPACTED = "compacted-"
 
@@ -29,31 +29,30 @@ class CompactedDay:
 class MetricTable(Table):
     """Metric rows, each in the partition of its own time, however late it arrives.
 
-    Appending never shuffles; `compact` tidies up the small files that this leaves.
+    Times outside the years 2000-2099 come from broken clocks and scatter over countless days, so they share two
+    partitions. Appending never shuffles; folding and `compact` tidy up the small files that this leaves.
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        by_day = Partitioning("day", "DATE", utc_date("unix_millis(time)"), gather=False)
-        super().__init__(spark, name, METRIC_ROW, by_day)
+        super().__init__(spark, name, METRIC_ROW, by_day("unix_millis(time)", gather=False))
 
-    def read_with_day(self) -> DataFrame:
-        """All rows, with their `day`."""
-        return self.scan().drop("load_id")
+    def read_with_day(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of the given parts or of all, with their own `day`."""
+        return extend(self.read(parts), day=utc_date("unix_millis(time)"))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start`, inclusive, to `end`, exclusive, read from only the days between them."""
         start_ms, end_ms = epoch_ms(start), epoch_ms(end)
-        return self.read_with_day().where(
-            f"""day >= DATE '{date_at(start_ms)}' AND day <= DATE '{date_at(end_ms - 1)}'
-                AND time >= timestamp_millis({start_ms}) AND time < timestamp_millis({end_ms})"""
-        )
+        parts = [part for part in self.parts_since(start_ms) if part.partition <= day_partition(end_ms - 1)]
+        in_range = f"time >= timestamp_millis({start_ms}) AND time < timestamp_millis({end_ms})"
+        return self.read_with_day(parts).where(in_range)
 
     def compact(self) -> list[CompactedDay]:
         """Rewrite each day appended to since its last compaction into few files without duplicate rows.
 
-        Loads that arrive meanwhile are left alone. An interruption can leave a day's rows in the table
-        twice, until the next compaction, but never loses any.
+        An interruption neither loses rows nor lets `read` show any twice.
         """
+        self.drop_leftovers()
         parts = self.parts()
         compacted = {part.partition: part for part in parts if part.load_id.startswith(_COMPACTED)}
         days = {part.partition for part in parts if part != compacted.get(part.partition)}

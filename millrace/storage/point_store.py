@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.times import duration_ms, epoch_ms
 from millrace.operators.points import FIELD_SORT_KEY, field_rows
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
-from millrace.storage.tables import MAX_LOADS, LatestTable, by_day, day_partition
+from millrace.storage.keyed_tables import LatestTable
+from millrace.storage.tables import MAX_LOADS, by_day, day_partition
 
 DEFAULT_RETENTION = timedelta(days=2)
 
-_COLUMNS = (
+_CUTOFF = "millrace.cutoff_ms"
+
+STORED_VALUE = (
     "series STRING, time_ms BIGINT, field_key STRING, num_value DOUBLE, bool_value BOOLEAN, "
     f"ingest_ts TIMESTAMP, {POSITION_COLUMNS}"
 )
@@ -21,7 +24,7 @@ class PointStore:
     """One row per series, time and field, holding the latest write, in partitions by the point's own day."""
 
     def __init__(self, spark: SparkSession, name: str, max_loads: int = MAX_LOADS):
-        self.table = LatestTable(spark, name, _COLUMNS, by_day("time_ms"), FIELD_SORT_KEY, WRITE_ORDER, max_loads)
+        self.table = LatestTable(spark, name, STORED_VALUE, by_day("time_ms"), FIELD_SORT_KEY, WRITE_ORDER, max_loads)
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -32,8 +35,19 @@ class PointStore:
         self.table.upsert(field_rows(rows), load_id)
 
     def read(self) -> DataFrame:
-        """The stored values, each with the position of the event that wrote it."""
-        return self.table.read()
+        """The values that have not expired, each with the position of the event that wrote it."""
+        cutoff_ms, rows = self.cutoff_ms(), self.table.read()
+        return rows if cutoff_ms is None else rows.where(f"time_ms >= {cutoff_ms}")
+
+    def cutoff_ms(self) -> int | None:
+        """The time before which points are hidden, if any."""
+        saved = self.table.get_property(_CUTOFF)
+        return None if saved is None else int(saved)
+
+    def hide_before(self, cutoff_ms: int) -> None:
+        """Hide earlier points from `read` and from the view at once, without touching any file."""
+        self.table.show_only(f"time_ms >= {cutoff_ms}")
+        self.table.set_property(_CUTOFF, str(cutoff_ms))
 
     def apply_retention(self, now: datetime, duration: timedelta = DEFAULT_RETENTION) -> None:
         """Remove the points that are more than `duration` older than `now`."""

@@ -8,7 +8,8 @@ from millrace.operators.frames import persisted
 from millrace.operators.readings import check_keyed_readings
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
 from millrace.storage.folders import Destination
-from millrace.storage.tables import MAX_LOADS, LatestTable, by_day
+from millrace.storage.keyed_tables import LatestTable
+from millrace.storage.tables import MAX_LOADS, by_day
 
 _KEY = ("time_ms", "device_id", "tag_name")
 _COLUMNS = (

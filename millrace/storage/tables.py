@@ -1,30 +1,44 @@
 """Partitioned Parquet tables managed by Spark's catalog.
 
 A table is partitioned by one column of its own and then by `load_id`. Appending overwrites only the load's
-own partitions, so a replay is harmless. Rewriting adds the new partitions before it drops the old ones, so
-an interruption loses nothing. Any number of jobs may append, but only one at a time may rewrite.
+own partitions, so a replay is harmless. A job's small loads are folded together as it goes, so the number
+of parts follows the partitions, not the batches.
+
+New parts are always added before those that they replace are dropped, so an interruption loses nothing, and
+`parts` never shows both. Any number of jobs may append. Only one at a time may rewrite, and not the loads
+of a job that is running.
 """
 
+import json
+import re
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.functions.text import identifier, is_one_of, literal
+from millrace.functions.text import identifier, literal
 from millrace.functions.times import FIRST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS, date_at, utc_date
-from millrace.operators.groups import last_per_key
+from millrace.operators.frames import extend
+from millrace.session import overriding
+from millrace.storage import files
 
 MAX_LOADS = 8
 
+# A job's load is named after the job and its batch. A folded one adds the last batch that it holds.
+BATCH_LOAD_ID = r"^(.+?)-([0-9]{9})(?:-([0-9]{9}))?$"
+
+# A part is merged with smaller ones only once they have half its size, so each row is rewritten only a few times.
+_TIER_RATIO = 2
+
 _MANAGED = "millrace.managed"
-_LAST_REWRITE = "millrace.last_rewrite"
+_REWRITE = "millrace.rewrite"
 
 
 @dataclass(frozen=True)
@@ -41,10 +55,10 @@ class Partitioning:
     gather: bool = True
 
 
-def by_day(ms: str) -> Partitioning:
+def by_day(ms: str, gather: bool = True) -> Partitioning:
     """One partition per UTC day. Implausible times share one before and one after all real days."""
     clamped = f"least(greatest({ms}, {FIRST_PLAUSIBLE_MS - 1}), {LAST_PLAUSIBLE_MS + 1})"
-    return Partitioning("day", "DATE", utc_date(clamped))
+    return Partitioning("day", "DATE", utc_date(clamped), gather)
 
 
 def day_partition(ms: int) -> str:
@@ -62,21 +76,51 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", "INT", f"pmod(hash({column}), {buckets})")
 
 
+class Batches(NamedTuple):
+    """Consecutive batches of one job."""
+
+    job: str
+    first: int
+    last: int
+
+    @property
+    def load_id(self) -> str:
+        """The id of the load that holds them."""
+        return f"{self.job}-{self.first:09d}" + (f"-{self.last:09d}" if self.last > self.first else "")
+
+
 class Part(NamedTuple):
     """The rows that one load put into one partition."""
 
     partition: str
     load_id: str
 
+    @property
+    def batches(self) -> Batches | None:
+        """Which batches those were, if the load is a job's."""
+        match = re.match(BATCH_LOAD_ID, self.load_id)
+        return match and Batches(match[1], int(match[2]), int(match[3] or match[2]))
+
+
+class _Rewrite(NamedTuple):
+    """The latest rewrite. Until it is `written` its own parts do not count, and from then on those it `replaces`."""
+
+    load_id: str = ""
+    written: bool = True
+    replaces: Sequence = ()
+
 
 class Table:
-    """A managed table with declared `columns`, given as DDL."""
+    """A managed table with declared `columns`, given as DDL. A job keeps about `max_loads` parts in a partition."""
 
-    def __init__(self, spark: SparkSession, name: str, columns: str, partitioning: Partitioning):
+    def __init__(
+        self, spark: SparkSession, name: str, columns: str, partitioning: Partitioning, max_loads: int = MAX_LOADS
+    ):
         self.spark = spark
         self.name = name
         self.columns = columns
         self.partitioning = partitioning
+        self.max_loads = max_loads
         self._column_names = [identifier(column) for column in StructType.fromDDL(columns).names]
 
     def create(self) -> None:
@@ -103,17 +147,16 @@ class Table:
 
     def get_property(self, key: str) -> str | None:
         """A value kept in the catalog with the table."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        return _properties(self.spark, self.name).get(key)
 
     def set_property(self, key: str, value: str) -> None:
         """Keep a value in the catalog with the table."""
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
 
     def parts(self, load_id: str | None = None) -> list[Part]:
-        """The table's parts according to the catalog: all, or those of one load."""
-        of_load = "" if load_id is None else f"PARTITION (load_id = {literal(load_id)})"
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name} {of_load}").collect()
-        return [Part(*(unquote(level.partition("=")[2]) for level in spec.split("/"))) for (spec,) in specs]
+        """The parts that make up the table, or those that one load wrote."""
+        listed = self._listed(load_id)
+        return listed if load_id else sorted(set(listed) - self._superseded(listed))
 
     def parts_in(self, partitions: Collection[str]) -> list[Part]:
         """The parts of the given partitions."""
@@ -124,14 +167,19 @@ class Table:
         first_day = day_partition(ms)
         return [part for part in self.parts() if part.partition >= first_day]
 
+    def parts_for(self, rows: DataFrame) -> list[Part]:
+        """The parts of the partitions that `rows` belong in."""
+        partitions = rows.selectExpr(f"string({self.partitioning.expression})").distinct().collect()
+        return self.parts_in({partition for (partition,) in partitions})
+
     def scan(self, parts: Collection[Part] | None = None) -> DataFrame:
-        """The stored rows, partition columns included, of the given parts or of all."""
+        """The stored rows, partition columns included, of the given parts or of all that exist now."""
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if parts is None:
-            return rows
-        part = f"concat_ws('/', string({self.partitioning.column}), load_id)"
-        return rows.where(is_one_of(part, map("/".join, parts)))
+        loads = [
+            f"load_id = {literal(load_id)} AND {self.partitioning.column} IN ({self._typed(group)})"
+            for load_id, group in _grouped(self.parts() if parts is None else parts, lambda part: part.load_id).items()
+        ]
+        return self.spark.table(self.name).where(" OR ".join(loads) or "false")
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The declared columns of the given parts or of all."""
@@ -139,131 +187,150 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows` as one load, replacing what an earlier attempt at that load left."""
-        self._insert(rows, load_id, self.partitioning.gather)
+        self._replace_load(rows, load_id, self.partitioning.gather)
+        if (batches := Part("", load_id).batches) and batches.last > self.max_loads:
+            self.fold(batches.job)
+
+    def fold(self, job: str | None = None) -> None:
+        """Merge the newest small loads of `job` where it has too many, or with no job all that can be merged.
+
+        Every row is kept. A job's latest batch stays apart, since it may yet be replayed. A folded load is named
+        after its batches, which tells what an interruption has left over.
+        """
+        listed, tiers = self._listed(), defaultdict(list)
+        self.drop_parts(_folded_away(listed))
+        latest = {batches.job: batches for batches in sorted(filter(None, (part.batches for part in listed)))}
+        recorded = {part for part in listed if part.batches not in latest.values()} - self._superseded(listed)
+        for (_, writer), run in _job_runs(recorded).items():
+            if job in (None, writer) and len(run) > (1 if job is None else self.max_loads):
+                tier = run[::-1] if job is None else _tier(run[::-1], self._sizes(run), self.max_loads)
+                tiers[Batches(writer, tier[-1].batches.first, tier[0].batches.last)] += tier
+        for batches, tier in tiers.items():
+            self._insert(self._folded(tier), batches.load_id, gather=True)
+            self.drop_parts(tier)
 
     def rewrite(
         self, parts: Collection[Part], transform: Callable[[DataFrame], DataFrame], load_id: str | None = None
     ) -> None:
-        """Replace the rows of `parts` by what `transform` makes of them.
+        """Replace the rows of `parts` by what `transform` makes of them, all at once.
 
         Repeating the latest rewrite under its `load_id` completes it without applying `transform` twice.
         """
         load_id = load_id or f"rewrite-{uuid.uuid4().hex}"
-        old_parts = [part for part in parts if part.load_id != load_id]
-        if self.get_property(_LAST_REWRITE) != load_id:
-            self._insert(transform(self.read(old_parts)), load_id, gather=True)
-            self.set_property(_LAST_REWRITE, load_id)
-        self.drop_parts(old_parts)
+        self.verify()
+        self.drop_leftovers()
+        if self._latest_rewrite()[:2] != (load_id, True):
+            self._note(_Rewrite(load_id, written=False))
+            self._replace_load(transform(self.read(parts)), load_id, gather=True)
+            self._note(_Rewrite(load_id, replaces=list(parts)))
+            self.drop_parts(parts)
+        self._note(_Rewrite(load_id))
 
     def drop_parts(self, parts: Collection[Part]) -> None:
         """Have the catalog drop the given parts."""
-        specs = ", ".join(
-            f"PARTITION ({self.partitioning.column} = {literal(partition)}, load_id = {literal(load_id)})"
-            for partition, load_id in parts
-        )
-        if specs:
+        if parts:
             self.verify()
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, parts))}")
+
+    def drop_leftovers(self) -> None:
+        """Drop what an interrupted rewrite or fold has left behind."""
+        self.drop_parts(self._superseded(self._listed()))
 
-    def _insert(self, rows: DataFrame, load_id: str, gather: bool) -> None:
+    def smallest_tier(self, parts: Collection[Part]) -> list[Part]:
+        """Of too many parts in one partition, the small ones that are worth merging now."""
+        sizes = self._sizes(parts)
+        return _tier(sorted(parts, key=sizes.get), sizes, self.max_loads)
+
+    def _folded(self, parts: Collection[Part]) -> DataFrame:
+        return self.scan(parts)
+
+    def _replace_load(self, rows: DataFrame, load_id: str, gather: bool) -> None:
         self.verify()
-        self.drop_parts(self.parts(load_id))
+        self.drop_parts(self._listed(load_id))
+        self._insert(self._placed(rows), load_id, gather)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return extend(rows, **{self.partitioning.column: self.partitioning.expression})
+
+    def _insert(self, placed: DataFrame, load_id: str, gather: bool) -> None:
         column = self.partitioning.column
-        placed = rows.selectExpr(
-            *self._column_names, f"{self.partitioning.expression} AS {column}", f"{literal(load_id)} AS load_id"
-        )
+        rows = placed.selectExpr(*self._column_names, column, f"{literal(load_id)} AS load_id")
         # Adaptive execution splits a large partition over many tasks and gives a small one a single file.
         if gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            placed = placed.hint("rebalance", column)
-        placed.write.insertInto(self.name, overwrite=True)
+            rows = rows.hint("rebalance", column)
+        rows.write.insertInto(self.name, overwrite=True)
 
+    def _listed(self, load_id: str | None = None) -> list[Part]:
+        of_load = "" if load_id is None else f"PARTITION (load_id = {literal(load_id)})"
+        specs = self.spark.sql(f"SHOW PARTITIONS {self.name} {of_load}").collect()
+        return [Part(*(unquote(level.partition("=")[2]) for level in spec.split("/"))) for (spec,) in specs]
 
-class KeyedTable(Table):
-    """A table with one row per key, maintained by upserts.
+    def _superseded(self, listed: Collection[Part]) -> set[Part]:
+        """What an unfinished rewrite or fold has left, or a replay has added again."""
+        latest = self._latest_rewrite()
+        unfinished = {part for part in listed if part.load_id == latest.load_id and not latest.written}
+        return unfinished | {Part(*part) for part in latest.replaces}.intersection(listed) | _folded_away(listed)
 
-    `merge` reduces rows to one per key. It must give the same result whatever the order of rows and however
-    often one repeats, and all rows of a key must fall into the same partition.
+    def _latest_rewrite(self) -> _Rewrite:
+        return _Rewrite(*json.loads(self.get_property(_REWRITE) or "[]"))
 
-    An upsert only appends, until a partition has more than `max_loads` loads and is rewritten. Its cost thus
-    follows the size of the load rather than that of the table, and `read` merges what is pending.
-    """
+    def _note(self, rewrite: _Rewrite) -> None:
+        self.set_property(_REWRITE, json.dumps(rewrite))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        columns: str,
-        partitioning: Partitioning,
-        merge: Callable[[DataFrame], DataFrame],
-        max_loads: int = MAX_LOADS,
-    ):
-        super().__init__(spark, name, columns, partitioning)
-        self.merge = merge
-        self.max_loads = max_loads
+    def _sizes(self, parts: Collection[Part]) -> dict[Part, int]:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        location = [value for key, value, _ in details if key == "Location"][-1]
+        folder = f"{location}/{self.partitioning.column}="
+        return {part: files.size(self.spark, f"{folder}{part.partition}/load_id={part.load_id}") for part in parts}
 
-    def upsert(self, rows: DataFrame, load_id: str) -> None:
-        """Merge `rows` into the table."""
-        self.append(self.merge(rows.selectExpr(*self._column_names)), load_id)
-        self.settle()
+    def _spec(self, part: Part) -> str:
+        return f"PARTITION ({self.partitioning.column} = {literal(part.partition)}, load_id = {literal(part.load_id)})"
 
-    def settle(self) -> None:
-        """Merge the loads of each partition that has too many."""
-        crowded = _with_more_loads(self.parts(), self.max_loads)
-        if crowded:
-            self.rewrite(crowded, lambda merged: merged)
+    def _typed(self, parts: Iterable[Part]) -> str:
+        return ", ".join(f"CAST({literal(part.partition)} AS {self.partitioning.sql_type})" for part in parts)
 
-    def read(self, parts: Collection[Part] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key of the given parts or of all.
 
-        `matching` keeps only the keys that agree with one of its rows, before any merging is done. The
-        result is tied to the parts that exist now, so use it before the next upsert.
-        """
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or redefine a view. Anything of that name that was not made here is refused."""
+    if spark.catalog.tableExists(name) and _MANAGED not in _properties(spark, name):
+        raise ValueError(f"{name} was not created by this library")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_MANAGED}' = 'true') AS {query}")
 
-        def stored(chosen: Collection[Part]) -> DataFrame:
-            rows = Table.read(self, chosen)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        parts = self.parts() if parts is None else parts
-        pending = _with_more_loads(parts, 1)
-        rows = stored(set(parts) - pending)
-        return (rows.unionByName(self.merge(stored(pending))) if pending else rows).selectExpr(*self._column_names)
+def by_partition(parts: Iterable[Part]) -> list[list[Part]]:
+    """The parts of each partition."""
+    return list(_grouped(parts, lambda part: part.partition).values())
 
 
-class LatestTable(KeyedTable):
-    """A keyed table in which, of all rows with the same `keys`, the one that sorts last by `order` counts.
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
-    Rows are stored in `<name>_writes`. `name` itself is a view of the current rows, for plain SQL to query.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        columns: str,
-        partitioning: Partitioning,
-        keys: Sequence[str],
-        order: Sequence[str],
-        max_loads: int = MAX_LOADS,
-    ):
-        merge = partial(last_per_key, keys=keys, order=order)
-        super().__init__(spark, f"{name}_writes", columns, partitioning, merge, max_loads)
-        self.view_name = name
-        self._last_first = (
-            f"PARTITION BY {', '.join([partitioning.column, *keys])} "
-            f"ORDER BY {', '.join(f'{column} DESC' for column in order)}"
-        )
+def _grouped(parts: Iterable[Part], key: Callable[[Part], object]) -> dict:
+    groups = defaultdict(list)
+    for part in parts:
+        groups[key(part)].append(part)
+    return groups
 
-    def create(self) -> None:
-        super().create()
-        columns = ", ".join([*self._column_names, self.partitioning.column])
-        self.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {self.view_name} AS
-                SELECT {columns}
-                FROM (SELECT *, row_number() OVER ({self._last_first}) AS place FROM {self.name})
-                WHERE place = 1"""
-        )
+
+def _job_runs(parts: Iterable[Part]) -> dict[tuple[str, str], list[Part]]:
+    """The parts of each partition and job, oldest first, a folded one ahead of those that it holds."""
+    ordered = sorted((part for part in parts if part.batches), key=lambda p: (p.batches.first, -p.batches.last))
+    return _grouped(ordered, lambda part: (part.partition, part.batches.job))
+
+
+def _folded_away(parts: Iterable[Part]) -> set[Part]:
+    """The parts whose batches another part holds too."""
+    found = set()
+    for run in _job_runs(parts).values():
+        reached = accumulate((part.batches.last for part in run), max, initial=-1)
+        found.update(part for part, earlier in zip(run, reached) if part.batches.last <= earlier)
+    return found
 
 
-def _with_more_loads(parts: Collection[Part], limit: int) -> set[Part]:
-    loads = Counter(part.partition for part in parts)
-    return {part for part in parts if loads[part.partition] > limit}
+def _tier(parts: Sequence[Part], sizes: Mapping[Part, int], max_loads: int) -> list[Part]:
+    """Enough leading parts to get down to `max_loads`, and then as many as are not much larger than those so far."""
+    count = len(parts) - max_loads + 1
+    while count < len(parts) and sizes[parts[count]] <= _TIER_RATIO * sum(map(sizes.get, parts[:count])):
+        count += 1
+    return list(parts[:count])

@@ -14,8 +14,10 @@ from millrace.operators.frames import aggregate, extend
 from millrace.operators.joins import join_lookup, measured
 from millrace.operators.metrics import COMPONENT, CORE_CELSIUS, distinct_samples, numeric_rows
 from millrace.operators.ordered import BY_TIME, max_before, scan
+from millrace.session import checkpointed
 from millrace.storage.folders import Destination
-from millrace.storage.tables import KeyedTable, Table, by_day, with_adjacent_days
+from millrace.storage.keyed_tables import KeyedTable
+from millrace.storage.tables import Table, by_day, with_adjacent_days
 from millrace.streaming.job import Job
 
 _WINDOW_MS = 60 * MINUTE_MS
@@ -121,19 +123,22 @@ class OverheatAlertsJob(Job):
         if not new_parts:
             return
         first_day = min(part.partition for part in new_parts)
-        self.alerts.rewrite(
-            [part for part in self.alerts.parts() if part.partition >= first_day],
-            lambda stored: self._revise(stored, self.samples.read(new_parts)),
-            load_id,
-        )
+        reachable = [part for part in self.alerts.parts() if part.partition >= first_day]
+        outdated, revised = self._revise(self.alerts.read(reachable), self.samples.read(new_parts))
+        added, withdrawn = (checkpointed(rows) for rows in (revised.subtract(outdated), outdated.subtract(revised)))
+        changing = self.alerts.parts_for(added.union(withdrawn))
+        self.alerts.rewrite(changing, lambda stored: stored.subtract(withdrawn).union(added), load_id)
         self.samples.settle()
 
     def read(self) -> DataFrame:
         """The current alerts; `closed_ts` is null while one is open."""
         return self.alerts.read()
 
-    def _revise(self, stored: DataFrame, new_samples: DataFrame) -> DataFrame:
-        """Replay each touched series from its earliest new sample, or from the alert that was open then."""
+    def _revise(self, stored: DataFrame, new_samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replay each touched series from its earliest new sample, or from the alert that was open then.
+
+        Returns the stored alerts from there on, and those that the replay gives.
+        """
         touched = aggregate(new_samples, COMPONENT, resume_ms="min(time_ms)")
         reopened = join_lookup(stored, touched, COMPONENT).where(
             "closed_ts IS NULL OR unix_millis(closed_ts) >= resume_ms"
@@ -142,12 +147,10 @@ class OverheatAlertsJob(Job):
         resume = measured(aggregate(starts, COMPONENT, resume_ms="min(resume_ms)"))
         (earliest_ms,) = resume.selectExpr("min(resume_ms)").first()
 
-        samples = self.samples.read(self.samples.parts_since(earliest_ms))
-        replayed = join_lookup(samples, resume, COMPONENT).where("time_ms >= resume_ms")
-        unchanged = join_lookup(stored, resume, COMPONENT, "left").where(
-            "resume_ms IS NULL OR unix_millis(opened_ts) < resume_ms"
-        )
-        return unchanged.drop("resume_ms").unionByName(self._alerts_among(replayed))
+        samples = self.samples.scan(self.samples.parts_since(earliest_ms))
+        replayed = self.samples.merge(join_lookup(samples, resume, COMPONENT).where("time_ms >= resume_ms"))
+        outdated = join_lookup(stored, resume, COMPONENT).where("unix_millis(opened_ts) >= resume_ms")
+        return outdated.drop("resume_ms"), checkpointed(self._alerts_among(replayed))
 
     def _alerts_among(self, samples: DataFrame) -> DataFrame:
         """An alert is open while a series' latest hot sample is newer than its latest cool one."""

@@ -15,7 +15,8 @@ from millrace.operators.records import check_records
 from millrace.schemas import POSITION, POSITION_COLUMNS
 from millrace.session import checkpointed
 from millrace.storage.folders import Destination
-from millrace.storage.tables import KeyedTable, LatestTable, by_day, with_adjacent_days
+from millrace.storage.keyed_tables import KeyedTable, LatestTable
+from millrace.storage.tables import by_day, with_adjacent_days
 from millrace.streaming.job import Job
 
 _READING = f"{POSITION_COLUMNS}, id STRING, slot_ms BIGINT, time_ms BIGINT, success BOOLEAN"

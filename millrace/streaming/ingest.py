@@ -9,11 +9,12 @@ from millrace.operators.decoding import accepted, decode_text, rejected
 from millrace.operators.documents import check_documents
 from millrace.operators.frames import extend, persisted
 from millrace.operators.metrics import to_metric_rows, with_racks
-from millrace.operators.points import check_points, to_points
+from millrace.operators.points import check_events, check_points
 from millrace.operators.readings import check_reading_rows
 from millrace.operators.records import fail_on_rejects
 from millrace.operators.reports import DEFAULT_VENDOR, check_samples
 from millrace.sinks.documents import DocumentIndex
+from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import Destination, ParquetFolder
 from millrace.streaming.job import Job
 
@@ -38,26 +39,28 @@ class PointsJob(Job):
     def write(self, batch: DataFrame, load_id: str) -> None:
         if self.tap:
             self.tap.append(decode_text(batch), load_id)
-        _deliver(check_points(batch, self.measurement), self.sinks, self.quarantine, load_id)
+        deliver(check_points(batch, self.measurement), self.sinks, self.quarantine, load_id)
 
 
 @dataclass
 class PointArchiveJob(Job):
-    """Every point into a table, also those that a point store would refuse.
+    """Every point into a table, also those that a point store would refuse; only non-JSON is quarantined.
 
     Meant for scheduled incremental runs; each row notes the `run_number` that stored it.
     """
 
     measurement: str
     table: Destination
+    quarantine: Destination
     run_number: int = 1
 
     @property
     def destinations(self) -> Sequence[Destination]:
-        return [self.table]
+        return [self.table, self.quarantine]
 
     def write(self, batch: DataFrame, load_id: str) -> None:
-        self.table.append(extend(to_points(batch, self.measurement), run_number=str(self.run_number)), load_id)
+        checked = extend(check_events(batch, self.measurement), run_number=str(self.run_number))
+        deliver(checked, [self.table], self.quarantine, load_id)
 
 
 @dataclass
@@ -65,20 +68,25 @@ class ReadingsJob(Job):
     """Device readings to the rows of a relational table.
 
     Without a `quarantine` the job is strict: it fails at a bad event and stores nothing of that batch.
-    `exact` keeps fractions and milliseconds.
+    `exact` keeps fractions and milliseconds. A batch that the table fails to take is offered again under `retry`.
     """
 
     table: Destination
     quarantine: Destination | None = None
     exact: bool = False
+    retry: RetryPolicy = RetryPolicy()
 
     @property
     def destinations(self) -> Sequence[Destination]:
         return [self.table, *([self.quarantine] if self.quarantine else [])]
 
     def write(self, batch: DataFrame, load_id: str) -> None:
-        checked = check_reading_rows(batch, exact=self.exact)
-        _deliver(checked if self.quarantine else fail_on_rejects(checked), [self.table], self.quarantine, load_id)
+        with persisted(check_reading_rows(batch, exact=self.exact)) as checked:
+            if not self.quarantine:
+                fail_on_rejects(checked).count()
+            self.retry.run(lambda: self.table.append(accepted(checked), load_id), passing=(Exception,))
+            if self.quarantine:
+                self.quarantine.append(rejected(checked).hint("rebalance"), load_id)
 
 
 @dataclass
@@ -107,7 +115,7 @@ class DocumentsJob(Job):
             self.index.delete()
 
     def write(self, batch: DataFrame, load_id: str) -> None:
-        _deliver(check_documents(batch, self.index.mapping), [self.index], self.quarantine, load_id)
+        deliver(check_documents(batch, self.index.mapping), [self.index], self.quarantine, load_id)
 
 
 @dataclass
@@ -200,12 +208,9 @@ class FanOutJob(Job):
                 job.write(batch, load_id)
 
 
-def _deliver(
-    checked: DataFrame, sinks: Sequence[Destination], quarantine: Destination | None, load_id: str
-) -> None:
+def deliver(checked: DataFrame, sinks: Sequence[Destination], quarantine: Destination, load_id: str) -> None:
     """Decode a batch once, however many destinations it has. Its few rejects are gathered into few files."""
     with persisted(checked):
         for sink in sinks:
             sink.append(accepted(checked), load_id)
-        if quarantine:
-            quarantine.append(rejected(checked).hint("rebalance"), load_id)
+        quarantine.append(rejected(checked).hint("rebalance"), load_id)

@@ -1,9 +1,11 @@
 """Running a job on micro-batches, and resuming it where it stopped."""
 
+import logging
+import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import duration_ms
+from millrace.session import overriding
 from millrace.sources.cuts import CutRange
-from millrace.sources.streams import Feed
+from millrace.sources.streams import JobInput
 from millrace.storage import files
 from millrace.storage.folders import Destination
+from millrace.storage.tables import Batches
+
+_log = logging.getLogger(__name__)
 
 # State never expires here, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -31,7 +37,7 @@ class RunOptions:
 
     checkpoint: a shared folder for the job's progress. A run with the same folder continues the same job.
     interval: how often new input is written and progress recorded.
-    catch_up: process what is there and stop, as a job with an end position always does.
+    catch_up: process what is there and stop, even short of an end cut.
     rebalance: shuffle events before parsing them, which pays when there are fewer files than cores.
     max_batch_bytes: the input that one micro-batch may take, and so the most that a failure repeats.
     shuffle_partitions: replaces the session's number. A job with state keeps that of its first launch.
@@ -54,8 +60,6 @@ class Job(ABC):
     id. Destinations that take a load only once therefore neither lose nor double rows.
     """
 
-    output_mode = "append"
-
     # Whether a row costs enough to be worth a shuffle for the sake of parallelism.
     parses_payloads = True
 
@@ -79,41 +83,62 @@ class Job(ABC):
     def on_first_launch(self) -> None:
         """Called before anything is written, and never on a restart."""
 
-    def start(self, *feeds: Feed, options: RunOptions) -> StreamingQuery:
-        """Launch or resume the job in the background."""
-        spark = feeds[0].folder.spark
-        for feed in feeds:
-            feed.folder.create()
+    def on_finish(self) -> None:
+        """Called when `run` has ended without a failure."""
+
+    def start(self, *feeds: JobInput, options: RunOptions) -> StreamingQuery:
+        """Launch or resume the job in the background.
+
+        With an end cut it runs until every segment has reached that cut or the stream is closed, loads what has
+        arrived, and ends by itself.
+        """
+        return self._launch(feeds, options)[0]
+
+    def run(self, *feeds: JobInput, options: RunOptions) -> list[int]:
+        """Run the job until it ends by itself, fails or is interrupted. Progress is kept in every case.
+
+        Returns the segments, if any, that had not reached the end cut.
+        """
+        query, ending = self._launch(feeds, options)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if ending.failure:
+            raise ending.failure
+        self.on_finish()
+        if ending.unreached:
+            _log.warning("The job has ended before segments %s reached the end cut", ending.unreached)
+        return ending.unreached
+
+    def _launch(self, feeds: Sequence[JobInput], options: RunOptions) -> tuple[StreamingQuery, "_Ending"]:
+        inputs = [feed.open(options.max_batch_bytes) for feed in feeds]
+        spark = inputs[0].sparkSession
         job_id, ranges = self._launch_record(spark, feeds, options.checkpoint)
         for destination in self.destinations:
             destination.create()
 
-        inputs = [cuts.select(feed.folder.read_stream(options.max_batch_bytes)) for feed, cuts in zip(feeds, ranges)]
+        inputs = [cuts.select(rows) for rows, cuts in zip(inputs, ranges)]
         if options.rebalance and self.parses_payloads:
             inputs = [rows.repartition(spark.sparkContext.defaultParallelism) for rows in inputs]
         writer = (
             self.transform(*inputs)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{options.checkpoint}/progress")
-            .foreachBatch(lambda batch, number: self.write(batch, f"{job_id}-{number:09d}"))
+            .writeStream.option("checkpointLocation", f"{options.checkpoint}/progress")
+            .foreachBatch(lambda batch, number: self.write(batch, Batches(job_id, number, number).load_id))
         )
-        if options.catch_up or all(cuts.end is not None for cuts in ranges):
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{duration_ms(options.interval)} milliseconds")
-        with _query_settings(spark, options):
-            return writer.start(queryName=options.name)
-
-    def run(self, *feeds: Feed, options: RunOptions) -> None:
-        """Run the job until it ends by itself, fails or is interrupted. Progress is kept in every case."""
-        query = self.start(*feeds, options=options)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        ending = _Ending(feeds, ranges)
+        at_once = ending.has_come() or options.catch_up
+        every = f"{duration_ms(options.interval)} milliseconds"
+        writer = writer.trigger(availableNow=True) if at_once else writer.trigger(processingTime=every)
+        # A query takes its own copy of the session's settings as it starts.
+        with overriding(spark, _query_settings(spark, options)):
+            query = writer.start(queryName=options.name)
+        if ending.is_fixed and not at_once:
+            threading.Thread(target=ending.stop_when_due, args=(query, options.interval), daemon=True).start()
+        return query, ending
 
     def _launch_record(
-        self, spark: SparkSession, feeds: Sequence[Feed], checkpoint: str
+        self, spark: SparkSession, feeds: Sequence[JobInput], checkpoint: str
     ) -> tuple[str, list[CutRange]]:
         """The job's id and ranges, fixed at its first launch.
 
@@ -129,20 +154,41 @@ class Job(ABC):
         return job_id, ranges
 
 
-@contextmanager
-def _query_settings(spark: SparkSession, options: RunOptions) -> Iterator[None]:
-    """Change the session's settings just while a query starts, which takes its own copy of them."""
+class _Ending:
+    """Watches a job's streams approach their end cuts."""
+
+    def __init__(self, feeds: Sequence[JobInput], ranges: Sequence[CutRange]):
+        self.is_fixed = all(cuts.end is not None for cuts in ranges)
+        self.failure: Exception | None = None
+        self._awaited = [(feed.folder, cuts.end) for feed, cuts in zip(feeds, ranges) if cuts.end is not None]
+
+    @property
+    def unreached(self) -> list[int]:
+        """The segments that were short of their cut at the last look."""
+        return sorted(segment for _, cut in self._awaited for segment in cut.offsets)
+
+    def has_come(self) -> bool:
+        """Whether nothing more can arrive below the cuts. Closing is checked first, so that no last event is missed."""
+        closed = [stream.is_closed() for stream, _ in self._awaited]
+        self._awaited = [(stream, stream.short_of(cut)) for stream, cut in self._awaited]
+        return self.is_fixed and all(is_closed or not cut.offsets for is_closed, (_, cut) in zip(closed, self._awaited))
+
+    def stop_when_due(self, query: StreamingQuery, interval: timedelta) -> None:
+        """Wait for the end, let the query load what has arrived, and stop it."""
+        try:
+            while query.isActive and not self.has_come():
+                time.sleep(interval.total_seconds())
+            # The first wait may be answered by a look for input that had begun before the last events arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        except Exception as failure:
+            _log.error("The job is stopped before its end cut: %s", failure)
+            self.failure = failure
+        query.stop()
+
+
+def _query_settings(spark: SparkSession, options: RunOptions) -> dict[str, str]:
     settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     if options.shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.shuffle_partitions)
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return settings

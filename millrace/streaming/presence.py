@@ -5,9 +5,10 @@ spans are all the history that a new batch needs.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.times import duration_ms, epoch_ms, is_plausible
 from millrace.operators.frames import extend
@@ -15,11 +16,9 @@ from millrace.operators.metrics import series_rows
 from millrace.operators.ordered import merge_spans
 from millrace.session import checkpointed
 from millrace.storage.folders import Destination
-from millrace.storage.tables import Partitioning, Table, by_day
+from millrace.storage.tables import Table, by_day, define_view
 from millrace.streaming.job import Job
 
-_SILENCE = "remote_addr STRING, last_seen_ts TIMESTAMP, back_ts TIMESTAMP, silent_ms BIGINT"
-
 
 class SpanTable(Table):
     """Each key's spans of activity, more than `max_gap` apart, in partitions by the day on which they end."""
@@ -32,12 +31,17 @@ class SpanTable(Table):
         self.counts = counts
 
     def absorb(self, moments: DataFrame, load_id: str) -> None:
-        """Merge in rows of key, `time_ms` and counts, rewriting only the days that they can reach."""
+        """Merge in rows of key, `time_ms` and counts. Only their own days, and those of spans they touch, change."""
         spans = checkpointed(self._merge(extend(moments, start_ms="time_ms", end_ms="time_ms")))
         (first_ms,) = spans.selectExpr("min(start_ms)").first()
-        if first_ms is not None:
-            reachable = self.parts_since(first_ms - self.max_gap_ms)
-            self.rewrite(reachable, lambda stored: self._merge(stored.unionByName(spans)), load_id)
+        if first_ms is None:
+            return
+        gap = "greatest(old.start_ms - new.end_ms, new.start_ms - old.end_ms)"
+        touches = F.expr(f"old.{self.key} = new.{self.key} AND {gap} <= {self.max_gap_ms}")
+        reachable = self.parts_since(first_ms - self.max_gap_ms)
+        touched = self.read(reachable).alias("old").join(spans.alias("new"), touches, "left_semi")
+        changing = self.parts_for(touched.unionByName(spans)) if reachable else []
+        self.rewrite(changing, lambda stored: self._merge(stored.unionByName(spans)), load_id)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, [self.key], self.max_gap_ms, self.counts)
@@ -75,11 +79,40 @@ class DeviceSessionsJob(Job):
         )
 
 
+class _HostActivity(SpanTable):
+    """Each host's spans of activity, with a view of the silences around them."""
+
+    def __init__(self, spark: SparkSession, view_name: str, max_silence: timedelta, until: datetime | None):
+        super().__init__(spark, f"{view_name}_activity", "remote_addr", max_silence)
+        self.view_name = view_name
+        self._clock_ms = epoch_ms(until) if until else "unix_millis(current_timestamp())"
+
+    def create(self) -> None:
+        """Create the table and its view, which allows for the spans that overlap while a day is being rewritten."""
+        super().create()
+        define_view(
+            self.spark,
+            self.view_name,
+            f"""SELECT remote_addr, timestamp_millis(seen_ms) AS last_seen_ts, timestamp_millis(back_ms) AS back_ts,
+                    coalesce(back_ms, {self._clock_ms}) - seen_ms AS silent_ms
+                FROM (SELECT remote_addr, max(end_ms) OVER host AS seen_ms, lead(start_ms) OVER host AS back_ms
+                      FROM {self.name} WHERE start_ms <= {self._clock_ms}
+                      WINDOW host AS (PARTITION BY remote_addr ORDER BY start_ms))
+                WHERE coalesce(back_ms, {self._clock_ms}) - seen_ms > {self.max_gap_ms}""",
+        )
+
+    def silences(self) -> DataFrame:
+        """The view's rows."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.view_name)
+
+
 class SilentHostsJob(Job):
     """The times in which a host sent no flat sample for longer than `max_silence`.
 
-    Every batch measures all hosts against the clock, so a silence is reported while it lasts. The clock is
-    the wall clock; for a replay of history, `until` fixes it and has later samples ignored.
+    The job stores when each host was active, in `<name>_activity`. `name` is a view of the gaps between, measured
+    against the clock whenever it is read, so a silence shows even if all input stops. The clock is the wall
+    clock; for a replay of history, `until` fixes it and has later samples ignored.
     """
 
     parses_payloads = False
@@ -92,13 +125,11 @@ class SilentHostsJob(Job):
         until: datetime | None = None,
     ):
         self.until = until
-        self.activity = SpanTable(spark, f"{name}_activity", "remote_addr", max_silence)
-        by_state = Partitioning("state", "STRING", "if(back_ts IS NULL, 'silent', 'back')")
-        self.silences = Table(spark, name, _SILENCE, by_state)
+        self.activity = _HostActivity(spark, name, max_silence, until)
 
     @property
     def destinations(self) -> Sequence[Destination]:
-        return [self.activity, self.silences]
+        return [self.activity]
 
     def transform(self, *inputs: DataFrame) -> DataFrame:
         (flat,) = inputs
@@ -107,23 +138,7 @@ class SilentHostsJob(Job):
 
     def write(self, batch: DataFrame, load_id: str) -> None:
         self.activity.absorb(batch, load_id)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Bring the stored silences up to the clock. A host has at most one span per `max_silence`."""
-        clock_ms = epoch_ms(self.until or datetime.now(timezone.utc))
-        gaps = extend(
-            self.activity.read().where(f"start_ms <= {clock_ms}"),
-            back_ms="lead(start_ms) OVER (PARTITION BY remote_addr ORDER BY start_ms)",
-        )
-        silences = gaps.selectExpr(
-            "remote_addr",
-            "timestamp_millis(end_ms) AS last_seen_ts",
-            "timestamp_millis(back_ms) AS back_ts",
-            f"coalesce(back_ms, {clock_ms}) - end_ms AS silent_ms",
-        ).where(f"silent_ms > {self.activity.max_gap_ms}")
-        self.silences.rewrite(self.silences.parts(), lambda outdated: silences)
 
     def read(self) -> DataFrame:
-        """The silences as of the latest batch; `back_ts` is null while the host is still silent."""
-        return self.silences.read()
+        """The silences; `back_ts` is null while the host is still silent."""
+        return self.activity.silences()

@@ -8,24 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.times import HOUR_MS, duration_ms, is_plausible, utc_hour
 from millrace.operators.decoding import accepted
 from millrace.operators.documents import IndexMapping, index_documents
-from millrace.operators.frames import aggregate
-from millrace.operators.points import deliverable_points
+from millrace.operators.points import check_points
 from millrace.operators.readings import READING
 from millrace.operators.records import check_records
 from millrace.schemas import POSITION_COLUMNS, WRITE_ORDER
 from millrace.storage.folders import Destination
+from millrace.storage.keyed_tables import LatestTable, SummedTable
 from millrace.storage.point_store import DEFAULT_RETENTION, PointStore
-from millrace.storage.tables import LatestTable, by_day, by_hash
+from millrace.storage.tables import by_day, by_hash
+from millrace.streaming.ingest import deliver
 from millrace.streaming.job import Job
 
-_CUTOFF = "millrace.cutoff_ms"
-
 _LATEST_DOCUMENT = f"id STRING, t TIMESTAMP, v FLOAT, source STRING, {POSITION_COLUMNS}, ingest_ts TIMESTAMP"
 
 _WINDOW_KEY = ("device_id", "tag_name", "window_start")
 _READING_WINDOW = (
     "device_id STRING, tag_name STRING, window_start TIMESTAMP, event_count BIGINT, failed_count BIGINT, "
-    "min_reading BIGINT, max_reading BIGINT, mean_reading DOUBLE"
+    "min_reading BIGINT, max_reading BIGINT, reading_total DECIMAL(38, 0)"
+)
+_WINDOW_TOTALS = {
+    "event_count": "sum",
+    "failed_count": "sum",
+    "min_reading": "min",
+    "max_reading": "max",
+    "reading_total": "sum",
+}
+_WINDOW_RESULTS = (
+    "event_count",
+    "failed_count",
+    "min_reading",
+    "max_reading",
+    "try_divide(double(reading_total), event_count - failed_count) AS mean_reading",
 )
 
 
@@ -33,38 +46,42 @@ class PointStoreJob(Job):
     """A live point store that holds only the points within `retention` of its clock.
 
     The clock is the greatest `ingest_ts` read so far, so a replay expires what the first run did. Expired
-    rows vanish from `read` at once, and from storage each time the clock enters a new hour.
+    rows vanish from `read` and from the view at once. They leave storage each time the clock enters a new
+    hour, and at the end of a run.
     """
 
-    def __init__(self, store: PointStore, measurement: str, retention: timedelta = DEFAULT_RETENTION):
+    def __init__(
+        self, store: PointStore, measurement: str, quarantine: Destination, retention: timedelta = DEFAULT_RETENTION
+    ):
         self.store = store
         self.measurement = measurement
+        self.quarantine = quarantine
         self.retention = retention
 
     @property
     def destinations(self) -> Sequence[Destination]:
-        return [self.store]
+        return [self.store, self.quarantine]
 
     def write(self, batch: DataFrame, load_id: str) -> None:
         (clock_ms,) = batch.selectExpr("unix_millis(max(ingest_ts))").first()
         if clock_ms is None:
             return
-        earlier_ms, cutoff_ms = self._cutoff_ms(), clock_ms - duration_ms(self.retention)
-        if earlier_ms is None or cutoff_ms // HOUR_MS > earlier_ms // HOUR_MS:
-            self.store.expire_before(cutoff_ms)
+        earlier_ms, cutoff_ms = self.store.cutoff_ms(), clock_ms - duration_ms(self.retention)
         if earlier_ms is not None:
             cutoff_ms = max(cutoff_ms, earlier_ms)
-        self.store.append(deliverable_points(batch, self.measurement).where(f"time_ms >= {cutoff_ms}"), load_id)
-        self.store.table.set_property(_CUTOFF, str(cutoff_ms))
+            if cutoff_ms // HOUR_MS > earlier_ms // HOUR_MS:
+                self.store.expire_before(cutoff_ms)
+        checked = check_points(batch, self.measurement).where(f"reason IS NOT NULL OR time_ms >= {cutoff_ms}")
+        deliver(checked.drop("measurement", "tags"), [self.store], self.quarantine, load_id)
+        self.store.hide_before(cutoff_ms)
+
+    def on_finish(self) -> None:
+        if (cutoff_ms := self.store.cutoff_ms()) is not None:
+            self.store.expire_before(cutoff_ms)
 
     def read(self) -> DataFrame:
         """The values that have not expired."""
-        cutoff_ms, rows = self._cutoff_ms(), self.store.read()
-        return rows if cutoff_ms is None else rows.where(f"time_ms >= {cutoff_ms}")
-
-    def _cutoff_ms(self) -> int | None:
-        saved = self.store.table.get_property(_CUTOFF)
-        return None if saved is None else int(saved)
+        return self.store.read()
 
 
 class LatestDocumentsJob(Job):
@@ -89,41 +106,33 @@ class LatestDocumentsJob(Job):
 class ReadingWindowsJob(Job):
     """Hourly statistics per device and tag, straight from raw reading events.
 
-    Spark's state store keeps the running aggregates and emits the windows that a batch changes.
+    Each batch stores only its own sums, so the job has no state, and an event counts however late it is.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, name: str):
-        # A window only ever gains events, so its fullest version is its latest.
-        self.table = LatestTable(
-            spark, name, _READING_WINDOW, by_day("unix_millis(window_start)"), _WINDOW_KEY, ["event_count"]
-        )
+        days = by_day("unix_millis(window_start)")
+        self.table = SummedTable(spark, name, _READING_WINDOW, days, _WINDOW_KEY, _WINDOW_TOTALS, _WINDOW_RESULTS)
 
     @property
     def destinations(self) -> Sequence[Destination]:
         return [self.table]
 
-    def transform(self, *inputs: DataFrame) -> DataFrame:
-        (events,) = inputs
-        readings = accepted(check_records(events, READING)).where(
+    def write(self, batch: DataFrame, load_id: str) -> None:
+        readings = accepted(check_records(batch, READING)).where(
             f"device_id IS NOT NULL AND tag_name IS NOT NULL AND {is_plausible('time_ms')}"
         )
-        exact_total = "sum(CASE WHEN success THEN CAST(reading AS DECIMAL(19, 0)) END)"
-        return aggregate(
-            readings,
-            ["device_id", "tag_name", f"{utc_hour('time_ms')} AS window_start"],
-            event_count="count(*)",
-            failed_count="count_if(NOT success)",
-            min_reading="min(CASE WHEN success THEN reading END)",
-            max_reading="max(CASE WHEN success THEN reading END)",
-            mean_reading=f"try_divide(double({exact_total}), count_if(success))",
+        terms = readings.selectExpr(
+            "device_id",
+            "tag_name",
+            f"{utc_hour('time_ms')} AS window_start",
+            "1 AS event_count",
+            "int(NOT success) AS failed_count",
+            "if(success, reading, NULL) AS min_reading",
+            "if(success, reading, NULL) AS max_reading",
+            "CAST(if(success, reading, NULL) AS DECIMAL(19, 0)) AS reading_total",
         )
-
-    def write(self, batch: DataFrame, load_id: str) -> None:
-        self.table.append(batch, load_id)
-        self.table.settle()
+        self.table.append(terms, load_id)
 
     def read(self) -> DataFrame:
         """The current windows."""
-        return self.table.read()
+        return self.table.current()

@@ -70,6 +70,17 @@ def stored(data_dir):
         yield *max(group, key=lambda write: write[0].event.write_order), len(group)
 
 
+def backup_restore_points(data_dir):
+    restored, writes = {}, sorted(delivered(data_dir), key=lambda point: point.event.write_order)
+    for day in (1, 2, 3):
+        now_ms = iso_ms(f"2025-04-0{day}T00:00:00Z")
+        for point in writes:
+            if point.event.ingest_ts < now_ms * 1000 and point.time_ms >= now_ms - 2 * DAY:
+                for key, value in point.fields.items():
+                    restored[point.series, point.time_ms, key] = (*value, f"2025040{day}000000")
+    return [(*key, *value) for key, value in restored.items()]
+
+
 def decode_text(data_dir):
     for event in stream(data_dir, "point_stream"):
         decoded = (None,) * 3 if event.payload is None else (event.text, not event.is_utf8, len(event.payload))

@@ -65,12 +65,23 @@ def good_readings(data_dir):
     return [(event, reading) for event in stream(data_dir, "reading_stream") if (reading := decode(event))]
 
 
+def as_row(r):
+    if r and r.time_ms in CALENDAR:
+        return int(r.time_ms / 1000) * 10**6, r.tag_name, r.device_name, r.device_id, float(r.reading), r.success
+    return None
+
+
 def table_rows(data_dir):
     """Each storable event with its six-column row."""
-    for event, r in good_readings(data_dir):
-        if r.time_ms in CALENDAR:
-            time = int(r.time_ms / 1000) * 10**6
-            yield event, (time, r.tag_name, r.device_name, r.device_id, float(r.reading), r.success)
+    return [(event, row) for event, reading in good_readings(data_dir) if (row := as_row(reading))]
+
+
+def replay_quarantine(data_dir):
+    for event in stream(data_dir, "reading_stream"):
+        text = re.sub(r"(?s)\A\[(.*)\]\Z", r"\1", event.text or "")
+        repaired = event._replace(payload=(text if '"' in text else text.replace("'", '"')).encode())
+        rows = {"stored": as_row(decode(event)), "recovered": as_row(decode(repaired)), "quarantined": (None,) * 6}
+        yield next((*event.position, outcome, *row) for outcome, row in rows.items() if row)
 
 
 def decode_records(data_dir):

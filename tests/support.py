@@ -4,7 +4,9 @@ import math
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -93,6 +95,12 @@ def crash_after(owner, method: str):
         yield
 
 
+def files_of(table) -> set[Path]:
+    """A managed table's data files on disk, whether the catalog lists them or not."""
+    warehouse = Path(urlparse(table.spark.conf.get("spark.sql.warehouse.dir")).path)
+    return set((warehouse / table.name).rglob("*.parquet"))
+
+
 def final_plan(result: DataFrame) -> str:
     """Compute a result, and return the physical plan that adaptive execution ended with."""
     result.collect()

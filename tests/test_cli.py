@@ -58,6 +58,7 @@ def test_documents_need_a_mapping(spark, run, table_name):
     with pytest.raises(LookupError, match="No mapping"):
         run(f"{line} --type unknown")
     run(line)
+    run(f"compact-index --table {table_name}")
     assert column(spark.table(table_name), "id") == ["d"] * 3
 
 
@@ -77,11 +78,24 @@ def test_a_copy_from_a_saved_cut_is_a_stream_again(spark, run, tmp_path, capsys)
     assert column(EventStream(spark, f"{tmp_path}/archive").read(), "event_offset") == [1, 2]
 
 
-def test_a_point_store_and_its_expiry(spark, run, table_name):
-    run(f"point-store {{job}} --table {table_name}")
+def test_a_point_store_its_backup_and_its_expiry(spark, run, table_name):
+    run(f"point-store {{job}} --table {table_name} --quarantine {{here}}/bad")
     assert spark.table(table_name).count() == 1
+    run(f"backup --table {table_name} --backups {table_name}_backups --now 2025-03-28")
     run(f"expire --table {table_name} --days 1 --now 2025-03-28T00:00:01")
     assert spark.table(table_name).isEmpty()
+    run(f"restore --backups {table_name}_backups --table {table_name}_restored")
+    assert column(spark.table(f"{table_name}_restored"), "backup_name") == ["20250328000000"]
+
+
+def test_readings_from_text_files_through_a_named_driver(spark, run, table_name, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "first").write_text('{"value":1}\n{"value":1}\n')
+    source = "--stream lines --source text --source-option path={here}/lines --checkpoint {here}/c --catch-up"
+    url = f"jdbc:derby:memory:{table_name}"
+    database = f"--database {url} --driver org.apache.derby.iapi.jdbc.AutoloadedDriver --property create=true"
+    run(f"readings {source} {database} --table readings --at-least-once")
+    assert column(JdbcTable(spark, Database(url), "readings", schemas.READING_ROW).read(), "value") == [1, 1]
 
 
 def test_a_live_table(spark, run, table_name):

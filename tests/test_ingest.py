@@ -1,8 +1,10 @@
 """Where jobs start and end, and how they resume. All events are made up, the malformed ones on purpose."""
 
 import json
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +12,14 @@ from pyspark.errors import StreamingQueryException
 from millrace import schemas
 from millrace.operators.documents import IndexMapping
 from millrace.operators.points import point_entries, to_points
+from millrace.operators.readings import READING
+from millrace.operators.records import encode_records
 from millrace.plans.dataset import Dataset
 from millrace.sinks.documents import TableIndex
 from millrace.sinks.points import LineFiles
+from millrace.sinks.retry import RetryPolicy
 from millrace.sources.cuts import StreamCut
-from millrace.sources.streams import EventStream, Feed, StreamFeed
+from millrace.sources.streams import EventStream, Feed, SourceFeed, StreamFeed
 from millrace.storage.folders import ParquetFolder
 from millrace.storage.metric_table import MetricTable
 from millrace.streaming import ingest
@@ -68,6 +73,28 @@ def test_start_and_end_switches(spark, stream, options, folder, switches, offset
     assert column(job.target.read(), "event_offset") == list(offsets)
 
 
+def test_a_job_waits_for_an_end_cut_beyond_the_tail(spark, stream, options, folder):
+    stream.append(events(spark, [GOOD] * 2), "before launch")
+    job = ingest.CopyJob(folder("copy", schemas.EVENT))
+    query = job.start(StreamFeed(stream, end_cut=SEVEN, start_at_tail=False), options=replace(options, catch_up=False))
+    query.processAllAvailable()
+    assert not query.awaitTermination(1)
+    stream.append(events(spark, [GOOD] * 5, first_offset=4), "later")
+    assert query.awaitTermination(60)
+    assert column(job.target.read(), "event_offset") == [0, 1, 4, 5, 6]
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_a_job_that_ends_short_of_its_cut_names_the_segments(spark, stream, options, folder, closed):
+    stream.append(events(spark, [GOOD] * 3).union(events(spark, [GOOD], segment_id=1)), "all")
+    if closed:
+        stream.close()
+    feed = StreamFeed(stream, end_cut=StreamCut({0: 3, 1: 9, 2: 0}), start_at_tail=False)
+    job = ingest.CopyJob(folder("copy", schemas.EVENT))
+    assert job.run(feed, options=replace(options, catch_up=not closed)) == [1, 2]
+    assert job.target.read().count() == 4
+
+
 def test_a_job_creates_its_stream_and_takes_segments_that_open_later(spark, stream, options, folder):
     job = ingest.CopyJob(folder("copy", schemas.EVENT))
     job.run(StreamFeed(stream), options=options)
@@ -107,8 +134,45 @@ def test_each_run_of_an_archive_takes_only_new_events(spark, stream, options, fo
     table = folder("points", schemas.ARCHIVED_POINT)
     for run_number, payloads in enumerate([[GOOD, "42", MALFORMED], [], [GOOD]], start=1):
         stream.append(events(spark, payloads, first_offset=10 * run_number), str(run_number))
-        ingest.PointArchiveJob("m", table, run_number).run(Feed(stream), options=options)
+        ingest.PointArchiveJob("m", table, folder("quarantine"), run_number).run(Feed(stream), options=options)
     assert column(table.read(), "run_number") == [1, 1, 3]
+    assert column(folder("quarantine").read(), "reason") == ["malformed"]
+
+
+@pytest.mark.parametrize("failures", [5, 6])
+def test_any_readings_destination_is_retried_five_times(spark, folder, failures):
+    table = Mock(**{"append.side_effect": [*[OSError("made-up outage")] * failures, None]})
+    job = ingest.ReadingsJob(table, folder("quarantine"), retry=RetryPolicy(pause_seconds=0))
+    with pytest.raises(OSError, match="outage") if failures > 5 else nullcontext():
+        job.write(events(spark, [GOOD]), "load")
+    assert table.append.call_count == 6
+
+
+def test_exported_readings_come_back_through_a_stream_that_the_caller_opens(spark, options, folder, tmp_path):
+    readings = [("é", None, "", None, value, True, 7000, None, None) for value in (1, 1, 2)]
+    lines = encode_records(spark.createDataFrame(readings, schemas.DEVICE_READING), READING)
+    lines.union(spark.createDataFrame([(MALFORMED,)])).write.text(f"{tmp_path}/lines")
+    job = ingest.ReadingsJob(folder("rows", schemas.READING_ROW), folder("quarantine"))
+    feed = SourceFeed(spark.readStream.text(f"{tmp_path}/lines"))
+    with crash_after(job, "write"):
+        job.run(feed, options=options)
+    job.run(feed, options=options)
+    assert_same_rows(job.table.read(), [(7_000_000, "é", None, "", value, True) for value in (1.0, 1.0, 2.0)])
+    assert_same_rows(job.quarantine.read().select("segment_id", "payload"), [(None, MALFORMED.encode())])
+
+
+def test_the_other_jobs_take_events_without_positions_too(spark, options, folder, table_name, tmp_path):
+    event = json.dumps({"v": 1, "MetricValues": [{"Timestamp": "2025-03-27T23:00:00Z"}]})
+    spark.createDataFrame([(event,)] * 2).write.text(f"{tmp_path}/lines")
+    lines, metrics = LineFiles(spark, folder("points").path), MetricTable(spark, f"{table_name}_metrics")
+    index = TableIndex(spark, table_name, IndexMapping.load())
+    jobs = [
+        ingest.PointsJob("m", [lines], folder("no points")),
+        ingest.DocumentsJob(index, folder("no documents")),
+        ingest.ReportsJob(metrics, folder("no samples", schemas.REJECTED_SAMPLE)),
+    ]
+    ingest.FanOutJob(jobs).run(SourceFeed(spark.readStream.text(f"{tmp_path}/lines")), options=options)
+    assert [output.read().count() for output in (lines, index, metrics)] == [2, 2, 2]
 
 
 def test_a_strict_readings_job_stops_at_a_bad_event_until_it_is_made_lenient(spark, stream, options, folder):

@@ -2,27 +2,41 @@
 
 import json
 import random
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 import pytest
 
 from millrace.plans import all_plans
 from millrace.plans.dataset import POINT_MEASUREMENT, TABLES
-from millrace.schemas import DEVICE_READING
+from millrace.schemas import DEVICE_READING, EVENT, FLAT_METRIC
 from millrace.sources.streams import Feed
 from millrace.storage.folders import ParquetFolder
 from millrace.storage.point_store import PointStore
+from millrace.storage.quarantine import QuarantineTable
 from millrace.streaming.alerts import FailureAlertsJob, OverheatAlertsJob
 from millrace.streaming.context import DocumentContextJob
 from millrace.streaming.job import RunOptions
 from millrace.streaming.presence import DeviceSessionsJob, SilentHostsJob
 from millrace.streaming.upserts import LatestDocumentsJob, PointStoreJob, ReadingWindowsJob
 from tests import awkward_data
-from tests.support import DAY, HOUR, START_MS, assert_same_rows, column, crash_after, events, flat_samples, tuples
+from tests.support import (
+    DAY,
+    HOUR,
+    START_MS,
+    assert_same_rows,
+    column,
+    crash_after,
+    events,
+    files_of,
+    flat_samples,
+    tuples,
+)
 
 
 def point_store_job(spark, name):
-    return PointStoreJob(PointStore(spark, name, max_loads=2), POINT_MEASUREMENT)
+    quarantine = QuarantineTable(spark, f"{name}_rejects")
+    return PointStoreJob(PointStore(spark, name, max_loads=2), POINT_MEASUREMENT, quarantine)
 
 
 def silent_hosts_job(spark, name):
@@ -129,3 +143,48 @@ def test_points_leave_storage_as_the_clock_moves_on(spark, table_name):
     tick = events(spark, [None]).selectExpr("* EXCEPT (ingest_ts)", "ingest_ts + INTERVAL 49 HOURS AS ingest_ts")
     job.write(tick, "second")
     assert column(spark.table(table_name), "time_ms") == [START_MS + HOUR]
+
+
+def test_expired_points_leave_the_view_at_once_and_storage_at_the_end_of_a_run(spark, table_name, tmp_path):
+    job = ready(point_store_job(spark, table_name))
+    job.write(events(spark, [json.dumps({"t": START_MS + ms, "v": 1}) for ms in (-2 * DAY, 0)]), "first")
+    tick = events(spark, [None]).selectExpr("* EXCEPT (ingest_ts)", "ingest_ts + INTERVAL 1 MINUTE AS ingest_ts")
+    job.write(tick, "second")
+    assert column(spark.table(table_name), "time_ms") == column(job.read(), "time_ms") == [START_MS]
+    job.run(Feed(ParquetFolder(spark, f"{tmp_path}/in", EVENT)), options=RunOptions(f"{tmp_path}/job", catch_up=True))
+    assert column(job.store.table.scan(), "time_ms") == [START_MS]
+    assert column(job.quarantine.read(), "reason") == ["null_payload"]
+
+
+def test_a_running_job_shows_a_silence_although_all_input_has_stopped(spark, table_name, tmp_path):
+    job, feed = SilentHostsJob(spark, table_name), Feed(ParquetFolder(spark, f"{tmp_path}/in", FLAT_METRIC))
+    query = job.start(feed, options=RunOptions(f"{tmp_path}/job", interval=timedelta(milliseconds=100)))
+    try:
+        due = time.time() + 15
+        feed.folder.append(flat_samples(spark, [("h", "c", "m", int(due * 1000) - 2 * HOUR - START_MS, 1)]), "only")
+        query.processAllAvailable()
+        assert job.read().isEmpty() or time.time() > due
+        time.sleep(max(due + 0.1 - time.time(), 0))
+        assert column(job.read(), "remote_addr") == ["h"]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize(("job_type", "table"), [(SilentHostsJob, "activity"), (OverheatAlertsJob, "alerts")])
+def test_a_late_row_leaves_the_files_of_unrelated_days_untouched(spark, table_name, job_type, table):
+    def samples(rows):
+        return job.transform(flat_samples(spark, [(host, "core", "CoreCelsius", ms, heat) for host, ms, heat in rows]))
+
+    job = ready(job_type(spark, table_name))
+    spikes = [(host, day * DAY + ms, heat) for host in "ab" for day in range(4) for ms, heat in ((5, 90), (9, 60))]
+    job.write(samples(spikes), "first")
+    before = files_of(getattr(job, table))
+    job.write(samples([("a", DAY + 1, 99)]), "late")
+    assert {file.parts[-3] for file in before ^ files_of(getattr(job, table))} == {"day=2025-03-28"}
+
+
+def test_reading_windows_keep_no_streaming_state(spark, table_name, tmp_path):
+    feed = Feed(ParquetFolder(spark, f"{tmp_path}/in", EVENT))
+    feed.folder.append(events(spark, [json.dumps({"deviceID": "d", "tagName": "t", "timestamp": START_MS})]), "only")
+    ReadingWindowsJob(spark, table_name).run(feed, options=RunOptions(f"{tmp_path}/job", catch_up=True))
+    assert column(spark.table(table_name), "event_count") == [1] and not list(tmp_path.rglob("state"))

@@ -1,9 +1,11 @@
 """Every plan, on whole datasets, against SQL, against plain Python, or by the properties it promises."""
 
+import gzip
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from math import isfinite
+from pathlib import Path
 from statistics import fmean
 
 import duckdb
@@ -13,6 +15,7 @@ import pytest
 
 from millrace.plans import all_plans, equivalent_sql
 from millrace.plans.dataset import TABLES
+from millrace.session import shared_folder
 from tests.plain import documents, hardware, points, readings, reports
 from tests.plain.parsing import PLAUSIBLE, day_of, escape, stream, table
 from tests.support import DAY, HOUR, START_MS, assert_same_rows, grouped, records, tuples
@@ -64,13 +67,25 @@ def expected_line(point) -> tuple:
     return point.series, point.time_ms, repr(values)
 
 
+def run_in_workspace(spark, name: str, data_dir: str) -> tuple[list[tuple], Path]:
+    """A plan's rows, and the folder that it wrote to."""
+    workspaces = Path(shared_folder(spark), "millrace")
+    earlier = set(workspaces.glob(f"{name}_*"))
+    rows = tuples(PLANS[name](spark, data_dir))
+    (folder,) = set(workspaces.glob(f"{name}_*")) - earlier
+    return rows, folder
+
+
 def test_sink_points(spark, data_dir):
     lines = [read_line(line) for (line,) in tuples(PLANS["sink_points"](spark, data_dir))]
     assert_same_rows(lines, map(expected_line, points.delivered(data_dir)))
 
 
 def test_export_point_lines(spark, data_dir):
-    exported = [(*row, *read_line(line)) for *row, line in tuples(PLANS["export_point_lines"](spark, data_dir))]
+    manifest, folder = run_in_workspace(spark, "export_point_lines", data_dir)
+    written = [line for file in folder.rglob("*.gz") for line in gzip.decompress(file.read_bytes()).split(b"\n")[:-1]]
+    assert sorted(written) == sorted(row[-1].encode() for row in manifest)
+    exported = [(*row, *read_line(line)) for *row, line in manifest]
     expected = [
         (*p.event.position, p.series, p.time_ms, ",".join(map(escape, sorted(p.fields))), *expected_line(p))
         for p in points.delivered(data_dir)
@@ -84,7 +99,14 @@ def test_export_bulk_requests(spark, data_dir):
         (*d.event.position, action, re.sub("[\r\n]", " ", d.event.text), len((action + d.event.text).encode()) + 2)
         for d in documents.indexed(data_dir)
     ]
-    assert_same_rows(PLANS["export_bulk_requests"](spark, data_dir).drop("request_id"), expected)
+    manifest, folder = run_in_workspace(spark, "export_bulk_requests", data_dir)
+    assert_same_rows([row[:-1] for row in manifest], expected)
+    written = [
+        (file.parent.name.removeprefix("request_id="), line.decode())
+        for file in folder.rglob("*.txt")
+        for line in file.read_bytes().split(b"\n")[:-1]
+    ]
+    assert sorted(written) == sorted((row[-1], line) for row in manifest for line in row[2:4])
 
 
 def test_stream_drop_resends(spark, data_dir):
@@ -114,21 +136,36 @@ def test_reject_rates(spark, data_dir):
 
 def test_bundled_dashboards(spark, data_dir):
     panels = grouped(tuples(PLANS["bundled_dashboards"](spark, data_dir)), lambda row: row[1])
-    values = [
-        (p.tags.get("site", ""), key, p.time_ms, p.fields[key][0])
-        for p, key, _ in points.stored(data_dir)
-        if p.time_ms in PLAUSIBLE
-    ]
-    hours = grouped(values, lambda value: ("", "", value[2] // HOUR * HOUR * 1000))
-    days = grouped([v for v in values if v[3] is not None], lambda v: (*v[:2], v[2] // DAY * DAY * 1000))
+    values = [(p, key, *p.fields[key]) for p, key, _ in points.stored(data_dir) if p.time_ms in PLAUSIBLE]
+    numbers, flags = ([(*value[:2], value[at]) for value in values if value[at] is not None] for at in (2, 3))
+
+    def plotted(samples, hours, by_site, by_field, statistic):
+        def line_and_interval(sample):
+            point, key = sample[:2]
+            start_ms = point.time_ms - point.time_ms % (hours * HOUR)
+            return point.tags.get("site", "") if by_site else "", key if by_field else "", start_ms * 1000
+
+        cells = grouped(samples, line_and_interval)
+        return [(*cell, float(statistic([sample[2] for sample in group]))) for cell, group in cells.items()]
+
     expected = {
-        "Values stored": [(*key, float(len(group))) for key, group in hours.items()],
-        "Daily high": [(*key, max(value[3] for value in group)) for key, group in days.items()],
+        "Values stored": plotted(values, 1, False, False, len),
+        "Values stored by site": plotted(values, 24, True, False, len),
+        "Mean": plotted(numbers, 1, False, True, fmean),
+        "Daily low": plotted(numbers, 24, True, True, min),
+        "Daily high": plotted(numbers, 24, True, True, max),
+        "Share of samples on": plotted(flags, 6, True, True, fmean),
     }
+    assert set(panels) <= set(expected)
     for title, rows in expected.items():
         assert_same_rows([row[3:] for row in panels.get(title, [])], rows)
 
 
+def test_a_misspelt_cut_name_is_refused(spark, sample_dir):
+    with pytest.raises(LookupError, match="backfil_end"):
+        PLANS["scan_bounded"](spark, sample_dir, end_cut="backfil_end")
+
+
 def test_approx_series_count(spark, data_dir):
     days = grouped(points.delivered(data_dir), lambda point: day_of(point.event.ingest_ts // 1000))
     rows, seen = sorted(tuples(PLANS["approx_series_count"](spark, data_dir))), set()

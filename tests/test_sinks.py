@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, index_documents, with_bulk_lines
+from millrace.operators.frames import aggregate, persisted
 from millrace.operators.points import deliverable_points
 from millrace.sinks.documents import REFUSED_DOCUMENT, BulkEndpoint, BulkFiles, RemoteIndex, TableIndex
 from millrace.sinks.http import Credentials, HttpClient, Request, RequestRefused, Response, exchange
@@ -23,6 +24,7 @@ from millrace.sinks.jdbc import Database, JdbcTable, StagingMismatch
 from millrace.sinks.points import REFUSED_REQUEST, RemotePointStore, point_sink
 from millrace.sinks.retry import RetryPolicy
 from millrace.storage.folders import ParquetFolder
+from millrace.storage.tables import Batches
 from tests.support import DATABASE_URL, column, events, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -142,6 +144,18 @@ def test_a_table_index_writes_one_file_per_bulk(spark, table_name):
     assert column(spark.table(table_name).groupBy("_metadata.file_path").count(), "count") == [2, 4, 4]
 
 
+def test_a_compacted_index_keeps_every_document_in_bulks_within_the_limits(spark, table_name):
+    index = TableIndex(spark, table_name, IndexMapping.load(), BulkLimits(documents=32, bytes=3200))
+    index.create()
+    with persisted(documents_of(spark, [1] * 20 + [700] * 2)) as documents:
+        for number in range(4):
+            index.append(documents, Batches("job", number, number).load_id)
+    index.compact()
+    bulks = tuples(aggregate(index.table.scan(), ["_metadata.file_path"], n="count(*)", size="sum(octet_length(source))"))
+    assert sum(count for _, count, _ in bulks) == 88 and len({part.load_id for part in index.table.parts()}) == 2
+    assert all(count <= 32 and size <= 3200 for _, count, size in bulks)
+
+
 def remote_index(spark, client, **options):
     refusals = ParquetFolder(spark, f"{client.folder}/refused", REFUSED_DOCUMENT)
     endpoint = BulkEndpoint(client, BulkLimits(3, 400), QUICK_RETRIES)
@@ -199,3 +213,21 @@ def test_rows_that_a_retried_task_doubled_never_reach_the_table(spark, database_
         assert database_table.read().isEmpty()
     database_table.append(spark.range(3), "load")
     assert column(database_table.read(), "id") == [0, 1, 2]
+
+
+def test_a_large_load_is_committed_in_bounded_chunks_and_resumed_after_a_failure(spark, table_name, monkeypatch):
+    table = JdbcTable(spark, Database(DATABASE_URL, connections=2), table_name, "id BIGINT", chunk_rows=100)
+    table.create()
+    rows, load, sizes = spark.range(500).selectExpr("if(id < 300, 0, id) AS id"), table._load, []
+
+    def fail_once(chunk, row_count, chunk_id):
+        sizes.append(row_count)
+        if len(sizes) == 3:
+            raise OSError("made-up outage")
+        load(chunk, row_count, chunk_id)
+
+    monkeypatch.setattr(table, "_load", fail_once)
+    with pytest.raises(OSError, match="outage"):
+        table.append(rows, "load")
+    table.append(rows.repartition(3), "load")
+    assert column(table.read(), "id") == column(rows, "id") and max(sizes) < 125

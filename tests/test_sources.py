@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from millrace.schemas import SAVED_CUT
 from millrace.sources.cuts import CutRange, StreamCut
 from millrace.sources.report_files import FILE_SAMPLE, UNREADABLE_FILE, load_report_files, read_report_files
 from millrace.sources.streams import EventStream
@@ -42,6 +43,22 @@ def test_cuts_reach_the_parquet_scan(spark, tmp_path):
     assert "LessThan(event_offset,9)" in final_plan(CutRange(end=StreamCut({0: 9, 1: 5})).select(stream.read()))
 
 
+def test_cuts_over_very_many_segments_still_give_the_scan_a_bound(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "9000"})
+    stream = EventStream(spark, str(tmp_path))
+    stream.append(events(spark, ["a"]), "first")
+    start, end = (StreamCut({segment: least + segment for segment in range(100)}) for least in (7, 200))
+    plan = final_plan(CutRange(start, end).select(stream.read()))
+    assert "GreaterThanOrEqual(event_offset,7)" in plan and "LessThan(event_offset,299)" in plan
+
+
+def test_a_cut_of_an_empty_stream_is_told_from_a_wrong_name(spark):
+    saved = spark.createDataFrame([("a", "first", 0, 5), ("b", "second", 0, 5)], SAVED_CUT)
+    assert StreamCut.saved(saved, "b", "first") == StreamCut.saved(saved, "unused", "any") == StreamCut({})
+    with pytest.raises(LookupError, match="frist"):
+        StreamCut.saved(saved, "b", "frist")
+
+
 @pytest.mark.parametrize("name", ["", "../elsewhere", "a/b/c", "_hidden", "a/*"])
 def test_a_stream_name_cannot_be_a_path(spark, name):
     with pytest.raises(ValueError, match="scope/name"):

@@ -3,36 +3,34 @@
 import json
 from datetime import datetime, timedelta
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from millrace.operators.decoding import rejected
 from millrace.operators.frames import aggregate
 from millrace.operators.groups import last_per_key
 from millrace.operators.metrics import to_metric_rows
 from millrace.operators.points import deliverable_points
-from millrace.schemas import REJECTED_EVENT
+from millrace.operators.readings import check_reading_rows
+from millrace.schemas import READING_ROW, REJECTED_EVENT
+from millrace.storage.backups import PointBackups
 from millrace.storage.daily_rollup import DailyRollup
 from millrace.storage.folders import ParquetFolder
+from millrace.storage.keyed_tables import KeyedTable, SummedTable
 from millrace.storage.metric_table import CompactedDay, MetricTable
 from millrace.storage.point_store import PointStore
+from millrace.storage.quarantine import QuarantineTable, repair_common_faults
 from millrace.storage.reading_store import ReadingStore
-from millrace.storage.tables import KeyedTable, Table, by_hash
-from tests.support import DAY, HOUR, START, START_MS, assert_same_rows, column, events, flat_samples
+from millrace.storage.tables import Batches, Table, by_hash
+from tests.support import DAY, HOUR, START, START_MS, assert_same_rows, column, events, files_of, flat_samples
 
 
 class Interruption(Exception):
     pass
 
 
-def files_of(table: Table) -> set[Path]:
-    """The table's data files on disk, whether the catalog lists them or not."""
-    warehouse = Path(urlparse(table.spark.conf.get("spark.sql.warehouse.dir")).path)
-    return set((warehouse / table.name).rglob("*.parquet"))
-
-
 def interrupt_after_first_drop(monkeypatch, table: Table) -> None:
     """Make the next rewrite stop when it has written its rows and dropped only one of the old parts."""
 
@@ -97,6 +95,85 @@ def test_a_keyed_table_reads_the_same_before_and_after_its_loads_are_merged(spar
         assert (len(table.parts()), column(table.read(), "version")) == (loads, versions)
 
 
+def batch_id(number: int) -> str:
+    return Batches("job", number, number).load_id
+
+
+def test_small_upserts_leave_a_large_base_untouched(spark, table_name):
+    newest = partial(last_per_key, keys=["id"], order=["version"])
+    table = KeyedTable(spark, table_name, "id BIGINT, version INT", by_hash("id", 1), newest)
+    table.create()
+    table.upsert(spark.range(200_000).selectExpr("id", "0 AS version"), batch_id(0))
+    base = files_of(table)
+    for number in range(1, 37):
+        table.upsert(spark.sql(f"SELECT {number} AS id, 1 AS version"), batch_id(number))
+    assert base < files_of(table) and len(table.parts()) <= table.max_loads
+    assert table.read().selectExpr("count(*)", "sum(version)").first() == (200_000, 36)
+
+
+def test_folding_bounds_the_parts_and_keeps_every_row_once(spark, table_name, monkeypatch):
+    table = Table(spark, table_name, "id BIGINT", by_hash("id", 2), max_loads=2)
+    table.create()
+    rows = spark.range(4, numPartitions=1)
+    for number in range(3):
+        table.append(rows, batch_id(number))
+    interrupt_after_first_drop(monkeypatch, table)
+    with pytest.raises(Interruption):
+        table.append(rows, batch_id(3))
+    assert table.read().count() == 16
+    for number in (*range(3, 10), 9, 4):
+        table.append(rows, batch_id(number))
+    assert column(table.read(), "id") == column(spark.table(table_name), "id") == sorted([0, 1, 2, 3] * 10)
+    assert len(files_of(table)) <= 2 * (table.max_loads + 1)
+
+
+def test_sums_stay_right_in_the_middle_of_a_fold(spark, table_name, monkeypatch):
+    table = SummedTable(spark, table_name, "id BIGINT, n BIGINT", by_hash("id", 1), ["id"], {"n": "sum"}, ["n"])
+    table.create()
+    for number in range(4):
+        table.append(spark.range(number + 1).selectExpr("id", "1 AS n"), batch_id(number))
+    interrupt_after_first_drop(monkeypatch, table)
+    with pytest.raises(Interruption):
+        table.fold()
+    assert column(spark.table(table_name), "n") == [1, 2, 3, 4]
+    table.fold()
+    assert column(table.current(), "n") == [1, 2, 3, 4] and len(files_of(table)) == 2
+
+
+def test_an_interrupted_backup_is_never_restored_and_old_ones_leave_storage(spark, table_name, monkeypatch):
+    store, backups = PointStore(spark, table_name), PointBackups(spark, f"{table_name}_backups")
+    store.create()
+    store.append(deliverable_points(events(spark, ['{"v":1}']), "m"), "all")
+    for days in (0, 1):
+        backups.take(store, START + timedelta(days=days))
+    monkeypatch.setattr(store, "read", partial(store.read().where, "raise_error('made up')"))
+    with pytest.raises(PySparkException, match="made up"):
+        backups.take(store, START + timedelta(days=2))
+    backups.prune(START + timedelta(days=2), timedelta(days=1))
+    assert len(files_of(backups.table)) == 1
+    for _ in range(2):
+        assert column(backups.restore(f"{table_name}_restored").read(), "backup_name") == ["20250328000000"]
+
+
+def test_an_interrupted_replay_is_finished_even_by_another_repair(spark, table_name, tmp_path, monkeypatch):
+    def append_and_fail(rows, load_id):
+        monkeypatch.undo()
+        target.append(rows, load_id)
+        raise Interruption
+
+    # The faulty events are made up for the test.
+    quarantine, target = QuarantineTable(spark, table_name), ParquetFolder(spark, str(tmp_path), READING_ROW)
+    quarantine.create()
+    quarantine.append(rejected(check_reading_rows(events(spark, ["{'value':1}", '{"value":2', b"\xff"]))), "load")
+    monkeypatch.setattr(target, "append", append_and_fail)
+    with pytest.raises(Interruption):
+        quarantine.replay(repair_common_faults, check_reading_rows, target)
+    for _ in range(2):
+        quarantine.replay(lambda payload: F.concat(payload, F.lit(b"}")), check_reading_rows, target)
+    assert column(target.read(), "value") == [1, 2]
+    assert_same_rows(quarantine.read().select("payload", "reason"), [(b"\xff", "bad_encoding")])
+
+
 @pytest.fixture
 def fragmented(spark, table_name):
     """Two days of metric rows in three loads, with copies within and across loads."""
@@ -127,7 +204,7 @@ def test_an_interrupted_compaction_loses_nothing_and_can_be_finished(fragmented,
     interrupt_after_first_drop(monkeypatch, fragmented)
     with pytest.raises(Interruption):
         fragmented.compact()
-    assert fragmented.read().distinct().count() == 6
+    assert fragmented.read().count() == 6
     fragmented.compact()
     assert (fragmented.read().count(), len(files_of(fragmented))) == (6, 2)
 
