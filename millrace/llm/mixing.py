@@ -104,9 +104,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
     `weights` has `source` and `weight`. Repeats are counted, and at most one document of a shard is taken in part.
     Documents without words are never taken. The result depends on the rows and the seed, not on their layout.
     """
-    targets = stored(source_targets(sizes, weights, mix))
+    targets = stored(extend(source_targets(sizes, weights, mix), pool="0"))
     (blocks,) = targets.selectExpr(f"coalesce(round(sum(target)) / {mix.block_words}, 0)").first()
-    sources = apportion(extend(targets, pool="0", party="struct(source)", votes="target", seats=f"{round(blocks)}L"))
+    sources = apportion(extend(targets, party="struct(source)", votes="target", seats=f"{round(blocks)}L"))
     sources = stored(sources.selectExpr("party AS pool", "source_size", "target", "quota AS seats"))
 
     draw = f"xxhash64({mix.seed}L, {', '.join(ROW_KEY)})"
@@ -141,5 +141,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame, whole_documents: bool = True) ->
     copies = rows.withColumn(start, F.expr(f"explode(sequence(0, {share}.taken - 1, {share}.size))"))
     if not whole_documents:
         rest = f"named_struct('start', int({share}.taken - {start}), 'end', int({share}.size))"
-        copies = extend(copies, text=cut_words("text", f"if({share}.taken - {start} < {share}.size, array({rest}), NULL)"))
+        untaken = f"if({share}.taken - {start} < {share}.size, array({rest}), NULL)"
+        copies = extend(copies, text=cut_words("text", untaken))
     return copies.drop(key, share, start)
