@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
-A host whose documents mostly break the rules is dropped whole. Raw failure rates would condemn a small host for one
-bad page, so each rate is shrunk towards a beta prior that is estimated from all hosts. Only built-in functions are
-used, and texts are measured where they are read: nothing but counts is shuffled.
+A host whose documents break the rules far more often than the corpus's do is dropped whole. Raw failure rates would
+condemn a small host for one bad page, so each rate is shrunk towards a beta prior that is estimated from all hosts.
+Only built-in functions are used, and texts are measured where they are read: nothing but counts is shuffled.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,8 @@ _SYMBOL = "[#*$%&|<>]"
 class QualityRules:
     """The limits of the rules.
 
-    A document that is too short or too repetitive is dropped by itself. Every broken rule counts against its host.
+    A document that is too short or too repetitive is dropped by itself. Every broken rule counts against its host,
+    which is rejected if its shrunk share of faultless documents is below `min_host_yield` times that of the corpus.
     """
 
     min_words: int = 50
@@ -32,7 +33,7 @@ class QualityRules:
     max_symbols_per_100_words: int = 10
     max_duplicate_line_percent: int = 30
     mean_word_length: tuple[float, float] = (2, 12)
-    max_host_failure_rate: float = 0.5
+    min_host_yield: float = 0.5
     # The least and the most documents' worth of evidence that the prior may stand for.
     prior_strength: tuple[float, float] = (2, 1000)
 
@@ -77,7 +78,7 @@ def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) ->
     hosts = stored(aggregate(failures.where("host IS NOT NULL"), ["host"], n="count(*)", n_failed="count_if(failed)"))
     mean, strength = _beta_prior(hosts, *rules.prior_strength)
     shrunk = extend(hosts, host_failure_rate=f"(n_failed + {mean * strength!r}d) / (n + {strength!r}d)")
-    return extend(shrunk, host_rejected=f"host_failure_rate > {rules.max_host_failure_rate}")
+    return extend(shrunk, host_rejected=f"host_failure_rate > {1 - rules.min_host_yield * (1 - mean)!r}d")
 
 
 def judge_quality(docs: DataFrame, host: str | Column = "source", rules: QualityRules = QualityRules()) -> DataFrame:

@@ -46,6 +46,11 @@ def test_hosts_that_differ_only_by_chance_are_shrunk_to_the_common_rate(spark):
     assert all(0.25 < row["host_failure_rate"] < 0.36 and not row["host_rejected"] for row in verdicts)
 
 
+def test_a_poor_corpus_does_not_condemn_its_typical_hosts(spark):
+    failures = spark.range(3000).selectExpr("string(id % 3) AS host", "id % 3 = 0 OR id % 10 < 7 AS failed")
+    assert column(host_verdicts(failures).where("host_rejected"), "host") == ["0"]
+
+
 def test_hosts_come_from_urls(spark):
     urls = spark.createDataFrame([("https://WWW.Example.com:80/a?b",), ("not a url",), (None,)], "url STRING")
     assert_same_rows(urls.select(host_of("url")), [("example.com",), (None,), (None,)])
