@@ -29,7 +29,7 @@ class _State:
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, from the start state 0 on: the next state and log probability by character, and that of ending."""
+    """For each state, starting at 0: the next state and log probability by character, and that of ending."""
 
     moves: list[dict[str, tuple[int, float]]]
     endings: list[float]
@@ -57,8 +57,7 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Aut
             _fold(state, twin)
         else:
             kept.append(state)
-    endings = [math.log(state.choices[None] / state.choices.total()) if state.choices[None] else -math.inf for state in kept]
-    return Automaton([_moves(state, kept) for state in kept], endings)
+    return Automaton([_moves(state, kept) for state in kept], [_ending(state) for state in kept])
 
 
 def _prefix_tree(examples: Sequence[str]) -> _State:
@@ -85,7 +84,8 @@ def _compatible(kept: _State, tree: _State, significance: float) -> bool:
             if abs(left.choices[key] / left_total - right.choices[key] / right_total) > bound:
                 return False
         if right_total > width**2:
-            pairs += [(left.successors[key], after) for key, after in right.successors.items() if key in left.successors]
+            common = left.successors.keys() & right.successors.keys()
+            pairs += [(left.successors[key], right.successors[key]) for key in common]
     return True
 
 
@@ -111,3 +111,7 @@ def _moves(state: _State, states: list[_State]) -> dict[str, tuple[int, float]]:
             within_class = (state.chars[char] + _SMOOTHING) / (taken + _SMOOTHING * len(members))
             moves[char] = (states.index(after), math.log(taken / state.choices.total() * within_class))
     return moves
+
+
+def _ending(state: _State) -> float:
+    return math.log(state.choices[None] / state.choices.total()) if state.choices[None] else -math.inf

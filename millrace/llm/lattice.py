@@ -51,7 +51,7 @@ class Vocabulary:
 
 
 class Lattice:
-    """A node for each place between the bytes of each word, and an arc for each piece that leads from one to another."""
+    """A node for each place between the bytes of each word, and an arc for each piece that joins two of them."""
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, bounds = arrays.text_bytes(words)

@@ -86,10 +86,8 @@ class Finder(NamedTuple):
         """The proposals for one text, from left to right."""
         for match in self.matches(text):
             start, end = match.span(match.lastindex or 0)
-            before, inside, after = (
-                _TOKEN.findall(part.lower())
-                for part in (text[max(start - _CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + _CONTEXT_CHARS])
-            )
+            parts = text[max(start - _CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + _CONTEXT_CHARS]
+            before, inside, after = (_TOKEN.findall(part.lower()) for part in parts)
             yield Candidate(self.kind, start, text[start:end], inside, before[-_CONTEXT_WORDS:], after[:1])
 
 
@@ -128,7 +126,7 @@ def is_valid(kind: str, value: str) -> bool | None:
         case "email":
             return True
         case "ip":
-            return ":" in value or all(len(part := x.lstrip("0")) <= 3 and int(part or 0) <= 255 for x in value.split("."))
+            return ":" in value or all(float(part) <= 255 for part in value.split("."))
         case "card":
             return 13 <= len(digits) <= 19 and _passes_luhn(digits)
         case "phone":

@@ -27,7 +27,7 @@ _ITEMS_PER_BUNDLE = 16
 
 @dataclass(frozen=True)
 class Packing:
-    """The number of `shards`. A task packs about `lane_items` items, and the last at most `items_per_shard` for each."""
+    """The number of `shards`. A task packs about `lane_items` items, the last up to `items_per_shard` for each."""
 
     shards: int = 8
     lane_items: int = 8192
@@ -63,11 +63,12 @@ def assign_shards(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     key = unused_name(docs)
     places = _place(docs, packing).select(F.struct(*ROW_KEY).alias(key), "shard", F.col("first_slot").alias("slot"))
     rows = docs.withColumn(key, row_identity()).drop("shard", "slot").join(places.hint("merge"), key)
-    return rows.withColumn("slot", F.col("slot") - 1 + F.row_number().over(Window.partitionBy(key).orderBy(key))).drop(key)
+    earlier_copies = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    return rows.withColumn("slot", F.col("slot") + earlier_copies).drop(key)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` as Parquet: a folder per shard, whose files in name order follow the slots."""
+    """Write the result of `assign_shards` as Parquet: a folder per shard, whose files follow the slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -12,7 +12,7 @@ import pytest
 from millrace.llm.pii import LabelModel, find_personal_data
 from millrace.llm.spans import redact
 from tests.llm.corpora import ODD_ROWS, assert_columns_kept, documents, prose
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, column, records
 
 
 def plain_base_spans(text):
@@ -34,7 +34,7 @@ def plain_base_spans(text):
 
 def test_base_spans_equal_plain_pattern_matching(spark):
     draw = random.Random(0)
-    pieces = ["a@b.c", "_x", "@", ".", "-", " ", "+", "(", "1.2", "0255", "256", "4111 1111 1111 1111", "\U0001f600", "7"]
+    pieces = [*"@.- +(7\U0001f600", "a@b.c", "_x", "1.2", "0255", "256", "4111 1111 1111 1111"]
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(400)]
     texts += ["a@b.c_d@e.f", f"{'0' * 5000}1.2.3.4", "9" * 5000, "١.٢.٣.٤", "+1 (017) 555-7713"]
     rows = [*enumerate(texts), *ODD_ROWS]
@@ -99,5 +99,5 @@ def test_redaction_masks_overlapping_spans_once(spark):
 
 
 def test_a_corpus_may_have_no_candidates_or_no_rows(spark):
-    assert [row["spans"] for row in records(find_personal_data(documents(spark, [(1, "plain"), (2, None)])))] == [[], []]
+    assert column(find_personal_data(documents(spark, [(1, "plain"), (2, None)])), "spans") == [[], []]
     assert find_personal_data(documents(spark, [])).isEmpty()
