@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import literal
 from millrace.operators.joins import join_lookup, measured
-from millrace.session import shared_folder
+from millrace.session import overriding, shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,7 +27,6 @@ TRANSFER_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def words_of(text: str, word: str = WORD) -> str:
@@ -112,19 +112,17 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a compressed table in the shared folder, where they survive the loss of any executor.
+    """Compute `rows` once into a compressed table in the shared folder, where they survive the loss of any executor."""
+    return _write_table(rows)[0]
 
-    Nothing can need the shuffles behind the table again, so Spark is told to release them at once.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/millrace/corpus_{uuid.uuid4().hex}"
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `stored`, for a large table that is removed after the block. What is made from it must be stored by then."""
+    table, path = _write_table(rows)
+    yield table
+    location = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def map_texts(
@@ -155,6 +153,15 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def _write_table(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write a new folder. Nothing can need the shuffles behind it again, so Spark is told to release them at once."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/millrace/corpus_{uuid.uuid4().hex}"
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
 def _row_key() -> list[Column]:
     text = F.col("text").cast("string")
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash")]

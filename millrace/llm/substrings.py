@@ -35,6 +35,7 @@ from millrace.llm.corpus import (
     map_texts,
     merged_spans,
     stored,
+    stored_briefly,
 )
 from millrace.llm.fm_index import FMIndex
 from millrace.operators.frames import aggregate, extend, union_all
@@ -74,8 +75,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     a null id is neither earlier nor later than any other.
     """
     whole = extend(keyed_texts(docs).where("doc_id IS NOT NULL"), offset="0")
-    by_anchor = stored(_route(whole, min(search.anchor_words, search.window), search))
-    by_window = stored(_route(by_anchor.where("spread > 1").select(*_PASSAGE_KEY, "text"), search.window, search))
+    by_anchor = _route(whole, min(search.anchor_words, search.window), search)
+    by_window = _route(by_anchor.where("spread > 1").select(*_PASSAGE_KEY, "text"), search.window, search)
     passages = union_all(
         [extend(by_anchor.where("spread = 1"), indexed="NOT is_last"), extend(by_window, indexed="is_first")]
     )
@@ -108,13 +109,20 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 
 def _route(passages: DataFrame, anchor_words: int, search: RepeatSearch) -> DataFrame:
-    """Cut out the windows whose anchor several documents hold, as passages with one `home` each.
+    """Cut out and store the windows whose anchor several documents hold, as passages that each go one way."""
+    find_anchors = partial(_anchors, anchor_words=anchor_words, window=search.window)
+    with stored_briefly(map_texts(passages, find_anchors, _ANCHORS)) as anchors:
+        routed = join_lookup(passages, _routes(anchors, search.max_holders), _PASSAGE_KEY)
+        cut = map_texts(routed, partial(_cut_passages, window=search.window), _ROUTED)
+        return stored(cut.dropDuplicates(_PASSAGE_KEY))
+
+
+def _routes(anchors: DataFrame, max_holders: int) -> DataFrame:
+    """For each passage, the runs of windows with a shared anchor, and the `home` of each.
 
-    `spread` is the number of shards that the anchors' holders need. `is_first` and `is_last` say that no earlier, or
-    no later, document holds any of the passage's anchors.
+    `spread` is the number of shards that the anchor's holders need. `is_first` and `is_last` say that no earlier, or
+    no later, document holds it.
     """
-    find_anchors = partial(_anchors, anchor_words=anchor_words, window=search.window)
-    anchors = stored(map_texts(passages, find_anchors, _ANCHORS))
     block = f"(offset + start) div {_WORDS_PER_HOME}"
     shared = aggregate(
         anchors,
@@ -122,14 +130,11 @@ def _route(passages: DataFrame, anchor_words: int, search: RepeatSearch) -> Data
         first_id="min(doc_id)",
         last_id="max(doc_id)",
         home=f"xxhash64(min(doc_id), min({block}), max({block}))",
-        spread=f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) / {search.max_holders}))) AS INT))",
+        spread=f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) / {max_holders}))) AS INT))",
     ).where("first_id < last_id")
     route = "struct(start, windows, home, spread, doc_id = first_id AS is_first, doc_id = last_id AS is_last)"
-    routes = aggregate(
-        join_lookup(anchors, shared, ["anchor"]), _PASSAGE_KEY, routes=f"sort_array(collect_set({route}))"
-    )
-    routed = passages.join(routes.hint("shuffle_hash"), list(_PASSAGE_KEY))
-    return map_texts(routed, partial(_cut_passages, window=search.window), _ROUTED).dropDuplicates(_PASSAGE_KEY)
+    held = join_lookup(anchors, shared, ["anchor"])
+    return aggregate(held, _PASSAGE_KEY, routes=f"sort_array(collect_set({route}))")
 
 
 def _anchors(passages: pa.RecordBatch, anchor_words: int, window: int) -> dict:
