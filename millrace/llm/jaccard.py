@@ -10,6 +10,8 @@ One tree over a whole corpus would prune too little, so sets are first dealt int
    common. Each set therefore announces the *signatures* of enough of its fullest groups.
 3. The sets with a signature in common meet in the block of the least of them. A large block is cut into slices, and
    each two slices are a *tile* of bounded size, so a crowd of near copies is spread over many tasks.
+4. In such a crowd, the sets that lie close to its majority text are proven similar to each other by that alone. They
+   form a *clique*, and are compared only with the rest.
 
 Pairs never leave a task. It returns each set's number of links and a forest that connects what the links connect.
 Shingles are compared by their 64-bit hashes, and whole sets by 128 bits.
@@ -26,15 +28,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millrace.llm import arrays
-from millrace.llm.corpus import ROW_KEY, ROW_KEY_COLUMNS, arrow_schema, keyed_texts, map_texts, slices, stored, without
+from millrace.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_COLUMNS,
+    arrow_schema,
+    keyed_texts,
+    map_texts,
+    slices,
+    stored,
+    stored_briefly,
+    without,
+)
 from millrace.llm.rtree import CountTree, is_similar
+from millrace.llm.shingles import Sets, count_vectors, shingle_sets
 from millrace.operators.components import connected_components, merge_trees
 from millrace.operators.frames import aggregate, extend
 from millrace.operators.joins import join_lookup
 
 _CLASS_KEY = ("set_hash", "set_check")
-_SETS = f"{ROW_KEY_COLUMNS}, n_shingles BIGINT, set_hash BIGINT, set_check BIGINT, signatures ARRAY<BIGINT>"
-_LINKS = "set_hash BIGINT, set_check BIGINT, node BIGINT, peer BIGINT, n_links BIGINT"
+_CLASS_COLUMNS = "set_hash BIGINT, set_check BIGINT"
+_SETS = f"{ROW_KEY_COLUMNS}, n_shingles BIGINT, {_CLASS_COLUMNS}, signatures ARRAY<BIGINT>"
+_LINKS = f"{_CLASS_COLUMNS}, node BIGINT, peer BIGINT, n_links BIGINT"
 
 # The low bits of a signature hold the base-2 logarithm of the number of groups that it is one of.
 _SCALE_MASK = 63
@@ -71,8 +85,9 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
     component is the least id that links lead to, the document's own included; an id that several linked texts share
     joins their components. Rows without words or with a null id link with nothing and keep their id as component.
     """
-    sets = stored(map_texts(keyed_texts(docs), partial(_describe_sets, join=join), _SETS))
-    can_link = "n_shingles > 0 AND doc_id IS NOT NULL"
+    texts, can_link = keyed_texts(docs), "n_shingles > 0 AND doc_id IS NOT NULL"
+    with stored_briefly(map_texts(texts, partial(_describe_sets, join=join), _SETS)) as described:
+        sets, blocks = stored(described.drop("signatures")), stored(_blocks(described.where(can_link)))
     classes = aggregate(
         sets.where(can_link),
         _CLASS_KEY,
@@ -81,8 +96,11 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
         weight=f"max(n_shingles) + {join.dimensions}",
     )
     classes = stored(classes.select(*_CLASS_KEY, "first.*", "copies", "weight"))
-    members = stored(classes.join(_blocks(sets.where(can_link)), "set_hash"))
-    links = stored(_compare_in_tiles(members, keyed_texts(docs), join))
+    with_text = join_lookup(texts, classes.join(blocks, "set_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
+    with stored_briefly(with_text) as members:
+        cliques = stored(_cliques(members, join))
+        between = _compare_in_tiles(members.join(cliques, list(_CLASS_KEY), "left"), join)
+        links = stored(between.unionByName(_links_within(classes.join(cliques, list(_CLASS_KEY)))))
 
     roots = connected_components(links.where("node != peer")).withColumnRenamed("node", "doc_id")
     verdicts = (
@@ -119,51 +137,76 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return aggregate(kept.where("size(blocks) > 0"), ["set_hash"], blocks=merged)
 
 
-def _compare_in_tiles(members: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Send the text of each class to its tiles, and the tiles in bundles of bounded size to `_link_bundle`."""
-    sizes = aggregate(
-        members.selectExpr("weight", "explode(blocks) AS block"),
+def _slice_count(join: JaccardJoin, weight: str = "weight", sets: str = "sets") -> str:
+    return f"least(ceil(({weight}) / {join.slice_shingles}), {sets})"
+
+
+def _cliques(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The `clique` of each class that lies close to the centre of its largest block, if that needs slicing.
+
+    One slice proposes the centre. Any centre would give the same links; a good one only saves more comparisons.
+    """
+    memberships = members.selectExpr(*_CLASS_KEY, "weight", "explode(blocks) AS crowd")
+    crowds = aggregate(memberships, ["crowd"], slices=_slice_count(join, "sum(weight)", "count(*)")).where("slices > 1")
+    largest = aggregate(join_lookup(memberships, crowds, ["crowd"]), _CLASS_KEY, largest="max(struct(slices, crowd))")
+    crowded = members.select(*_CLASS_KEY, "text").join(largest.select(*_CLASS_KEY, "largest.*"), list(_CLASS_KEY))
+    samples = crowded.where("pmod(set_check, slices) = 0").groupBy("crowd")
+    centres = samples.applyInArrow(lambda sample: _majority(sample, join), "crowd BIGINT, centre ARRAY<BIGINT>")
+    with_centre = join_lookup(crowded, centres, ["crowd"])
+    return map_texts(with_centre, partial(_join_cliques, join=join), f"{_CLASS_COLUMNS}, clique BIGINT")
+
+
+def _links_within(in_cliques: DataFrame) -> DataFrame:
+    totals = aggregate(in_cliques, ["clique"], peer="min(doc_id)", all_copies="sum(copies)")
+    joined = join_lookup(in_cliques, totals, ["clique"])
+    return joined.selectExpr(*_CLASS_KEY, "doc_id AS node", "peer", "all_copies - copies AS n_links")
+
+
+def _slice_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each block's largest clique as its `core`, and its `slices`: first the `loose_slices`, then those of the core."""
+    memberships = members.selectExpr("weight", "clique", "explode(blocks) AS block")
+    blocks = aggregate(
+        aggregate(memberships, ["block", "clique"], weight="sum(weight)", sets="count(*)"),
         ["block"],
-        sets="count(*)",
         weight="sum(weight)",
-        slices=f"least(ceil(sum(weight) / {join.slice_shingles}), count(*))",
-    ).where("sets > 1")
-    (load,) = sizes.selectExpr("coalesce(sum(CAST(weight AS DOUBLE) * slices), 0)").first()
+        sets="sum(sets)",
+        core="max(struct(nvl2(clique, weight, 0) AS weight, nvl2(clique, sets, 0) AS sets, clique))",
+    )
+    loose = _slice_count(join, "weight - core.weight", "sets - core.sets")
+    return blocks.where("sets > greatest(core.sets, 1)").selectExpr(
+        "block",
+        "core.clique AS core",
+        f"{loose} AS loose_slices",
+        f"{loose} + {_slice_count(join, 'core.weight', 'core.sets')} AS slices",
+        "double(weight - core.weight) * slices + double(core.weight) * loose_slices AS load",
+    )
+
+
+def _compare_in_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Send the text of each class to its tiles, and the tiles in bundles of bounded size to `_link_bundle`."""
+    blocks = stored(_slice_blocks(members, join))
+    (load,) = blocks.selectExpr("coalesce(sum(load), 0)").first()
     bundles = max(math.ceil(load / join.slice_shingles), members.sparkSession.sparkContext.defaultParallelism)
 
-    with_text = texts.join(members.hint("shuffle_hash"), list(ROW_KEY)).dropDuplicates(ROW_KEY)
-    placed = join_lookup(
-        with_text.selectExpr("*", "posexplode(blocks) AS (rank, block)"), sizes.select("block", "slices"), ["block"]
+    placed = join_lookup(members.selectExpr("*", "posexplode(blocks) AS (rank, block)"), blocks, ["block"])
+    in_core, loose = "loose_slices + pmod(set_check, slices - loose_slices)", "pmod(set_check, loose_slices)"
+    tiled = extend(placed, slice=f"if(clique = core, {in_core}, {loose})").selectExpr(
+        "*", "explode(sequence(0, if(clique = core, loose_slices, slices) - 1)) AS facing"
     )
-    tiled = extend(placed, slice="pmod(set_check, slices)").selectExpr("*", "explode(sequence(0, slices - 1)) AS facing")
     tile = "greatest(slice, facing) * (greatest(slice, facing) + 1) div 2 + least(slice, facing)"
     bundled = tiled.selectExpr(
         f"(pmod(xxhash64(block), {bundles}) + {tile}) % {bundles} AS bundle",
         *("block", "slice", "facing", *_CLASS_KEY, "doc_id", "copies", "text"),
         "slice(blocks, 1, rank) AS earlier_blocks",
+        "coalesce(clique, set_check) AS clique",
     )
     schema = arrow_schema(_LINKS)
     return bundled.groupBy("bundle").applyInArrow(lambda bundle: _link_bundle(bundle, join, schema), _LINKS)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of all texts, end to end, and how many each text has."""
-    words = arrays.find_words(pc.ascii_lower(texts))
-    counts = np.diff(words.bounds)
-    padded = arrays.offsets(np.maximum(counts, width))
-    hashes = np.zeros(padded[-1], np.uint64)
-    hashes[arrays.ranges(padded[:-1], counts)] = words.hashes()
-    counts = np.maximum(counts - width + 1, counts > 0)
-    shingles = arrays.gram_hashes(hashes, width)[arrays.ranges(padded[:-1], counts)]
-    for of_one_text in np.split(shingles, np.cumsum(counts[:-1])):
-        of_one_text.sort()
-    distinct = arrays.changes(np.repeat(np.arange(len(counts)), counts), shingles)
-    return shingles[distinct], arrays.sums(distinct, arrays.offsets(counts))
-
-
 def _describe_sets(texts: pa.RecordBatch, join: JaccardJoin) -> dict:
     """Each set's size, hashes and signatures: at its own scale, and at those of any larger set that it may match."""
-    shingles, sizes = _shingle_sets(texts["text"], join.shingle_words)
+    shingles, sizes = shingle_sets(texts["text"], join.shingle_words)
     bounds, scrambled = arrays.offsets(sizes), arrays.mix(shingles)
     own_scale, top_scale = _scale(sizes, join), _scale(sizes * 100 // join.min_percent, join)
     row, step = arrays.expand(np.where(sizes > 0, top_scale - own_scale + 1, 0))
@@ -200,31 +243,26 @@ def _scale(sizes: np.ndarray, join: JaccardJoin) -> np.ndarray:
     return np.ceil(np.log2((_max_difference(sizes, join) + 1 + _SPARE_SIGNATURES) * 4 / 3)).astype(np.int64)
 
 
-class _Sets:
-    """Sets of integers, laid end to end, whose overlaps are counted exactly."""
-
-    def __init__(self, elements: np.ndarray, sizes: np.ndarray):
-        coded = pa.array(elements).dictionary_encode()
-        self.elements, self.marked = np.asarray(coded.indices), np.zeros(len(coded.dictionary), bool)
-        self.sizes, self.bounds = sizes, arrays.offsets(sizes)
+def _majority(sample: pa.Table, join: JaccardJoin) -> pa.Table:
+    """The shingles that most of these members of a crowd have."""
+    shingles, holders = np.unique(shingle_sets(sample["text"], join.shingle_words)[0], return_counts=True)
+    centre = shingles[2 * holders > len(sample)].view(np.int64)
+    return pa.table({"crowd": sample["crowd"][:1], "centre": pa.ListArray.from_arrays([0, len(centre)], centre)})
 
-    def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The size of each pair's intersection. Pairs with the same `left` set lie together."""
-        found = np.zeros(len(left), np.int64)
-        for first, last in zip(*arrays.runs(arrays.changes(left))):
-            own, others = self.elements[self.bounds[left[first]] : self.bounds[left[first] + 1]], right[first : last + 1]
-            if len(own):
-                self.marked[own] = True
-                common = self.marked.take(self.elements.take(arrays.ranges(self.bounds[others], self.sizes[others])))
-                found[first : last + 1] = arrays.sums(common, arrays.offsets(self.sizes[others]))
-                self.marked[own] = False
-        return found
 
+def _join_cliques(members: pa.RecordBatch, join: JaccardJoin) -> dict:
+    """Name the sets that are close to their centre after it.
 
-def _count_vectors(shingles: np.ndarray, sizes: np.ndarray, dimensions: int) -> np.ndarray:
-    cells = np.repeat(np.arange(len(sizes)) * dimensions, sizes) + (shingles >> 32).view(np.int64) % dimensions
-    counts = np.bincount(cells, minlength=len(sizes) * dimensions)
-    return counts.astype(np.min_scalar_type(counts.max())).reshape(-1, dimensions)
+    Two sets that each lack at most m of a centre's c shingles, and add at most e, share at least c - 2m out of at most
+    c + 2e. That bound is linear, so any two sets that pass it with themselves also pass it with each other.
+    """
+    shingles, sizes = shingle_sets(members["text"], join.shingle_words)
+    centres, centre_sizes = np.asarray(members["centre"].flatten()), np.asarray(members["centre"].value_lengths())
+    both = Sets(np.concatenate([shingles.view(np.int64), centres]), np.concatenate([sizes, centre_sizes]))
+    common = both.overlaps(np.arange(len(sizes)), np.arange(len(sizes)) + len(sizes))
+    close = 100 * (2 * common - centre_sizes) >= join.min_percent * (centre_sizes + 2 * (sizes - common))
+    names = arrays.sums(centres.view(np.uint64), arrays.offsets(centre_sizes)).view(np.int64)
+    return {**{name: members[name].filter(close) for name in _CLASS_KEY}, "clique": names[close]}
 
 
 def _tree_order(bundle: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,18 +280,19 @@ def _tree_order(bundle: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _link_bundle(bundle: pa.Table, join: JaccardJoin, schema: pa.Schema) -> pa.Table:
     """Find the links within each tile. A pair that shares several blocks counts only in the first of them."""
-    parts = [_shingle_sets(rows["text"], join.shingle_words) for rows in slices(bundle)]
+    parts = [shingle_sets(rows["text"], join.shingle_words) for rows in slices(bundle)]
     shingles, sizes = map(np.concatenate, zip(*parts))
     order, first, end = _tree_order(bundle, sizes)
-    tree, sets = CountTree(_count_vectors(shingles, sizes, join.dimensions)[order]), _Sets(shingles, sizes)
+    tree, sets = CountTree(count_vectors(shingles, sizes, join.dimensions)[order]), Sets(shingles, sizes)
     earlier = bundle["earlier_blocks"].combine_chunks()
-    earlier = _Sets(np.asarray(earlier.flatten()), np.asarray(earlier.value_lengths()))
+    earlier = Sets(np.asarray(earlier.flatten()), np.asarray(earlier.value_lengths()))
 
-    threshold, copies = Fraction(join.min_percent, 100), np.asarray(bundle["copies"])
+    threshold = Fraction(join.min_percent, 100)
+    copies, clique = np.asarray(bundle["copies"]), np.asarray(bundle["clique"])
     roots, n_links = np.arange(len(order)), np.zeros(len(order), np.int64)
     for queries in np.array_split(np.arange(len(order)), math.ceil(len(order) / _QUERIES_AT_ONCE)):
         left, right = (order[places] for places in tree.candidates(queries, first, end, threshold))
-        counts_here = earlier.overlaps(left, right) == 0
+        counts_here = (clique[left] != clique[right]) & (earlier.overlaps(left, right) == 0)
         left, right = left[counts_here], right[counts_here]
         linked = is_similar(sets.overlaps(left, right), sizes[left] + sizes[right], threshold)
         left, right = left[linked], right[linked]

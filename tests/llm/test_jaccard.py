@@ -62,6 +62,12 @@ def test_links_and_components_equal_those_of_all_pairs(spark, join):
     assert_same_rows(report.select("doc_id", "n_shingles", "component_id", "n_links"), plain_links(families(), join))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_meeting_in_pairs(spark):
+    texts = [f"{prose(1, 60)} own{n}" for n in range(40_000)] + [f"{prose(1, 60)} {prose(2, 13)}"]
+    report = link_similar(documents(spark, enumerate(texts)))
+    assert_same_rows(report.groupBy("component_id", "n_links").count(), [(0, 40_000, 40_001)])
+
+
 def test_the_least_id_of_each_group_stays(spark):
     text = prose(1, 200)
     docs = documents(spark, [(5, text), (3, edited(text, 1, 1)), (4, text), (6, prose(2, 200)), (7, None), (8, None)])
