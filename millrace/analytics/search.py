@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.numbers import mean_despite_extremes
 from millrace.functions.text import literal
@@ -38,15 +39,20 @@ class Search:
         return " AND ".join(terms)
 
 
-def newest_hits(documents: DataFrame, search: Search, page_size: int = 100) -> DataFrame:
+def newest_hits(
+    documents: DataFrame, search: Search, page_size: int = 100, bodies: DataFrame | None = None
+) -> DataFrame:
     """The first page of matches, newest first, each with `hit_rank` and the number of all matches.
 
     Each task keeps only its own best page, so nothing larger than a page is ever sorted as a whole.
+    Documents may come without their `source` if `bodies` has it by position; only the page is then looked up.
     """
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"The page size must lie between 1 and {MAX_PAGE_SIZE}")
     matches = documents.where(search.condition())
     page = matches.orderBy(["t", *POSITION], ascending=[False, True, True]).limit(page_size)
+    if bodies is not None:
+        page = bodies.select(*POSITION, "source").join(F.broadcast(page), list(POSITION))
     return page.withColumn("total_hits", matches.selectExpr("count(*)").scalar()).selectExpr(
         "row_number() OVER (PARTITION BY total_hits ORDER BY t DESC, segment_id, event_offset) AS hit_rank",
         *POSITION,

@@ -135,7 +135,7 @@ def _add_pairs(parser: ArgumentParser, flag: str, meaning: str) -> None:
         key, value = text.split("=", 1)
         return key, value
 
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=f"{meaning}; repeatable")
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
 
 
 def _cut(spark: SparkSession, args: Namespace, text: str) -> StreamCut:

@@ -37,9 +37,9 @@ def segments(text: str) -> str:
     pattern = literal(rf"[\[\]{{}}](?:{_ALL_BUT_BRACKETS})*+")
     numbered = f"""transform(regexp_extract_all({text}, {pattern}, 0),
         (part, place) -> named_struct('place', place, 'opens', left(part, 1) IN ('[', '{{'), 'part', part))"""
-    fields = "'place', cut.place, 'opens', cut.opens, 'part', cut.part, 'level'"
-    opening = f"transform(filter(numbered, cut -> cut.opens), (cut, k) -> named_struct({fields}, 2 * k + 1 - cut.place))"
-    closing = f"transform(filter(numbered, cut -> !cut.opens), (cut, k) -> named_struct({fields}, cut.place - 2 * k - 1))"
+    segment = "named_struct('place', cut.place, 'opens', cut.opens, 'part', cut.part, 'level', {})"
+    opening = f"transform(filter(numbered, cut -> cut.opens), (cut, k) -> {segment.format('2 * k + 1 - cut.place')})"
+    closing = f"transform(filter(numbered, cut -> !cut.opens), (cut, k) -> {segment.format('cut.place - 2 * k - 1')})"
     return let(f"sort_array(concat({opening}, {closing}))", numbered=numbered)
 
 

@@ -71,7 +71,8 @@ def _strata(text: str, sole: bool) -> str:
     container = literal(rf"\A{WHITE_SPACE}[\[{{]")
 
     def piece(level: str, order: int, content: str) -> str:
-        return f"named_struct('stratum', ({level} - 1) div {STRATUM_LEVELS}, 'at', 2 * cut.place + {order}, 'part', {content})"
+        stratum = f"({level} - 1) div {STRATUM_LEVELS}"
+        return f"named_struct('stratum', {stratum}, 'at', 2 * cut.place + {order}, 'part', {content})"
 
     begins_stratum = f"cut.level > 1 AND cut.level % {STRATUM_LEVELS} = 1"
     stub = piece("cut.level - 1", 0, f"if({begins_stratum}, concat('[', string(cut.place), ']'), '')")
@@ -81,12 +82,14 @@ def _strata(text: str, sole: bool) -> str:
     closing = f"array({piece('cut.level + 1', 0, 'left(cut.part, 1)')}, {after})"
 
     length = "int(array_position(cuts.level, 0))"
-    alone = f"{length} = size(cuts) AND try_element_at(cuts, -1).part RLIKE {literal('^.' + ending)}" if sole else "true"
+    alone = f"{length} = size(cuts) AND try_element_at(cuts, -1).part RLIKE {literal('^.' + ending)}"
+    first_value = f"slice(cuts, 1, if({alone if sole else 'true'}, {length}, 0))"
     texts = let(
         f"""named_struct(
-            'outline', if({alone}, array_join(filter(pieces, piece -> piece.stratum = 0).part, ''), NULL),
+            'outline', array_join(filter(pieces, piece -> piece.stratum = 0).part, ''),
             'subtrees', array_join(sort_array(filter(pieces, piece -> piece.stratum > 0)).part, ''))""",
         cuts=segments(text),
-        pieces=f"flatten(transform(slice(cuts, 1, {length}), cut -> if(cut.opens, {opening}, {closing})))",
+        pieces=f"flatten(transform({first_value}, cut -> if(cut.opens, {opening}, {closing})))",
     )
-    return f"if({text} RLIKE {container}, {texts}, named_struct('outline', regexp_extract({text}, {scalar}), 'subtrees', ''))"
+    flat = f"named_struct('outline', regexp_extract({text}, {scalar}), 'subtrees', '')"
+    return f"if({text} RLIKE {container}, {texts}, {flat})"

@@ -1,5 +1,6 @@
 """Hosts grouped by the shape of their daily power curve."""
 
+import logging
 from dataclasses import dataclass
 from math import ceil
 
@@ -13,6 +14,8 @@ from millrace.operators.frames import aggregate, extend
 from millrace.operators.metrics import OUTPUT_WATTS, component_samples
 from millrace.storage import files
 
+_log = logging.getLogger(__name__)
+
 _HOSTS_PER_TASK = 100_000
 _SEED = 24
 
@@ -61,6 +64,8 @@ class ProfileClusters:
         laid_out = profiles.repartition(ceil(host_count / _HOSTS_PER_TASK), "remote_addr")
         vectors = laid_out.sortWithinPartitions("remote_addr").select(array_to_vector("profile").alias("features"))
         model = KMeans(k=clusters, seed=_SEED, maxIter=max_iterations, tol=1e-9).fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            _log.warning("The cluster centres were still moving after %d iterations", max_iterations)
         return cls(sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod

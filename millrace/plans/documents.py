@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics.search import Search, hourly_histogram, newest_hits
 from millrace.operators import documents
-from millrace.operators.decoding import accepted, rejected
+from millrace.operators.decoding import accepted, decode_text, rejected
 from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, check_documents, with_bulk_lines
 from millrace.operators.frames import aggregate, persisted, union_all
 from millrace.operators.points import with_counts
@@ -78,8 +78,9 @@ def search_documents(
     spark: SparkSession, data_dir: str, search: Search = _HIGH_VALUES, page_size: int = 100
 ) -> DataFrame:
     """The newest documents that match a search, with their bodies and the number of all matches."""
-    matches = checkpointed(index_documents(spark, data_dir).where(search.condition()))
-    return newest_hits(matches, search, page_size)
+    matches = checkpointed(index_documents(spark, data_dir).where(search.condition()).drop("source"))
+    bodies = decode_text(Dataset(spark, data_dir).table(DOCUMENT_STREAM)).withColumnRenamed("event_text", "source")
+    return newest_hits(matches, search, page_size, bodies)
 
 
 def document_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ class TableIndex:
         self.table.append(extend(rows, **names), load_id)
 
     def compact(self) -> None:
-        """Fold each job's loads, but for its latest, into one for every shelf. Every document stays, repeated ones too."""
+        """Fold each job's loads, but for its latest, into one for every shelf. Repeated documents stay repeated."""
         self.table.fold()
 
     def read(self) -> DataFrame:

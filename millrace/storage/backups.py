@@ -21,7 +21,8 @@ class PointBackups:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.table = Table(spark, name, STORED_VALUE, Partitioning("backup_name", "STRING", "backup_name", gather=False))
+        by_name = Partitioning("backup_name", "STRING", "backup_name", gather=False)
+        self.table = Table(spark, name, STORED_VALUE, by_name)
 
     def names(self) -> list[str]:
         """The complete backups, oldest first. That of an empty store leaves no trace."""

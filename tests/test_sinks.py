@@ -151,7 +151,8 @@ def test_a_compacted_index_keeps_every_document_in_bulks_within_the_limits(spark
         for number in range(4):
             index.append(documents, Batches("job", number, number).load_id)
     index.compact()
-    bulks = tuples(aggregate(index.table.scan(), ["_metadata.file_path"], n="count(*)", size="sum(octet_length(source))"))
+    stored = index.table.scan()
+    bulks = tuples(aggregate(stored, ["_metadata.file_path"], n="count(*)", size="sum(octet_length(source))"))
     assert sum(count for _, count, _ in bulks) == 88 and len({part.load_id for part in index.table.parts()}) == 2
     assert all(count <= 32 and size <= 3200 for _, count, size in bulks)
 
