@@ -26,6 +26,8 @@ FIELD_KEY = ("series", "time_ms", "field_key")
 # The same columns in the order that sorts fastest, as all series begin with the same bytes.
 FIELD_SORT_KEY = ("time_ms", "series", "field_key")
 
+FIELD_COUNT = "bigint(size(num_fields) + size(bool_fields))"
+
 _POINT_COLUMNS = (*POSITION, "ingest_ts", "measurement", "time_ms", "tags", "num_fields", "bool_fields")
 
 _UNREADABLE = f"WHEN payload IS NULL THEN 'null_payload' WHEN NOT parsed THEN {unless_too_large('malformed')}"
@@ -114,9 +116,7 @@ def field_rows(points: DataFrame) -> DataFrame:
 
 def with_counts(points: DataFrame) -> DataFrame:
     """Add each point's `tag_count` and `field_count`."""
-    return extend(
-        points, tag_count="bigint(size(tags))", field_count="bigint(size(num_fields) + size(bool_fields))"
-    )
+    return extend(points, tag_count="bigint(size(tags))", field_count=FIELD_COUNT)
 
 
 def with_lines(points: DataFrame) -> DataFrame:

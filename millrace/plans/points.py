@@ -8,6 +8,7 @@ from millrace.analytics.charts import bundled_panels, downsample, panel_data
 from millrace.functions.times import epoch_ms
 from millrace.operators import decoding
 from millrace.operators.points import (
+    FIELD_COUNT,
     FIELD_KEY,
     deliverable_points,
     field_rows,
@@ -17,7 +18,6 @@ from millrace.operators.points import (
     point_times,
     to_points,
     well_formed,
-    with_counts,
     with_lines,
 )
 from millrace.plans.dataset import POINT_MEASUREMENT, POINT_STREAM, Dataset
@@ -77,7 +77,7 @@ def backfill_points(
     """Run the points job once between two saved cuts, and list the points that it delivered."""
     feed = Dataset(spark, data_dir).feed_between(POINT_STREAM, start_cut, end_cut)
     delivered = _deliver(Workspace(spark, "backfill_points"), feed)
-    return with_counts(delivered).select(*POSITION, "series", "time_ms", "field_count")
+    return delivered.selectExpr(*POSITION, "series", "time_ms", f"{FIELD_COUNT} AS field_count")
 
 
 def sink_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class Event(namedtuple("Event", "segment_id event_offset ingest_ts payload")):
 class Number:
     def __init__(self, spelling):
         self.spelling = spelling
-        self.double = float(spelling)
+        # The integer zero has no sign.
+        self.double = 0.0 if spelling == "-0" else float(spelling)
         self.is_integer = re.fullmatch(r"-?[0-9]+", spelling) is not None
         self.int64 = within(int(Decimal(spelling)), INT64)
 

@@ -96,7 +96,7 @@ def test_valid_json_is_accepted_at_any_depth_and_length_and_invalid_json_is_not(
     sent = events(spark, [f'{{"other":{value},{known}}}' for value in valid + invalid])
 
     points = check_points(sent, "m").selectExpr("event_offset", "coalesce(reason, string(time_ms)) AS outcome")
-    expected = [*["5"] * 6, "infinite_number", "5", "5", *["malformed"] * len(invalid)]
+    expected = [*["5"] * 6, "infinite_number", "5", *["malformed"] * len(invalid)]
     assert in_order(points, "outcome") == [(outcome,) for outcome in expected]
     assert in_order(decode_records(sent, READING), "reading") == [(2,)] * len(valid) + [(None,)] * len(invalid)
     assert in_order(index_documents(sent, IndexMapping.load()), "id") == [("1.50",)] * len(valid)
