@@ -54,9 +54,13 @@ def measure(docs: DataFrame, host: str | Column = "source") -> DataFrame:
         words=words_of("text"),
         lines=rf"filter(split(text, '\n'), line -> line RLIKE {literal(WORD)})",
     )
-    # Sorting brings equal windows together. Their hashes come first, so that few comparisons reach the words.
+    # Sorting brings equal windows together. Hashes with the position in their low half sort fastest, and leave few
+    # suspects to be sorted by their words.
     window = "words[at], get(words, at + 1), get(words, at + 2)"
-    windows = f"transform(words, (word, at) -> struct(hash({window}) AS hash, concat_ws(' ', {window}) AS gram, at))"
+    hashed = f"sort_array(transform(words, (word, at) -> shiftleft(bigint(hash({window})), 32) + at))"
+    is_suspect = " OR ".join(f"shiftright(this ^ get(hashed, i {step}), 32) = 0" for step in ("+ 1", "- 1"))
+    suspects = f"transform(filter(hashed, (this, i) -> {is_suspect}), this -> int(this & {2**32 - 1}))"
+    windows = f"sort_array(transform({suspects}, at -> struct(concat_ws(' ', {window}) AS gram, at)))"
     repeats = """filter(windows, (this, i) ->
         this.gram = get(windows, i + 1).gram OR this.gram = get(windows, i - 1).gram).at"""
     repeat_words = f"array_distinct(flatten(transform({repeats}, at -> array(at, at + 1, at + 2))))"
@@ -68,7 +72,7 @@ def measure(docs: DataFrame, host: str | Column = "source") -> DataFrame:
         "n_repeat_words": f"size({repeat_words})",
         "n_lines": "size(lines)",
     }
-    return extend(split, windows=f"sort_array({windows})").selectExpr(
+    return extend(extend(split, hashed=hashed), windows=windows).selectExpr(
         *ROW_KEY, "host", *(f"CAST({sql} AS BIGINT) AS {name}" for name, sql in counts.items())
     )
 
