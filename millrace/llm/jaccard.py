@@ -57,6 +57,7 @@ _SCALE_MASK = 63
 _SPARE_SIGNATURES = 2
 _GROUPS_PER_FURTHER_SPARE = 32
 
+_CENTRE_VOTERS = 100
 _QUERIES_AT_ONCE = 256
 
 
@@ -126,8 +127,9 @@ def _blocks(sets: DataFrame) -> DataFrame:
     """
     announced = sets.selectExpr("set_hash", "explode(signatures) AS signature")
     shared = aggregate(announced, ["signature"], block="min(set_hash)", other="max(set_hash)", holders="count(*)")
+    # Storing the few shared signatures releases the shuffle of all of them before the join makes another.
     held = aggregate(
-        join_lookup(announced, shared.where("block < other"), ["signature"]),
+        join_lookup(announced, stored(shared.where("block < other").drop("other")), ["signature"]),
         ["set_hash", f"shiftleft(1L, CAST(signature & {_SCALE_MASK} AS INT)) AS groups"],
         held="sort_array(collect_set(struct(holders, signature, block)), false).block",
     )
@@ -144,13 +146,14 @@ def _slice_count(join: JaccardJoin, weight: str = "weight", sets: str = "sets")
 def _cliques(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """The `clique` of each class that lies close to the centre of its largest block, if that needs slicing.
 
-    One slice proposes the centre. Any centre would give the same links; a good one only saves more comparisons.
+    A few members propose the centre. Any centre would give the same links; a good one only saves more comparisons.
     """
     memberships = members.selectExpr(*_CLASS_KEY, "weight", "explode(blocks) AS crowd")
-    crowds = aggregate(memberships, ["crowd"], slices=_slice_count(join, "sum(weight)", "count(*)")).where("slices > 1")
-    largest = aggregate(join_lookup(memberships, crowds, ["crowd"]), _CLASS_KEY, largest="max(struct(slices, crowd))")
+    sizes = aggregate(memberships, ["crowd"], weight="sum(weight)", sets="count(*)")
+    crowds = join_lookup(memberships, extend(sizes, slices=_slice_count(join)).where("slices > 1"), ["crowd"])
+    largest = aggregate(crowds, _CLASS_KEY, largest="max(struct(sets, slices, crowd))")
     crowded = members.select(*_CLASS_KEY, "text").join(largest.select(*_CLASS_KEY, "largest.*"), list(_CLASS_KEY))
-    samples = crowded.where("pmod(set_check, slices) = 0").groupBy("crowd")
+    samples = crowded.where(f"pmod(set_check, greatest(slices, sets div {_CENTRE_VOTERS})) = 0").groupBy("crowd")
     centres = samples.applyInArrow(lambda sample: _majority(sample, join), "crowd BIGINT, centre ARRAY<BIGINT>")
     with_centre = join_lookup(crowded, centres, ["crowd"])
     return map_texts(with_centre, partial(_join_cliques, join=join), f"{_CLASS_COLUMNS}, clique BIGINT")
