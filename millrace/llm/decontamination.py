@@ -39,7 +39,7 @@ class OverlapRule:
 
     window: int = 13
     min_percent: int = 5
-    hashes_per_scan: int = 8_000_000
+    hashes_per_scan: int = 4_000_000
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -50,10 +50,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     words is never contaminated.
     """
     windows = stored(_benchmark_windows(benchmark, rule.window))
-    lengths, count = windows.selectExpr("sort_array(collect_set(size(gram)))", "count(*)").first()
-    lengths, scans = lengths or [rule.window], max(1, math.ceil(count / rule.hashes_per_scan))
-    hashes = windows.selectExpr(f"{_window_hash('gram', '0', rule.window)} AS hash")
-    found = [stored(_scan(docs, hashes.where(f"pmod(hash, {scans}) = {scan}"), lengths)) for scan in range(scans)]
+    shortest, count = windows.selectExpr(f"coalesce(min(size(gram)), {rule.window})", "count(*)").first()
+    scans = max(1, math.ceil(count / rule.hashes_per_scan))
+    parts = [windows.where(f"pmod(xxhash64(gram), {scans}) = {scan}") for scan in range(scans)]
+    found = [stored(_scan(docs, part, shortest)) for part in parts]
 
     verified = join_lookup(union_all(found).where("gram IS NOT NULL"), windows, ["gram"])
     hits = aggregate(
@@ -92,31 +92,24 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return starts.selectExpr(f"slice(words, start + 1, {window}) AS gram", "item_id").distinct()
 
 
-def _window_hash(words: str, start: str, length: int) -> str:
-    """Words past the end are null and leave the hash as it is, so a short item hashes like a window of its length."""
-    return f"xxhash64({', '.join(f'get({words}, {start} + {place})' for place in range(length))})"
+def _scan(docs: DataFrame, known: DataFrame, shortest: int) -> DataFrame:
+    """The windows that hash like a `known` one, with their words as `gram`, and each document's first window anyway.
 
-
-def _scan(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
-    """The windows whose hash is in `hashes`, with their words as `gram`, and each document's first window anyway.
-
-    Everything after the split runs in one generated loop, in which a document's words are never copied.
+    Short items give windows of many lengths. So a position first probes with its `shortest` leading words, which tells
+    it the lengths worth trying. All that runs in one generated loop, in which a document's words are never copied.
     """
+    openings = aggregate(known, [f"xxhash64(slice(gram, 1, {shortest})) AS opening"], lengths="collect_set(size(gram))")
+    hashes = known.selectExpr("xxhash64(gram) AS hash", "true AS is_hit").distinct()
+
     split = compute_once(keyed_texts(docs), words=words_of(ascii_lower("text"), NORMAL_WORD))
-    windows = split.selectExpr(
-        *ROW_KEY, "words", f"explode(sequence(0, greatest(size(words) - {lengths[0]}, 0))) AS start"
-    ).selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS length")
-    by_length = " ".join(f"WHEN {length} THEN {_window_hash('words', 'start', length)}" for length in lengths)
-    probes = extend(windows, hash=f"CASE length {by_length} END", is_first=f"start = 0 AND length = {lengths[0]}")
-    known = F.broadcast(extend(hashes.distinct(), is_hit="true"))
+    starts = split.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {shortest}, 0))) AS start")
+    opening = f"xxhash64({', '.join(f'get(words, start + {place})' for place in range(shortest))})"
+    opened = extend(starts, opening=opening).join(F.broadcast(openings), "opening", "left")
+    opened = opened.where("lengths IS NOT NULL OR start = 0")
+    tries = opened.selectExpr("*", "posexplode_outer(lengths) AS (attempt, length)")
+    probes = extend(tries, gram="slice(words, start + 1, length)", is_first="start = 0 AND coalesce(attempt, 0) = 0")
     return (
-        probes.join(known, "hash", "left")
+        probes.join(F.broadcast(hashes), F.expr("xxhash64(gram) = hash"), "left")
         .where("is_hit OR is_first")
-        .selectExpr(
-            *ROW_KEY,
-            "is_first",
-            "CAST(size(words) AS BIGINT) AS n_words",
-            "start",
-            "if(is_hit, slice(words, start + 1, length), NULL) AS gram",
-        )
+        .selectExpr(*ROW_KEY, "is_first", "bigint(size(words)) AS n_words", "start", "if(is_hit, gram, NULL) AS gram")
     )

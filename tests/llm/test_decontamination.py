@@ -17,12 +17,14 @@ ITEMS = [
     (None, prose(5, 13)),
     (6, None),
     (7, "?!"),
+    *((100 + length, prose(13, length)) for length in range(1, 13)),
 ]
 ROWS = [
     (1, f"{prose(11, 20)} {prose(1, 30).upper().replace(' ', ', ')}. {prose(12, 20)}"),
     (2, f"{prose(1, 12)} other"),
-    (3, f"{prose(1, 13)} {prose(13, 247)}"),
-    (4, f"{prose(1, 13)} {prose(13, 248)}"),
+    (3, f"{prose(1, 13)} {prose(14, 247)}"),
+    (4, f"{prose(1, 13)} {prose(14, 248)}"),
+    (6, prose(13, 9)),
     (5, "  A short-item here, and a SHORT item"),
     (5, "  A short-item here, and a SHORT item"),
     (None, prose(5, 13)),
