@@ -17,7 +17,7 @@ from millrace.analytics.streams import as_saved_cuts, midnight_cuts
 from millrace.analytics.thinning import thin
 from millrace.operators.documents import IndexMapping, index_documents
 from millrace.operators.metrics import component_samples
-from millrace.operators.points import deliverable_points
+from millrace.operators.points import deliverable_points, field_rows
 from millrace.plans.dataset import Dataset
 from millrace.sources.cuts import CutRange, StreamCut
 from tests.plain import hardware
@@ -90,11 +90,15 @@ def test_search_takes_ranges_an_id_and_a_page_size(spark):
 
 
 def test_a_panel_can_be_split_by_any_tag(spark):
-    states = [("a", True), ("a", False), ("a", False), ("a", False), ("b", True)]
-    payloads = [json.dumps({"t": START_MS + n, "line": line, "on": on, "v": 1}) for n, (line, on) in enumerate(states)]
+    awkward = "b\\,line=a \\"
+    states = [("a", True), ("a", False), ("a", False), ("a", False), (awkward, True)]
+    payloads = [
+        json.dumps({"t": START_MS + n, "a,line": awkward, "line": line, "on": on, "v": 1})
+        for n, (line, on) in enumerate(states)
+    ]
     panel = Panel("Plant", "Uptime", "true_share", 60, tag="line", per_field=True)
-    result = panel_data(deliverable_points(events(spark, payloads), "m"), [panel])
-    assert_same_rows(result.select("tag_value", "field_key", "value"), [("a", "on", 0.25), ("b", "on", 1.0)])
+    result = panel_data(field_rows(deliverable_points(events(spark, payloads), "m")), [panel])
+    assert_same_rows(result.select("tag_value", "field_key", "value"), [("a", "on", 0.25), (awkward, "on", 1.0)])
 
 
 def test_series_of_any_range_of_days_come_from_the_sketches(spark):
