@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +52,20 @@ class Vocabulary:
 
 
 class Lattice:
-    """A node for each place between the bytes of each word, and an arc for each piece that joins two of them."""
+    """A node for each place between the bytes of each word, and an arc for each piece that joins two of them.
+
+    Every path passes the nodes that no arc skips. The *stretches* between those are independent, and are computed side
+    by side, so that even a text without any white space takes few steps.
+    """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, bounds = arrays.text_bytes(words)
-        self.lengths = np.diff(bounds) + 1
-        self.last = arrays.offsets(self.lengths + 1)[1:] - 1
-        self.first = self.last - self.lengths
-        self.size = int((self.lengths + 1).sum())
+        word_nodes = arrays.offsets(np.diff(bounds) + 2)
+        self.size, self.word_starts = int(word_nodes[-1]), word_nodes[:-1]
         following = np.full(self.size, ord(_WORD_START), np.uint8)
-        following[arrays.ranges(self.first + 1, self.lengths - 1)] = data
+        following[arrays.ranges(self.word_starts + 1, np.diff(bounds))] = data
         inside = np.ones(self.size, bool)
-        inside[self.last] = False
+        inside[word_nodes[1:] - 1] = False
 
         # All nodes walk down the trie together. Row n has the piece of n + 1 bytes that leaves each node, or -1.
         start = np.flatnonzero(inside)
@@ -77,36 +80,45 @@ class Lattice:
             start, node = start[goes_on], node[goes_on]
         self.arcs = np.stack(rows)
 
+        nodes = np.arange(self.size)
+        longest = reduce(np.maximum, (length * (pieces >= 0) for length, pieces in enumerate(rows, 1)))
+        self.is_joint = np.append(0, np.maximum.accumulate(nodes + longest)[:-1]) <= nodes
+        joints = np.flatnonzero(self.is_joint)
+        self.first, self.last = joints[:-1][inside[joints[:-1]]], joints[1:][inside[joints[:-1]]]
+
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        return self._recurse(np.append(log_weights, -np.inf), forward=True)[self.last]
+        totals = self._recurse(np.append(log_weights, -np.inf), forward=True)
+        return np.add.reduceat(totals * self.is_joint, self.word_starts)
 
     def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each word occurs so often and is segmented at random by the weights."""
         weights, counts = np.append(log_weights, -np.inf), np.zeros(len(log_weights))
         before, after = self._recurse(weights, forward=True), self._recurse(weights, forward=False)
-        word, _ = arrays.expand(self.lengths + 1)
+        whole = after[self.is_joint][np.cumsum(self.is_joint) - 1]
+        before[self.is_joint] = after[self.is_joint] = 0
+        occurrences = np.repeat(word_counts, np.diff(self.word_starts, append=self.size))
         for length, pieces in enumerate(self.arcs, 1):
             start = np.flatnonzero(pieces >= 0)
-            through = before[start] + weights[pieces[start]] + after[start + length] - before[self.last[word[start]]]
-            counts += np.bincount(pieces[start], word_counts[word[start]] * np.exp(through), len(counts))
+            through = before[start] + weights[pieces[start]] + after[start + length] - whole[start]
+            counts += np.bincount(pieces[start], occurrences[start] * np.exp(through), len(counts))
         return counts
 
     def _recurse(self, weights: np.ndarray, forward: bool) -> np.ndarray:
-        """For each node, the log of the summed weight of all paths from its word's start, or else to its word's end."""
+        """For each node, the log of the summed weight of all paths from its stretch's start, or else to its end."""
         totals = np.zeros(self.size)
-        for step, words in self._steps():
+        for step, stretches in self._steps():
             lengths = np.arange(1, min(step, len(self.arcs)) + 1)[:, None]
-            node = self.first[words] + step if forward else self.last[words] - step
+            node = self.first[stretches] + step if forward else self.last[stretches] - step
             other = node - lengths if forward else node + lengths
-            paths = totals[other] + weights[self.arcs[lengths - 1, other if forward else node]]
+            paths = totals[other] * (lengths < step) + weights[self.arcs[lengths - 1, other if forward else node]]
             best = paths.max(axis=0)
             totals[node] = best + np.log(np.exp(paths - best).sum(axis=0))
         return totals
 
     def _steps(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each distance from one end of a word, with the words that are at least so long."""
-        shortest_first = np.argsort(self.lengths, kind="stable")
-        shorter = np.cumsum(np.bincount(self.lengths))
+        """Each distance from one end of a stretch, with the stretches that are at least so long."""
+        shortest_first = np.argsort(self.last - self.first, kind="stable")
+        shorter = np.cumsum(np.bincount(self.last - self.first))
         for step in range(1, len(shorter)):
             yield step, shortest_first[shorter[step - 1] :]
