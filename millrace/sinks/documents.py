@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import identifier, literal
 from millrace.functions.times import utc_date
-from millrace.operators.documents import BulkLimits, IndexMapping, assign_bulks, with_bulk_lines
+from millrace.operators.documents import BulkLimits, IndexMapping, with_bulk_lines
 from millrace.operators.frames import aggregate, extend
 from millrace.schemas import POSITION_COLUMNS
 from millrace.session import overriding

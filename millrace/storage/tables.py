@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 from millrace.functions.text import identifier, literal
 from millrace.functions.times import FIRST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS, date_at, utc_date
 from millrace.operators.frames import extend
-from millrace.session import overriding
 from millrace.storage import files
 
 MAX_LOADS = 8
