@@ -11,7 +11,8 @@ One tree over a whole corpus would prune too little, so sets are first dealt int
 3. The sets with a signature in common meet in the block of the least of them. A large block is cut into slices, and
    each two slices are a *tile* of bounded size, so a crowd of near copies is spread over many tasks.
 4. In such a crowd, the sets that lie close to its majority text are proven similar to each other by that alone. They
-   form a *clique*, and are compared only with the rest.
+   form a *clique*, and are compared only with the rest. Sets with too many shingles of their own, which merely share
+   some boilerplate, leave the crowd.
 
 Pairs never leave a task. It returns each set's number of links and a forest that connects what the links connect.
 Shingles are compared by their 64-bit hashes, and whole sets by 128 bits.
@@ -98,8 +99,10 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
     classes = stored(classes.select(*_CLASS_KEY, "first.*", "copies", "weight"))
     with_text = join_lookup(texts, classes.join(blocks, "set_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
     with stored_briefly(with_text) as members:
-        cliques = stored(_cliques(members, join))
-        between = _compare_in_tiles(members.join(cliques, list(_CLASS_KEY), "left"), join)
+        with stored_briefly(_in_crowds(members, join)) as crowded:
+            cliques, loners = stored(_cliques(crowded, join)), stored(_loners(crowded, join))
+        sorted_out = members.join(cliques, list(_CLASS_KEY), "left").join(loners, list(_CLASS_KEY), "left")
+        between = _compare_in_tiles(extend(sorted_out, blocks="coalesce(array_except(blocks, crowds), blocks)"), join)
         links = stored(between.unionByName(_links_within(classes.join(cliques, list(_CLASS_KEY)))))
 
     roots = connected_components(links.where("node != peer")).withColumnRenamed("node", "doc_id")
@@ -142,16 +145,34 @@ def _slice_count(join: JaccardJoin, weight: str = "weight", sets: str = "sets")
     return f"least(ceil(({weight}) / {join.slice_shingles}), {sets})"
 
 
-def _cliques(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The `clique` of each class that lies close to the centre of its largest block, if that needs slicing.
+def _in_crowds(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The classes in blocks that need slicing, with those `crowds`, and the largest `crowd` with its size."""
+    memberships = members.selectExpr(*_CLASS_KEY, "weight", "explode(blocks) AS crowd")
+    sizes = aggregate(memberships, ["crowd"], weight="sum(weight)", sets="count(*)")
+    crowded = join_lookup(memberships, extend(sizes, slices=_slice_count(join)).where("slices > 1"), ["crowd"])
+    crowds = aggregate(crowded, _CLASS_KEY, crowds="collect_list(crowd)", largest="max(struct(sets, slices, crowd))")
+    return members.join(crowds, list(_CLASS_KEY)).select(*_CLASS_KEY, "text", "weight", "crowds", "largest.*")
+
+
+def _loners(crowded: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The classes that can match nobody in their `crowds`, because too many of their shingles are theirs alone."""
+
+    def listed(rows: pa.RecordBatch) -> dict:
+        shingles, sizes = shingle_sets(rows["text"], join.shingle_words)
+        return {"set_hash": np.repeat(rows["set_hash"], sizes), "shingle": shingles.view(np.int64)}
+
+    shingles = map_texts(crowded.select("set_hash", "text"), listed, "set_hash BIGINT, shingle BIGINT")
+    holders = aggregate(shingles, ["shingle"], set_hash="min(set_hash)", holders="count(*)")
+    counted = crowded.join(aggregate(holders.where("holders = 1"), ["set_hash"], own="count(*)"), "set_hash")
+    too_many = f"100 * own > {100 - join.min_percent} * (weight - {join.dimensions})"
+    return counted.where(too_many).select(*_CLASS_KEY, "crowds")
+
+
+def _cliques(crowded: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The `clique` of each class that lies close to the centre of its largest crowd.
 
     A few members propose the centre. Any centre would give the same links; a good one only saves more comparisons.
     """
-    memberships = members.selectExpr(*_CLASS_KEY, "weight", "explode(blocks) AS crowd")
-    sizes = aggregate(memberships, ["crowd"], weight="sum(weight)", sets="count(*)")
-    crowds = join_lookup(memberships, extend(sizes, slices=_slice_count(join)).where("slices > 1"), ["crowd"])
-    largest = aggregate(crowds, _CLASS_KEY, largest="max(struct(sets, slices, crowd))")
-    crowded = members.select(*_CLASS_KEY, "text").join(largest.select(*_CLASS_KEY, "largest.*"), list(_CLASS_KEY))
     samples = crowded.where(f"pmod(set_check, greatest(slices, sets div {_CENTRE_VOTERS})) = 0").groupBy("crowd")
     centres = samples.applyInArrow(lambda sample: _majority(sample, join), "crowd BIGINT, centre ARRAY<BIGINT>")
     with_centre = join_lookup(crowded, centres, ["crowd"])
