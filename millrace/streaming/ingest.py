@@ -202,6 +202,10 @@ class FanOutJob(Job):
         for job in self.jobs:
             job.on_first_launch()
 
+    def on_finish(self) -> None:
+        for job in self.jobs:
+            job.on_finish()
+
     def write(self, batch: DataFrame, load_id: str) -> None:
         with persisted(batch):
             for job in self.jobs:
