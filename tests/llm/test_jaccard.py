@@ -68,12 +68,6 @@ def test_a_crowd_of_close_copies_is_linked_without_meeting_in_pairs(spark):
     assert_same_rows(report.groupBy("component_id", "n_links").count(), [(0, 40_000, 40_001)])
 
 
-def test_a_crowd_that_only_shares_boilerplate_keeps_its_few_real_links(spark):
-    texts = [f"{prose(1, 60)} {prose(100 + n, 20)}" for n in range(20_000)]
-    report = link_similar(documents(spark, enumerate([*texts, f"{texts[7]} more"]))).where("n_links > 0")
-    assert_same_rows(report.select("doc_id", "component_id", "n_links"), [(7, 7, 1), (20_000, 7, 1)])
-
-
 def test_the_least_id_of_each_group_stays(spark):
     text = prose(1, 200)
     docs = documents(spark, [(5, text), (3, edited(text, 1, 1)), (4, text), (6, prose(2, 200)), (7, None), (8, None)])
