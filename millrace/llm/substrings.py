@@ -7,11 +7,12 @@ it can match:
    neighbouring windows mostly share one. Windows whose anchor occurs in no other document are done with.
 2. All windows of an anchor go to the shard of the first document that holds it. A copied stretch thus travels in one
    piece, to the shard that indexes its original.
-3. An anchor with too many holders for one shard is split, by routing its windows again under their own hashes. If one
-   of those is crowded too, its holders are salted over several shards, each of which indexes the original.
+3. Under an anchor with too many holders for one shard, equal passages are searched only for their first and last
+   holder. Their windows are routed again under their own hashes. If one of those is crowded too, its holders are salted
+   over several shards, each of which indexes the original.
 
-Hashes only decide where text goes. What is removed is decided in the shards, on the words themselves: each passage is
-streamed through the index, and the intervals whose matching statistics reach the window length are reported.
+What is removed is decided in the shards, on the words themselves: each passage is streamed through the index, and the
+intervals whose matching statistics reach the window length are reported.
 """
 
 import math
@@ -38,7 +39,7 @@ from millrace.llm.corpus import (
     stored_briefly,
 )
 from millrace.llm.fm_index import FMIndex
-from millrace.operators.frames import aggregate, extend, union_all
+from millrace.operators.frames import aggregate, extend
 from millrace.operators.joins import join_lookup
 
 # A passage is the text of a row from word number `offset` on.
@@ -75,37 +76,63 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     a null id is neither earlier nor later than any other.
     """
     whole = extend(keyed_texts(docs).where("doc_id IS NOT NULL"), offset="0")
-    by_anchor = _route(whole, min(search.anchor_words, search.window), search)
-    by_window = _route(by_anchor.where("spread > 1").select(*_PASSAGE_KEY, "text"), search.window, search)
-    passages = union_all(
-        [extend(by_anchor.where("spread = 1"), indexed="NOT is_last"), extend(by_window, indexed="is_first")]
+    passages = _route(whole, min(search.anchor_words, search.window), search)
+    ordinary = _search(extend(passages.where("spread = 1"), indexed="NOT is_last"), search)
+    return _merge(ordinary.unionByName(_search_crowded(passages.where("spread > 1"), search)))
+
+
+def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """All documents with the words of `find_repeats` cut from `text`, and with `repeat_spans` and `n_removed`.
+
+    Other words and the white space between them stay as they are. An untouched text, null included, has null spans.
+    """
+    return extend(
+        attach(docs, find_repeats(docs, search)),
+        text=cut_words("text", "repeat_spans"),
+        n_removed=covered("repeat_spans"),
     )
 
+
+def _merge(intervals: DataFrame) -> DataFrame:
+    spans = aggregate(intervals, ROW_KEY, spans="collect_list(struct(start, end))")
+    return spans.selectExpr(*ROW_KEY, f"{merged_spans('spans')} AS repeat_spans")
+
+
+def _search(passages: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Send routed passages to their shards, and return the intervals that repeat an earlier `indexed` one."""
     (words,) = passages.selectExpr("coalesce(sum(n_words), 0)").first()
-    shards = max(math.ceil(words / search.shard_words), docs.sparkSession.sparkContext.defaultParallelism)
+    shards = max(math.ceil(words / search.shard_words), passages.sparkSession.sparkContext.defaultParallelism)
     spread = f"least(spread, {shards})"
-    salts = f"if(is_first, sequence(0L, {spread} - 1), array(pmod(xxhash64(doc_id, offset), {spread})))"
+    salts = f"if(is_first, sequence(0L, {spread} - 1), array(pmod(xxhash64({', '.join(_PASSAGE_KEY)}), {spread})))"
     placed = passages.selectExpr("*", f"explode({salts}) AS salt").selectExpr(
         f"(pmod(home, {shards}) + salt) % {shards} AS shard", *_PASSAGE_KEY, "text", "indexed", "is_first"
     )
     schema = arrow_schema(_INTERVALS)
-    intervals = placed.groupBy("shard").applyInArrow(
-        lambda shard: _search_shard(shard, search.window, schema), _INTERVALS
-    )
-    spans = aggregate(intervals, ROW_KEY, spans="collect_list(struct(start, end))")
-    return spans.selectExpr(*ROW_KEY, f"{merged_spans('spans')} AS repeat_spans")
+    return placed.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, search.window, schema), _INTERVALS)
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """All documents with the words of `find_repeats` cut from `text`, and with `repeat_spans` and `n_removed`.
+def _search_crowded(passages: DataFrame, search: RepeatSearch) -> DataFrame:
+    """As `_search`, at a cost in windows that follows the distinct passages rather than their copies.
 
-    Other words and the white space between them stay as they are. An untouched text, null included, has null spans.
+    All holders after a passage's first have it whole in an earlier document, so the last can stand in for them.
     """
-    return extend(
-        attach(docs, find_repeats(docs, search)),
-        text=cut_words("text", "repeat_spans"),
-        n_removed=covered("repeat_spans"),
+    held = extend(passages, digest="unhex(sha2(text, 256))")
+    distinct = aggregate(held, ["digest"], first_id="min(doc_id)", last_id="max(doc_id)", text="any_value(text)")
+    distinct = stored(extend(distinct, passage_hash="xxhash64(text)"))
+    stand_ins = distinct.selectExpr(
+        "explode(array_distinct(array(first_id, last_id))) AS doc_id",
+        "passage_hash AS text_hash",
+        "0 AS offset",
+        "text",
+    )
+    by_window = extend(_route(stand_ins, search.window, search), indexed="is_first")
+    found = _merge(_search(by_window, search)).toDF("stand_in", "passage_hash", "spans")
+    holders = extend(
+        join_lookup(held.select(*_PASSAGE_KEY, "digest"), distinct.drop("text"), ["digest"]),
+        stand_in="if(doc_id = first_id, first_id, last_id)",
     )
+    within = join_lookup(holders, found, ["stand_in", "passage_hash"]).selectExpr(*_PASSAGE_KEY, "inline(spans)")
+    return within.selectExpr(*ROW_KEY, "offset + start AS start", "offset + end AS end")
 
 
 def _route(passages: DataFrame, anchor_words: int, search: RepeatSearch) -> DataFrame:

@@ -56,14 +56,22 @@ def copied_passages():
     return [((37 * n) % 101, text) for n, text in enumerate(texts)] + ODD_ROWS
 
 
+def crowd_of_copies():
+    """Copies at several offsets, whose first holders share an id and themselves repeat part of an earlier text."""
+    opening, rest = prose(5, 70), prose(6, 330)
+    copies = [(10 + n, f"{prose(7, n % 3)} {opening} {rest}") for n in range(400)]
+    return [(1, f"{opening} {prose(8, 20)}"), (10, f"x {opening} {rest}"), *copies, *copies[:2]]
+
+
 @pytest.mark.parametrize(
     ("rows", "search"),
     [
         (copied_passages(), RepeatSearch()),
         (copied_passages(), RepeatSearch(max_holders=3, shard_words=5000)),
         ([(n, prose(n, 90, 3)) for n in range(60)], RepeatSearch(window=8, anchor_words=5, max_holders=20)),
+        (crowd_of_copies(), RepeatSearch()),
     ],
-    ids=["defaults", "crowded", "three words"],
+    ids=["defaults", "crowded", "three words", "copies"],
 )
 def test_removal_equals_a_table_of_every_window(spark, rows, search):
     cut = records(remove_repeats(documents(spark, rows), search))
