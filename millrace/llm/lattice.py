@@ -1,5 +1,6 @@
 """The lattice of all ways to spell a batch of words in the pieces of a subword vocabulary."""
 
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -13,6 +14,11 @@ from millrace.llm import arrays
 _WORD_START = " "
 _ZIPF_OFFSET = 2.7
 
+_LONG_STRETCH = 4096
+_NODES_AT_ONCE = 1 << 15
+# The logarithm of zero, kept finite so that two of them can be subtracted.
+_NO_PATH = -1e30
+
 
 class Vocabulary:
     """Pieces of UTF-8 text with their prior probabilities, and a trie to find them. A word begins with a space."""
@@ -55,7 +61,8 @@ class Lattice:
     """A node for each place between the bytes of each word, and an arc for each piece that joins two of them.
 
     Every path passes the nodes that no arc skips. The *stretches* between those are independent, and are computed side
-    by side, so that even a text without any white space takes few steps.
+    by side, so that even a text without any white space takes few steps. A long stretch, such as one character over and
+    over, is cut into blocks to the same end.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
@@ -84,7 +91,9 @@ class Lattice:
         longest = reduce(np.maximum, (length * (pieces >= 0) for length, pieces in enumerate(rows, 1)))
         self.is_joint = np.append(0, np.maximum.accumulate(nodes + longest)[:-1]) <= nodes
         joints = np.flatnonzero(self.is_joint)
-        self.first, self.last = joints[:-1][inside[joints[:-1]]], joints[1:][inside[joints[:-1]]]
+        stretches = np.column_stack([joints[:-1], joints[1:]])[inside[joints[:-1]]]
+        is_long = stretches[:, 1] - stretches[:, 0] > _LONG_STRETCH
+        (self.first, self.last), self.long_stretches = stretches[~is_long].T, stretches[is_long]
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
@@ -112,13 +121,54 @@ class Lattice:
             node = self.first[stretches] + step if forward else self.last[stretches] - step
             other = node - lengths if forward else node + lengths
             paths = totals[other] * (lengths < step) + weights[self.arcs[lengths - 1, other if forward else node]]
-            best = paths.max(axis=0)
-            totals[node] = best + np.log(np.exp(paths - best).sum(axis=0))
+            totals[node] = _log_sum(paths)
+        for first, last in self.long_stretches:
+            for nodes, values in self._recurse_long(weights, first, last, forward):
+                totals[nodes] = values
         return totals
 
+    def _recurse_long(
+        self, weights: np.ndarray, first: int, last: int, forward: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nodes of one long stretch with their totals, in parts of bounded size."""
+        reach = np.flatnonzero(self.arcs[:, first:last].max(axis=1) >= 0)[-1] + 1
+        lengths, recent = np.arange(reach, 0, -1)[:, None], np.append(np.full(reach - 1, _NO_PATH), 0)
+        stretch = np.arange(first + 1, last + 1) if forward else np.arange(last - 1, first - 1, -1)
+        for nodes in np.array_split(stretch, math.ceil(len(stretch) / _NODES_AT_ONCE)):
+            arriving = weights[self.arcs[lengths - 1, nodes - lengths if forward else nodes]]
+            totals = _advance_in_blocks(recent, np.maximum(arriving, _NO_PATH))
+            recent = totals[-reach:]
+            yield nodes, totals
+
     def _steps(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each distance from one end of a stretch, with the stretches that are at least so long."""
         shortest_first = np.argsort(self.last - self.first, kind="stable")
         shorter = np.cumsum(np.bincount(self.last - self.first))
         for step in range(1, len(shorter)):
             yield step, shortest_first[shorter[step - 1] :]
+
+
+def _advance_in_blocks(recent: np.ndarray, arriving: np.ndarray) -> np.ndarray:
+    """Continue the totals of the `recent` nodes. `arriving` has the weights from as many nodes before each new one.
+
+    The recursion is linear in the totals that it starts from. So all blocks first advance together, once from each
+    node before them, and are then chained with one sum a block.
+    """
+    reach, count = arriving.shape
+    side = math.isqrt(count - 1) + 1
+    steps = np.pad(arriving, ((0, 0), (0, side**2 - count))).reshape(reach, side, side).transpose(2, 0, 1).copy()
+    paths = np.full((reach + side, reach, side), _NO_PATH)
+    paths[np.arange(reach), np.arange(reach)] = 0
+    for step, weights in enumerate(steps):
+        paths[reach + step] = _log_sum(paths[step : reach + step] + weights[:, None])
+    totals = []
+    for block in paths.T:
+        chained = _log_sum(block + recent[:, None])
+        recent = chained[-reach:]
+        totals.append(chained[reach:])
+    return np.concatenate(totals)[:count]
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    best = terms.max(axis=0)
+    return best + np.log(np.exp(terms - best).sum(axis=0))

@@ -39,6 +39,17 @@ def test_the_recursions_sum_over_every_segmentation():
     assert lattice.expected_counts(np.log(PIECES.prior), counts) == pytest.approx(expected)
 
 
+def test_long_stretches_give_the_same_in_blocks_as_node_by_node(monkeypatch):
+    texts = pa.array(["ab" * 17_000, "a", f"z{'ba' * 2500}z{'ab' * 2100}"])
+    weights, counts = np.log(PIECES.prior), np.array([2, 1, 3])
+    in_blocks = Lattice(texts, PIECES)
+    monkeypatch.setattr("millrace.llm.lattice._LONG_STRETCH", math.inf)
+    node_by_node = Lattice(texts, PIECES)
+    assert (len(in_blocks.long_stretches), len(node_by_node.long_stretches)) == (3, 0)
+    assert in_blocks.log_likelihoods(weights) == pytest.approx(node_by_node.log_likelihoods(weights), rel=1e-10)
+    assert in_blocks.expected_counts(weights, counts) == pytest.approx(node_by_node.expected_counts(weights, counts))
+
+
 def plain_scores(rows, prior_pieces):
     texts = [(doc_id, doc_id is not None and doc_id % 4 == 1, words(lower(text))) for doc_id, text, *_ in rows]
     counts = Counter(token for _, held_out, found in texts if not held_out for token in [*found, None])
