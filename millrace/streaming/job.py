@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import duration_ms
+from millrace.operators.decoding import portioned
 from millrace.session import overriding
 from millrace.sources.cuts import CutRange
 from millrace.sources.streams import JobInput
@@ -42,6 +43,7 @@ class RunOptions:
     max_batch_bytes: the input that one micro-batch may take, and so the most that a failure repeats.
     shuffle_partitions: replaces the session's number. A job with state keeps that of its first launch.
     name: what Spark calls the query.
+    max_task_bytes: the uncompressed events that one task may decode. A larger batch gets more tasks.
     """
 
     checkpoint: str
@@ -51,6 +53,7 @@ class RunOptions:
     max_batch_bytes: int = 256 * 1024**3
     shuffle_partitions: int | None = None
     name: str | None = None
+    max_task_bytes: int = 32 * 1024**2
 
 
 class Job(ABC):
@@ -119,12 +122,20 @@ class Job(ABC):
             destination.create()
 
         inputs = [cuts.select(rows) for rows, cuts in zip(inputs, ranges)]
-        if options.rebalance and self.parses_payloads:
+        # Events that reach `write` unchanged are shuffled there, once the size of their batch is known.
+        passes_events = type(self).transform is Job.transform and _holds_events(inputs[0])
+        if options.rebalance and self.parses_payloads and not passes_events:
             inputs = [rows.repartition(spark.sparkContext.defaultParallelism) for rows in inputs]
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            if self.parses_payloads and _holds_events(batch):
+                batch = portioned(batch, options.max_task_bytes, options.rebalance and passes_events)
+            self.write(batch, Batches(job_id, number, number).load_id)
+
         writer = (
             self.transform(*inputs)
             .writeStream.option("checkpointLocation", f"{options.checkpoint}/progress")
-            .foreachBatch(lambda batch, number: self.write(batch, Batches(job_id, number, number).load_id))
+            .foreachBatch(write_batch)
         )
         ending = _Ending(feeds, ranges)
         at_once = ending.has_come() or options.catch_up
@@ -187,6 +198,10 @@ class _Ending:
         query.stop()
 
 
+def _holds_events(rows: DataFrame) -> bool:
+    return ("payload", "binary") in rows.dtypes
+
+
 def _query_settings(spark: SparkSession, options: RunOptions) -> dict[str, str]:
     settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     if options.shuffle_partitions:

@@ -101,6 +101,11 @@ def files_of(table) -> set[Path]:
     return set((warehouse / table.name).rglob("*.parquet"))
 
 
+def largest_file(stored: DataFrame) -> int:
+    """The most rows in one of the files that `stored` is read from."""
+    return max(column(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count"))
+
+
 def final_plan(result: DataFrame) -> str:
     """Compute a result, and return the physical plan that adaptive execution ended with."""
     result.collect()
