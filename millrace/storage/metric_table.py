@@ -1,16 +1,21 @@
 """The seven-column metric table, partitioned by UTC day."""
 
+import math
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_ms, utc_date
 from millrace.operators.frames import aggregate, extend
 from millrace.schemas import METRIC_ROW
-from millrace.storage.tables import Part, Table, by_day, day_partition
+from millrace.storage.tables import MAX_OPEN_FILES, Part, Table, by_day, day_partition
+
+# The most rows that an appending task sorts by day: a few hundred megabytes.
+MAX_SORTED_ROWS = 2_000_000
 
 _COMPACTED = "compacted-"
 
@@ -30,11 +35,27 @@ class MetricTable(Table):
     """Metric rows, each in the partition of its own time, however late it arrives.
 
     Times outside the years 2000-2099 come from broken clocks and scatter over countless days, so they share two
-    partitions. Appending never shuffles; folding and `compact` tidy up the small files that this leaves.
+    partitions. Appending seldom shuffles; folding and `compact` tidy up the small files that this leaves.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, max_sorted_rows: int = MAX_SORTED_ROWS):
         super().__init__(spark, name, METRIC_ROW, by_day("unix_millis(time)", gather=False))
+        self.max_sorted_rows = max_sorted_rows
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Store `rows` as one load, after a pass that counts the rows and days of each task.
+
+        A task with few days writes them side by side, while one with many has to sort. If that would be more than
+        `max_sorted_rows` rows, the load is first cut into time ranges of about that size.
+        """
+        days = aggregate(extend(self._placed(rows), task="spark_partition_id()"), ["task", "day"], size="count(*)")
+        tasks = aggregate(days, ["task"], size="sum(size)", days="count(*)")
+        overloaded = f"any(days >= {MAX_OPEN_FILES} AND size > {self.max_sorted_rows})"
+        row_count, must_cut = tasks.selectExpr("sum(size)", overloaded).first()
+        if must_cut:
+            ranges = math.ceil(row_count / self.max_sorted_rows)
+            rows = rows.repartitionByRange(ranges, "time", F.xxhash64(*self._column_names))
+        super().append(rows, load_id)
 
     def read_with_day(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows of the given parts or of all, with their own `day`."""

@@ -26,10 +26,14 @@ from pyspark.sql.types import StructType
 from millrace.functions.text import identifier, literal
 from millrace.functions.times import FIRST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS, date_at, utc_date
 from millrace.operators.frames import extend
+from millrace.session import overriding
 from millrace.storage import files
 
 MAX_LOADS = 8
 
+# A task writes its rows as they come until it has met this many partitions. Only then does Spark sort the rest.
+MAX_OPEN_FILES = 16
+
 # A job's load is named after the job and its batch. A folded one adds the last batch that it holds.
 BATCH_LOAD_ID = r"^(.+?)-([0-9]{9})(?:-([0-9]{9}))?$"
 
@@ -257,7 +261,8 @@ class Table:
         # Adaptive execution splits a large partition over many tasks and gives a small one a single file.
         if gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", column)
-        rows.write.insertInto(self.name, overwrite=True)
+        with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}):
+            rows.write.insertInto(self.name, overwrite=True)
 
     def _listed(self, load_id: str | None = None) -> list[Part]:
         of_load = "" if load_id is None else f"PARTITION (load_id = {literal(load_id)})"
