@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.numbers import finite_or_null, is_finite
+from millrace.functions.numbers import finite_or_null, is_finite, pair_rank
 from millrace.functions.times import DAY_MS, HOUR_MS, duration_ms, epoch_ms, floor_to, utc_date, utc_hour
 from millrace.operators.frames import aggregate, extend
 from millrace.operators.groups import last_per_key
@@ -31,12 +31,22 @@ def hourly_rollup(flat: DataFrame) -> DataFrame:
 
 
 def latest_values(flat: DataFrame, now: datetime) -> DataFrame:
-    """The newest value, numeric or text, of every series, and its age at `now`."""
+    """The newest value, numeric or text, of every series, and its age at `now`.
+
+    To compare whole rows, Spark sorts all that a task has. So only the newest sample of each series and text gets
+    that far. Finding those takes only numbers of fixed width, which a task keeps in a hash table as its rows pass.
+    """
     values = series_rows(flat).selectExpr(
         *SERIES, "time_ms", f"{finite_or_null('metric_value')} AS metric_value", "non_numeric_value"
     )
     known = values.where("metric_value IS NOT NULL OR non_numeric_value IS NOT NULL")
-    return last_per_key(known, SERIES, ["time_ms", "metric_value", "non_numeric_value"]).selectExpr(
+    candidates = aggregate(
+        known,
+        [*SERIES, "non_numeric_value"],
+        time_ms="max(time_ms)",
+        metric_value=f"max_by(metric_value, {pair_rank('time_ms', 'metric_value')})",
+    )
+    return last_per_key(candidates, SERIES, ["time_ms", "metric_value", "non_numeric_value"]).selectExpr(
         *SERIES,
         "timestamp_millis(time_ms) AS sample_ts",
         "metric_value",

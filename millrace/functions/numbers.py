@@ -56,3 +56,15 @@ def shortest_decimal(number: str, sql_type: str) -> str:
     shortest = f"filter({rounded}, form -> double(form) = {number})[0]"
     return f"""CASE WHEN abs({number}) < {2**53}d THEN try_cast({number} AS {sql_type})
                     WHEN abs({number}) < 1e29 THEN try_cast({shortest} AS {sql_type}) END"""
+
+
+def pair_rank(whole: str, value: str) -> str:
+    """A DECIMAL that sorts exactly as a BIGINT of up to 14 digits and then a finite double, whose null is lowest.
+
+    The double enters as its binary exponent and all bits of its significand. The logarithm may be off by one next
+    to a power of two, but it never falls as numbers rise, and dividing by a power of two loses nothing.
+    """
+    exponent = f"greatest(least(floor(log2(abs({value}))), 1023), -1074)"
+    magnitude = f"coalesce(bigint(sign({value})) * ({exponent} + 1075), -4999)"
+    significand = f"coalesce(bigint({value} / pow(2, {exponent}) * {2**54}D), 0)"
+    return f"(CAST({whole} * 10000 + {magnitude} AS DECIMAL(19, 0)) * {10**18}BD + {significand})"
