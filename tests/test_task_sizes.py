@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.operators.decoding import portioned
+from millrace.sinks.points import LineFiles
 from millrace.sources.streams import EventStream, Feed
 from millrace.storage.folders import ParquetFolder
 from millrace.streaming.ingest import PointsJob
@@ -56,3 +57,10 @@ def test_the_points_job_decodes_a_large_file_in_small_tasks(spark, tmp_path, fee
     assert largest_file(points.read()) <= MAX_TASK_EVENTS
     assert column(points.read(), "time_ms") == list(range(1000, 1400))
     assert column(quarantine.read(), "event_offset") == [400, 401, 402]
+
+
+def test_small_tasks_write_every_line_once(spark, tmp_path, feed, options, quarantine):
+    lines = LineFiles(spark, f"{tmp_path}/lines")
+    PointsJob("m", [lines], quarantine).run(feed, options=options)
+    assert largest_file(lines.read()) <= MAX_TASK_EVENTS
+    assert column(lines.read(), "line_text") == [f"m v=true {ms}" for ms in range(1000, 1400)]
