@@ -12,7 +12,7 @@ from millrace.sources.streams import EventStream, Feed
 from millrace.storage.folders import ParquetFolder
 from millrace.streaming.ingest import PointsJob
 from millrace.streaming.job import RunOptions
-from tests.support import column, events, largest_file
+from tests.support import assert_same_rows, column, crash_after, events, largest_file
 
 PAYLOADS = [*(f'{{"t":{1000 + number},"v":true}}' for number in range(400)), '{"t":', "", None]
 
@@ -64,3 +64,15 @@ def test_small_tasks_write_every_line_once(spark, tmp_path, feed, options, quara
     PointsJob("m", [lines], quarantine).run(feed, options=options)
     assert largest_file(lines.read()) <= MAX_TASK_EVENTS
     assert column(lines.read(), "line_text") == [f"m v=true {ms}" for ms in range(1000, 1400)]
+
+
+def test_small_tasks_tap_every_event_once_across_a_crash(spark, tmp_path, feed, options, quarantine):
+    audit = ParquetFolder(spark, f"{tmp_path}/audit", schemas.AUDITED_EVENT)
+    lines = LineFiles(spark, f"{tmp_path}/lines")
+    job = PointsJob("m", [lines], quarantine, tap=audit)
+    with crash_after(audit, "append"):
+        job.run(feed, options=options)
+    job.run(feed, options=options)
+    assert largest_file(audit.read()) <= MAX_TASK_EVENTS
+    assert_same_rows(audit.read().select("event_offset", "event_text"), list(enumerate(PAYLOADS)))
+    assert lines.read().count() == 400
