Hold fewer rows per task in compact_metric_table

Symptom: Compacting a large metric table spilled to disk.
Evidence: Each scanning task hashed nearly all rows of its split (6,008,961 rows in, 5,969,331 out), task counts did not follow the rows, and every row was shuffled again to gather its day.
Fix: Size scan and shuffle tasks from the counted rows, append row groups small enough to split, and deduplicate each large day apart so that it is written straight from its one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1461 -> 1163 s, shuffle 5.19 -> 3.26 GB, spill 0.93 -> 0.00 GB, read 3.73 -> 3.76 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 7177 -> 5630 s, shuffle 30.76 -> 19.27 GB, spill 6.57 -> 0.00 GB, read 23.44 -> 23.98 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 1191 -> 386 MB; with hot keys, at 1 GB of input CPU 1438 -> 1311 s, shuffle 5.22 -> 3.23 GB, spill 0.98 -> 0.00 GB, read 3.77 -> 3.80 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_ms, utc_date
-from millrace.operators.frames import aggregate, extend
+from millrace.operators.frames import aggregate, extend, union_all
 from millrace.schemas import METRIC_ROW
-from millrace.storage.tables import MAX_OPEN_FILES, Part, Table, by_day, day_partition
+from millrace.session import overriding
+from millrace.storage.tables import MAX_OPEN_FILES, Part, Table, by_day, by_partition, day_partition
 
 # The most rows that an appending task sorts by day: a few hundred megabytes.
 MAX_SORTED_ROWS = 2_000_000
 
+# The rows for which compaction plans one task, which holds them to find duplicates: some two hundred megabytes.
+MAX_HASHED_ROWS = 1_000_000
+
+# Each day that is compacted apart from the others adds a branch to the query plan.
+_MAX_DAYS_APART = 64
+
 _COMPACTED = "compacted-"
 
 
@@ -38,9 +45,16 @@ class MetricTable(Table):
     partitions. Appending seldom shuffles; folding and `compact` tidy up the small files that this leaves.
     """
 
-    def __init__(self, spark: SparkSession, name: str, max_sorted_rows: int = MAX_SORTED_ROWS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        max_sorted_rows: int = MAX_SORTED_ROWS,
+        max_hashed_rows: int = MAX_HASHED_ROWS,
+    ):
         super().__init__(spark, name, METRIC_ROW, by_day("unix_millis(time)", gather=False))
         self.max_sorted_rows = max_sorted_rows
+        self.max_hashed_rows = max_hashed_rows
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows` as one load, after a pass that counts the rows and days of each task.
@@ -55,7 +69,9 @@ class MetricTable(Table):
         if must_cut:
             ranges = math.ceil(row_count / self.max_sorted_rows)
             rows = rows.repartitionByRange(ranges, "time", F.xxhash64(*self._column_names))
-        super().append(rows, load_id)
+        # Compaction can divide a file among its tasks only between row groups.
+        with overriding(rows.sparkSession, {"parquet.block.row.count.limit": self.max_hashed_rows}):
+            super().append(rows, load_id)
 
     def read_with_day(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows of the given parts or of all, with their own `day`."""
@@ -80,12 +96,45 @@ class MetricTable(Table):
         fragments = [part for part in parts if part.partition in days]
         if not fragments:
             return []
-        load_id = _COMPACTED + uuid.uuid4().hex
         before = self._rows_and_files(fragments)
-        self.rewrite(fragments, lambda rows: rows.distinct(), load_id)
-        after = self._rows_and_files(self.parts(load_id))
+        after = self._rows_and_files(self._drop_duplicates(fragments, before))
         return [CompactedDay(day, *before[day], *after[day]) for day in sorted(before)]
 
+    def _drop_duplicates(self, fragments: Collection[Part], sizes: Mapping[str, tuple[int, int]]) -> list[Part]:
+        """Rewrite `fragments`, given the rows and files of their days, and return the parts that replace them.
+
+        Copies share their day. If a day is shuffled apart from the others, each task is left with one file's worth
+        of it, so no second shuffle has to gather the day. With few rows for each core those files would be small.
+        """
+        tasks = math.ceil(sum(row_count for row_count, _ in sizes.values()) / self.max_hashed_rows)
+        is_large = tasks > self.spark.sparkContext.defaultParallelism
+        days_apart = sorted(sizes, key=sizes.get)[-_MAX_DAYS_APART:] if is_large else []
+        apart = [part for part in fragments if part.partition in days_apart]
+        together = [part for part in fragments if part.partition not in days_apart]
+        load_id = _COMPACTED + uuid.uuid4().hex
+        with overriding(self.spark, self._task_settings(tasks, sum(file_count for _, file_count in sizes.values()))):
+            if apart:
+                days = union_all(self.read(day).distinct() for day in by_partition(apart))
+                self.rewrite(apart, lambda fragmented: days, f"{load_id}-apart", gather=False)
+            if together:
+                self.rewrite(together, lambda rows: rows.distinct(), load_id)
+        return [part for part in self.parts() if part.load_id.startswith(load_id)]
+
+    def _task_settings(self, tasks: int, file_count: int) -> dict[str, object]:
+        """Settings that spread a compaction over `tasks` tasks at least, before its shuffle as well as after it.
+
+        Most rows are distinct, so a scanning task too holds nearly all that it reads, at many times their stored size.
+        """
+        if tasks <= 1:
+            return {}
+        return {
+            # Spark counts a fixed cost for each file, so many small files would enlarge the splits of the large ones.
+            "spark.sql.files.minPartitionNum": max(tasks + file_count, self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
+            # Otherwise one task may get the same partition of every day.
+            "spark.sql.unionOutputPartitioning": "false",
+        }
+
     def _rows_and_files(self, parts: Collection[Part]) -> dict[str, tuple[int, int]]:
         rows = self.scan(parts).selectExpr("day", "_metadata.row_index = 0 AS opens_file")
         days = aggregate(rows, ["day"], row_count="count(*)", file_count="count_if(opens_file)")

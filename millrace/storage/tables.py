@@ -213,18 +213,23 @@ class Table:
             self.drop_parts(tier)
 
     def rewrite(
-        self, parts: Collection[Part], transform: Callable[[DataFrame], DataFrame], load_id: str | None = None
+        self,
+        parts: Collection[Part],
+        transform: Callable[[DataFrame], DataFrame],
+        load_id: str | None = None,
+        gather: bool = True,
     ) -> None:
         """Replace the rows of `parts` by what `transform` makes of them, all at once.
 
         Repeating the latest rewrite under its `load_id` completes it without applying `transform` twice.
+        Without `gather`, each task writes the rows that `transform` leaves it with.
         """
         load_id = load_id or f"rewrite-{uuid.uuid4().hex}"
         self.verify()
         self.drop_leftovers()
         if self._latest_rewrite()[:2] != (load_id, True):
             self._note(_Rewrite(load_id, written=False))
-            self._replace_load(transform(self.read(parts)), load_id, gather=True)
+            self._replace_load(transform(self.read(parts)), load_id, gather)
             self._note(_Rewrite(load_id, replaces=list(parts)))
             self.drop_parts(parts)
         self._note(_Rewrite(load_id))

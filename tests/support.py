@@ -5,6 +5,7 @@ from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -112,6 +113,29 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+class Task(NamedTuple):
+    """The rows that a task read from files, read from shuffles and wrote to one."""
+
+    scanned: int
+    received: int
+    sent: int
+
+
+@contextmanager
+def recorded_tasks(spark):
+    """A list that, once the block has ended, has every `Task` that ran in it."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield tasks
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        ended = context.statusStore().taskList(stage, 0, 10_000).iterator()
+        while ended.hasNext():
+            metrics = ended.next().taskMetrics().get()
+            scan, read, write = metrics.inputMetrics(), metrics.shuffleReadMetrics(), metrics.shuffleWriteMetrics()
+            tasks.append(Task(scan.recordsRead(), read.recordsRead(), write.recordsWritten()))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that floating-point error cannot change the order."""
     exact = [repr(None if isinstance(value, float) else value) for value in row]
