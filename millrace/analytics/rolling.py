@@ -4,6 +4,9 @@ Spark evaluates a sliding frame anew for every row, which is quadratic in a dens
 running sums lose all precision after a spike. So the lookback is cut into blocks, and a sample's baseline is
 pooled from three disjoint parts: the start of its own block, the whole blocks before, and the end of the
 block one lookback earlier. Each part is a growing frame or a block summary, and nothing is subtracted.
+
+A block and the one a lookback earlier lie in the same lane, so the samples are shuffled once, by series and
+lane. Only block summaries pass between lanes. A lane scores few blocks, which keeps a dense series split.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.times import duration_ms, floor_to
+from millrace.functions.times import duration_ms, floor_to, is_plausible
 from millrace.operators.frames import aggregate, compute_once, extend
 from millrace.operators.metrics import SERIES, numeric_samples
 
 _SERIES_SQL = ", ".join(SERIES)
 
+# The blocks that a lane scores. It needs a copy of one more, so longer lanes shuffle less but make larger groups.
+_LANE_BLOCKS = 2
+
+# Sorted samples take many times the room of their files, so those of one input split go to several tasks.
+_TASKS_PER_SPLIT = 8
+
 # The figures that describe a set of values, and their aggregate functions.
 _MOMENTS = {"n": "count", "mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
 
@@ -36,9 +45,12 @@ def rolling_outliers(
     if blocks < 2 or lookback_ms % blocks:
         raise ValueError("The lookback must divide into two or more blocks of whole milliseconds")
     block_ms = lookback_ms // blocks
-    samples = numeric_samples(flat)
-    parts = _partial_blocks(samples, lookback_ms, block_ms).join(
-        _whole_blocks(samples, blocks, block_ms).hint("merge"), [*SERIES, "block_ms"]
+    samples = numeric_samples(_in_lanes(flat, lookback_ms, block_ms), within=["lane"])
+    # With the block as a further key of the join, Spark would shuffle the samples again.
+    parts = (
+        _partial_blocks(samples, lookback_ms, block_ms)
+        .join(_whole_blocks(samples, blocks, block_ms).hint("merge"), [*SERIES, "lane"])
+        .where(f"time_ms >= block_ms AND time_ms < block_ms + {block_ms}")
     )
     scored = _pool(parts, ["own", "whole", "oldest"], "baseline").where(
         f"baseline_n >= {min_samples} AND baseline_low < baseline_high"
@@ -57,6 +69,20 @@ def rolling_outliers(
     ).where(is_outlier)
 
 
+def _lane(ms: str, lookback_ms: int, block_ms: int) -> str:
+    """The lane that scores a time: the number of the first of its blocks, which lie one lookback apart."""
+    return f"(({floor_to(ms, _LANE_BLOCKS * lookback_ms)} + pmod({ms}, {lookback_ms})) div {block_ms})"
+
+
+def _in_lanes(flat: DataFrame, lookback_ms: int, block_ms: int) -> DataFrame:
+    """Shuffle each row to the `lane` that scores it, and a copy to the next one if that looks back on it."""
+    own, later = (_lane(ms, lookback_ms, block_ms) for ms in ("time_ms", f"time_ms + {lookback_ms}"))
+    # Implausible times could overflow.
+    lanes = f"CASE WHEN {is_plausible('time_ms')} THEN array_distinct(array({own}, {later})) END"
+    tasks = max(_TASKS_PER_SPLIT * flat.rdd.getNumPartitions(), flat.sparkSession.sparkContext.defaultParallelism)
+    return extend(flat, lane=f"explode({lanes})").repartition(tasks, *SERIES, "lane")
+
+
 def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> DataFrame:
     """Each sample with the moments of its `own` block before it and of the `oldest` block of its lookback.
 
@@ -64,26 +90,31 @@ def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> Data
     """
     doubled = samples.selectExpr(
         *SERIES,
+        "lane",
         f"""stack(2, time_ms, metric_value, NULL, time_ms + {lookback_ms}, NULL, metric_value)
             AS (time_ms, metric_value, echo)""",
-    )
-    in_block = f"PARTITION BY {_SERIES_SQL}, block_ms ORDER BY time_ms"
+    ).where(f"lane = {_lane('time_ms', lookback_ms, block_ms)}")
+    in_block = f"PARTITION BY {_SERIES_SQL}, lane, block_ms ORDER BY time_ms"
     before = f"{in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    framed = extend(
+    with_oldest = extend(
         extend(doubled, block_ms=floor_to("time_ms", block_ms)),
-        **{f"own_{name}": f"{function}(metric_value) OVER ({before})" for name, function in _MOMENTS.items()},
         **{f"oldest_{name}": f"{function}(echo) OVER ({in_block} DESC)" for name, function in _MOMENTS.items()},
     )
-    return framed.where("metric_value IS NOT NULL")
+    return extend(
+        with_oldest.where("metric_value IS NOT NULL"),
+        **{f"own_{name}": f"{function}(metric_value) OVER ({before})" for name, function in _MOMENTS.items()},
+    ).drop("block_ms")
 
 
 def _whole_blocks(samples: DataFrame, blocks: int, block_ms: int) -> DataFrame:
-    """Each block with the pooled moments of the `whole` blocks that all its samples look back on."""
+    """Each block with its `lane` and the pooled moments of the `whole` blocks that all its samples look back on."""
+    # Copied blocks are dropped only once summed up. A filter on their samples would reach the scan and repeat it.
     summaries = aggregate(
         samples,
-        [*SERIES, f"{floor_to('time_ms', block_ms)} AS block_ms"],
+        [*SERIES, "lane", f"{floor_to('time_ms', block_ms)} AS block_ms"],
+        first_ms="min(time_ms)",
         **{name: f"{function}(metric_value)" for name, function in _MOMENTS.items()},
-    )
+    ).where(f"lane = {_lane('first_ms', blocks * block_ms, block_ms)}")
     in_series = f"PARTITION BY {_SERIES_SQL} ORDER BY block_ms"
     earlier = {
         f"back{steps}_{name}": f"""
@@ -93,7 +124,7 @@ def _whole_blocks(samples: DataFrame, blocks: int, block_ms: int) -> DataFrame:
         for name in _MOMENTS
     }
     pooled = _pool(extend(summaries, **earlier), [f"back{steps}" for steps in range(1, blocks)], "whole")
-    return pooled.select(*SERIES, "block_ms", *(f"whole_{name}" for name in _MOMENTS))
+    return pooled.select(*SERIES, "lane", "block_ms", *(f"whole_{name}" for name in _MOMENTS))
 
 
 def _pool(rows: DataFrame, parts: Sequence[str], into: str) -> DataFrame:

@@ -69,9 +69,12 @@ def distinct_samples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, [*keys, "time_ms"], metric_value="max(metric_value)")
 
 
-def numeric_samples(flat: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """The distinct samples of every numeric series, of the given metrics or of all."""
-    return distinct_samples(numeric_rows(flat, metrics), SERIES)
+def numeric_samples(flat: DataFrame, metrics: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """The distinct samples of every numeric series, of the given metrics or of all.
+
+    `within` names further columns to group by and keep. Rows that are partitioned by them need no shuffle.
+    """
+    return distinct_samples(numeric_rows(flat, metrics), [*SERIES, *within])
 
 
 def component_samples(flat: DataFrame, metric: str) -> DataFrame:
