@@ -16,7 +16,8 @@ from millrace.functions.times import duration_ms
 from millrace.operators.decoding import portioned
 from millrace.session import overriding
 from millrace.sources.cuts import CutRange
-from millrace.sources.streams import JobInput
+from millrace.sources.footers import task_volumes
+from millrace.sources.streams import Feed, JobInput
 from millrace.storage import files
 from millrace.storage.folders import Destination
 from millrace.storage.tables import Batches
@@ -126,10 +127,13 @@ class Job(ABC):
         passes_events = type(self).transform is Job.transform and _holds_events(inputs[0])
         if options.rebalance and self.parses_payloads and not passes_events:
             inputs = [rows.repartition(spark.sparkContext.defaultParallelism) for rows in inputs]
+        # Footers describe a batch only if it has every row of its files.
+        whole_files = passes_events and isinstance(feeds[0], Feed) and ranges[0] == CutRange()
 
         def write_batch(batch: DataFrame, number: int) -> None:
             if self.parses_payloads and _holds_events(batch):
-                batch = portioned(batch, options.max_task_bytes, options.rebalance and passes_events)
+                volumes = task_volumes(batch, "payload") if whole_files else None
+                batch = portioned(batch, options.max_task_bytes, options.rebalance and passes_events, volumes)
             self.write(batch, Batches(job_id, number, number).load_id)
 
         writer = (

@@ -1,18 +1,23 @@
 """A large batch gets more tasks, not larger ones. All events are made up, the malformed ones on purpose."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.operators.decoding import portioned
+from millrace.session import overriding
 from millrace.sinks.points import LineFiles
-from millrace.sources.streams import EventStream, Feed
+from millrace.sources.cuts import StreamCut
+from millrace.sources.footers import task_volumes
+from millrace.sources.streams import EventStream, Feed, StreamFeed
 from millrace.storage.folders import ParquetFolder
 from millrace.streaming.ingest import PointsJob
 from millrace.streaming.job import RunOptions
-from tests.support import assert_same_rows, column, crash_after, events, largest_file
+from tests.support import assert_same_rows, column, crash_after, events, largest_file, recorded_tasks
 
 PAYLOADS = [*(f'{{"t":{1000 + number},"v":true}}' for number in range(400)), '{"t":', "", None]
 
@@ -76,3 +81,57 @@ def test_small_tasks_tap_every_event_once_across_a_crash(spark, tmp_path, feed,
     assert largest_file(audit.read()) <= MAX_TASK_EVENTS
     assert_same_rows(audit.read().select("event_offset", "event_text"), list(enumerate(PAYLOADS)))
     assert lines.read().count() == 400
+
+
+@pytest.mark.parametrize("max_task_bytes", [2048, 1024**2])
+def test_the_points_job_scans_its_stream_once(spark, tmp_path, feed, options, quarantine, max_task_bytes):
+    lines = LineFiles(spark, f"{tmp_path}/lines")
+    with recorded_tasks(spark) as tasks:
+        PointsJob("m", [lines], quarantine).run(feed, options=replace(options, max_task_bytes=max_task_bytes))
+    # Spark also counts each cached block as a row.
+    assert sum(task.scanned for task in tasks) < 1.1 * len(PAYLOADS)
+    assert (lines.read().count(), quarantine.read().count()) == (400, 3)
+
+
+def test_footers_give_the_volumes_that_a_scan_finds(spark, feed, settings):
+    repeats = events(spark, ["é" * 1000, "", None] * 200)
+    with overriding(spark, {"parquet.block.row.count.limit": 150}):
+        feed.folder.append(repeats.union(repeats), "row groups")
+    feed.folder.append(events(spark, []), "empty")
+    settings({"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "1"})
+    scan = feed.folder.read()
+    tasks = scan.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.octet_length("payload"))).collect()
+    assert len(tasks) > 3
+    assert_same_rows([volume for volume in task_volumes(scan, "payload") if any(volume)], [task[1:] for task in tasks])
+    assert task_volumes(scan, "payload", max_footers=3) is None
+
+
+def test_files_without_sizes_are_still_decoded_in_small_tasks(spark, tmp_path, options, quarantine):
+    stream, lines = EventStream(spark, f"{tmp_path}/stream"), LineFiles(spark, f"{tmp_path}/lines")
+    stream.create()
+    duckdb.from_arrow(events(spark, PAYLOADS).toArrow()).write_parquet(f"{stream.path}/no sizes.parquet")
+    assert task_volumes(stream.read(), "payload") is None
+    PointsJob("m", [lines], quarantine).run(Feed(stream), options=options)
+    assert largest_file(lines.read()) <= MAX_TASK_EVENTS and lines.read().count() == 400
+
+
+def test_events_outside_the_cuts_get_no_tasks(spark, tmp_path, feed, options, quarantine):
+    lines = LineFiles(spark, f"{tmp_path}/lines")
+    first_ten = StreamFeed(feed.folder, end_cut=StreamCut({0: 10}), start_at_tail=False)
+    PointsJob("m", [lines], quarantine).run(first_ten, options=options)
+    assert largest_file(lines.read()) == lines.read().count() == 10
+
+
+def test_a_file_without_payloads_is_quarantined(spark, tmp_path, feed, options, quarantine):
+    events(spark, ["", ""], segment_id=1).drop("payload").write.parquet(f"{feed.folder.path}/bare")
+    PointsJob("m", [LineFiles(spark, f"{tmp_path}/lines")], quarantine).run(feed, options=options)
+    assert column(quarantine.read().where("segment_id = 1"), "reason") == ["null_payload"] * 2
+
+
+def test_a_corrupt_file_is_skipped_if_spark_is_told_to(spark, tmp_path, feed, options, quarantine, settings):
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    # A file that is made up to be unreadable.
+    Path(feed.folder.path, "corrupt.parquet").write_text("no footer here")
+    lines = LineFiles(spark, f"{tmp_path}/lines")
+    PointsJob("m", [lines], quarantine).run(feed, options=options)
+    assert lines.read().count() == 400
