Shuffle ordinary series once in rolling_anomalies

Symptom: Scoring rolling baselines shuffled many times the size of its input.
Evidence: Every series was cut into blocks that exchanged copies and summaries. 41 MB of input made 502 MB of shuffle written and 619 MB read, and still 209 and 386 MB with the blocks paired in lanes.
Fix: Count the series first. Ordinary ones are shuffled once by series and week and scored without a join; only those that would crowd a task are cut into blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 800 s, shuffle 5.62 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.90 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 319 MB; at 6 GB of input CPU 5944 -> 3291 s, shuffle 33.93 -> 6.03 GB, spill 4.56 -> 0.00 GB, read 1.81 -> 5.42 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 1246 -> 839 MB; with hot keys, at 1 GB of input CPU 1101 -> 857 s, shuffle 5.15 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.94 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 774 -> 285 MB.

@@ -5,54 +5,79 @@ running sums lose all precision after a spike. So the lookback is cut into block
 pooled from three disjoint parts: the start of its own block, the whole blocks before, and the end of the
 block one lookback earlier. Each part is a growing frame or a block summary, and nothing is subtracted.
 
-A block and the one a lookback earlier lie in the same lane, so the samples are shuffled once, by series and
-lane. Only block summaries pass between lanes. A lane scores few blocks, which keeps a dense series split.
+A block and the one a lookback earlier lie in the same lane, and samples are shuffled by series and lane. Most
+series get wide lanes, whose blocks are a whole lookback long, so nothing has to pass between lanes. A count finds
+the series that would crowd a task that way. Those get narrow lanes of short blocks, which exchange summaries.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.times import duration_ms, floor_to, is_plausible
-from millrace.operators.frames import aggregate, compute_once, extend
-from millrace.operators.metrics import SERIES, numeric_samples
+from millrace.operators.frames import aggregate, compute_once, extend, union_all
+from millrace.operators.metrics import SERIES, numeric_rows, numeric_samples
 
-_SERIES_SQL = ", ".join(SERIES)
+# The rows for which one task is planned, which hashes and sorts them: a few hundred megabytes.
+MAX_TASK_ROWS = 300_000
 
-# The blocks that a lane scores. It needs a copy of one more, so longer lanes shuffle less but make larger groups.
-_LANE_BLOCKS = 2
+_SERIES_SQL = ", ".join(SERIES)
 
 # Sorted samples take many times the room of their files, so those of one input split go to several tasks.
 _TASKS_PER_SPLIT = 8
 
+# With fewer lanes to a task, hashing would fill the tasks unevenly.
+_MIN_LANES_PER_TASK = 4
+
+# Crowded series are listed in the query plan. From this many on, all series are taken for crowded.
+_MAX_CROWDED = 1000
+
 # The figures that describe a set of values, and their aggregate functions.
 _MOMENTS = {"n": "count", "mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
 
 
+@dataclass(frozen=True)
+class _Lanes:
+    """A lookback cut into `blocks`, and lanes that each score `length` blocks which lie one lookback apart.
+
+    A lane needs a copy of one more block, so longer lanes shuffle less but make larger groups.
+    """
+
+    lookback_ms: int
+    blocks: int
+    length: int
+
+    @property
+    def block_ms(self) -> int:
+        return self.lookback_ms // self.blocks
+
+    def of(self, ms: str) -> str:
+        """The lane that scores a time: the number of the first of its blocks."""
+        span_start = floor_to(ms, self.length * self.lookback_ms)
+        return f"(({span_start} + pmod({ms}, {self.lookback_ms})) div {self.block_ms})"
+
+
 def rolling_outliers(
     flat: DataFrame,
     lookback: timedelta = timedelta(hours=24),
     min_samples: int = 12,
     max_z_score: float = 4,
     blocks: int = 4,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """The samples more than `max_z_score` deviations from the mean of the `lookback` before them.
 
     A baseline needs `min_samples` values that are not all equal. More `blocks` split a dense series further.
+    The call itself scans `flat` once, to count the rows of each series and plan tasks of about `max_task_rows` at most.
     """
     lookback_ms = duration_ms(lookback)
     if blocks < 2 or lookback_ms % blocks:
         raise ValueError("The lookback must divide into two or more blocks of whole milliseconds")
-    block_ms = lookback_ms // blocks
-    samples = numeric_samples(_in_lanes(flat, lookback_ms, block_ms), within=["lane"])
-    # With the block as a further key of the join, Spark would shuffle the samples again.
-    parts = (
-        _partial_blocks(samples, lookback_ms, block_ms)
-        .join(_whole_blocks(samples, blocks, block_ms).hint("merge"), [*SERIES, "lane"])
-        .where(f"time_ms >= block_ms AND time_ms < block_ms + {block_ms}")
-    )
-    scored = _pool(parts, ["own", "whole", "oldest"], "baseline").where(
+    scored = _baselines(flat, lookback_ms, blocks, max_task_rows).where(
         f"baseline_n >= {min_samples} AND baseline_low < baseline_high"
     )
     stddev = "sqrt(baseline_variance * try_divide(baseline_n, baseline_n - 1))"
@@ -69,21 +94,59 @@ def rolling_outliers(
     ).where(is_outlier)
 
 
-def _lane(ms: str, lookback_ms: int, block_ms: int) -> str:
-    """The lane that scores a time: the number of the first of its blocks, which lie one lookback apart."""
-    return f"(({floor_to(ms, _LANE_BLOCKS * lookback_ms)} + pmod({ms}, {lookback_ms})) div {block_ms})"
+def _baselines(flat: DataFrame, lookback_ms: int, blocks: int, max_task_rows: int) -> DataFrame:
+    """Each sample with the moments of its `baseline`, found in the lanes that suit its series."""
+    wide = _Lanes(lookback_ms, blocks=1, length=7)
+    # A narrow lane holds three blocks, so those are cut into thirds where the lookback allows.
+    narrow = _Lanes(lookback_ms, blocks=math.gcd(lookback_ms, 3 * blocks), length=2)
+    row_count, fullest = _count_lanes(flat, wide)
+    cores = flat.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(row_count / max_task_rows), _TASKS_PER_SPLIT * flat.rdd.getNumPartitions(), cores)
+    max_lane_rows = min(max_task_rows / _MIN_LANES_PER_TASK, row_count / cores)
+    crowded = [series for series, size in fullest.items() if size > max_lane_rows]
+    if not crowded:
+        return _lane_baselines(flat, wide, tasks)
+
+    is_crowded = F.xxhash64(*SERIES).isin(crowded) if len(crowded) < _MAX_CROWDED else F.lit(True)
+    sparse, dense = flat.where(~is_crowded), flat.where(is_crowded)
+    if max(fullest.values()) > max_task_rows:
+        # No lane can split the repeats of one sample, so each scanning task drops its own first.
+        dense = numeric_samples(dense)
+    return union_all([_lane_baselines(sparse, wide, tasks), _lane_baselines(dense, narrow, tasks)])
+
+
+def _count_lanes(flat: DataFrame, lanes: _Lanes) -> tuple[int, dict[int, int]]:
+    """The usable rows in all, and by the hash of each of the densest series, the rows of its fullest lane."""
+    sizes = numeric_rows(flat).groupBy(F.xxhash64(*SERIES).alias("series"), F.expr(lanes.of("time_ms"))).count()
+    per_series = sizes.rollup("series").agg(F.sum("count").alias("total"), F.max("count").alias("fullest"))
+    # The grand total comes first.
+    densest = per_series.orderBy(F.desc("fullest"), F.asc_nulls_first("series")).head(1 + _MAX_CROWDED)
+    if len(densest) < 2:
+        return 0, {}
+    return densest[0].total, {row.series: row.fullest for row in densest[1:]}
+
+
+def _lane_baselines(flat: DataFrame, lanes: _Lanes, tasks: int) -> DataFrame:
+    """Each sample with the moments of its `baseline`, from one shuffle of the samples into `lanes`."""
+    samples = numeric_samples(_in_lanes(flat, lanes, tasks), within=["lane"])
+    parts = _partial_blocks(samples, lanes)
+    if lanes.blocks == 1:
+        return _pool(parts, ["own", "oldest"], "baseline")
+    # With the block as a further key of the join, Spark would shuffle the samples again.
+    joined = parts.join(_whole_blocks(samples, lanes).hint("merge"), [*SERIES, "lane"])
+    in_block = f"time_ms >= block_ms AND time_ms < block_ms + {lanes.block_ms}"
+    return _pool(joined.where(in_block), ["own", "whole", "oldest"], "baseline")
 
 
-def _in_lanes(flat: DataFrame, lookback_ms: int, block_ms: int) -> DataFrame:
+def _in_lanes(flat: DataFrame, lanes: _Lanes, tasks: int) -> DataFrame:
     """Shuffle each row to the `lane` that scores it, and a copy to the next one if that looks back on it."""
-    own, later = (_lane(ms, lookback_ms, block_ms) for ms in ("time_ms", f"time_ms + {lookback_ms}"))
+    own, later = lanes.of("time_ms"), lanes.of(f"time_ms + {lanes.lookback_ms}")
     # Implausible times could overflow.
-    lanes = f"CASE WHEN {is_plausible('time_ms')} THEN array_distinct(array({own}, {later})) END"
-    tasks = max(_TASKS_PER_SPLIT * flat.rdd.getNumPartitions(), flat.sparkSession.sparkContext.defaultParallelism)
-    return extend(flat, lane=f"explode({lanes})").repartition(tasks, *SERIES, "lane")
+    both = f"CASE WHEN {is_plausible('time_ms')} THEN array_distinct(array({own}, {later})) END"
+    return extend(flat, lane=f"explode({both})").repartition(tasks, *SERIES, "lane")
 
 
-def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> DataFrame:
+def _partial_blocks(samples: DataFrame, lanes: _Lanes) -> DataFrame:
     """Each sample with the moments of its `own` block before it and of the `oldest` block of its lookback.
 
     Every sample is echoed one lookback later, which brings the oldest block into the same window.
@@ -91,13 +154,13 @@ def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> Data
     doubled = samples.selectExpr(
         *SERIES,
         "lane",
-        f"""stack(2, time_ms, metric_value, NULL, time_ms + {lookback_ms}, NULL, metric_value)
+        f"""stack(2, time_ms, metric_value, NULL, time_ms + {lanes.lookback_ms}, NULL, metric_value)
             AS (time_ms, metric_value, echo)""",
-    ).where(f"lane = {_lane('time_ms', lookback_ms, block_ms)}")
+    ).where(f"lane = {lanes.of('time_ms')}")
     in_block = f"PARTITION BY {_SERIES_SQL}, lane, block_ms ORDER BY time_ms"
     before = f"{in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     with_oldest = extend(
-        extend(doubled, block_ms=floor_to("time_ms", block_ms)),
+        extend(doubled, block_ms=floor_to("time_ms", lanes.block_ms)),
         **{f"oldest_{name}": f"{function}(echo) OVER ({in_block} DESC)" for name, function in _MOMENTS.items()},
     )
     return extend(
@@ -106,24 +169,24 @@ def _partial_blocks(samples: DataFrame, lookback_ms: int, block_ms: int) -> Data
     ).drop("block_ms")
 
 
-def _whole_blocks(samples: DataFrame, blocks: int, block_ms: int) -> DataFrame:
+def _whole_blocks(samples: DataFrame, lanes: _Lanes) -> DataFrame:
     """Each block with its `lane` and the pooled moments of the `whole` blocks that all its samples look back on."""
     # Copied blocks are dropped only once summed up. A filter on their samples would reach the scan and repeat it.
     summaries = aggregate(
         samples,
-        [*SERIES, "lane", f"{floor_to('time_ms', block_ms)} AS block_ms"],
+        [*SERIES, "lane", f"{floor_to('time_ms', lanes.block_ms)} AS block_ms"],
         first_ms="min(time_ms)",
         **{name: f"{function}(metric_value)" for name, function in _MOMENTS.items()},
-    ).where(f"lane = {_lane('first_ms', blocks * block_ms, block_ms)}")
+    ).where(f"lane = {lanes.of('first_ms')}")
     in_series = f"PARTITION BY {_SERIES_SQL} ORDER BY block_ms"
     earlier = {
         f"back{steps}_{name}": f"""
-            CASE WHEN block_ms - lag(block_ms, {steps}) OVER ({in_series}) < {blocks * block_ms}
+            CASE WHEN block_ms - lag(block_ms, {steps}) OVER ({in_series}) < {lanes.lookback_ms}
                  THEN lag({name}, {steps}) OVER ({in_series}) END"""
-        for steps in range(1, blocks)
+        for steps in range(1, lanes.blocks)
         for name in _MOMENTS
     }
-    pooled = _pool(extend(summaries, **earlier), [f"back{steps}" for steps in range(1, blocks)], "whole")
+    pooled = _pool(extend(summaries, **earlier), [f"back{steps}" for steps in range(1, lanes.blocks)], "whole")
     return pooled.select(*SERIES, "lane", "block_ms", *(f"whole_{name}" for name in _MOMENTS))
 
 

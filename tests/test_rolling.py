@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from itertools import product
 from statistics import fmean, stdev
 
 import pytest
@@ -31,6 +32,40 @@ def test_a_dense_series_is_shuffled_once_and_stays_split(spark):
     assert max(task.received for task in tasks) < len(samples) / 3
 
 
+def test_ordinary_series_are_shuffled_and_fetched_once(spark):
+    samples = [(f"host{host}", "c", "m", ms, ms % 7) for host in range(20) for ms in range(0, 21 * DAY, HOUR)]
+    with recorded_tasks(spark) as tasks:
+        assert rolling_outliers(flat_samples(spark, samples)).collect() == []
+    assert sum(task.sent for task in tasks) == sum(task.received for task in tasks) < 1.2 * len(samples)
+
+
+def test_the_repeats_of_a_frequent_sample_never_meet_in_one_task(spark):
+    samples = [(f"host{host}", "c", "m", step * HOUR, float(step * step)) for host in range(10) for step in range(30)]
+    # A made-up sensor whose clock is stuck.
+    samples += [("host0", "c", "m", 5 * HOUR, float(value)) for value in range(5000)]
+    with recorded_tasks(spark) as tasks:
+        scored = rolling_outliers(flat_samples(spark, samples), min_samples=2, max_z_score=0, max_task_rows=1000)
+        assert_same_rows(scored, plain_scores(samples, DAY))
+    assert max(task.received for task in tasks) < 300
+
+
+def test_series_are_all_scored_when_too_many_are_crowded_to_list(spark):
+    samples = [(f"host{host}", "c", "m", step * HOUR, float(step)) for host, step in product(range(1100), range(3))]
+    scored = rolling_outliers(flat_samples(spark, samples * 50), min_samples=2, max_z_score=0, max_task_rows=590)
+    assert_same_rows(scored, plain_scores(samples, DAY))
+
+
+def test_ordinary_series_keep_their_baselines_across_weeks_and_odd_rows(spark):
+    chance = random.Random(5)
+    times = [ms + shift for ms in range(-DAY, 15 * DAY, 8 * HOUR) for shift in (-1, 0, 0, 1)]
+    usable = [(f"host{host}", "c", "m", ms, chance.gauss(20, 2)) for host in range(5) for ms in times]
+    flat = flat_samples(spark, usable)
+    # Made-up faults: rows that each lack one part of a sample.
+    for name in ("remote_addr", "time_ms", "metric_value"):
+        flat = flat.unionByName(flat_samples(spark, usable).drop(name), allowMissingColumns=True)
+    assert_same_rows(rolling_outliers(flat, min_samples=2, max_z_score=0), plain_scores(usable, DAY))
+
+
 @pytest.mark.parametrize(("hours", "blocks"), [(24, 4), (7, 2), (9, 3)])
 def test_baselines_reach_across_every_boundary_and_gap(spark, hours, blocks):
     chance = random.Random(3)
